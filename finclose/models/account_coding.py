@@ -4,7 +4,6 @@ from datetime import date
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,37 +25,38 @@ def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: da
     amount's sign and magnitude. Suggestion and confidence are null only if there was nothing to learn from.
     """
     listed = accounts.select("gl_account", F.lit(True).alias("is_listed"))
-    documents = (
-        distinct_postings(journal, "post_date", "gl_account", "amount_lc", "line_text", *_CODES)
-        .join(listed, "gl_account", "left")
-        .transform(_with_clues)
-    )
-    is_example = F.col("is_listed") & (F.col("post_date") < learn_before)
-    to_score = documents.where(~is_example.eqNullSafe(True))
-    evidence = materialize(
-        documents.where(is_example).select("gl_account", F.explode("clues").alias("clue")).groupBy("gl_account", "clue").count()
-    )
+    postings = journal.join(listed, "gl_account", "left")
+    is_example = (F.col("is_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
+    examples, to_score = _with_clues(postings.where(is_example)), _with_clues(postings.where(~is_example))
+    clues = examples.select("gl_account", F.explode_outer("clues").alias("clue"))
+    evidence = materialize(clues.groupBy("gl_account", "clue").count())
     if evidence.isEmpty():
         nothing = ("CAST(NULL AS string) AS suggested_account", "CAST(NULL AS double) AS confidence")
         return to_score.selectExpr("doc_no", "gl_account", *nothing)
 
-    indexer = StringIndexer(inputCol="gl_account", outputCol="label", stringOrderType="alphabetAsc").fit(evidence)
-    buckets = min(_MAX_WEIGHTS // len(indexer.labels), _MAX_BUCKETS)
+    indexer = StringIndexer(inputCol="gl_account", outputCol="label", stringOrderType="alphabetAsc")
+    labelling = indexer.fit(evidence)
+    buckets = min(_MAX_WEIGHTS // len(labelling.labels), _MAX_BUCKETS)
     hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets)
     # Naive Bayes only adds up counts, so one weighted row per account and clue stands for all examples.
-    examples = hashing.transform(indexer.transform(evidence).withColumn("clues", F.array("clue")))
-    model = NaiveBayes(weightCol="count", smoothing=_SMOOTHING).fit(examples)
-    naming = IndexToString(inputCol="prediction", outputCol="suggested_account", labels=indexer.labels)
-    return naming.transform(model.transform(hashing.transform(to_score))).select(
-        "doc_no", "gl_account", "suggested_account", F.array_max(vector_to_array("probability")).alias("confidence")
+    weighted = hashing.transform(labelling.transform(evidence).withColumn("clues", F.array("clue")))
+    classifier = NaiveBayes(weightCol="count", smoothing=_SMOOTHING, rawPredictionCol="", predictionCol="")
+    scored = classifier.fit(weighted).transform(hashing.transform(to_score))
+    best = F.array_position("chances", F.col("confidence")).cast("int")
+    return (
+        scored.withColumn("chances", F.unwrap_udt("probability")["values"])
+        .withColumn("confidence", F.array_max("chances"))
+        .withColumn("suggested_account", F.element_at(F.lit(labelling.labels), best))
+        .select("doc_no", "gl_account", "suggested_account", "confidence")
     )
 
 
 def _with_clues(postings: DataFrame) -> DataFrame:
-    text = F.lower(F.coalesce("line_text", F.lit("")))
-    pairs = F.zip_with("words", F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
-    magnitude = F.concat_ws("=", F.lit("amount"), F.signum("amount_lc"), F.floor(F.log(F.abs("amount_lc"))))
-    codes = F.array(magnitude, *(F.concat_ws("=", F.lit(name), name) for name in _CODES))
-    return postings.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)).withColumn(
-        "clues", F.array_distinct(F.concat("words", pairs, codes))
-    )
+    """Each document once, with the array of its ``clues``, each hashed to a number."""
+    words = F.split(F.lower(F.coalesce("line_text", F.lit(""))), r"[\s\p{Punct}]+")
+    singles = F.transform("words", lambda word: F.hash(word))
+    pairs = F.transform("words", lambda word, place: F.hash(word, F.get("words", place + 1), F.lit("pair")))
+    magnitude = F.hash(F.signum("amount_lc"), F.floor(F.log(F.abs("amount_lc"))))
+    codes = F.array(magnitude, *(F.hash(F.lit(name), name) for name in _CODES))
+    documents = distinct_postings(postings, "gl_account", "amount_lc", "line_text", *_CODES)
+    return documents.withColumn("words", words).withColumn("clues", F.concat(singles, pairs, codes))

@@ -1,8 +1,12 @@
 """Score postings by how unusual they are for their account."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from finclose.functions.columns import first_label
+from finclose.functions.money import round_half_even
 from finclose.operators.journal import distinct_postings
 from finclose.sources.workspace import materialize
 
@@ -17,56 +21,52 @@ def posting_anomaly_scores(journal: DataFrame) -> DataFrame:
     trait that always varies widely raises no alarm. The score adds up these bits over all traits: a usual
     posting is near 0, and each further bit halves the chance of seeing one like it.
     """
-    traits = _traits()
-    names = {name: f"trait_{name}" for name in traits}
-    described = journal.withColumns({names[name]: value.cast("string") for name, value in traits.items()})
-    documents = materialize(distinct_postings(described, "gl_account", "amount_lc", *names.values()))
-    model = materialize(_surprises(documents, names))
+    bands = _bands()
+    traits = ("gl_account", "cost_centre", "profit_centre", "doc_type", *bands)
+    documents = materialize(distinct_postings(journal.withColumns(bands), "amount_lc", *traits))
+    model = materialize(_surprises(documents, traits))
     scored = documents
-    for name, trait in names.items():
-        known = model.where(F.col("trait") == name).select("context", "value", F.col("bits").alias(f"bits_{name}"))
-        matches = [_context(name).eqNullSafe(F.col("context")), F.col(trait).eqNullSafe(F.col("value"))]
-        scored = scored.join(known, matches).drop("context", "value")
-    reasons = [F.struct(F.col(f"bits_{name}").alias("bits"), F.lit(name).alias("name")) for name in traits]
-    return scored.select(
+    for trait in traits:
+        looked_up = scored.withColumn("event", _event(trait)).join(model, "event")
+        scored = looked_up.withColumnRenamed("bits", f"{trait}_bits")
+    bits = {trait: F.col(f"{trait}_bits") for trait in traits}
+    return scored.withColumn("most", F.greatest(*bits.values())).select(
         "doc_no",
         "gl_account",
         "amount_lc",
-        F.round(sum(F.col(f"bits_{name}") for name in traits), 6).alias("anomaly_score"),
-        F.greatest(*reasons)["name"].alias("main_reason"),
+        round_half_even(sum(bits.values()), 6).alias("anomaly_score"),
+        first_label({trait: value == F.col("most") for trait, value in bits.items()}).alias("main_reason"),
     )
 
 
-def _traits() -> dict[str, Column]:
-    """What is compared. Amounts and delays are put into bands by their sign and magnitude."""
+def _bands() -> dict[str, Column]:
+    """The traits that are not codes. Amounts and delays are banded by their sign and magnitude."""
 
-    def band(value: Column) -> Column:
+    def magnitude(value: Column) -> Column:
         return (F.signum(value) * F.ceil(F.log1p(F.abs(value)))).cast("int")
 
     is_weekend = F.weekday("entered_at") >= 5
     return {
-        "account": F.col("gl_account"),
-        "cost_centre": F.col("cost_centre"),
-        "profit_centre": F.col("profit_centre"),
-        "doc_type": F.col("doc_type"),
-        "amount": band(F.col("amount_lc")),
+        "amount": magnitude(F.col("amount_lc").cast("bigint")),
         "entry_time": F.floor(F.hour("entered_at") / _HOURS_PER_BAND) * 2 + is_weekend.cast("int"),
-        "entry_delay": band(F.datediff("entered_at", "post_date")),
+        "entry_delay": magnitude(F.datediff("entered_at", "post_date")),
     }
 
 
 def _context(trait: str) -> Column:
-    """The postings that a trait is compared within: those of the account, or all for the account itself."""
-    return F.lit("") if trait == "account" else F.col("gl_account")
-
-
-def _surprises(documents: DataFrame, names: dict[str, str]) -> DataFrame:
-    """The ``bits`` of surprise, above the average, for each ``trait``, ``context`` and ``value``."""
-    observations = [
-        F.struct(F.lit(name).alias("trait"), _context(name).alias("context"), F.col(trait).alias("value"))
-        for name, trait in names.items()
-    ]
-    counts = documents.select(F.inline(F.array(*observations))).groupBy("trait", "context", "value").count()
-    alike = Window.partitionBy("trait", "context")
+    """A 64-bit key for a trait on the posting's account. The account itself is compared journal-wide."""
+    return F.xxhash64(F.lit(trait)) if trait == "gl_account" else F.xxhash64("gl_account", F.lit(trait))
+
+
+def _event(trait: str) -> Column:
+    """A 64-bit key for a trait's value in its context, so that one narrow model serves all traits."""
+    return F.xxhash64(_context(trait), trait)
+
+
+def _surprises(documents: DataFrame, traits: Sequence[str]) -> DataFrame:
+    """The ``bits`` of surprise of each ``event``, above the average of its context."""
+    events = [F.struct(_context(trait).alias("context"), _event(trait).alias("event")) for trait in traits]
+    counts = documents.select(F.inline(F.array(*events))).groupBy("context", "event").count()
+    alike = Window.partitionBy("context")
     usual = F.sum(F.col("count") * F.log2("count")).over(alike) / F.sum("count").over(alike)
-    return counts.select("trait", "context", "value", (usual - F.log2("count")).alias("bits"))
+    return counts.select("event", (usual - F.log2("count")).alias("bits"))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from finclose.conventions import AGEING_BUCKETS, UNCLEARED
 from finclose.functions.ageing import bucket_totals, days_past
 from finclose.functions.money import AMOUNT, TOTAL, difference, or_zero
-from finclose.functions.periods import PERIOD_KEYS, period_at, period_index, period_label
+from finclose.functions.periods import period_at, period_index, period_label
 from finclose.operators.journal import dated_postings, distinct_postings, with_account_description
 from finclose.operators.sliced_window import SlicedWindow, nulls_last, row_number, running_sum
 from finclose.operators.totals import totals_by
+from finclose.sources.workspace import materialize
 
 
 def account_period_balances(gl: DataFrame) -> DataFrame:
@@ -21,13 +22,12 @@ def account_period_balances(gl: DataFrame) -> DataFrame:
     balance is carried over year ends. Undated postings are left out.
     """
     pair = ("company_code", "gl_account")
-    dated = dated_postings(gl)
-    after_last = dated.agg(F.max(period_index()) + 1).scalar()
+    monthly = totals_by(dated_postings(gl), *pair, period_index().alias("posted_in"))
+    posted = materialize(monthly.select(*pair, "posted_in", "net", "gross", "row_count"))
+    after_last = posted.agg(F.max("posted_in") + 1).scalar()
     in_order = Window.partitionBy(*pair).orderBy("posted_in")
     months = (
-        totals_by(dated, *pair, *PERIOD_KEYS)
-        .withColumn("posted_in", period_index())
-        .withColumn("closing_balance", or_zero(F.sum("net").over(in_order)))
+        posted.withColumn("closing_balance", or_zero(F.sum("net").over(in_order)))
         .withColumn("next_posted_in", F.coalesce(F.lead("posted_in").over(in_order), after_last))
         .withColumn("month", F.explode(F.sequence("posted_in", F.col("next_posted_in") - 1)))
     )
@@ -50,12 +50,9 @@ def account_period_balances(gl: DataFrame) -> DataFrame:
 
 def account_running_balance(gl: DataFrame) -> DataFrame:
     """The account ledger: each document once, with its line number and its account's balance after it."""
-    ledger_order = SlicedWindow(gl, ["gl_account"], [*nulls_last("post_date"), "doc_no"])
-    lines = ledger_order.apply(
-        distinct_postings(gl, "gl_account", "post_date", "amount_lc"),
-        line_no=row_number(),
-        running_balance=running_sum("amount_lc"),
-    )
+    postings = gl.select("doc_no", "gl_account", "post_date", "amount_lc")
+    in_ledger_order = SlicedWindow(postings, ["gl_account"], [*nulls_last("post_date"), "doc_no"])
+    lines = in_ledger_order.apply(line_no=row_number(), running_balance=running_sum("amount_lc"))
     return lines.withColumn("running_balance", or_zero("running_balance"))
 
 
@@ -98,9 +95,10 @@ def offsetting_item_clearing(gl: DataFrame) -> DataFrame:
         _uncleared(gl)
         .where("gl_account IS NOT NULL AND amount_lc != 0")
         .withColumns({"cleared_amt": F.abs("amount_lc").cast(AMOUNT), "is_credit": F.col("amount_lc") > 0})
+        .select("doc_no", "post_date", *match_keys, "is_credit")
     )
     oldest_first = SlicedWindow(items, [*match_keys, "is_credit"], [*nulls_last("post_date"), "doc_no"])
-    queued = oldest_first.apply(distinct_postings(items, *match_keys, "is_credit", "post_date"), turn=row_number())
+    queued = oldest_first.apply(turn=row_number())
     pairs = queued.groupBy(*match_keys, "turn").agg(
         F.max(F.when(F.col("is_credit"), F.col("doc_no"))).alias("credit_doc_no"),
         F.max(F.when(~F.col("is_credit"), F.col("doc_no"))).alias("debit_doc_no"),

@@ -14,10 +14,11 @@ from finclose.operators.journal import (
     with_account_description,
 )
 from finclose.operators.medians import lower_medians
-from finclose.operators.sliced_window import SlicedWindow, group_sum, previous_row, running_sum
+from finclose.operators.sliced_window import SLICE, SlicedWindow, previous_row
 from finclose.sources.workspace import materialize
 
 _DIGITS = range(1, 10)
+_SLICES_PER_POINT = 32
 
 
 def late_posting_cutoff(gl: DataFrame, closing_day: int) -> DataFrame:
@@ -55,10 +56,13 @@ def duplicate_postings(gl: DataFrame, within_days: int) -> DataFrame:
     Corrections are left out. Each document is compared only with its direct predecessor.
     """
     alike = ("gl_account", "cost_centre", "profit_centre", "amount_lc")
-    candidates = gl.where(all_present("post_date", "gl_account")).where("amount_lc != 0 AND corrects_doc_no IS NULL")
-    paired = SlicedWindow(candidates, alike, ["post_date", "doc_no"]).apply(
-        distinct_postings(candidates, *alike, "post_date"), earlier=previous_row("doc_no", "post_date")
+    candidates = (
+        gl.where(all_present("post_date", "gl_account"))
+        .where("amount_lc != 0 AND corrects_doc_no IS NULL")
+        .select("doc_no", "post_date", *alike)
     )
+    in_date_order = SlicedWindow(candidates, alike, ["post_date", "doc_no"])
+    paired = in_date_order.apply(earlier=previous_row("doc_no", "post_date"))
     return paired.select(
         "doc_no",
         F.col("earlier.doc_no").alias("earlier_doc_no"),
@@ -136,21 +140,29 @@ def monetary_unit_sample(gl: DataFrame, points: int) -> DataFrame:
     """A repeatable sample in which a document's chance is proportional to its size.
 
     The documents are laid end to end by number, and ``points`` evenly spaced points pick those they hit.
+    The sums of slices of the journal show where the points fall, and only those slices are sorted.
     """
-    candidates = gl.where("amount_lc != 0")
-    size = F.abs("amount_lc")
-    laid_out = SlicedWindow(candidates, [], ["doc_no"]).apply(
-        distinct_postings(candidates, "gl_account", "amount_lc"), ends_at=running_sum(size), length=group_sum(size)
+    postings = gl.where("amount_lc != 0").select("doc_no", "gl_account", "amount_lc")
+    documents = SlicedWindow(postings, [], ["doc_no"], slices=points * _SLICES_PER_POINT).sliced()
+    documents = documents.withColumn("size", F.abs("amount_lc"))
+    # The points up to a stretch's end, less those up to its start, in exact decimal arithmetic.
+    hits = F.expr(f"ends_at * {points:d} div length - (ends_at - size) * {points:d} div length").cast("int")
+    # There are at most MAX_SLICES slices, which bounds both the window and the broadcast.
+    slices_hit = (
+        documents.groupBy(SLICE)
+        .agg(total("size").alias("size"))
+        .withColumn("ends_at", or_zero(F.sum("size").over(Window.orderBy(SLICE))))
+        .withColumn("length", F.max("ends_at").over(Window.partitionBy()))
+        .where(hits > 0)
+        .select(SLICE, "length", difference("ends_at", "size").alias("slice_start"))
+    )
+    into_slice = F.sum("size").over(Window.partitionBy(SLICE).orderBy("doc_no"))
+    return (
+        documents.join(F.broadcast(slices_hit), SLICE)
+        .withColumn("ends_at", or_zero(F.col("slice_start") + into_slice))
+        .select(*postings.columns, F.col("ends_at").alias("cumulative_amt"), hits.alias("hits"))
+        .where("hits > 0")
     )
-    # The points up to a document's end, less those up to its start, in exact decimal arithmetic.
-    hits = F.expr(f"ends_at * {points:d} div length - (ends_at - abs(amount_lc)) * {points:d} div length")
-    return laid_out.select(
-        "doc_no",
-        "gl_account",
-        "amount_lc",
-        or_zero("ends_at").alias("cumulative_amt"),
-        hits.cast("int").alias("hits"),
-    ).where("hits > 0")
 
 
 def invoice_ledger_reconciliation(gl: DataFrame, invoices: DataFrame) -> DataFrame:

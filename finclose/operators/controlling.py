@@ -8,6 +8,7 @@ from finclose.functions.money import difference, or_zero, percent, total
 from finclose.functions.periods import PERIOD_KEYS, period_at, period_index, period_label, period_of
 from finclose.operators.journal import dated_postings, expense_postings
 from finclose.operators.totals import totals_by
+from finclose.sources.workspace import materialize
 
 CENTRE_MONTH = ("cost_centre", *PERIOD_KEYS)
 
@@ -87,7 +88,8 @@ def profit_variance_drivers(gl: DataFrame, k: int) -> DataFrame:
     twice, for its own month and for the next, so pairs that appear or vanish need no outer join.
     """
     pair = ("gl_account", "profit_centre")
-    nets = totals_by(dated_postings(gl), period_index().alias("month"), *pair).select("month", *pair, "net")
+    monthly = totals_by(dated_postings(gl), period_index().alias("month"), *pair)
+    nets = materialize(monthly.select("month", *pair, "net"))
     timeline = Window.orderBy("month")
     months = (
         nets.groupBy("month")

@@ -57,11 +57,11 @@ def service_cost_allocation(gl: DataFrame, rules: DataFrame, cycles: int) -> Dat
 
     In one cycle all senders at once pass on all they hold, in proportion to the weights of their rules.
     Senders may charge each other, so what they still hold shrinks from cycle to cycle. The cycles work on
-    monthly totals, and only on those of senders, so their cost does not depend on the journal's size.
+    monthly totals. Cost never leaves its month, so one partitioning by month serves all of them.
     """
     direct = materialize(monthly_centre_expense(gl.where(all_present("cost_centre"))))
     shares = materialize(_allocation_shares(rules))
-    held = direct.select(*CENTRE_MONTH, F.col("expense").cast("double").alias("held"))
+    held = direct.select(*CENTRE_MONTH, F.col("expense").cast("double").alias("held")).repartition(*PERIOD_KEYS)
     for _ in range(cycles):
         held = (
             held.join(shares, "cost_centre", "left")

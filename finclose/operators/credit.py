@@ -14,17 +14,18 @@ from finclose.operators.invoices import (
     unpaid_invoices,
     with_overdue_days,
 )
-from finclose.operators.sliced_window import SlicedWindow, group_sum, nulls_last, row_number, running_sum
+from finclose.operators.sliced_window import SlicedWindow, nulls_last, row_number, running_sum
 from finclose.sources.workspace import materialize
 
 
 def invoice_worklist(invoices: DataFrame, status: str, as_of: date) -> DataFrame:
     """All invoices with a status, each with its ageing bucket, ranked by amount within its profit centre."""
-    chosen = invoices_with_status(invoices, status)
-    unique = distinct_invoices(chosen, "profit_centre", "customer_id", "due_date", "invoice_amt")
-    aged = with_overdue_days(unique, as_of).withColumn("bucket", ageing_bucket("overdue_days"))
-    largest_first = SlicedWindow(chosen, ["profit_centre"], [*nulls_last(-F.col("invoice_amt")), "invoice_no"])
-    return largest_first.apply(aged, work_rank=row_number())
+    columns = ("invoice_no", "profit_centre", "customer_id", "due_date", "invoice_amt")
+    chosen = invoices_with_status(invoices, status).select(*columns)
+    largest_first = [*nulls_last(-F.col("invoice_amt")), "invoice_no"]
+    ranked = SlicedWindow(chosen, ["profit_centre"], largest_first).apply(work_rank=row_number())
+    bucket = ageing_bucket("overdue_days").alias("bucket")
+    return with_overdue_days(ranked, as_of).select(*columns, "overdue_days", bucket, "work_rank")
 
 
 def customer_open_ageing(invoices: DataFrame, as_of: date) -> DataFrame:
@@ -74,13 +75,13 @@ def customer_concentration(invoices: DataFrame) -> DataFrame:
         .agg(total("invoice_amt").alias("open_amt"))
         .where("open_amt > 0")
     )
-    ranked = SlicedWindow(exposure, [], [-F.col("open_amt"), "customer_id"]).apply(
-        exposure, exposure_rank=row_number(), so_far=running_sum("open_amt"), overall=group_sum("open_amt")
-    )
+    largest_first = SlicedWindow(exposure, [], [-F.col("open_amt"), "customer_id"])
+    ranked = largest_first.apply(exposure_rank=row_number(), so_far=running_sum("open_amt"))
+    overall = exposure.agg(F.sum("open_amt")).scalar()
     return ranked.select(
         "customer_id",
         "open_amt",
         "exposure_rank",
-        percent("open_amt", "overall").alias("share_pct"),
-        percent("so_far", "overall").alias("cumulative_pct"),
+        percent("open_amt", overall).alias("share_pct"),
+        percent("so_far", overall).alias("cumulative_pct"),
     )

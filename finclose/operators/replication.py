@@ -78,7 +78,7 @@ def invoice_status_history(invoices: DataFrame, changes: DataFrame) -> DataFrame
     records = as_changes(invoices).select(*columns).union(changes.select(*columns))
     timeline = SlicedWindow(records, ["invoice_no"], CHANGE_ORDER)
     turning_points = (
-        timeline.apply(records.distinct(), before=previous_row("status", "is_delete"))
+        timeline.apply(before=previous_row("status", "is_delete"))
         .where("is_delete OR before IS NULL OR before.is_delete OR before.status IS DISTINCT FROM status")
         .drop("before")
     )

@@ -5,8 +5,8 @@ groups are cut into slices along their order. Every slice is a window partition
 needs to know of the other slices, such as the sum before it, comes from one summary row per slice.
 
 A sample of the input decides which groups to cut and where. It affects only how evenly the work is spread:
-the results are exact for any choice of cuts. The cuts are constants in the plan, so a task that is run
-again puts every row in the same slice.
+all rows are processed, and the results are exact for any choice of cuts. The cuts are constants in the
+plan, so a task that is run again puts every row in the same slice.
 """
 
 from collections import Counter
@@ -15,15 +15,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from finclose.functions.columns import ColumnOrName, column
 
+SLICE = "_slice"
 MAX_SLICES = 2**15
 _MIN_SLICES = 16
-_MIN_ROWS_PER_SLICE = 10_000
-_SLICES_PER_PARTITION = 4
-_SAMPLES_PER_SLICE = 16
+_MIN_ROWS_PER_SLICE = 2000
+_SLICES_PER_PARTITION = 8
+_SAMPLES_PER_SLICE = 8
 _UNSLICED = -1
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -42,27 +42,20 @@ class SlicedFunction:
 
 def running_sum(value: ColumnOrName) -> SlicedFunction:
     """The sum from the group's first row through this one; never null."""
+    so_far = (Window.unboundedPreceding, Window.currentRow)
     return SlicedFunction(
-        lambda _: F.sum(value),
-        _sum_before,
-        lambda carried, rows: _add(carried, F.sum(value).over(rows.rowsBetween(Window.unboundedPreceding, 0))),
+        summarise=lambda _: F.sum(value),
+        carry=_sum_before,
+        finish=lambda carried, rows: _add(carried, F.sum(value).over(rows.rowsBetween(*so_far))),
     )
 
 
 def row_number() -> SlicedFunction:
     """The row's number in its group, from 1, as a bigint."""
     return SlicedFunction(
-        lambda _: F.count("*"), _sum_before, lambda carried, rows: _add(carried, F.row_number().over(rows))
-    )
-
-
-def group_sum(value: ColumnOrName) -> SlicedFunction:
-    """The sum over the whole group; never null."""
-    everything = (Window.unboundedPreceding, Window.unboundedFollowing)
-    return SlicedFunction(
-        lambda _: F.sum(value),
-        lambda summary, slices: _add(F.sum(summary).over(slices.rowsBetween(*everything)), -summary),
-        lambda carried, rows: _add(carried, F.sum(value).over(rows.rowsBetween(*everything))),
+        summarise=lambda _: F.count("*"),
+        carry=_sum_before,
+        finish=lambda carried, rows: _add(carried, F.row_number().over(rows).cast("bigint")),
     )
 
 
@@ -82,63 +75,81 @@ def nulls_last(value: ColumnOrName) -> list[Column]:
 
 
 class SlicedWindow:
-    """A window whose hot groups are spread over many tasks.
+    """A window whose hot groups are spread over many tasks. Rows that are exact copies count once.
 
-    ``order_by`` is ascending with nulls first; negate a number to reverse it. It must tell the rows of a
-    group apart. ``like`` is counted and sampled at once, so it should be cheap to read. It only has to
-    resemble the rows later passed to ``apply``: for instance the same rows before copies are dropped.
+    ``order_by`` is ascending with nulls first; negate a number to reverse it. It must tell the different
+    rows of a group apart. ``rows`` is counted and sampled at once, so it should be a plain scan.
+    ``slices`` asks for at least that many slices, as far as there are rows to fill them.
     """
 
-    def __init__(self, like: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName]):
+    def __init__(
+        self, rows: DataFrame, partition_by: Sequence[str], order_by: Sequence[ColumnOrName], slices: int = 0
+    ):
+        self._rows = rows
         self._keys = list(partition_by)
         self._order = [column(term) for term in order_by]
         terms = [*map(F.col, self._keys), *self._order]
         self._place = F.struct(*(term.alias(f"_{number}") for number, term in enumerate(terms)))
         self._group_hash = F.xxhash64(*self._keys) if self._keys else F.lit(0)
-        self._hot_groups, self._cuts = self._choose_cuts(like)
 
-    def apply(self, rows: DataFrame, **functions: SlicedFunction) -> DataFrame:
-        """Add one column for each function."""
-        sliced = self._with_slice(rows)
-        carried = {name: F.lit(None) for name in functions}
+        row_count = max(rows.count(), 1)
+        slices = _slice_count(rows, row_count, slices)
+        sample = self._ordered_sample(slices * _SAMPLES_PER_SLICE, row_count)
+        slice_size = max(len(sample) / slices, 1)
+        self._hot_groups = _more_often_than(slice_size, [group for group, _ in sample])
+        places = [place for group, place in sample if group in self._hot_groups]
+        self._cuts = [places[number * len(places) // slices] for number in range(1, slices) if places]
+        self._has_hot_copies = bool(_more_often_than(slice_size, places))
+        self._partition = self._keys if self._keys and not self._cuts else [*self._keys, SLICE]
+
+    def apply(self, rows: DataFrame | None = None, **functions: SlicedFunction) -> DataFrame:
+        """Add one column for each function, to the window's own rows or to ``rows`` derived from them."""
+        sliced = self.sliced(rows)
+        columns = sliced.drop(SLICE).columns
+        carried = dict.fromkeys(functions, F.lit(None))
         if self._cuts:
             sliced = self._with_carries(sliced, functions)
             carried = {name: F.col(f"_carry_{name}") for name in functions}
-        within = Window.partitionBy(*self._keys, "_slice").orderBy(*self._order)
+        # Leading with a hash lets the sort tell partitions apart by one number.
+        within = Window.partitionBy(F.xxhash64(*self._partition), *self._partition).orderBy(*self._order)
         results = [function.finish(carried[name], within).alias(name) for name, function in functions.items()]
-        return sliced.select(*rows.columns, *results)
-
-    def _choose_cuts(self, like: DataFrame) -> tuple[set[int], list[str]]:
-        """The hashes of the groups that are larger than a slice, and 2**n - 1 rising places within them."""
-        row_count = max(like.count(), 1)
-        partitions = int(like.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        wanted = min(partitions * _SLICES_PER_PARTITION, row_count // _MIN_ROWS_PER_SLICE, MAX_SLICES)
-        slices = 1 << (max(wanted, _MIN_SLICES) - 1).bit_length()
-        sample_size = slices * _SAMPLES_PER_SLICE
-        sample = (
-            like.sample(min(sample_size / row_count, 1.0), seed=0)
+        return sliced.select(*columns, *results)
+
+    def sliced(self, rows: DataFrame | None = None) -> DataFrame:
+        """The different rows, partitioned by group and by a ``SLICE`` number that rises with the order.
+
+        Copies fall into the same slice, so dropping them takes no shuffle of its own. Only if the copies
+        of one row would overfill a slice are they thinned out beforehand.
+        """
+        rows = self._rows if rows is None else rows
+        if self._has_hot_copies:
+            return self._with_slice(rows.distinct()).repartition(*self._partition)
+        return self._with_slice(rows).repartition(*self._partition).distinct()
+
+    def _ordered_sample(self, size: int, row_count: int) -> list[tuple[int, str]]:
+        """The group hash and the place, as JSON, of about ``size`` rows and never more than twice that."""
+        return (
+            self._rows.sample(min(size / row_count, 1.0), seed=0)
             .select(self._group_hash.alias("group"), self._place.alias("place"))
             .orderBy("place")
             .select("group", F.to_json("place", _JSON_OPTIONS))
-            .take(2 * sample_size)
+            .take(2 * size)
         )
-        sizes = Counter(group for group, _ in sample)
-        hot = {group for group, size in sizes.items() if size * slices > len(sample)}
-        places = [place for group, place in sample if group in hot]
-        return hot, [places[number * len(places) // slices] for number in range(1, slices) if places]
 
     def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice`` by a binary search among the cuts, with one generated-code step per bit."""
-        rows = rows.withColumns({"_place": self._place, "_slice": F.lit(0)})
-        cut_list = ArrayType(rows.schema["_place"].dataType)
+        """Number the slices by a binary search among the 2**n - 1 cuts, one projection for each bit."""
+        if not self._cuts:
+            return rows.withColumn(SLICE, F.lit(_UNSLICED))
+        place_type = rows.select(self._place).dtypes[0][1]
+        rows = rows.withColumns({"_place": self._place.cast(place_type), SLICE: F.lit(0)})
         stride = len(self._cuts) + 1
         while stride > 1:
             midpoints = F.lit(f"[{','.join(self._cuts[stride // 2 - 1 :: stride])}]")
-            cut = F.get(F.from_json(midpoints, cut_list, _JSON_OPTIONS), "_slice")
-            rows = rows.withColumn("_slice", F.col("_slice") * 2 + F.when(F.col("_place") > cut, 1).otherwise(0))
+            cut = F.get(F.from_json(midpoints, f"array<{place_type}>", _JSON_OPTIONS), SLICE)
+            rows = rows.withColumn(SLICE, F.col(SLICE) * 2 + F.when(F.col("_place") > cut, 1).otherwise(0))
             stride //= 2
         is_hot = self._group_hash.isin(*self._hot_groups)
-        return rows.withColumn("_slice", F.when(is_hot, F.col("_slice")).otherwise(_UNSLICED))
+        return rows.withColumn(SLICE, F.when(is_hot, F.col(SLICE)).otherwise(_UNSLICED)).drop("_place")
 
     def _with_carries(self, sliced: DataFrame, functions: dict[str, SlicedFunction]) -> DataFrame:
         """Add ``_carry_<name>`` for each function.
@@ -146,26 +157,34 @@ class SlicedWindow:
         All unsliced groups share one summary row, which has no neighbours and so carries nothing. There are
         fewer hot groups than slices, so the broadcast has at most ``2 * MAX_SLICES`` rows.
         """
-        is_sliced = F.col("_slice") != _UNSLICED
-        group = {f"_of_{key}": F.when(is_sliced, F.col(key)) for key in self._keys} | {"_is_sliced": is_sliced}
-        address = group | {"_number": F.col("_slice")}
+        is_cut = F.col(SLICE) != _UNSLICED
+        group = {f"_of_{key}": F.when(is_cut, F.col(key)) for key in self._keys} | {"_is_cut": is_cut}
+        address = group | {"_number": F.col(SLICE)}
         summaries = sliced.groupBy(*(value.alias(name) for name, value in address.items())).agg(
-            *(function.summarise(F.col("_place")).alias(name) for name, function in functions.items())
+            *(function.summarise(self._place).alias(name) for name, function in functions.items())
         )
         across = Window.partitionBy(*group).orderBy("_number")
-        carries = summaries.select(
-            *address,
-            *(function.carry(F.col(name), across).alias(f"_carry_{name}") for name, function in functions.items()),
-        )
+        carries = [each.carry(F.col(name), across).alias(f"_carry_{name}") for name, each in functions.items()]
         same_slice = [value.eqNullSafe(F.col(name)) for name, value in address.items()]
-        return sliced.join(F.broadcast(carries), same_slice, "left")
+        return sliced.join(F.broadcast(summaries.select(*address, *carries)), same_slice, "left")
+
+
+def _slice_count(rows: DataFrame, row_count: int, at_least: int) -> int:
+    """A power of two that gives every shuffle partition several slices."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(max(partitions * _SLICES_PER_PARTITION, at_least), row_count // _MIN_ROWS_PER_SLICE)
+    return min(1 << (max(wanted, _MIN_SLICES) - 1).bit_length(), MAX_SLICES)
+
+
+def _more_often_than(times: float, values: list) -> set:
+    return {value for value, count in Counter(values).items() if count > times}
 
 
 def _neighbour(value: Column, outermost: Callable, shift: Callable) -> SlicedFunction:
     return SlicedFunction(
-        lambda place: outermost(value, place),
-        lambda summary, slices: shift(summary).over(slices),
-        lambda carried, rows: F.coalesce(shift(value).over(rows), carried),
+        summarise=lambda place: outermost(value, place),
+        carry=lambda summary, slices: shift(summary).over(slices),
+        finish=lambda carried, rows: F.coalesce(shift(value).over(rows), carried),
     )
 
 

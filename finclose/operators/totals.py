@@ -30,15 +30,15 @@ _LOW_BITS = 20
 
 
 def totals_by(gl: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """All measures for each combination of ``keys``, from postings or from finer totals.
+    """The measures for each combination of ``keys``: all from postings, and from totals those they have.
 
     A sum over no amounts is null. Spark computes only the measures that the caller goes on to use, and
     reads only their columns.
     """
-    if {*_SUMS, *_COUNTS} <= set(gl.columns):
+    if "amount_lc" not in gl.columns:
         return gl.groupBy(*keys).agg(
-            *(F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in _SUMS),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS),
+            *(F.expr(f"CAST(sum({name}) AS {TOTAL}) AS {name}") for name in _SUMS if name in gl.columns),
+            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _COUNTS if name in gl.columns),
         )
     return (
         gl.withColumn("cents", to_cents("amount_lc"))

@@ -1,6 +1,8 @@
 """The rules that postings and invoices should meet before they are reported. Nothing is repaired."""
 
+import operator
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,15 +10,16 @@ from pyspark.sql import functions as F
 from finclose.conventions import CLEARED, DOC_TYPES, OPEN, OVERDUE, PAID, UNCLEARED
 from finclose.functions.columns import all_labels
 
-REPEATED = "repeated"
 
+def split_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The sound and the faulty documents, each once with its ``copies`` and ``broken_rules``.
 
-def check_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFrame) -> DataFrame:
-    """Each document once, with its number of ``copies`` and the array of its ``broken_rules``."""
+    A document that was merely delivered more than once counts as sound.
+    """
     known_accounts = accounts.select("gl_account", F.lit(True).alias("account_listed"))
     known_centres = cost_centres.select("cost_centre", F.lit(True).alias("centre_listed"))
+    looked_up = journal.join(known_accounts, "gl_account", "left").join(known_centres, "cost_centre", "left")
     rules = {
-        REPEATED: F.col("copies") > 1,
         "missing_date": F.col("post_date").isNull(),
         "missing_amount": F.col("amount_lc").isNull(),
         "unknown_account": F.col("account_listed").isNull(),
@@ -24,19 +27,16 @@ def check_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFr
         "unknown_doc_type": _none_of("doc_type", *DOC_TYPES),
         "bad_cleared": _none_of("cleared", CLEARED, UNCLEARED),
     }
-    return (
-        _with_copies(journal)
-        .join(known_accounts, "gl_account", "left")
-        .join(known_centres, "cost_centre", "left")
-        .select(*journal.columns, "copies", all_labels(rules).alias("broken_rules"))
-    )
+    is_faulty = reduce(operator.or_, rules.values())
+    columns = (*journal.columns, "copies", "broken_rules")
+    sound = _checked(looked_up.where(~is_faulty).select(*journal.columns), {})
+    return sound, _checked(looked_up.where(is_faulty), rules).select(*columns)
 
 
 def check_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
-    """Each invoice once, with its number of ``copies`` and the array of its ``broken_rules``."""
+    """Each invoice once with its ``copies`` and ``broken_rules``. Comparing a missing date breaks none."""
     posted, due, amount, status = map(F.col, ("post_date", "due_date", "invoice_amt", "status"))
     rules = {
-        REPEATED: F.col("copies") > 1,
         "missing_date": posted.isNull() | due.isNull(),
         "bad_amount": amount.isNull() | (amount <= 0),
         "unknown_status": _none_of("status", OPEN, PAID, OVERDUE),
@@ -45,12 +45,7 @@ def check_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
         "open_past_due": (status == OPEN) & (due < as_of),
         "paid_without_date": (status == PAID) & F.col("paid_date").isNull(),
     }
-    return _with_copies(invoices).withColumn("broken_rules", all_labels(rules))
-
-
-def is_usable() -> Column:
-    """Whether a checked row has no fault, or none but having been delivered more than once."""
-    return F.size(F.array_remove("broken_rules", REPEATED)) == 0
+    return _checked(invoices, rules)
 
 
 def findings(checked: DataFrame, key: str, *details: str) -> DataFrame:
@@ -58,8 +53,9 @@ def findings(checked: DataFrame, key: str, *details: str) -> DataFrame:
     return checked.select(key, F.explode("broken_rules").alias("rule"), *details)
 
 
-def _with_copies(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _checked(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return counted.withColumn("broken_rules", all_labels({"repeated": F.col("copies") > 1, **rules}))
 
 
 def _none_of(name: str, *codes: str) -> Column:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from finclose.plans.products import PRODUCTS
 from finclose.sources.csv_products import publish_data_products, read_product
 from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL, ddl
 from finclose.sources.tables import load
-from finclose.sources.workspace import empty_frame, materialize, output_folder, table_path
+from finclose.sources.workspace import concurrently, empty_frame, materialize, output_folder, table_path
 
 
 @dataclass(frozen=True)
@@ -37,12 +37,15 @@ class CloseTotals:
     @classmethod
     def of(cls, gl: DataFrame, ar: DataFrame, accounts: DataFrame) -> "CloseTotals":
         """Total the journal and the invoices."""
-        return cls(
-            by_period=materialize(totals_by(gl, *PERIOD_KEYS, "cost_centre")),
-            by_account=materialize(totals_by(gl, "gl_account", "profit_centre", "doc_type")),
-            receivables=materialize(receivables.centre_totals(ar)),
-            accounts=accounts,
-        )
+        by_period = totals_by(gl, *PERIOD_KEYS, "cost_centre")
+        by_account = totals_by(gl, "gl_account", "profit_centre", "doc_type")
+        totals = {
+            "by_period": by_period.drop("gross", "doc_count", "amount_count"),
+            "by_account": by_account.drop("expense_row_count", "expense_doc_count", "expense_amount_count"),
+            "receivables": receivables.centre_totals(ar),
+        }
+        stored = concurrently(gl.sparkSession, {name: partial(materialize, rows) for name, rows in totals.items()})
+        return cls(**stored, accounts=accounts)
 
     def reports(self) -> dict[str, DataFrame]:
         """The reports by name."""
@@ -82,12 +85,21 @@ def run_close(
     """
     journal.require_unique_accounts(accounts)
     gl, ar = journal.with_reporting_columns(raw_gl), invoices.invoice_fact(raw_ar, as_of)
-    totals = CloseTotals.of(gl, ar, accounts)
-    facts = {"journal_fact": journal.journal_fact(raw_gl, accounts), "invoice_fact": ar}
-    tables = facts | totals.reports() | totals.panels()
     folders = {table: product.name for table, product in PRODUCTS.items()}
-    publish_data_products({folders.get(table, table): rows for table, rows in tables.items()}, out_dir)
-    return tables
+
+    def publish(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        publish_data_products({folders.get(table, table): rows for table, rows in tables.items()}, out_dir)
+        return tables
+
+    def publish_facts() -> dict[str, DataFrame]:
+        return publish({"journal_fact": journal.journal_fact(raw_gl, accounts), "invoice_fact": ar})
+
+    def publish_reports() -> dict[str, DataFrame]:
+        totals = CloseTotals.of(gl, ar, accounts)
+        return publish(totals.reports() | totals.panels())
+
+    published = concurrently(gl.sparkSession, {"facts": publish_facts, "reports": publish_reports})
+    return published["facts"] | published["reports"]
 
 
 def control_totals(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:

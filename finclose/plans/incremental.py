@@ -3,11 +3,11 @@
 import re
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finclose.conventions import CLOSE_DATE
-from finclose.functions.money import total
+from finclose.functions.money import or_zero, total
 from finclose.functions.periods import PERIOD_KEYS, month_index, month_start, period_label
 from finclose.operators import journal
 from finclose.operators.totals import totals_by
@@ -36,11 +36,12 @@ def incremental_period_close(spark: SparkSession, input_dir: str, output_dir: st
     last_done = table.changes.batches()[-1:]
     if last_done:
         gl = gl.where(F.col("entered_at") >= _midnight(month_start(F.lit(last_done[0]))))
-    arrived = materialize(_batch_totals(gl))
+    first_open = max(last_done, default=0)
+    restated = materialize(_restated(table.read(before=first_open), _batch_totals(gl)))
     recorded = _postings_by_batch(table.changes.read_batches(last_done))
-    for batch, postings in sorted(_postings_by_batch(arrived).items()):
+    for batch, postings in sorted(_postings_by_batch(restated).items()):
         if postings != recorded.get(batch):
-            table.upsert(batch, _restated(table.read(before=batch), arrived.where(F.col("batch") == batch)))
+            table.upsert(batch, restated.where(F.col("batch") == batch))
     history = table.changes.read_batches(table.changes.batches())
     return history.select(month_start("batch").alias("batch_start"), period_label(), "batch_postings", *_PNL_SUMS)
 
@@ -62,11 +63,12 @@ def _postings_by_batch(totals: DataFrame) -> dict[int, int]:
 
 
 def _restated(stored: DataFrame, added: DataFrame) -> DataFrame:
+    """The totals of each period after every batch that adds to it, on top of the stored ones."""
+    so_far = Window.partitionBy(*PERIOD_KEYS).orderBy(F.asc_nulls_first("batch"))
     return (
-        added.unionByName(stored.drop("batch_postings"), allowMissingColumns=True)
-        .groupBy(*PERIOD_KEYS)
-        .agg(F.sum("batch_postings").alias("batch_postings"), *(total(name).alias(name) for name in _PNL_SUMS))
-        .where("batch_postings > 0")
+        added.unionByName(stored, allowMissingColumns=True)
+        .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in _PNL_SUMS})
+        .where("batch IS NOT NULL")
     )
 
 

@@ -9,11 +9,11 @@ from finclose.sources.schemas import INVOICES, JOURNAL
 from finclose.sources.tables import load
 
 
-def load_gl(spark: SparkSession, input_dir: str) -> DataFrame:
+def load_gl(spark: SparkSession, folder: str) -> DataFrame:
     """The journal with its calendar, revenue flags, company and currency."""
-    return journal.with_reporting_columns(load(spark, input_dir, JOURNAL))
+    return journal.with_reporting_columns(load(spark, folder, JOURNAL))
 
 
-def load_ar(spark: SparkSession, input_dir: str, as_of: date) -> DataFrame:
+def load_ar(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     """The invoices with their paid amount and days overdue."""
-    return invoices.with_reporting_columns(load(spark, input_dir, INVOICES), as_of)
+    return invoices.with_reporting_columns(load(spark, folder, INVOICES), as_of)

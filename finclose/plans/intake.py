@@ -47,11 +47,11 @@ def journal_validation(spark: SparkSession, input_dir: str, output_dir: str | No
     Every document goes once into either ``clean_postings`` or ``quarantined_postings``.
     """
     tables = (schemas.JOURNAL, schemas.ACCOUNTS, schemas.COST_CENTRES)
+    sound, faulty = validation.split_postings(*(load(spark, input_dir, table) for table in tables))
     out_dir = output_folder(spark, output_dir)
-    with cached(validation.check_postings(*(load(spark, input_dir, table) for table in tables))) as checked:
-        clean = save_table(checked.where(validation.is_usable()), out_dir, "clean_postings")
-        quarantined = save_table(checked.where(~validation.is_usable()), out_dir, "quarantined_postings")
-    return validation.findings(clean.union(quarantined), "doc_no", "copies", "amount_lc")
+    repeated = save_table(sound, out_dir, "clean_postings").where("copies > 1")
+    quarantined = save_table(faulty, out_dir, "quarantined_postings")
+    return validation.findings(repeated.union(quarantined), "doc_no", "copies", "amount_lc")
 
 
 def invoice_validation(

@@ -12,20 +12,21 @@ from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
 from finclose.sources.tables import load, register_views
 
 BOOKED_AGAINST_BILLED = """
-    SELECT profit_centre,
-           coalesce(sum(revenue), 0) AS revenue,
-           coalesce(sum(invoiced), 0) AS invoiced,
-           coalesce(sum(paid), 0) AS paid,
-           coalesce(sum(past_due), 0) AS past_due
-    FROM (
-        SELECT profit_centre, if(is_revenue = 1, amount_lc, NULL), NULL, NULL, NULL
+    WITH booked AS (
+        SELECT profit_centre, sum(amount_lc) FILTER (WHERE is_revenue = 1) AS revenue
         FROM gl_fact
-        UNION ALL
-        SELECT profit_centre, NULL, invoice_amt, paid_amt,
-               if(overdue_days > 0 AND status IS DISTINCT FROM 'PAID', invoice_amt, NULL)
+        GROUP BY profit_centre
+    ), billed AS (
+        SELECT profit_centre, sum(invoice_amt) AS invoiced, sum(paid_amt) AS paid,
+               sum(invoice_amt) FILTER (WHERE overdue_days > 0 AND status IS DISTINCT FROM 'PAID') AS past_due
         FROM ar_fact
-    ) AS amounts (profit_centre, revenue, invoiced, paid, past_due)
-    GROUP BY profit_centre
+        GROUP BY profit_centre
+    )
+    SELECT coalesce(booked.profit_centre, billed.profit_centre) AS profit_centre,
+           coalesce(revenue, 0) AS revenue, coalesce(invoiced, 0) AS invoiced,
+           coalesce(paid, 0) AS paid, coalesce(past_due, 0) AS past_due
+    FROM booked
+    FULL JOIN billed ON booked.profit_centre <=> billed.profit_centre
 """
 
 

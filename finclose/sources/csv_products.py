@@ -6,14 +6,13 @@ null is an empty field and an empty text is ``""``.
 
 import uuid
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from finclose.sources.workspace import table_path
+from finclose.sources.workspace import concurrently, table_path
 
 _DIALECT = {
     "header": True,
@@ -32,7 +31,6 @@ CSV_READ_OPTIONS = {
 _LINE_END = "\n"
 # One task reads each file, since fields may hold line breaks. Larger products are spread over more files.
 _ROWS_PER_FILE = 2_000_000
-_PARALLEL_WRITES = 8
 
 
 def write_product(rows: DataFrame, out_dir: str, name: str) -> str:
@@ -44,16 +42,9 @@ def write_product(rows: DataFrame, out_dir: str, name: str) -> str:
 
 
 def publish_data_products(products: Mapping[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write several products side by side, so that small ones don't wait for large ones.
-
-    Returns each product's path by its name.
-    """
-    with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_product), rows, out_dir, name)
-            for name, rows in products.items()
-        }
-        return {name: write.result() for name, write in writes.items()}
+    """Write several products side by side, and return each one's path by its name."""
+    writes = {name: partial(write_product, rows, out_dir, name) for name, rows in products.items()}
+    return concurrently(SparkSession.active(), writes)
 
 
 def read_product(spark: SparkSession, path: str, schema: StructType, in_order: bool = False) -> DataFrame:

@@ -3,13 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+Result = TypeVar("Result")
+
+_PARALLEL_ACTIONS = 8
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
@@ -58,6 +65,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
+    """Run independent Spark actions side by side, so that the cluster is not idle between small ones."""
+    with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
+        running = {name: pool.submit(inheritable_thread_target(spark)(task)) for name, task in tasks.items()}
+        return {name: future.result() for name, future in running.items()}
+
+
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame that Spark knows to have no rows, so that joins and unions with it are optimised away."""
     row = F.lit(None).cast(StructType.fromDDL(schema))

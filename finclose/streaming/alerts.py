@@ -44,7 +44,7 @@ def stream_plan_overrun_alerts(
     alerts = KeyedTable(spark, folder, "alerts", StructType.fromDDL(_ALERT_SCHEMA), ["cost_centre", "period"])
 
     def store(batch: int, rows: DataFrame) -> None:
-        days.add(batch, _daily_expense(append_unseen(documents, batch, rows, "doc_no")))
+        days.add(batch, _daily_expense(append_unseen(documents, batch, rows)))
         touched = plans.join(days.changes.read_batch(batch), list(CENTRE_MONTH), "left_semi")
         crossing_days = materialize(_crossing_days(days.read(), touched))
         candidates = within_range_of(documents.read(), crossing_days, "entry_day")
@@ -72,9 +72,10 @@ def _crossing_days(days: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _crossing_postings(charges: DataFrame, crossing_days: DataFrame) -> DataFrame:
-    in_entry_order = SlicedWindow(charges, _ENTRY_DAY, ["entered_at", "doc_no"])
+    that_day = materialize(charges.join(crossing_days, list(_ENTRY_DAY)))
     return (
-        in_entry_order.apply(charges.join(crossing_days, list(_ENTRY_DAY)), spent=running_sum("expense"))
+        SlicedWindow(that_day, CENTRE_MONTH, ["entered_at", "doc_no"])
+        .apply(spent=running_sum("expense"))
         .where(_crosses("headroom"))
         .withColumns({"period": period_label(), "crossed_at": F.col("entered_at")})
     )

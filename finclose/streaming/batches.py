@@ -42,10 +42,15 @@ def within_range_of(stored: DataFrame, rows: DataFrame, name: str) -> DataFrame:
     return stored.where(F.col(name).between(least, greatest))
 
 
-def append_unseen(table: AppendTable, batch: int, rows: DataFrame, key: str) -> DataFrame:
-    """Append, once each, the rows whose key no earlier batch has stored, and return them."""
-    unseen = rows.distinct()
-    if table.batches(before=batch):
-        unseen = unseen.join(within_range_of(table.read(before=batch), rows, key), key, "left_anti")
-    table.write(batch, unseen)
+def unseen_documents(table: AppendTable, batch: int, postings: DataFrame) -> DataFrame:
+    """The postings, once each, whose ``doc_no`` no earlier batch has stored in the table."""
+    if not table.batches(before=batch):
+        return postings.distinct()
+    seen = within_range_of(table.read(before=batch), postings, "doc_no")
+    return postings.distinct().join(seen, "doc_no", "left_anti")
+
+
+def append_unseen(table: AppendTable, batch: int, postings: DataFrame) -> DataFrame:
+    """Append the unseen documents to the table, and return them as stored."""
+    table.write(batch, unseen_documents(table, batch, postings))
     return table.read_batch(batch)

@@ -10,7 +10,7 @@ from finclose.operators import journal, trends
 from finclose.sources.schemas import ACCOUNTS, JOURNAL
 from finclose.sources.stored import AppendTable, KeyedTable
 from finclose.sources.tables import load, stream
-from finclose.streaming.batches import FILES_PER_BATCH, append_unseen, drain, job_folder
+from finclose.streaming.batches import FILES_PER_BATCH, append_unseen, drain, job_folder, unseen_documents
 
 ACTIVITY_WINDOW = "24 hours"
 ACTIVITY_SLIDE = "6 hours"
@@ -21,10 +21,14 @@ def stream_journal_ingest(
 ) -> DataFrame:
     """Append arriving postings to the stored journal fact, each document exactly once."""
     accounts = journal.require_unique_accounts(load(spark, input_dir, ACCOUNTS))
-    fact = journal.journal_fact(stream(spark, input_dir, JOURNAL, files_per_batch), accounts)
+    postings = stream(spark, input_dir, JOURNAL, files_per_batch)
     folder = job_folder(spark, output_dir, "journal_ingest")
-    table = AppendTable(spark, folder, "journal_fact", fact.schema)
-    drain(fact, folder, lambda batch, rows: append_unseen(table, batch, rows, "doc_no"))
+    table = AppendTable(spark, folder, "journal_fact", journal.journal_fact(postings, accounts).schema)
+
+    def store(batch: int, rows: DataFrame) -> None:
+        table.write(batch, journal.journal_fact(unseen_documents(table, batch, rows), accounts))
+
+    drain(postings.select(*(name for name in postings.columns if name in journal.FACT_COLUMNS)), folder, store)
     return table.read()
 
 
@@ -72,7 +76,7 @@ def stream_posting_activity(
     windows = KeyedTable(spark, folder, "windows", posting_activity(entries).schema, ["window_start", "doc_type"])
 
     def store(batch: int, rows: DataFrame) -> None:
-        windows.add(batch, posting_activity(append_unseen(seen, batch, rows, "doc_no")))
+        windows.add(batch, posting_activity(append_unseen(seen, batch, rows)))
 
     drain(entries, folder, store)
     return windows.read()

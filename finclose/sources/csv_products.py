@@ -29,6 +29,8 @@ CSV_READ_OPTIONS = {
 }
 # Fixing the line end keeps Spark from converting the line breaks inside quoted fields.
 _LINE_END = "\n"
+# Spark would write times only to the millisecond.
+_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 # One task reads each file, since fields may hold line breaks. Larger products are spread over more files.
 _ROWS_PER_FILE = 2_000_000
 
@@ -37,7 +39,7 @@ def write_product(rows: DataFrame, out_dir: str, name: str) -> str:
     """Write one product into a folder of its own, in place of an earlier one, and return its path."""
     path = table_path(out_dir, name)
     writer = rows.write.mode("overwrite").option("maxRecordsPerFile", _ROWS_PER_FILE)
-    writer.csv(path, lineSep=_LINE_END, **_DIALECT)
+    writer.options(lineSep=_LINE_END, timestampNTZFormat=_TIME_FORMAT, **_DIALECT).csv(path)
     return path
 
 

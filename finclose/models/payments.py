@@ -12,6 +12,7 @@ from finclose.functions.money import total
 from finclose.functions.periods import month_end, month_index, month_index_of, period_at, period_label
 from finclose.operators.invoices import distinct_invoices
 from finclose.operators.open_items import open_at_month_ends
+from finclose.operators.salted_join import salted_join
 from finclose.sources.workspace import materialize
 
 # A customer's history is padded with this many average invoices, so that a short one says little.
@@ -31,55 +32,55 @@ def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date, grace_days
     A logistic regression weighs the invoice's size with how often and how far its customer has been late.
     ``is_late`` is the real outcome, where the grace period has run out by ``as_of``.
     """
-    columns = ("post_date", "due_date", "paid_date", "customer_id", "invoice_amt")
-    dated = distinct_invoices(invoices.where(all_present("post_date", "due_date")), *columns)
-    deadline = F.date_add("due_date", grace_days)
-    # The delay is cut off at the deadline, so nothing that happened after it shows in a training row.
+    # The delay is cut off just past the deadline, so nothing that happened later shows in a training row.
     delay = F.least(F.datediff("paid_date", "due_date"), F.lit(grace_days + 1))
-    decided = materialize(
-        dated.where((F.col("post_date") <= cutoff) & (deadline <= cutoff)).select(
-            "customer_id",
-            "invoice_amt",
-            (delay > grace_days).cast("int").alias("late"),
-            F.greatest(delay, F.lit(-grace_days)).alias("delay"),
-        )
+    deadline = F.date_add("due_date", grace_days)
+    dated = invoices.where(all_present("post_date", "due_date")).withColumns(
+        {
+            "is_late": F.when(deadline <= as_of, delay > grace_days),
+            "late": (delay > grace_days).cast("int"),
+            "delay": F.greatest(delay, F.lit(-grace_days)),
+        }
     )
-    late_rate, mean_delay = decided.agg(F.avg("late"), F.avg("delay")).first()
+    decided = dated.where((F.col("post_date") <= cutoff) & (deadline <= cutoff))
+    known = materialize(distinct_invoices(decided, "customer_id", "invoice_amt", "late", "delay"))
+    new = materialize(distinct_invoices(dated.where(F.col("post_date") > cutoff), "customer_id", "invoice_amt", "is_late"))
     histories = materialize(
-        decided.groupBy("customer_id").agg(
+        known.groupBy("customer_id").agg(
             F.count("*").alias("invoices"), F.sum("late").alias("lates"), F.sum("delay").alias("delays")
         )
     )
+    probability = _late_probability(known, histories).alias("late_probability")
+    return _with_history(new, histories).select("invoice_no", probability, "is_late")
+
 
-    def features(count: Column, lates: Column, delays: Column) -> list[Column]:
-        padded = count + _PRIOR_INVOICES
-        return [
-            (lates + _PRIOR_INVOICES * late_rate) / padded,
-            (delays + _PRIOR_INVOICES * mean_delay) / padded / (grace_days + 1),
-            F.coalesce(F.log10(F.abs("invoice_amt")) / 10, F.lit(0.0)),
-            F.coalesce(F.col("invoice_amt") == 0, F.lit(True)).cast("double"),
-        ]
+def _with_history(invoices: DataFrame, histories: DataFrame) -> DataFrame:
+    return salted_join(invoices, histories, "customer_id", spread_by="invoice_no", how="left")
 
+
+def _late_probability(known: DataFrame, histories: DataFrame) -> Column:
+    """Fit the model, and return it as an expression over an invoice and its customer's history."""
+    late_rate, mean_delay = known.agg(F.avg("late"), F.avg("delay")).first()
     if late_rate in (None, 0, 1):
-        probability = F.lit(0.5 if late_rate is None else late_rate)
-    else:
-        # An invoice is described by its customer's other invoices, so its own outcome cannot leak in.
-        others = features(F.col("invoices") - 1, F.col("lates") - F.col("late"), F.col("delays") - F.col("delay"))
-        unknown = features(F.lit(0), F.lit(0), F.lit(0))
-        training = decided.join(histories, "customer_id", "left")
-        intercept, weights = _fit_logistic(training, list(map(F.coalesce, others, unknown)), "late")
-        known = map(F.coalesce, features(F.col("invoices"), F.col("lates"), F.col("delays")), unknown)
-        log_odds = sum((value * weight for value, weight in zip(known, weights, strict=True)), intercept)
-        probability = 1 / (1 + F.exp(-log_odds))
-    return (
-        dated.where(F.col("post_date") > cutoff)
-        .join(histories, "customer_id", "left")
-        .select(
-            "invoice_no",
-            probability.alias("late_probability"),
-            F.when(deadline <= as_of, delay > grace_days).alias("is_late"),
-        )
-    )
+        return F.lit(0.5 if late_rate is None else late_rate)
+
+    def padded_mean(summed: str, usual: float) -> Column:
+        mean = (F.col(summed) + _PRIOR_INVOICES * usual) / (F.col("invoices") + _PRIOR_INVOICES)
+        return F.coalesce(mean, F.lit(usual))
+
+    size = F.log10(F.abs("invoice_amt"))
+    # Each feature is scaled to a range of about 1, so that rounding costs all of them equally little.
+    features = [
+        padded_mean("lates", late_rate),
+        padded_mean("delays", mean_delay) / 50,
+        F.coalesce(size / 10, F.lit(0.0)),
+        size.isNull().cast("double"),
+    ]
+    # In training, an invoice is taken out of its customer's history, so that its outcome cannot leak in.
+    others = {"invoices": F.expr("invoices - 1"), "lates": F.expr("lates - late"), "delays": F.expr("delays - delay")}
+    intercept, weights = _fit_logistic(_with_history(known, histories).withColumns(others), features, "late")
+    log_odds = sum((feature * weight for feature, weight in zip(features, weights, strict=True)), intercept)
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _fit_logistic(rows: DataFrame, features: list[Column], label: str) -> tuple[float, list[float]]:
@@ -116,9 +117,10 @@ def cash_collection_forecast(invoices: DataFrame, cutoff: date, horizon: int) ->
     )
     # One imagined invoice, spread evenly over the months and "later", stands in where experience is lacking.
     share = (F.coalesce("paid", F.lit(0)) + 1 / (horizon + 1)) / (F.coalesce("seen", F.lit(0)) + 1)
-    open_now = unique.where(F.col("paid_date").isNull() | (F.col("paid_date") > month_end(F.lit(now))))
+    # Filtering here spares the invoices that were settled long ago the shuffle that drops copies.
+    unsettled = unique.where(F.col("paid_date").isNull() | (F.col("paid_date") > month_end(F.lit(now))))
     return (
-        open_at_month_ends(open_now, now, now)
+        open_at_month_ends(unsettled, now, now)
         .groupBy("profit_centre", _age_band(), _months_until("due_date"), _months_until("paid_date"))
         .agg(total("invoice_amt").alias("amount"))
         .withColumn("ahead", months_ahead)

@@ -9,16 +9,17 @@ from finclose.functions.columns import all_present
 from finclose.functions.money import or_zero, ratio, total
 from finclose.functions.periods import month_index_of, period_at, period_index, period_label
 from finclose.operators.journal import revenue_postings
-from finclose.operators.totals import totals_by
 from finclose.sources.workspace import materialize
 
 _HISTORY_MONTHS = 48
 # The baseline is the mean of this many last months. A centre without revenue in them is taken as closed.
 _RECENT_MONTHS = 3
 # With this many postings behind it, a centre's own growth or season counts as much as the firm's.
-_POSTINGS_TO_TRUST_GROWTH = 1000
+_POSTINGS_TO_TRUST_GROWTH = 300
 _POSTINGS_TO_TRUST_SEASON = 100
 _GROWTH_LIMITS = (0.5, 2.0)
+# How far a centre's mean posting is expected to really move from month to month.
+_PRICE_MOVEMENT = 0.07
 
 
 def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
@@ -29,8 +30,10 @@ def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     coded = revenue_postings(gl).where(all_present("post_date", "profit_centre"))
     step = (period_index() - month_index_of(cutoff)).alias("step")
     months = materialize(
-        totals_by(coded, "profit_centre", step).select(
-            "profit_centre", "step", or_zero("net").alias("revenue"), F.col("row_count").alias("postings")
+        coded.groupBy("profit_centre", step).agg(
+            total("amount_lc").alias("revenue"),
+            F.count("*").alias("postings"),
+            F.var_samp("amount_lc").alias("variance"),
         )
     )
     past = months.where("step <= 0")
@@ -41,9 +44,10 @@ def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("phase", F.pmod("step", 12))
     )
+    model = _fit(_steadied(past.where(F.col("step") > -_HISTORY_MONTHS)))
     expected = F.col("level") * F.col("season") * _growth_since_cutoff()
     return (
-        wanted.join(_fit(past.where(F.col("step") > -_HISTORY_MONTHS)), ["profit_centre", "phase"], "left")
+        wanted.join(model, ["profit_centre", "phase"], "left")
         .join(months, ["profit_centre", "step"], "left")
         .select(
             "profit_centre",
@@ -55,6 +59,20 @@ def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     )
 
 
+def _steadied(past: DataFrame) -> DataFrame:
+    """Take the luck out of ``revenue`` by drawing each month's mean posting towards the centre's usual one.
+
+    The pull is strong where the mean is uncertain: in months with few postings, or with a mistyped amount.
+    """
+    centre = Window.partitionBy("profit_centre")
+    mean = ratio("revenue", "postings")
+    usual = F.median(mean).over(centre)
+    noise = F.greatest("variance", F.median("variance").over(centre)) / F.col("postings")
+    signal = (usual * _PRICE_MOVEMENT) ** 2
+    trust = F.coalesce(ratio(signal, signal + noise), F.lit(1.0))
+    return past.withColumn("revenue", (usual + trust * (mean - usual)) * F.col("postings"))
+
+
 def _fit(past: DataFrame) -> DataFrame:
     """Each centre's ``level`` at the cutoff, yearly ``growth``, and ``season`` for each ``phase`` of the year.
 
@@ -83,10 +101,7 @@ def _fit(past: DataFrame) -> DataFrame:
 
 
 def _yearly_growth(past: DataFrame) -> DataFrame:
-    """Each centre's ``growth``, from the months that had revenue a year earlier too.
-
-    The median ratio is used, so that one mistyped amount does not pass for a trend.
-    """
+    """Each centre's ``growth``: the median ratio of a month's revenue to that of a year before."""
     year_ago = F.sum("revenue").over(Window.partitionBy("profit_centre").orderBy("step").rangeBetween(-12, -12))
     centres = (
         past.withColumn("change", F.when(year_ago > 0, ratio("revenue", year_ago)))

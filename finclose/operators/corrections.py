@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.money import total
 from finclose.operators.journal import distinct_postings
+from finclose.operators.salted_join import salted_join
 from finclose.sources.workspace import materialize
 
 
@@ -15,19 +16,10 @@ def correction_chains(journal: DataFrame) -> DataFrame:
     has no root, and keeps its row with nulls.
     """
     traced, looping = _trace(*_first_steps(journal))
-    chains = traced.groupBy("target").agg(
-        F.count("*").alias("chain_postings"), total("amount_lc").alias("chain_net")
-    )
+    chains = traced.groupBy("target").agg(F.count("*").alias("chain_postings"), total("amount_lc").alias("chain_net"))
     return (
-        traced.where("is_correction")
-        .join(materialize(chains), "target")
-        .select(
-            "doc_no",
-            F.col("target").alias("root_doc_no"),
-            F.col("depth").cast("int"),
-            "chain_postings",
-            "chain_net",
-        )
+        salted_join(traced.where("is_correction"), chains, "target", spread_by="doc_no")
+        .selectExpr("doc_no", "target AS root_doc_no", "int(depth) AS depth", "chain_postings", "chain_net")
         .unionByName(looping.select("doc_no"), allowMissingColumns=True)
     )
 
@@ -73,7 +65,7 @@ def _jump(traced: DataFrame, pending: DataFrame) -> DataFrame:
     """Move every pending pointer on. One that points at nothing has passed its root, and steps back."""
     pointer = ("doc_no AS target", "via AS next_via", "target AS next_target", "depth AS next_depth")
     pointers = traced.selectExpr(*pointer, "true AS at_root").union(pending.selectExpr(*pointer, "false"))
-    return pending.join(pointers, "target", "left").selectExpr(
+    return salted_join(pending, pointers, "target", spread_by="doc_no", how="left").selectExpr(
         "doc_no",
         "amount_lc",
         "next_via AS via",

@@ -1,0 +1,23 @@
+"""A join for many rows per key against a table that grows with the data."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from finclose.session import shuffle_partitions
+
+# A key counts as hot from this share of the rows, so there are at most a hundred hot keys.
+_HOT_SHARE = 0.01
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
+
+    One pass over ``rows``, which should be stored, finds the hot keys. Their rows are dealt out over all
+    partitions by the hash of ``spread_by``, and their rows of ``table`` are copied to meet them.
+    """
+    (frequent,) = rows.freqItems([key], _HOT_SHARE).first()
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finclose.functions.columns import ColumnOrName, column
+from finclose.session import shuffle_partitions
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
@@ -93,7 +94,7 @@ class SlicedWindow:
         self._group_hash = F.xxhash64(*self._keys) if self._keys else F.lit(0)
 
         row_count = max(rows.count(), 1)
-        slices = _slice_count(rows, row_count, slices)
+        slices = _slice_count(shuffle_partitions(rows.sparkSession), row_count, slices)
         sample = self._ordered_sample(slices * _SAMPLES_PER_SLICE, row_count)
         slice_size = max(len(sample) / slices, 1)
         self._hot_groups = _more_often_than(slice_size, [group for group, _ in sample])
@@ -169,9 +170,8 @@ class SlicedWindow:
         return sliced.join(F.broadcast(summaries.select(*address, *carries)), same_slice, "left")
 
 
-def _slice_count(rows: DataFrame, row_count: int, at_least: int) -> int:
+def _slice_count(partitions: int, row_count: int, at_least: int) -> int:
     """A power of two that gives every shuffle partition several slices."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     wanted = min(max(partitions * _SLICES_PER_PARTITION, at_least), row_count // _MIN_ROWS_PER_SLICE)
     return min(1 << (max(wanted, _MIN_SLICES) - 1).bit_length(), MAX_SLICES)
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -21,3 +23,8 @@ SETTINGS = {
 def build_session(app_name: str = "finclose", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and resources come from ``spark-submit`` or ``settings``."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session spreads a shuffle over."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))

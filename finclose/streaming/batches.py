@@ -4,12 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from finclose.sources.stored import AppendTable
+from finclose.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from finclose.sources.stored import AppendTable, KeyedTable
 from finclose.sources.workspace import output_folder, table_path
 
 # A backlog is worked off in batches of this many files, so that a stop loses little work.
 FILES_PER_BATCH = 5000
+_STATE_PARTITIONS = 8
+
+Store = Callable[[int, DataFrame], None]
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -17,19 +22,25 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return table_path(output_folder(spark, output_dir), job)
 
 
-def drain(rows: DataFrame, folder: str, store: Callable[[int, DataFrame], object]) -> None:
+def drain(rows: DataFrame, folder: str, store: Store) -> None:
     """Call ``store(batch, rows)`` for every batch that is waiting, and return when none is left.
 
-    After a stop Spark delivers the unfinished batch again, with the same number and the same rows. The
-    batches of an aggregated stream hold the groups that have changed.
+    After a stop Spark delivers the unfinished batch again, with the same number and the same rows.
     """
-    query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(lambda batch_rows, batch: store(batch, batch_rows))
-        .option("checkpointLocation", table_path(folder, "checkpoint"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    _start(rows, folder, store).awaitTermination()
+
+
+def drain_aggregate(groups: DataFrame, folder: str, table: KeyedTable) -> None:
+    """Drain an aggregated stream with few groups, upserting the groups that each batch changes."""
+    # A stream keeps a state file per shuffle partition, far too many for these groups on a large cluster.
+    # It copies the session's settings as it starts, so the lower number is needed only for that moment.
+    spark = groups.sparkSession
+    usual = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, _STATE_PARTITIONS))
+    try:
+        query = _start(groups, folder, table.upsert)
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)
     query.awaitTermination()
 
 
@@ -54,3 +65,13 @@ def append_unseen(table: AppendTable, batch: int, postings: DataFrame) -> DataFr
     """Append the unseen documents to the table, and return them as stored."""
     table.write(batch, unseen_documents(table, batch, postings))
     return table.read_batch(batch)
+
+
+def _start(rows: DataFrame, folder: str, store: Store) -> StreamingQuery:
+    return (
+        rows.writeStream.outputMode("update")
+        .foreachBatch(lambda batch_rows, batch: store(batch, batch_rows))
+        .option("checkpointLocation", table_path(folder, "checkpoint"))
+        .trigger(availableNow=True)
+        .start()
+    )

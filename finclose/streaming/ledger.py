@@ -10,7 +10,14 @@ from finclose.operators import journal, trends
 from finclose.sources.schemas import ACCOUNTS, JOURNAL
 from finclose.sources.stored import AppendTable, KeyedTable
 from finclose.sources.tables import load, stream
-from finclose.streaming.batches import FILES_PER_BATCH, append_unseen, drain, job_folder, unseen_documents
+from finclose.streaming.batches import (
+    FILES_PER_BATCH,
+    append_unseen,
+    drain,
+    drain_aggregate,
+    job_folder,
+    unseen_documents,
+)
 
 ACTIVITY_WINDOW = "24 hours"
 ACTIVITY_SLIDE = "6 hours"
@@ -47,7 +54,7 @@ def stream_account_balances(
     balances = postings.groupBy(*keys).agg(*(measure.alias(name) for name, measure in measures.items()))
     folder = job_folder(spark, output_dir, "account_balances")
     table = KeyedTable(spark, folder, "balances", balances.schema, keys)
-    drain(balances, folder, table.upsert)
+    drain_aggregate(balances, folder, table)
     described = journal.with_account_description(table.read(), load(spark, input_dir, ACCOUNTS))
     return described.select(*keys, "gl_desc", *measures)
 
@@ -60,7 +67,7 @@ def stream_pnl_by_period(
     pnl = trends.with_margin(trends.monthly_pnl(gl))
     folder = job_folder(spark, output_dir, "pnl_by_period")
     table = KeyedTable(spark, folder, "periods", pnl.schema, ["period"])
-    drain(pnl, folder, table.upsert)
+    drain_aggregate(pnl, folder, table)
     return table.read()
 
 

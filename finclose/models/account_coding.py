@@ -1,62 +1,77 @@
-"""Suggest the account that a posting belongs to, with a naive Bayes classifier."""
+"""Suggest the account that a posting belongs to, with a decision list.
+
+A posting's terms are the different words of its whole text, its document type with the amount's magnitude,
+and its centres. A clue is a term or two neighbouring ones, together with the amount's sign. Every clue
+stands for the account that it was most often seen on, and a posting follows its most reliable clue.
+"""
 
 from datetime import date
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.operators.journal import distinct_postings
 from finclose.sources.workspace import materialize
 
-_CODES = ("cost_centre", "profit_centre", "doc_type")
-# The model, which every executor holds, has one weight per account and hash bucket. A larger chart gets
-# fewer buckets, so that there are never more weights than this.
-_MAX_WEIGHTS = 2**23
-_MAX_BUCKETS = 2**14
-_SMOOTHING = 0.01
+_EVIDENCE = ("line_text", "cost_centre", "profit_centre", "doc_type", "amount_lc")
+# Clues are hashed to this many numbers. There is one rule for each at most, so the rules can be broadcast.
+_MAX_RULES = 2**21
+_ANY_POSTING = "*"
 
 
 def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: date) -> DataFrame:
     """Learn from documents on a listed account dated before ``learn_before``, and score all the others.
 
-    The clues are the words and word pairs of the whole text, the centres, the document type and the
-    amount's sign and magnitude. Suggestion and confidence are null only if there was nothing to learn from.
+    ``confidence`` is about the share of examples in which the deciding clue was right. It and the suggestion
+    are null only if there was nothing to learn from.
     """
-    listed = accounts.select("gl_account", F.lit(True).alias("is_listed"))
-    postings = journal.join(listed, "gl_account", "left")
+    postings = journal.join(accounts.select("gl_account", F.lit(True).alias("is_listed")), "gl_account", "left")
     is_example = (F.col("is_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
-    examples, to_score = _with_clues(postings.where(is_example)), _with_clues(postings.where(~is_example))
-    clues = examples.select("gl_account", F.explode_outer("clues").alias("clue"))
-    evidence = materialize(clues.groupBy("gl_account", "clue").count())
-    if evidence.isEmpty():
-        nothing = ("CAST(NULL AS string) AS suggested_account", "CAST(NULL AS double) AS confidence")
-        return to_score.selectExpr("doc_no", "gl_account", *nothing)
-
-    indexer = StringIndexer(inputCol="gl_account", outputCol="label", stringOrderType="alphabetAsc")
-    labelling = indexer.fit(evidence)
-    buckets = min(_MAX_WEIGHTS // len(labelling.labels), _MAX_BUCKETS)
-    hashing = HashingTF(inputCol="clues", outputCol="features", numFeatures=buckets)
-    # Naive Bayes only adds up counts, so one weighted row per account and clue stands for all examples.
-    weighted = hashing.transform(labelling.transform(evidence).withColumn("clues", F.array("clue")))
-    classifier = NaiveBayes(weightCol="count", smoothing=_SMOOTHING, rawPredictionCol="", predictionCol="")
-    scored = classifier.fit(weighted).transform(hashing.transform(to_score))
-    best = F.array_position("chances", F.col("confidence")).cast("int")
+    rules = materialize(_learn_rules(distinct_postings(postings.where(is_example), "gl_account", *_EVIDENCE)))
+    # Grouping by document also drops the copies, so the texts to score are never shuffled.
     return (
-        scored.withColumn("chances", F.unwrap_udt("probability")["values"])
-        .withColumn("confidence", F.array_max("chances"))
-        .withColumn("suggested_account", F.element_at(F.lit(labelling.labels), best))
+        _clues(postings.where(~is_example))
+        .join(F.broadcast(rules.select("clue", "priority")), "clue", "left")
+        .groupBy("doc_no", "gl_account")
+        .agg(F.max("priority").alias("priority"))
+        .join(F.broadcast(rules), "priority", "left")
         .select("doc_no", "gl_account", "suggested_account", "confidence")
     )
 
 
-def _with_clues(postings: DataFrame) -> DataFrame:
-    """Each document once, with the array of its ``clues``, each hashed to a number."""
+def _learn_rules(examples: DataFrame) -> DataFrame:
+    """Each clue's ``suggested_account`` and ``confidence``, and a unique ``priority`` that rises with that."""
+    # One imagined counter-example keeps a clue that was seen just once from being certain.
+    confidence = F.max("count") / (F.sum("count") + 1)
+    return (
+        _clues(examples)
+        .groupBy("clue", "gl_account")
+        .count()
+        .groupBy("clue")
+        .agg(
+            F.max_by("gl_account", F.struct("count", "gl_account")).alias("suggested_account"),
+            confidence.alias("confidence"),
+        )
+        .withColumn("priority", F.floor(F.col("confidence") * 1e9) * _MAX_RULES + F.col("clue"))
+    )
+
+
+def _clues(postings: DataFrame) -> DataFrame:
+    """One row for each posting and ``clue``. One term is common to all postings, as a last resort."""
     words = F.split(F.lower(F.coalesce("line_text", F.lit(""))), r"[\s\p{Punct}]+")
-    singles = F.transform("words", lambda word: F.hash(word))
-    pairs = F.transform("words", lambda word, place: F.hash(word, F.get("words", place + 1), F.lit("pair")))
-    magnitude = F.hash(F.signum("amount_lc"), F.floor(F.log(F.abs("amount_lc"))))
-    codes = F.array(magnitude, *(F.hash(F.lit(name), name) for name in _CODES))
-    documents = distinct_postings(postings, "gl_account", "amount_lc", "line_text", *_CODES)
-    return documents.withColumn("words", words).withColumn("clues", F.concat(singles, pairs, codes))
+    magnitude = F.floor(F.log1p(F.abs(F.col("amount_lc").cast("bigint"))))
+    codes = F.array(
+        F.concat_ws("=", F.lit("type"), "doc_type", magnitude),
+        F.concat_ws("=", F.lit("cost"), "cost_centre"),
+        F.concat_ws("=", F.lit("profit"), "profit_centre"),
+        F.lit(_ANY_POSTING),
+    )
+    sign = F.when(F.col("term") != _ANY_POSTING, F.col("is_credit"))
+    alone = F.hash(sign, "term")
+    with_next = F.hash(alone, F.get("terms", F.col("place") + 1))
+    return (
+        postings.withColumns({"terms": F.concat(F.array_distinct(words), codes), "is_credit": F.col("amount_lc") > 0})
+        .select("*", F.posexplode_outer("terms").alias("place", "term"))
+        .select("doc_no", "gl_account", F.explode(F.array(alone, with_next)).alias("clue"))
+        .withColumn("clue", F.pmod("clue", _MAX_RULES))
+    )

@@ -44,7 +44,8 @@ def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date, grace_days
     )
     decided = dated.where((F.col("post_date") <= cutoff) & (deadline <= cutoff))
     known = materialize(distinct_invoices(decided, "customer_id", "invoice_amt", "late", "delay"))
-    new = materialize(distinct_invoices(dated.where(F.col("post_date") > cutoff), "customer_id", "invoice_amt", "is_late"))
+    later = dated.where(F.col("post_date") > cutoff)
+    new = materialize(distinct_invoices(later, "customer_id", "invoice_amt", "is_late"))
     histories = materialize(
         known.groupBy("customer_id").agg(
             F.count("*").alias("invoices"), F.sum("late").alias("lates"), F.sum("delay").alias("delays")

@@ -1,13 +1,13 @@
-"""Jobs for the general ledger's keepers: balances, the account ledger, year end and open items."""
+"""Jobs for the general ledger's keepers: balances, the account ledger, year end, open items and adjustments."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE
-from finclose.operators import accounting
+from finclose.operators import accounting, adjustments
 from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, JOURNAL
+from finclose.sources.schemas import ACCOUNTS, COST_CENTRES, INVOICES, JOURNAL
 from finclose.sources.tables import load
 from finclose.sources.workspace import output_folder, save_table
 
@@ -40,3 +40,26 @@ def uncleared_item_ageing(spark: SparkSession, input_dir: str, *, as_of: date =
 def offsetting_item_clearing(spark: SparkSession, input_dir: str) -> DataFrame:
     """Pairs of uncleared postings that cancel each other and could be cleared automatically."""
     return accounting.offsetting_item_clearing(load_gl(spark, input_dir))
+
+
+def missing_accruals(spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE, months: int = 6) -> DataFrame:
+    """Recurring expense that has not been posted in the closing month, with the amount to accrue."""
+    return adjustments.missing_accruals(load_gl(spark, input_dir), as_of, months)
+
+
+def bad_debt_provision(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    as_of: date = CLOSE_DATE,
+    loss_after_months: int = 12,
+    history_months: int = 24,
+) -> DataFrame:
+    """The provision for each profit centre's open receivables, from past losses by ageing bucket."""
+    return adjustments.bad_debt_provision(load(spark, input_dir, INVOICES), as_of, loss_after_months, history_months)
+
+
+def unknown_code_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The posted account and cost centre codes that are not listed, and the codes they probably mean."""
+    accounts, centres = load(spark, input_dir, ACCOUNTS), load(spark, input_dir, COST_CENTRES)
+    return adjustments.unknown_code_repairs(load_gl(spark, input_dir), accounts, centres)

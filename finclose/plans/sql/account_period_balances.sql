@@ -1,7 +1,7 @@
 -- Opening balance, movements and closing balance of every company, account and month.
 WITH postings AS (
-    SELECT coalesce(company_code, '1000') AS company, gl_account AS account, date_trunc('month', post_date)::DATE AS posted_in,
-           amount_lc
+    SELECT coalesce(company_code, '1000') AS company, gl_account AS account,
+           date_trunc('month', post_date)::DATE AS posted_in, amount_lc
     FROM journal_entries
     WHERE post_date IS NOT NULL
 ), grid AS (

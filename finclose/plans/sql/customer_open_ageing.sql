@@ -1,6 +1,7 @@
 -- Each customer's unpaid invoices by ageing bucket.
 WITH unpaid AS (
-    SELECT DISTINCT *, CASE WHEN due_date > DATE '2024-12-31' THEN 0 ELSE DATE '2024-12-31' - due_date END::INTEGER AS age
+    SELECT DISTINCT *,
+           CASE WHEN due_date > DATE '2024-12-31' THEN 0 ELSE DATE '2024-12-31' - due_date END::INTEGER AS age
     FROM invoices
     WHERE status IS DISTINCT FROM 'PAID'
 )

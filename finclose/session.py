@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches are kept per account or per centre and month. Beyond this many, Spark sorts its input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # A task's postings fall into few periods, so write their files side by side instead of sorting first.
-    "spark.sql.maxConcurrentOutputFileWriters": "48",
     # Recording the Python call site of every expression takes longer than a small report runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

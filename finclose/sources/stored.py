@@ -7,7 +7,7 @@ writer at a time.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -104,18 +104,21 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
+        return self._current(before, lambda rows: rows)
+
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The stored rows whose key occurs in ``wanted``. Versions are compared for these keys only."""
+        return self._current(before, lambda rows: self._filter_by_key(rows, wanted, "left_semi"))
+
+    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         snapshot, pending = self._parts(before)
-        base = self._snapshots.read_batches(snapshot)
-        changes = newest = self.changes.read_batches(pending)
+        base = narrow(self._snapshots.read_batches(snapshot))
+        changes = newest = narrow(self.changes.read_batches(pending))
         if len(pending) > 1:
             recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
         return self._filter_by_key(base, changes, "left_anti").unionByName(newest).drop("batch")
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The stored rows whose key occurs in ``wanted``."""
-        return self._filter_by_key(self.read(before), wanted, "left_semi")
-
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if there is one, and the batches of changes after it."""
         snapshot = self._snapshots.batches(before)[-1:]

@@ -21,7 +21,7 @@ def read_table(spark: SparkSession, table: Table, path: str, fmt: str = "parquet
     which fails exactly the jobs that need it.
     """
     options = CSV_READ_OPTIONS if fmt == "csv" else {}
-    found = [name.lower() for name in spark.read.load(path, fmt, **options).columns]
+    found = [name.lower() for name in spark.read.load(path, fmt, mergeSchema=True, **options).columns]
     missing = [name for name in table.required if name not in found]
     if missing:
         raise MissingColumnError(f"{table.name} at {path} lacks the columns {', '.join(missing)}")

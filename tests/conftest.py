@@ -16,6 +16,9 @@ def spark():
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny queries run faster with small memory pages and more cached code.
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # A zone with half hours and summer time, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

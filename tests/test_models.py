@@ -41,8 +41,8 @@ def without_hindsight(invoices, cutoff: date):
 def test_revenue_forecast_beats_the_baseline_without_seeing_the_future(spark, sample_books):
     gl = load_gl(spark, sample_books)
     rows = revenue.revenue_forecast(gl, MID_YEAR, 6).collect()
-    forecast, baseline = (absolute_error(rows, f"{name}_revenue", "actual_revenue") for name in ("forecast", "baseline"))
-    assert forecast < 0.9 * baseline
+    baseline = absolute_error(rows, "baseline_revenue", "actual_revenue")
+    assert absolute_error(rows, "forecast_revenue", "actual_revenue") < 0.9 * baseline
     blind = revenue.revenue_forecast(gl.where(F.col("post_date") <= MID_YEAR), MID_YEAR, 6)
     assert_same_rows([row[:4] for row in blind.collect()], [row[:4] for row in rows])
 
@@ -149,7 +149,8 @@ def test_a_suggestion_reads_the_whole_text_and_ignores_case_and_the_posting_own_
 
     recased, undated, padded = suggest("61", "62")
     assert recased == undated and recased[0] == padded[0] == "62"
-    assert suggest("61") == [("61", 1.0)] * 3
+    # A single example stands against the one imagined counter-example.
+    assert suggest("61") == [("61", 0.5)] * 3
     assert suggest() == [(None, None)] * 3
 
 
@@ -194,14 +195,17 @@ def test_planted_anomalies_score_highest_and_are_explained(spark):
     }
     postings = [usual | {"doc_no": str(n), "gl_account": f"6{n % 2}", "cost_centre": f"C{n % 2}"} for n in range(400)]
     postings += [postings[0] | {"doc_no": trait} | change for trait, change in planted.items()] * 200
-    ranked = anomalies.posting_anomaly_scores(frame(spark, JOURNAL, postings)).orderBy(F.desc("anomaly_score")).collect()
+    scores = anomalies.posting_anomaly_scores(frame(spark, JOURNAL, postings))
+    ranked = scores.orderBy(F.desc("anomaly_score")).collect()
     assert len(ranked) == 406
     assert all(row.main_reason == row.doc_no and row.anomaly_score > 7 for row in ranked[:6])
     assert all(abs(row.anomaly_score) < 1 for row in ranked[6:])
 
 
 def test_size_quantiles_are_real_sizes_at_nearly_the_right_rank(spark, books):
-    listed = "SELECT gl_account, list_sort(list(abs(amount_lc))) FROM journal_entries WHERE amount_lc NOTNULL GROUP BY 1"
+    listed = """
+        SELECT gl_account, list_sort(list(abs(amount_lc)))
+        FROM journal_entries WHERE amount_lc IS NOT NULL GROUP BY gl_account"""
     sizes = dict(ask(books, listed))
     rows = auditing.posting_size_quantiles(spark, books).collect()
     assert_same_rows([row[:3] for row in rows], [(account, len(own), own[-1]) for account, own in sizes.items()])

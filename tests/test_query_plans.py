@@ -38,7 +38,8 @@ def without_broadcasts(spark):
 )
 def test_the_journal_is_scanned_once_for_just_the_columns_needed(spark, sample_books, job, columns):
     plan = physical_plan(job(spark, sample_books))
-    assert [set(scan.split(",")) for scan in re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan))] == [columns]
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", re.sub(r"#\d+", "", plan))
+    assert [set(scan.split(",")) for scan in scans] == [columns]
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 

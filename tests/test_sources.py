@@ -71,6 +71,13 @@ def test_a_missing_required_column_is_an_error_and_not_a_column_of_nulls(spark,
         read_journal(spark, str(tmp_path / "journal"))
 
 
+def test_an_optional_column_is_read_even_if_older_files_lack_it(spark, tmp_path):
+    postings = frame(spark, JOURNAL, [{"doc_no": "1", "company_code": "2000"}])
+    postings.drop("company_code").write.parquet(str(tmp_path / "2023"))
+    postings.write.parquet(str(tmp_path / "2024"))
+    assert {row.company_code for row in read_journal(spark, f"{tmp_path}/*").collect()} == {None, "2000"}
+
+
 @a_few_examples
 @given(st.lists(st.text(), min_size=20), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
 @example(TRICKY_TEXTS, csv.QUOTE_MINIMAL)

@@ -21,7 +21,7 @@ STREAMS = {
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_shuffled_batches_and_a_stop_after_a_write_give_the_batch_result(spark, awkward_books, tmp_path, monkeypatch, job):
+def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(spark, awkward_books, tmp_path, monkeypatch, job):
     books, out_dir = str(tmp_path / "in"), str(tmp_path / "out")
     for table in TABLES:
         if table not in STREAMS[job]:

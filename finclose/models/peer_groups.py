@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finclose.functions.money import ratio, total
@@ -22,7 +22,7 @@ def cost_centre_peer_groups(gl: DataFrame, groups: int) -> DataFrame:
     profiles = materialize(_expense_profiles(gl).orderBy("cost_centre"))
     means = F.lit(_group_means(profiles, groups)).cast("array<array<double>>")
 
-    def distance_to(mean):
+    def distance_to(mean: Column) -> Column:
         squares = F.zip_with("profile", mean, lambda own, usual: (own - usual) ** 2)
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
 

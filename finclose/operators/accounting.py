@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finclose.conventions import AGEING_BUCKETS, UNCLEARED
 from finclose.functions.ageing import bucket_totals, days_past
 from finclose.functions.money import AMOUNT, TOTAL, difference, or_zero
 from finclose.functions.periods import period_at, period_index, period_label
-from finclose.operators.journal import dated_postings, distinct_postings, with_account_description
+from finclose.operators.journal import dated_postings, with_account_description
 from finclose.operators.sliced_window import SlicedWindow, nulls_last, row_number, running_sum
 from finclose.operators.totals import totals_by
 from finclose.sources.workspace import materialize
@@ -32,7 +32,7 @@ def account_period_balances(gl: DataFrame) -> DataFrame:
         .withColumn("month", F.explode(F.sequence("posted_in", F.col("next_posted_in") - 1)))
     )
 
-    def movement(measure: str):
+    def movement(measure: str) -> Column:
         return F.coalesce(F.when(F.col("month") == F.col("posted_in"), F.col(measure)), F.lit(0))
 
     # Gross is credits plus debits, and net is credits minus debits.

@@ -10,6 +10,7 @@ from finclose.functions.columns import ascending
 from finclose.functions.money import difference, or_zero, percent, ratio, total
 from finclose.operators.journal import with_account_description, with_doc_description
 from finclose.operators.totals import totals_by
+from finclose.sources.workspace import materialize
 
 
 def trial_balance(gl: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -76,10 +77,11 @@ def with_count_share(distribution: DataFrame) -> DataFrame:
 def cost_centre_month_pivot(gl: DataFrame, months: Sequence[str] | None = None) -> DataFrame:
     """Dated expense by cost centre and month name. The same month of different years is one column.
 
-    Without ``months``, a first pass looks up which of the twelve have an expense posting.
+    Without ``months``, the cells are computed at once, to see which of the twelve have an expense posting.
     """
     cells = totals_by(gl, "cost_centre", "month_num").where("expense_row_count > 0 AND month_num IS NOT NULL")
     if months is None:
+        cells = materialize(cells.select("cost_centre", "month_num", "expense"))
         used = cells.agg(F.collect_set("month_num")).first()[0]
         months = [MONTH_NAMES[number - 1] for number in used]
     if unknown := set(months) - set(MONTH_NAMES):

@@ -5,10 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from finclose.functions.columns import ColumnOrName, column
-
 # Numbers of up to 18 digits have 60 bits: 6 for the place in a word, and 18 for each level of blocks.
-_WORD_BITS = 6
 _BLOCK_SHIFTS = (24, 42, 60)
 
 
@@ -19,33 +16,36 @@ def document_number_gaps(journal: DataFrame) -> DataFrame:
     Gaps inside a word are read off its bits. Gaps between words are found within blocks of words, then
     within blocks of blocks, so that no window ever holds more than 2**18 rows.
     """
-    words = _used_words(journal)
-    between_bits = F.arrays_zip(F.slice("used", 1, F.size("used") - 1), F.slice("used", 2, F.size("used")))
-    neighbours = [words.where("size(used) < 64").select(F.inline(between_bits).alias("before", "after"))]
-    spans = words.select(F.array_min("used").alias("low"), F.array_max("used").alias("high"))
+    spans = words = _used_words(journal)
+    neighbours = [_neighbours_inside(words)]
     for shift in _BLOCK_SHIFTS:
         spans = spans.withColumn("block", F.shiftright("low", shift))
         before = F.lag("high").over(Window.partitionBy("block").orderBy("low"))
         neighbours.append(spans.select(before.alias("before"), F.col("low").alias("after")))
         spans = spans.groupBy("block").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return _gaps_between(reduce(DataFrame.unionByName, neighbours), "before", "after")
+    return (
+        reduce(DataFrame.unionByName, neighbours)
+        .selectExpr("before + 1 AS gap_start", "after - 1 AS gap_end", "after - before - 1 AS missing_count")
+        .where("missing_count > 0")
+    )
 
 
 def _used_words(journal: DataFrame) -> DataFrame:
-    """For each word of 64 numbers with a document, the array ``used`` of its numbers in rising order."""
-    number = F.col("doc_no").try_cast("bigint")
+    """For each word with a document, its ``bits`` and its lowest and highest used number."""
     return (
         journal.where(F.col("doc_no").rlike(r"\A[0-9]{1,18}\z"))
-        .select(F.shiftright(number, _WORD_BITS).alias("word"), (number % 64).cast("int").alias("bit"))
-        .groupBy("word")
-        .agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits"))
-        .selectExpr("transform(filter(sequence(0, 63), b -> getbit(bits, b) = 1), b -> word * 64 + b) AS used")
+        .select(F.col("doc_no").try_cast("bigint").alias("number"))
+        .groupBy(F.expr("number - number % 64 AS base"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
+        .withColumn("high", F.expr("base + length(bin(bits)) - 1"))
+        .withColumn("low", F.expr("base + instr(reverse(bin(bits)), '1') - 1"))
     )
 
 
-def _gaps_between(neighbours: DataFrame, before: ColumnOrName, after: ColumnOrName) -> DataFrame:
-    return neighbours.select(
-        (column(before) + 1).alias("gap_start"),
-        (column(after) - 1).alias("gap_end"),
-        (column(after) - column(before) - 1).alias("missing_count"),
-    ).where("missing_count > 0")
+def _neighbours_inside(words: DataFrame) -> DataFrame:
+    """In the words that have a hole, each used number as ``before`` with the next one as ``after``."""
+    return (
+        words.where("bit_count(bits) <= high - low")
+        .selectExpr("filter(sequence(low, high), number -> getbit(bits, int(number % 64)) = 1) AS used")
+        .selectExpr("inline(arrays_zip(used, slice(used, 2, 63))) AS (before, after)")
+    )

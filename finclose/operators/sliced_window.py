@@ -22,7 +22,7 @@ from finclose.session import shuffle_partitions
 SLICE = "_slice"
 MAX_SLICES = 2**15
 _MIN_SLICES = 16
-_MIN_ROWS_PER_SLICE = 2000
+_MIN_ROWS_PER_SLICE = 5000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
 _UNSLICED = -1

@@ -7,7 +7,7 @@ columns whose values each have a trend of their own.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finclose.functions.columns import ascending
@@ -92,7 +92,7 @@ def year_to_date_pnl(gl: DataFrame) -> DataFrame:
     )
     since_january = Window.partitionBy("company_code", "fiscal_year").orderBy("month_num")
 
-    def to_date(measure: str, years_ago: int):
+    def to_date(measure: str, years_ago: int) -> Column:
         return or_zero(F.sum(F.when(F.col("years_ago") == years_ago, F.col(measure))).over(since_january))
 
     figures = {

@@ -19,6 +19,11 @@ class Table:
         """Every column's name and type."""
         return {**self.required, **self.optional}
 
+    @property
+    def file_name(self) -> str:
+        """The name of the table's file or folder in an input folder."""
+        return f"{self.name}.parquet"
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as a schema string."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finclose.sources.csv_products import CSV_READ_OPTIONS
 from finclose.sources.schemas import INVOICES, JOURNAL, Table, ddl
+from finclose.sources.workspace import is_folder
 
 
 class MissingColumnError(ValueError):
@@ -43,15 +44,17 @@ def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def load(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     """Read one table of an input folder."""
-    return read_table(spark, table, f"{input_dir}/{table.name}.parquet")
+    return read_table(spark, table, f"{input_dir}/{table.file_name}")
 
 
 def stream(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read one table of an input folder as a stream of its files, oldest first."""
-    # The file source takes a folder or a pattern. The braces make a pattern that a single file matches too.
-    pattern = f"{input_dir}/{{{table.name}.parquet}}"
     schema = load(spark, input_dir, table).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    path = f"{input_dir}/{table.file_name}"
+    if not is_folder(spark, path):
+        # The file source refuses a single file, but takes a pattern that matches only that file.
+        path = f"{input_dir}/{{{table.file_name}}}"
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def register_views(gl: DataFrame, ar: DataFrame) -> None:

@@ -84,6 +84,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether an existing path is a folder."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -71,8 +71,9 @@ def stream_unposted_invoices(
         .where(on_revenue_account() & all_present("invoice_no", "post_date"))
         .select(F.col("invoice_no").alias("booked_invoice"), F.col("post_date").alias("booked_on"))
     )
+    both = billed.unionByName(booked, allowMissingColumns=True)
     folder = job_folder(spark, output_dir, "unposted_invoices")
-    bookings = AppendTable(spark, folder, "bookings", booked.schema)
+    arrivals = AppendTable(spark, folder, "arrivals", both.schema)
     unmatched = KeyedTable(spark, folder, "unmatched", _marked(billed, False).schema, ["invoice_no"])
     in_time = [
         F.col("invoice_no") == F.col("booked_invoice"),
@@ -80,17 +81,23 @@ def stream_unposted_invoices(
     ]
 
     def store(batch: int, rows: DataFrame) -> None:
-        bookings.write(batch, rows.where(all_present("booked_on")).select(*booked.columns).distinct())
-        arrived = rows.where(all_present("post_date")).select(*_INVOICE_COLUMNS)
-        known = within_range_of(bookings.read(), arrived.selectExpr("invoice_no AS booked_invoice"), "booked_invoice")
-        listed = arrived.distinct().join(known, in_time, "left_anti")
+        arrivals.write(batch, rows.distinct())
+        arrived = arrivals.read_batch(batch)
+        invoices = arrived.where(all_present("post_date")).select(*_INVOICE_COLUMNS)
+        numbers = invoices.withColumnRenamed("invoice_no", "booked_invoice")
+        bookings = within_range_of(_bookings(arrivals.read()), numbers, "booked_invoice")
+        listed = invoices.join(bookings, in_time, "left_anti")
         waiting = unmatched.read(before=batch).where("NOT struck_off")
-        struck_off = waiting.join(bookings.read_batch(batch), in_time, "left_semi")
+        struck_off = waiting.join(_bookings(arrived), in_time, "left_semi")
         unmatched.upsert(batch, _marked(listed, False).unionByName(_marked(struck_off, True)))
 
-    drain(billed.unionByName(booked, allowMissingColumns=True), folder, store)
+    drain(both, folder, store)
     return unmatched.read().where("NOT struck_off").drop("struck_off")
 
 
+def _bookings(arrivals: DataFrame) -> DataFrame:
+    return arrivals.where(all_present("booked_on")).select("booked_invoice", "booked_on")
+
+
 def _marked(invoices: DataFrame, struck_off: bool) -> DataFrame:
     return invoices.withColumn("struck_off", F.lit(struck_off))

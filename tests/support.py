@@ -47,14 +47,14 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
 
 def deliver(input_dir: Path | str, table: Table, rows: Iterable[Mapping]) -> str:
     """Add one more file of rows to a table of an input folder, and return that folder."""
-    folder = Path(input_dir) / f"{table.name}.parquet"
+    folder = Path(input_dir) / table.file_name
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(table, rows), folder / f"{uuid.uuid4().hex}.parquet")
     return str(input_dir)
 
 
 def stored_rows(input_dir: Path | str, table: Table) -> list[dict]:
-    return pq.read_table(Path(input_dir) / f"{table.name}.parquet").to_pylist()
+    return pq.read_table(Path(input_dir) / table.file_name).to_pylist()
 
 
 def duck(input_dir: Path | str) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,7 @@ from finclose.operators.sliced_window import (
 )
 from finclose.operators.totals import totals_by
 from finclose.sources.schemas import JOURNAL
+from finclose.sources.tables import load
 from tests.support import assert_same_rows, frame, tuples
 
 a_few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True)
@@ -49,7 +50,7 @@ def test_totals_stay_exact_beyond_the_range_of_a_bigint(spark):
 
 
 def test_totals_of_totals_equal_totals_of_postings(spark, awkward_books):
-    gl = journal.with_reporting_columns(spark.read.parquet(f"{awkward_books}/{JOURNAL.name}.parquet"))
+    gl = journal.with_reporting_columns(load(spark, awkward_books, JOURNAL))
     finer = totals_by(gl.repartition(7), "cost_centre", "doc_type")
     assert_same_rows(tuples(totals_by(finer, "cost_centre")), tuples(totals_by(gl, "cost_centre")))
 

@@ -5,6 +5,7 @@ from pyspark.errors import StreamingQueryException
 
 from finclose.sources.schemas import INVOICE_CHANGES, INVOICES, JOURNAL, PLAN_LINES
 from finclose.sources.stored import AppendTable
+from finclose.sources.tables import load
 from finclose.streaming import alerts, ledger, receivables
 from tests.support import TABLES, assert_matches_sql, deliver, stored_rows, tuples
 
@@ -48,6 +49,11 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(spark, awkward
         assert_matches_sql(job, job(spark, books, out_dir, files_per_batch=1), books)
 
 
+def test_a_journal_stored_in_folders_by_date_keeps_its_dates(spark, awkward_books, tmp_path):
+    load(spark, awkward_books, JOURNAL).write.partitionBy("post_date").parquet(str(tmp_path / JOURNAL.file_name))
+    assert_matches_sql(ledger.stream_pnl_by_period, ledger.stream_pnl_by_period(spark, str(tmp_path)), awkward_books)
+
+
 def test_a_late_arrival_moves_an_alert_to_an_earlier_posting(spark, tmp_path):
     books = deliver(tmp_path / "in", PLAN_LINES, [{"plan_month": "2024-03-15", "cost_centre": "IT", "plan_amt": 100}])
 

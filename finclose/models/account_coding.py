@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.operators.journal import distinct_postings
+from finclose.operators.journal import distinct_postings, with_listed_flag
 from finclose.sources.workspace import materialize
 
 _EVIDENCE = ("line_text", "cost_centre", "profit_centre", "doc_type", "amount_lc")
@@ -25,8 +25,8 @@ def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: da
     ``confidence`` is about the share of examples in which the deciding clue was right. It and the suggestion
     are null only if there was nothing to learn from.
     """
-    postings = journal.join(accounts.select("gl_account", F.lit(True).alias("is_listed")), "gl_account", "left")
-    is_example = (F.col("is_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
+    postings = with_listed_flag(journal, accounts, "gl_account")
+    is_example = (F.col("gl_account_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
     rules = materialize(_learn_rules(distinct_postings(postings.where(is_example), "gl_account", *_EVIDENCE)))
     # Grouping by document also drops the copies, so the texts to score are never shuffled.
     return (

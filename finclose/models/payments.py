@@ -11,8 +11,8 @@ from finclose.functions.columns import all_present
 from finclose.functions.money import total
 from finclose.functions.periods import month_end, month_index, month_index_of, period_at, period_label
 from finclose.operators.invoices import distinct_invoices
+from finclose.operators.joins import salted_join
 from finclose.operators.open_items import open_at_month_ends
-from finclose.operators.salted_join import salted_join
 from finclose.sources.workspace import materialize
 
 # A customer's history is padded with this many average invoices, so that a short one says little.

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.functions.money import total
+from finclose.operators.joins import salted_join
 from finclose.operators.journal import distinct_postings
-from finclose.operators.salted_join import salted_join
 from finclose.sources.workspace import materialize
 
 

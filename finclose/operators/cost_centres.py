@@ -7,6 +7,7 @@ from finclose.functions.columns import all_present
 from finclose.functions.money import ratio, total
 from finclose.functions.periods import PERIOD_KEYS, period_label
 from finclose.operators.controlling import CENTRE_MONTH, monthly_centre_expense
+from finclose.operators.joins import broadcast_if_small
 from finclose.operators.journal import expense_postings
 from finclose.operators.totals import totals_by
 from finclose.sources.workspace import materialize
@@ -62,9 +63,10 @@ def service_cost_allocation(gl: DataFrame, rules: DataFrame, cycles: int) -> Dat
     direct = materialize(monthly_centre_expense(gl.where(all_present("cost_centre"))))
     shares = materialize(_allocation_shares(rules))
     held = direct.select(*CENTRE_MONTH, F.col("expense").cast("double").alias("held")).repartition(*PERIOD_KEYS)
+    routes = broadcast_if_small(shares)
     for _ in range(cycles):
         held = (
-            held.join(shares, "cost_centre", "left")
+            held.join(routes, "cost_centre", "left")
             .groupBy(F.expr("coalesce(receiver_centre, cost_centre) AS cost_centre"), *PERIOD_KEYS)
             .agg(F.expr("sum(held * coalesce(share, 1)) AS held"))
         )

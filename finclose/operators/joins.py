@@ -1,14 +1,25 @@
-"""A join for many rows per key against a table that grows with the data."""
+"""Joins of a large table, whose keys may be hot, to master data and to tables that grow with it."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.session import shuffle_partitions
 
+# In terms of compressed files, which take several times as much in memory.
+MAX_BROADCAST_BYTES = 32 * 2**20
 # A key counts as hot from this share of the rows, so there are at most a hundred hot keys.
 _HOT_SHARE = 0.01
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if the size of its files allows, which takes no Spark job to tell.
+
+    A larger table, or one of unknown size, is joined by shuffle, and Spark splits the hot partitions.
+    """
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+
+
 def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
 

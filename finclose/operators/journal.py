@@ -7,6 +7,7 @@ from finclose.conventions import DEFAULT_COMPANY, DEFAULT_CURRENCY, DOC_TYPES, R
 from finclose.functions.accounts import is_expense, is_revenue, on_revenue_account
 from finclose.functions.columns import first_label
 from finclose.functions.periods import period_label, period_of
+from finclose.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = (
     "doc_no",
@@ -81,15 +82,18 @@ def require_unique_accounts(accounts: DataFrame) -> DataFrame:
 
 
 def with_account_description(rows: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add ``gl_desc`` from a chart with one row per account. Rows of unknown accounts stay.
-
-    There is no join hint: Spark broadcasts the chart as long as its size is under the broadcast
-    threshold, and beyond that shuffles both sides and splits the partitions of hot accounts.
-    """
-    described = rows.join(accounts.select("gl_account", "gl_desc"), "gl_account", "left")
+    """Add ``gl_desc`` from a chart with one row per account. Rows of unknown accounts stay."""
+    described = rows.join(broadcast_if_small(accounts.select("gl_account", "gl_desc")), "gl_account", "left")
     return described.select(*rows.columns, "gl_desc")
 
 
+def with_listed_flag(rows: DataFrame, master_data: DataFrame, code: str) -> DataFrame:
+    """Add ``<code>_listed``: whether the master data, which has no code twice, has the row's code."""
+    flag = f"{code}_listed"
+    listed = broadcast_if_small(master_data.select(code, F.lit(True).alias(flag)))
+    return rows.join(listed, code, "left").fillna({flag: False})
+
+
 def journal_fact(journal: DataFrame, accounts: DataFrame, *extra_columns: str) -> DataFrame:
     """The 17-column journal fact, one row per raw row, followed by any ``extra_columns`` of the source."""
     described = with_account_description(with_reporting_columns(journal), accounts)

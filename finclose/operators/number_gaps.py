@@ -32,10 +32,13 @@ def document_number_gaps(journal: DataFrame) -> DataFrame:
 
 def _used_words(journal: DataFrame) -> DataFrame:
     """For each word with a document, its ``bits`` and its lowest and highest used number."""
+    # The number is never null. Saying so keeps Spark from adding a null check for only one of the words'
+    # readers, which would then no longer share their scan of the journal.
+    number = F.coalesce(F.col("doc_no").try_cast("bigint"), F.lit(0))
     return (
         journal.where(F.col("doc_no").rlike(r"\A[0-9]{1,18}\z"))
-        .select(F.col("doc_no").try_cast("bigint").alias("number"))
-        .groupBy(F.expr("number - number % 64 AS base"))
+        .select(number.alias("number"))
+        .groupBy(F.expr("number & ~63 AS base"))
         .agg(F.expr("bit_or(shiftleft(1L, int(number % 64))) AS bits"))
         .withColumn("high", F.expr("base + length(bin(bits)) - 1"))
         .withColumn("low", F.expr("base + instr(reverse(bin(bits)), '1') - 1"))

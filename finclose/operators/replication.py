@@ -78,11 +78,11 @@ def invoice_status_history(invoices: DataFrame, changes: DataFrame) -> DataFrame
     records = as_changes(invoices).select(*columns).union(changes.select(*columns))
     timeline = SlicedWindow(records, ["invoice_no"], CHANGE_ORDER)
     turning_points = (
-        timeline.apply(before=previous_row("status", "is_delete"))
+        timeline.extend(timeline.sliced(), before=previous_row("status", "is_delete"))
         .where("is_delete OR before IS NULL OR before.is_delete OR before.status IS DISTINCT FROM status")
         .drop("before")
     )
-    versions = timeline.apply(
+    versions = timeline.extend(
         turning_points, version_no=running_sum((~F.col("is_delete")).cast("int")), after=next_row("changed_at")
     )
     return versions.where("NOT is_delete").select(

@@ -103,10 +103,23 @@ class SlicedWindow:
         self._has_hot_copies = bool(_more_often_than(slice_size, places))
         self._partition = self._keys if self._keys and not self._cuts else [*self._keys, SLICE]
 
-    def apply(self, rows: DataFrame | None = None, **functions: SlicedFunction) -> DataFrame:
-        """Add one column for each function, to the window's own rows or to ``rows`` derived from them."""
-        sliced = self.sliced(rows)
-        columns = sliced.drop(SLICE).columns
+    def apply(self, **functions: SlicedFunction) -> DataFrame:
+        """The different rows, with one more column for each function."""
+        return self.extend(self.sliced(), **functions).drop(SLICE)
+
+    def sliced(self) -> DataFrame:
+        """The different rows, partitioned by group and by a ``SLICE`` number that rises with the order.
+
+        Copies fall into the same slice, so dropping them takes no shuffle of its own. Only if the copies
+        of one row would overfill a slice are they thinned out beforehand.
+        """
+        if self._has_hot_copies:
+            return self._with_slice(self._rows.distinct()).repartition(*self._partition)
+        return self._with_slice(self._rows).repartition(*self._partition).distinct()
+
+    def extend(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
+        """Add one column for each function to the sliced rows, or to some of them, without moving them."""
+        columns = sliced.columns
         carried = dict.fromkeys(functions, F.lit(None))
         if self._cuts:
             sliced = self._with_carries(sliced, functions)
@@ -116,17 +129,6 @@ class SlicedWindow:
         results = [function.finish(carried[name], within).alias(name) for name, function in functions.items()]
         return sliced.select(*columns, *results)
 
-    def sliced(self, rows: DataFrame | None = None) -> DataFrame:
-        """The different rows, partitioned by group and by a ``SLICE`` number that rises with the order.
-
-        Copies fall into the same slice, so dropping them takes no shuffle of its own. Only if the copies
-        of one row would overfill a slice are they thinned out beforehand.
-        """
-        rows = self._rows if rows is None else rows
-        if self._has_hot_copies:
-            return self._with_slice(rows.distinct()).repartition(*self._partition)
-        return self._with_slice(rows).repartition(*self._partition).distinct()
-
     def _ordered_sample(self, size: int, row_count: int) -> list[tuple[int, str]]:
         """The group hash and the place, as JSON, of about ``size`` rows and never more than twice that."""
         return (

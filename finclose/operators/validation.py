@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finclose.conventions import CLEARED, DOC_TYPES, OPEN, OVERDUE, PAID, UNCLEARED
 from finclose.functions.columns import all_labels
+from finclose.operators.journal import with_listed_flag
 
 
 def split_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -16,14 +17,12 @@ def split_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFr
 
     A document that was merely delivered more than once counts as sound.
     """
-    known_accounts = accounts.select("gl_account", F.lit(True).alias("account_listed"))
-    known_centres = cost_centres.select("cost_centre", F.lit(True).alias("centre_listed"))
-    looked_up = journal.join(known_accounts, "gl_account", "left").join(known_centres, "cost_centre", "left")
+    looked_up = with_listed_flag(with_listed_flag(journal, accounts, "gl_account"), cost_centres, "cost_centre")
     rules = {
         "missing_date": F.col("post_date").isNull(),
         "missing_amount": F.col("amount_lc").isNull(),
-        "unknown_account": F.col("account_listed").isNull(),
-        "unknown_cost_centre": F.col("centre_listed").isNull(),
+        "unknown_account": ~F.col("gl_account_listed"),
+        "unknown_cost_centre": ~F.col("cost_centre_listed"),
         "unknown_doc_type": _none_of("doc_type", *DOC_TYPES),
         "bad_cleared": _none_of("cleared", CLEARED, UNCLEARED),
     }

@@ -12,7 +12,7 @@ from finclose.operators import invoices, replication
 from finclose.sources.schemas import FEEDER_POSTINGS, INVOICE_CHANGES, INVOICES, JOURNAL, POSTING_FIELDS
 from finclose.sources.stored import KeyedTable
 from finclose.sources.tables import load
-from finclose.sources.workspace import output_folder, save_table
+from finclose.sources.workspace import materialize, output_folder, save_table
 
 # The day that the change feed brings the invoices up to, for runs that are not given another.
 FEED_DATE = date(2025, 3, 31)
@@ -37,13 +37,16 @@ def stored_invoices(raw_invoices: DataFrame, out_dir: str) -> KeyedTable:
 def merge_deliveries(table: KeyedTable, batch: int, deliveries: DataFrame) -> None:
     """Upsert one batch of the side systems' postings into the stored journal."""
     latest = replication.latest_per_key(deliveries, "doc_no", "delivery_id")
-    table.upsert(batch, replication.journal_upserts(table.lookup(latest, before=batch), latest))
+    stored = table.lookup(deliveries.select("doc_no").distinct(), before=batch)
+    table.upsert(batch, replication.journal_upserts(stored, latest))
 
 
-def merge_invoice_changes(table: KeyedTable, batch: int, changes: DataFrame) -> None:
-    """Apply one batch of inserts, updates and deletes to the stored invoices."""
+def merge_invoice_changes(table: KeyedTable, batch: int, changes: DataFrame) -> DataFrame:
+    """Apply one batch of inserts, updates and deletes to the stored invoices. Returns the rows replaced."""
     latest = replication.latest_per_key(changes, "invoice_no", *replication.CHANGE_ORDER)
-    table.upsert(batch, replication.newer_changes(table.lookup(latest, before=batch), latest))
+    stored = materialize(table.lookup(changes.select("invoice_no").distinct(), before=batch))
+    table.upsert(batch, replication.newer_changes(stored, latest))
+    return stored.join(table.changes.read_batch(batch), "invoice_no", "left_semi")
 
 
 def feeder_journal_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ from finclose.functions.money import or_zero, total
 from finclose.functions.periods import period_label
 from finclose.operators import journal
 from finclose.operators.controlling import CENTRE_MONTH, monthly_centre_plan
+from finclose.operators.joins import broadcast_if_small
 from finclose.operators.sliced_window import SlicedWindow, running_sum
 from finclose.sources.schemas import JOURNAL, PLAN_LINES
 from finclose.sources.stored import AppendTable, KeyedTable
@@ -72,7 +73,7 @@ def _crossing_days(days: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _crossing_postings(charges: DataFrame, crossing_days: DataFrame) -> DataFrame:
-    that_day = materialize(charges.join(crossing_days, list(_ENTRY_DAY)))
+    that_day = materialize(charges.join(broadcast_if_small(crossing_days), list(_ENTRY_DAY)))
     return (
         SlicedWindow(that_day, CENTRE_MONTH, ["entered_at", "doc_no"])
         .apply(spent=running_sum("expense"))

@@ -34,9 +34,8 @@ def stream_receivables_scorecard(
     def store(stream_batch: int, rows: DataFrame) -> None:
         # In both tables, batch 0 holds the opening rows.
         batch = stream_batch + 1
-        merge_invoice_changes(invoices, batch, rows)
+        replaced = merge_invoice_changes(invoices, batch, rows)
         applied = invoices.changes.read_batch(batch)
-        replaced = invoices.lookup(applied, before=batch)
         scorecard.add(batch, _centre_sums(applied, sign=1).union(_centre_sums(replaced, sign=-1)))
 
     drain(changes, folder, store)

@@ -4,14 +4,16 @@ import re
 
 import pytest
 
+from finclose.operators import joins
 from finclose.plans import auditing, bookkeeping, management, panels, reports
 from finclose.plans.credit_control import customer_concentration
 from tests.support import assert_matches_sql, physical_plan
 
 
 @pytest.fixture
-def without_broadcasts(spark):
+def without_broadcasts(spark, monkeypatch):
     """Plan as for tables that are all too large to broadcast, and whose partitions are all skewed."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
@@ -57,6 +59,11 @@ def test_the_largest_postings_are_picked_before_the_first_shuffle(spark, sample_
     assert "WindowGroupLimit" in plan.rsplit("Exchange hashpartitioning", 1)[1]
 
 
+def test_a_small_chart_is_joined_without_shuffling_the_journal(spark, sample_books):
+    plan = physical_plan(reports.revenue_postings(spark, sample_books))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_a_chart_too_large_to_broadcast_is_joined_by_shuffle(spark, awkward_books, without_broadcasts):
     assert "Broadcast" not in physical_plan(reports.revenue_postings(spark, awkward_books))
 

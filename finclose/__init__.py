@@ -3,5 +3,3 @@
 ``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into DataFrames,
 ``sources`` reads and writes, and ``plans`` and ``streaming`` put these together into runnable jobs.
 """
-
-__version__ = "0.1.0"

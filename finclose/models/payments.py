@@ -11,7 +11,7 @@ from finclose.functions.columns import all_present
 from finclose.functions.money import total
 from finclose.functions.periods import month_end, month_index, month_index_of, period_at, period_label
 from finclose.operators.invoices import distinct_invoices
-from finclose.operators.joins import salted_join
+from finclose.operators.joins import spread_join
 from finclose.operators.open_items import open_at_month_ends
 from finclose.sources.workspace import materialize
 
@@ -56,7 +56,7 @@ def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date, grace_days
 
 
 def _with_history(invoices: DataFrame, histories: DataFrame) -> DataFrame:
-    return salted_join(invoices, histories, "customer_id", spread_by="invoice_no", how="left")
+    return spread_join(invoices, histories, "customer_id", spread_by="invoice_no", how="left")
 
 
 def _late_probability(known: DataFrame, histories: DataFrame) -> Column:

@@ -20,12 +20,14 @@ _POSTINGS_TO_TRUST_SEASON = 100
 _GROWTH_LIMITS = (0.5, 2.0)
 # How far a centre's mean posting is expected to really move from month to month.
 _PRICE_MOVEMENT = 0.07
+# A month with more than this many times a centre's median revenue is taken as a one-off, not as a season.
+_ONE_OFF_FACTOR = 5
 
 
 def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
     """Forecast the ``horizon`` months after that of ``cutoff``, from the months up to and including it.
 
-    Beside each forecast stand a naive baseline and, for judging both, the revenue actually posted.
+    Beside each forecast stand a naive baseline and, to measure both against, the revenue actually posted.
     """
     coded = revenue_postings(gl).where(all_present("post_date", "profit_centre"))
     step = (period_index() - month_index_of(cutoff)).alias("step")
@@ -63,6 +65,7 @@ def _steadied(past: DataFrame) -> DataFrame:
     """Take the luck out of ``revenue`` by drawing each month's mean posting towards the centre's usual one.
 
     The pull is strong where the mean is uncertain: in months with few postings, or with a mistyped amount.
+    One-off months, such as those of a data migration or a repeated load, are not learnt from.
     """
     centre = Window.partitionBy("profit_centre")
     mean = ratio("revenue", "postings")
@@ -70,7 +73,11 @@ def _steadied(past: DataFrame) -> DataFrame:
     noise = F.greatest("variance", F.median("variance").over(centre)) / F.col("postings")
     signal = (usual * _PRICE_MOVEMENT) ** 2
     trust = F.coalesce(ratio(signal, signal + noise), F.lit(1.0))
-    return past.withColumn("revenue", (usual + trust * (mean - usual)) * F.col("postings"))
+    return (
+        past.withColumn("revenue", (usual + trust * (mean - usual)) * F.col("postings"))
+        .withColumn("median_size", F.median(F.abs("revenue")).over(centre))
+        .where(F.abs("revenue") <= F.col("median_size") * _ONE_OFF_FACTOR)
+    )
 
 
 def _fit(past: DataFrame) -> DataFrame:

@@ -1,76 +1,77 @@
-"""Trace reversals and repostings back to the documents they started from."""
+"""Trace reversals and repostings back to the documents they started from.
+
+The search moves pointers. A document's pointer is the number ``target`` that it reaches after ``depth``
+links, the last of them from the document ``via``. It has ``arrived`` once the target is the root.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.functions.money import total
-from finclose.operators.joins import salted_join
+from finclose.operators.joins import spread_join
 from finclose.operators.journal import distinct_postings
 from finclose.sources.workspace import materialize
 
+_ONE_LINK_BACK = ("doc_no", "doc_no AS via", "corrects_doc_no AS target", "1L AS depth", "false AS arrived")
+
 
 def correction_chains(journal: DataFrame) -> DataFrame:
     """Each correcting document with its chain's root, its depth, and the chain's size and net amount.
 
     A document whose link names no known document is a root itself. One whose links run into a loop
-    has no root, and keeps its row with nulls.
+    has no root, and keeps its row with nulls. Only the documents that others correct are traced step by
+    step; every correction then needs a single join.
     """
-    traced, looping = _trace(*_first_steps(journal))
-    chains = traced.groupBy("target").agg(F.count("*").alias("chain_postings"), total("amount_lc").alias("chain_net"))
-    return (
-        salted_join(traced.where("is_correction"), chains, "target", spread_by="doc_no")
-        .selectExpr("doc_no", "target AS root_doc_no", "int(depth) AS depth", "chain_postings", "chain_net")
-        .unionByName(looping.select("doc_no"), allowMissingColumns=True)
+    documents = distinct_postings(journal, "corrects_doc_no", "amount_lc")
+    corrections = materialize(documents.where("corrects_doc_no IS NOT NULL"))
+    corrected = materialize(_corrected_numbers(documents, corrections))
+    unplaced = corrections.selectExpr(*_ONE_LINK_BACK, "amount_lc")
+    placed = materialize(_jump(unplaced, _trace(corrected), how="left").drop("via", "arrived"))
+    originals = corrected.where("found AND corrects_doc_no IS NULL").selectExpr("doc_no AS target", "amount_lc")
+    chains = (
+        originals.union(placed.select("target", "amount_lc").where("target IS NOT NULL"))
+        .groupBy("target")
+        .agg(F.count("*").alias("chain_postings"), total("amount_lc").alias("chain_net"))
+    )
+    return spread_join(placed, chains, "target", spread_by="doc_no", how="left").selectExpr(
+        "doc_no", "target AS root_doc_no", "int(depth) AS depth", "chain_postings", "chain_net"
     )
 
 
-def _first_steps(journal: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The corrected originals, which point at themselves, and the corrections, which point one link back.
-
-    A pointer is the document number ``target``, reached after ``depth`` links, the last of them from
-    ``via``. All other postings, which is nearly the whole journal, take no further part.
-    """
-    link = F.col("corrects_doc_no")
-    own = ("doc_no", "amount_lc", "doc_no AS via")
-    linked = distinct_postings(journal.where(link.isNotNull()), "corrects_doc_no", "amount_lc")
-    corrections = materialize(
-        linked.selectExpr(*own, "corrects_doc_no AS target", "1L AS depth", "true AS is_correction")
-    )
-    originals = (
-        journal.where(link.isNull())
-        .groupBy("doc_no")
-        .agg(F.max("amount_lc").alias("amount_lc"))
-        .join(corrections.selectExpr("target AS doc_no").distinct(), "doc_no", "left_semi")
-        .selectExpr(*own, "doc_no AS target", "0L AS depth", "false AS is_correction")
-    )
-    return materialize(originals), corrections
+def _corrected_numbers(documents: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Every number that some link names, with its document's own link and amount if it is ``found``."""
+    named = corrections.selectExpr("corrects_doc_no AS doc_no").distinct()
+    found = documents.join(named, "doc_no", "left_semi").withColumn("found", F.lit(True))
+    return named.join(found, "doc_no", "left")
 
 
-def _trace(traced: DataFrame, pending: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Follow pointers until they reach a root. Returns the documents that got there, and the rest.
+def _trace(corrected: DataFrame) -> DataFrame:
+    """The arrived pointers of the corrected numbers. Those that lead into a loop are left out.
 
     In each step a document takes over the pointer of the one it points at. The distance covered doubles,
     so a chain of n links takes about log2(n) joins. A step in which nothing arrives leaves only loops.
     """
-    while True:
-        moved = materialize(_jump(traced, pending))
-        outcomes = moved.agg(F.collect_set("arrived")).first()[0]
-        traced = traced.unionByName(moved.where("arrived").drop("arrived"))
-        pending = moved.where("NOT arrived").drop("arrived")
-        if len(outcomes) < 2:
-            return traced, pending
+    # An original is its own root. A number without a document sends whoever reaches it one link back.
+    ends = corrected.where("corrects_doc_no IS NULL").selectExpr(
+        "doc_no", "doc_no AS via", "if(found, doc_no, NULL) AS target", "if(found, 0L, -1L) AS depth", "true AS arrived"
+    )
+    pointers = ends.union(corrected.where("corrects_doc_no IS NOT NULL").selectExpr(*_ONE_LINK_BACK))
+    pending_before = None
+    while (pending := pointers.where("NOT arrived").count()) not in (0, pending_before):
+        pointers = materialize(pointers.where("arrived").union(_jump(pointers.where("NOT arrived"), pointers)))
+        pending_before = pending
+    return pointers.where("arrived")
 
 
-def _jump(traced: DataFrame, pending: DataFrame) -> DataFrame:
-    """Move every pending pointer on. One that points at nothing has passed its root, and steps back."""
-    pointer = ("doc_no AS target", "via AS next_via", "target AS next_target", "depth AS next_depth")
-    pointers = traced.selectExpr(*pointer, "true AS at_root").union(pending.selectExpr(*pointer, "false"))
-    return salted_join(pending, pointers, "target", spread_by="doc_no", how="left").selectExpr(
-        "doc_no",
-        "amount_lc",
-        "next_via AS via",
-        "coalesce(next_target, via) AS target",
-        "depth + coalesce(next_depth, -1) AS depth",
-        "is_correction",
-        "coalesce(at_root, true) AS arrived",
+def _jump(rows: DataFrame, pointers: DataFrame, how: str = "inner") -> DataFrame:
+    """Extend the pointer of each row by the pointer of its target."""
+    onward = pointers.selectExpr(
+        "doc_no AS target", "via AS next_via", "target AS next_target", "depth AS next_depth", "arrived AS at_root"
     )
+    extended = {
+        "via": F.col("next_via"),
+        "target": F.when(F.col("next_depth").isNotNull(), F.coalesce("next_target", "via")),
+        "depth": F.col("depth") + F.col("next_depth"),
+        "arrived": F.col("at_root"),
+    }
+    return spread_join(rows, onward, "target", spread_by="doc_no", how=how).withColumns(extended).select(*rows.columns)

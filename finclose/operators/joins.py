@@ -5,30 +5,36 @@ from pyspark.sql import functions as F
 
 from finclose.session import shuffle_partitions
 
-# In terms of compressed files, which take several times as much in memory.
-MAX_BROADCAST_BYTES = 32 * 2**20
+# In terms of compressed files, which can take twenty times as much in memory.
+MAX_BROADCAST_BYTES = 8 * 2**20
 # A key counts as hot from this share of the rows, so there are at most a hundred hot keys.
 _HOT_SHARE = 0.01
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored table for broadcast if the size of its files allows, which takes no Spark job to tell.
+    """Mark master data for broadcast if its size allows.
 
     A larger table, or one of unknown size, is joined by shuffle, and Spark splits the hot partitions.
     """
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= MAX_BROADCAST_BYTES else table
+    return F.broadcast(table) if _is_small(table) else table
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
 
-    One pass over ``rows``, which should be stored, finds the hot keys. Their rows are dealt out over all
-    partitions by the hash of ``spread_by``, and their rows of ``table`` are copied to meet them.
+    A small table is broadcast. Otherwise one pass over ``rows``, which should be stored, finds the hot keys.
+    Their rows are salted with the hash of ``spread_by``, and their rows of ``table`` copied for every salt.
     """
+    if _is_small(table):
+        return rows.join(F.broadcast(table), key, how)
     (frequent,) = rows.freqItems([key], _HOT_SHARE).first()
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+
+
+def _is_small(table: DataFrame) -> bool:
+    """Spark works the size out from that of the table's files, without running a job."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from finclose.operators.joins import broadcast_if_small
 from finclose.sources.workspace import materialize
 
-# About 11,000 bins of the first histogram cover all bigints, each 0.4% wider than the one before.
-_BINS_PER_LOG_UNIT = 256
+# About 1,400 bins of the first histogram cover all bigints, each 3% wider than the one before.
+_BINS_PER_LOG_UNIT = 32
 
 
 def lower_medians(rows: DataFrame, key: str, value: Column, bins: int = 2**20) -> DataFrame:

@@ -77,6 +77,12 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
 
+    @classmethod
+    def open(cls, spark: SparkSession, output_dir: str, name: str, keys: Sequence[str]) -> "KeyedTable":
+        """A table that a job has written, with the schema of its files."""
+        files = spark.read.option("recursiveFileLookup", True).parquet(table_path(output_dir, name))
+        return cls(spark, output_dir, name, files.schema, keys)
+
     def next_batch(self) -> int:
         """The number after that of the last finished batch; 0 for a table that was never written."""
         return max(self._snapshots.batches() + self.changes.batches(), default=-1) + 1

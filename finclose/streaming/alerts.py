@@ -30,6 +30,8 @@ def stream_plan_overrun_alerts(
     Documents count once, in order of entry, so a late arrival can move the crossing to an earlier posting.
     Each batch therefore revises the months that it touches. Stored totals per day of entry tell on which
     day a plan was crossed, and only that day's postings are put in order.
+
+    Plans are taken as fixed. After revising those of months already watched, start with a new ``output_dir``.
     """
     plans = monthly_centre_plan(load(spark, input_dir, PLAN_LINES)).where("planned_expense > 0")
     charges = (

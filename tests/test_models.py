@@ -75,6 +75,13 @@ def test_revenue_forecast_continues_growth_and_season_but_not_a_closed_centre(sp
     assert figures == pytest.approx([0] * 6 + [sales(month) for month in range(30, 36)], rel=1e-3)
 
 
+def test_a_month_that_was_loaded_many_times_does_not_move_the_forecast(spark):
+    steady = {"gl_account": "4", "profit_centre": "EAST", "amount_lc": 100}
+    postings = [steady | {"post_date": date(2022 + month // 12, month % 12 + 1, 1)} for month in range(30)]
+    gl = with_reporting_columns(frame(spark, JOURNAL, postings + [postings[8]] * 50))
+    assert [row.forecast_revenue for row in revenue.revenue_forecast(gl, MID_YEAR, 6).collect()] == [100] * 6
+
+
 def test_late_invoices_score_higher_without_hindsight(spark, sample_books):
     invoices = load(spark, sample_books, INVOICES)
     rows = payments.late_payment_risk(invoices, MID_YEAR, CLOSE_DATE, 30).collect()

@@ -7,7 +7,7 @@ import pytest
 from finclose.operators import joins
 from finclose.plans import auditing, bookkeeping, management, panels, reports
 from finclose.plans.credit_control import customer_concentration
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 
 @pytest.fixture
@@ -68,6 +68,14 @@ def test_a_chart_too_large_to_broadcast_is_joined_by_shuffle(spark, awkward_book
     assert "Broadcast" not in physical_plan(reports.revenue_postings(spark, awkward_books))
 
 
+def test_hot_and_null_keys_are_spread_when_the_table_is_too_large_to_broadcast(spark, without_broadcasts):
+    rows = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = joins.spread_join(rows, table, "key", spread_by="id", how="left")
+    assert_same_rows(tuples(joined), tuples(rows.join(table, "key", "left")))
+    assert re.search(r"hashpartitioning\(key#\w+, _salt", physical_plan(joined))
+
+
 @pytest.mark.parametrize(
     "job",
     [auditing.correction_chains, auditing.posting_outliers, management.service_cost_allocation, customer_concentration],

@@ -147,6 +147,7 @@ def test_adding_a_batch_twice_counts_it_once_and_writes_only_its_keys(spark, tmp
     for _ in range(2):
         table.add(1, pairs(spark, {None: 10}))
     assert dict(tuples(table.read())) == {"a": 1, None: 12}
+    assert dict(tuples(KeyedTable.open(spark, str(tmp_path), "sums", ["key"]).read())) == {"a": 1, None: 12}
     assert tuples(table.changes.read_batch(1)) == [(None, 12)]
 
 

@@ -25,6 +25,7 @@ _MIN_SLICES = 16
 _MIN_ROWS_PER_SLICE = 5000
 _SLICES_PER_PARTITION = 8
 _SAMPLES_PER_SLICE = 8
+_MIN_SAMPLE_SIZE = 1000
 _UNSLICED = -1
 _JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -95,7 +96,7 @@ class SlicedWindow:
 
         row_count = max(rows.count(), 1)
         slices = _slice_count(shuffle_partitions(rows.sparkSession), row_count, slices)
-        sample = self._ordered_sample(slices * _SAMPLES_PER_SLICE, row_count)
+        sample = self._ordered_sample(max(slices * _SAMPLES_PER_SLICE, _MIN_SAMPLE_SIZE), row_count)
         slice_size = max(len(sample) / slices, 1)
         self._hot_groups = _more_often_than(slice_size, [group for group, _ in sample])
         places = [place for group, place in sample if group in self._hot_groups]
@@ -132,7 +133,7 @@ class SlicedWindow:
     def _ordered_sample(self, size: int, row_count: int) -> list[tuple[int, str]]:
         """The group hash and the place, as JSON, of about ``size`` rows and never more than twice that."""
         return (
-            self._rows.sample(min(size / row_count, 1.0), seed=0)
+            self._rows.sample(fraction=min(size / row_count, 1.0), seed=0)
             .select(self._group_hash.alias("group"), self._place.alias("place"))
             .orderBy("place")
             .select("group", F.to_json("place", _JSON_OPTIONS))

@@ -1,10 +1,13 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
-from collections.abc import Mapping
+import threading
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_CHANGING_PARTITIONS = threading.Lock()
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,4 +28,16 @@ def build_session(app_name: str = "finclose", settings: Mapping[str, str] | None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions inside the block, and put it back afterwards."""
+    with _CHANGING_PARTITIONS:
+        usual = shuffle_partitions(spark)
+        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, at_most))
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

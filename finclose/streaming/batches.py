@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from finclose.session import SHUFFLE_PARTITIONS, shuffle_partitions
+from finclose.session import fewer_shuffle_partitions
 from finclose.sources.stored import AppendTable, KeyedTable
 from finclose.sources.workspace import output_folder, table_path
 
@@ -34,13 +34,8 @@ def drain_aggregate(groups: DataFrame, folder: str, table: KeyedTable) -> None:
     """Drain an aggregated stream with few groups, upserting the groups that each batch changes."""
     # A stream keeps a state file per shuffle partition, far too many for these groups on a large cluster.
     # It copies the session's settings as it starts, so the lower number is needed only for that moment.
-    spark = groups.sparkSession
-    usual = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, min(usual, _STATE_PARTITIONS))
-    try:
+    with fewer_shuffle_partitions(groups.sparkSession, _STATE_PARTITIONS):
         query = _start(groups, folder, table.upsert)
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)
     query.awaitTermination()
 
 

@@ -1,8 +1,11 @@
 """Every job with an exact result returns what its SQL says, on ordinary, awkward and empty books."""
 
+from functools import partial
+
 import pytest
 
 from finclose.catalogue import all_jobs, cross_check_sql
+from finclose.sources.workspace import concurrently
 from tests.support import TABLES, assert_matches_sql, deliver
 
 JOBS = all_jobs()
@@ -17,11 +20,13 @@ def empty_books(tmp_path_factory) -> str:
     return str(folder)
 
 
-@pytest.mark.parametrize("books", ["sample_books", "awkward_books", "empty_books"])
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_job_matches_its_sql(spark, request, name, books):
-    input_dir = request.getfixturevalue(books)
-    assert_matches_sql(JOBS[name], JOBS[name](spark, input_dir), input_dir)
+def test_job_matches_its_sql(spark, sample_books, awkward_books, empty_books, name):
+    def check(input_dir: str) -> None:
+        # A session of its own keeps each run's views apart from those of the others.
+        assert_matches_sql(JOBS[name], JOBS[name](spark.newSession(), input_dir), input_dir)
+
+    concurrently(spark, {books: partial(check, books) for books in (sample_books, awkward_books, empty_books)})
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(EXACT_JOBS)))

@@ -3,6 +3,7 @@
 An input folder holds one ``<table>.parquet`` for each table, either a file or a folder of files.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.sources.csv_products import CSV_READ_OPTIONS
@@ -48,8 +49,13 @@ def load(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
 
 
 def stream(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int) -> DataFrame:
-    """Read one table of an input folder as a stream of its files, oldest first."""
-    schema = load(spark, input_dir, table).schema
+    """Read one table of an input folder as a stream of its files, oldest first. There may be none yet."""
+    try:
+        schema = load(spark, input_dir, table).schema
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        schema = ddl(table.columns)
     path = f"{input_dir}/{table.file_name}"
     if not is_folder(spark, path):
         # The file source refuses a single file, but takes a pattern that matches only that file.

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from finclose.session import shuffle_partitions
 from finclose.sources.schemas import INVOICE_CHANGES, INVOICES, JOURNAL, PLAN_LINES
 from finclose.sources.stored import AppendTable
 from finclose.sources.tables import load
@@ -54,6 +55,17 @@ def test_a_journal_stored_in_folders_by_date_keeps_its_dates(spark, awkward_book
     assert_matches_sql(ledger.stream_pnl_by_period, ledger.stream_pnl_by_period(spark, str(tmp_path)), awkward_books)
 
 
+def test_a_stream_can_start_before_its_first_file_and_leaves_the_session_as_it_was(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 500)
+    books, out_dir = tmp_path / "in", str(tmp_path / "out")
+    (books / JOURNAL.file_name).mkdir(parents=True)
+    assert ledger.stream_pnl_by_period(session, str(books), out_dir).isEmpty()
+    deliver(books, JOURNAL, [{"doc_no": "1", "amount_lc": 5}])
+    assert ledger.stream_pnl_by_period(session, str(books), out_dir).first().net_profit == 5
+    assert shuffle_partitions(session) == 500
+
+
 def test_a_late_arrival_moves_an_alert_to_an_earlier_posting(spark, tmp_path):
     books = deliver(tmp_path / "in", PLAN_LINES, [{"plan_month": "2024-03-15", "cost_centre": "IT", "plan_amt": 100}])
 

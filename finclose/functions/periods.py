@@ -25,10 +25,16 @@ def period_at(index: ColumnOrName) -> dict[str, Column]:
     return {"fiscal_year": F.floor(column(index) / 12).cast("int"), "month_num": F.pmod(index, 12) + 1}
 
 
+def year_label(fiscal_year: ColumnOrName) -> Column:
+    """A year with at least four digits, as it is written in a date, even a mistyped one."""
+    year = column(fiscal_year)
+    return F.when(year < 1000, F.lpad(year.cast("string"), 4, "0")).otherwise(year.cast("string"))
+
+
 def period_label(fiscal_year: ColumnOrName = "fiscal_year", month_num: ColumnOrName = "month_num") -> Column:
     """The column ``period``, such as ``P03/2024``; null for undated rows."""
     month = F.lpad(column(month_num).cast("string"), 2, "0")
-    return F.concat(F.lit("P"), month, F.lit("/"), column(fiscal_year).cast("string")).alias("period")
+    return F.concat(F.lit("P"), month, F.lit("/"), year_label(fiscal_year)).alias("period")
 
 
 def period_index(fiscal_year: ColumnOrName = "fiscal_year", month_num: ColumnOrName = "month_num") -> Column:

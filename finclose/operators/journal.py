@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from finclose.conventions import DEFAULT_COMPANY, DEFAULT_CURRENCY, DOC_TYPES, REVENUE_PREFIX
 from finclose.functions.accounts import is_expense, is_revenue, on_revenue_account
 from finclose.functions.columns import first_label
-from finclose.functions.periods import period_label, period_of
+from finclose.functions.periods import period_label, period_of, year_label
 from finclose.operators.joins import broadcast_if_small
 
 FACT_COLUMNS = (
@@ -37,7 +37,7 @@ class RepeatedAccountError(ValueError):
 def with_fiscal_calendar(journal: DataFrame) -> DataFrame:
     """Add ``fiscal_year``, ``month_num``, ``period`` (P03/2024) and ``month`` (Mar-2024)."""
     keys = period_of("post_date")
-    month = F.concat(F.monthname("post_date"), F.lit("-"), keys["fiscal_year"].cast("string"))
+    month = F.concat(F.monthname("post_date"), F.lit("-"), year_label(keys["fiscal_year"]))
     return journal.withColumns({**keys, "period": period_label(**keys), "month": month})
 
 

@@ -70,6 +70,11 @@ def test_journal_fact_adds_the_company_and_currency_that_the_source_lacks(gl):
     check(gl.where("doc_no = '3'"), ("3", *calendar, *coding, 205, "INR", "DR", "N", "Feb-2024", 2, 1, 0))
 
 
+def test_labels_keep_their_width_for_a_mistyped_year(spark):
+    labelled = journal.with_fiscal_calendar(frame(spark, JOURNAL, [{"post_date": "0202-03-04"}]))
+    check(labelled.select("period", "month"), ("P03/0202", "Mar-0202"))
+
+
 def test_pnl_trend(gl):
     check(
         trends.pnl_trend(gl),

@@ -1,5 +1,7 @@
 """Joins of a large table, whose keys may be hot, to master data and to tables that grow with it."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,12 +25,21 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
     """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
 
     A small table is broadcast. Otherwise one pass over ``rows``, which should be stored, finds the hot keys.
-    Their rows are salted with the hash of ``spread_by``, and their rows of ``table`` copied for every salt.
     """
     if _is_small(table):
         return rows.join(F.broadcast(table), key, how)
     (frequent,) = rows.freqItems([key], _HOT_SHARE).first()
-    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in frequent if value is not None])
+    return salted_join(rows, table, key, spread_by, frequent, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot_keys: Iterable, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that salts the rows of null and of the hot keys with the hash of ``spread_by``.
+
+    The matching rows of ``table`` are copied for every salt.
+    """
+    is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -1,5 +1,6 @@
 """Where jobs put their results, and the intermediate results that they read more than once."""
 
+import itertools
 import re
 import tempfile
 import uuid
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Result = TypeVar("Result")
+Store = Callable[[DataFrame], DataFrame]
 
 _PARALLEL_ACTIONS = 8
 
@@ -56,6 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, scratch_folder(rows.sparkSession), "rows")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are deleted at the end of the block."""
+    folder = scratch_folder(spark)
+    numbers = itertools.count()
+    try:
+        yield lambda rows: save_table(rows, folder, f"rows_{next(numbers)}")
+    finally:
+        file_system, path = _resolve(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows cached for the actions inside the block. Lost partitions are computed again."""

@@ -66,7 +66,8 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
     by_language = (leaves.filter(pc.field("lang") == row.lang) for row in known)
     trees = [grow_tree(own["gram"].to_numpy(), own["seen"].to_numpy(), order) for own in by_language]
     text_count = sum(row.texts for row in known)
-    return LanguageModel([row.lang for row in known], trees, [math.log2(text_count / row.texts) for row in known], order)
+    prior_bits = [math.log2(text_count / row.texts) for row in known]
+    return LanguageModel([row.lang for row in known], trees, prior_bits, order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

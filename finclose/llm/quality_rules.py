@@ -138,8 +138,8 @@ def _words_in_repeated_windows(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda own, place: F.least(own - F.get(starts, place - 1), F.lit(_REPEAT_WINDOW)))
-        return F.aggregate(new_words, F.lit(0), lambda total, more: total + more)
+        gaps = F.transform(starts, lambda own, place: own - F.get(starts, place - 1))
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(_REPEAT_WINDOW)))
 
     ordered = F.sort_array(F.transform(windows, lambda window, start: _struct({"window": window, "start": start})))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from datetime import date
 
 from finclose.catalogue import all_jobs
+from finclose.functions.periods import DateRange
+from finclose.plans.deliveries import close_deliveries
 from finclose.session import build_session
 from finclose.sources.workspace import save_table
 
@@ -14,13 +16,15 @@ def build_parser() -> argparse.ArgumentParser:
     """One command for each job, with an option for each of the job's own."""
     parser = argparse.ArgumentParser(prog="finclose", description="Financial period-close jobs on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((all_jobs() | {close_deliveries.__name__: close_deliveries}).items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
-        command.add_argument("input_dir", help="the folder with the input tables")
-        for option in list(inspect.signature(job).parameters.values())[2:]:
-            command.add_argument(f"--{option.name.replace('_', '-')}", **_option_settings(option))
+        for option in list(inspect.signature(job).parameters.values())[1:]:
+            if option.default is option.empty:
+                command.add_argument(option.name, help="a path to read from")
+            else:
+                command.add_argument(f"--{option.name.replace('_', '-')}", **_option_settings(option))
         command.add_argument("--save-result", metavar="DIR", help=f"write the result to DIR/{name}_result")
         command.add_argument("--show", type=int, default=20, metavar="N", help="print N rows of the result")
     return parser
@@ -41,7 +45,12 @@ def _option_settings(option: inspect.Parameter) -> dict:
     default = option.default
     if option.name == "output_dir":
         return {"required": True, "help": "the folder for the job's tables"}
+    if isinstance(default, bool):
+        return {"action": "store_true"}
+    if isinstance(default, DateRange):
+        return {"type": DateRange.parse, "default": default, "help": "a year, or FIRST..LAST; default: all rows"}
     if isinstance(default, tuple):
-        return {"nargs": "+", "default": default, "help": f"default: {' '.join(default)}"}
+        parse = int if option.annotation == Sequence[int] else str
+        return {"nargs": "+", "type": parse, "default": default, "help": f"default: {' '.join(default) or 'all'}"}
     parse = date.fromisoformat if isinstance(default, date) else type(default)
     return {"type": parse, "default": default, "help": "default: %(default)s"}

@@ -12,6 +12,10 @@ REVENUE_PREFIX = "4"
 DEFAULT_COMPANY = "1000"
 DEFAULT_CURRENCY = "INR"
 
+# The companies that are consolidated, and the currency that the group reports in.
+GROUP_COMPANIES = ("1000", "2140", "2170", "3310", "5260")
+GROUP_CURRENCY = "INR"
+
 # Document types and their descriptions.
 DOC_TYPES = {
     "SA": "GL Transfer",

@@ -11,6 +11,7 @@ from finclose.functions.columns import ColumnOrName, column
 
 AMOUNT = "decimal(18,2)"
 TOTAL = "decimal(28,2)"
+RATE = "decimal(12,6)"
 
 
 def or_zero(value: ColumnOrName) -> Column:

@@ -5,6 +5,8 @@ index, which counts months from January of year 0. The label, such as ``P03/2024
 it does not sort by date.
 """
 
+from calendar import monthrange
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
@@ -15,6 +17,38 @@ from finclose.functions.columns import ColumnOrName, column
 PERIOD_KEYS = ("fiscal_year", "month_num")
 
 
+@dataclass(frozen=True)
+class DateRange:
+    """The days from ``first`` through ``last``. Either end may be open, and with both open undated rows count too."""
+
+    first: date | None = None
+    last: date | None = None
+
+    @classmethod
+    def of_year(cls, year: int) -> "DateRange":
+        """One fiscal year."""
+        return cls(date(year, 1, 1), date(year, 12, 31))
+
+    @classmethod
+    def parse(cls, text: str) -> "DateRange":
+        """Read a year such as ``2024``, or a range such as ``2024-01-01..2024-03-31`` or ``..2024-03-31``."""
+        if text.isdigit():
+            return cls.of_year(int(text))
+        first, last = (date.fromisoformat(end) if end else None for end in text.split(".."))
+        return cls(first, last)
+
+    def __str__(self) -> str:
+        return f"{self.first or ''}..{self.last or ''}"
+
+    def covers(self, day: str) -> Column:
+        """A condition on the date column itself, which Spark can apply to the files' statistics."""
+        not_early = F.col(day) >= self.first if self.first else F.lit(True)
+        return not_early & (F.col(day) <= self.last) if self.last else not_early
+
+
+ALL_DATES = DateRange()
+
+
 def period_of(day: ColumnOrName) -> dict[str, Column]:
     """The columns ``fiscal_year`` and ``month_num`` for a date."""
     return {"fiscal_year": F.year(day), "month_num": F.month(day)}
@@ -47,8 +81,10 @@ def month_index(day: ColumnOrName) -> Column:
     return period_index(**period_of(day))
 
 
-def month_index_of(day: date) -> int:
-    """The month index of a Python date."""
+def month_closed_on(day: date) -> int:
+    """The index of the month that ends on a day. Any other day is refused: the rest of its month would be seen."""
+    if day.day != monthrange(day.year, day.month)[1]:
+        raise ValueError(f"this job works on whole months, and {day} is not the last day of one")
     return day.year * 12 + day.month - 1
 
 

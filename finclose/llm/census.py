@@ -47,7 +47,7 @@ def take_census(
 ) -> DataFrame:
     """Survey all shards, combine their values, and return what they finish with.
 
-    ``docs`` has ``doc_id`` and a ``text`` without nulls. ``survey`` gets the rows of one shard sorted by these.
+    ``docs`` has ``doc_id`` and a ``text`` without nulls. ``survey`` gets the rows of one ``shard``, sorted by these.
     It is called once to report and once to finish, since that is cheaper than storing a hash of every window.
     """
     (size,) = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from finclose.llm.arrays import bounds_of, from_blobs, numbered, owners, run_bounds, scramble, whole_groups
+from finclose.llm.arrays import bounds_of, from_blobs, numbered, run_bounds, whole_groups
 from finclose.llm.census import SHARD_BYTES, take_census
 from finclose.llm.columns import boxed, text_or_empty, unboxed
 from finclose.llm.components import LINKS, connected_components
@@ -191,9 +191,10 @@ def _spanning_links(pairs: pa.Table, documents: pa.Table, threshold: Fraction) -
 class _ShingleSets:
     """The shingle sets of one shard of the census.
 
-    Each document adds its weight, 2**32 plus a 32-bit hash of its id, to its shingles. So a total rises with
-    the number of holders, and shingles with the same holders have the same total. The total thus serves both
-    as the shingle's rank and as its block, and a passage of many shingles makes only one block.
+    Each document adds its shard's weight, 2**32 plus a 32-bit hash, to its shingles. So a total rises with the
+    number of holders, and shingles with the same holders have the same total. The total thus serves both as
+    the shingle's rank and as its block, and a passage of many shingles makes only one block. A weight for each
+    document would make the blocks purer, but would not compress in the shuffle; the trees sort them out.
     """
 
     def __init__(self, width: int, threshold: Fraction, docs: pa.Table):
@@ -202,28 +203,24 @@ class _ShingleSets:
         docs = docs.filter(is_document)
         self._threshold = threshold
         self._ids = docs["doc_id"].to_pylist()
-        id_hashes = scramble(docs["doc_id"].fill_null(0).to_numpy().view(np.uint64))
-        self._weights = 2**32 + (id_hashes >> np.uint64(32)).astype(np.int64)
+        self._weight = 2**32 + xxhash.xxh32_intdigest(str(docs["shard"][0]).encode())
         self._sets = _shingle_sets(docs["text"], width)
 
         shingles = np.concatenate(self._sets)
-        self._sizes = np.array([len(own) for own in self._sets])
         self._numbers, firsts = numbered(shingles)
         self.routes, self.keys = shingles[firsts] >> np.uint64(32), shingles[firsts].astype(np.uint32)
-        self.values = np.zeros(len(firsts), np.int64)
-        np.add.at(self.values, self._numbers, self._weights[owners(self._sizes)])
+        self.values = np.bincount(self._numbers) * self._weight
 
     def finish(self, totals: np.ndarray) -> pa.Table:
-        by_document = np.split(totals[self._numbers], bounds_of(self._sizes)[1:-1])
-        profiles = map(self._profile, self._ids, self._weights, self._sets, by_document)
-        return pa.Table.from_pylist(list(profiles), _PROFILES)
+        by_document = np.split(totals[self._numbers], bounds_of([len(own) for own in self._sets])[1:-1])
+        return pa.Table.from_pylist(list(map(self._profile, self._ids, self._sets, by_document)), _PROFILES)
 
-    def _profile(self, doc_id: int | None, weight: int, shingles: np.ndarray, totals: np.ndarray) -> dict:
+    def _profile(self, doc_id: int | None, shingles: np.ndarray, totals: np.ndarray) -> dict:
         """Shingles that no other document holds are in no overlap, so only the shared ones are kept."""
         profile = {"doc_id": doc_id, "n_shingles": len(shingles)}
         if doc_id is None or not len(shingles):
             return profile
-        is_shared = totals != weight
+        is_shared = totals != self._weight
         shared = shingles[is_shared]
         prefix_length = len(shared) - math.ceil(self._threshold * len(shingles)) + 1
         if prefix_length < 1:

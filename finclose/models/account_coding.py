@@ -1,21 +1,21 @@
 """Suggest the account that a posting belongs to, with a decision list.
 
-A posting's terms are the different words of its whole text, its document type with the amount's magnitude,
-and its centres. A clue is a term or two neighbouring ones, together with the amount's sign. Every clue
+A posting's terms are the words of its whole text, its document type with the amount's magnitude, and its
+centres. A clue is a 64-bit hash of a term or of two neighbouring ones, with the amount's sign. Every clue
 stands for the account that it was most often seen on, and a posting follows its most reliable clue.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from finclose.operators.journal import distinct_postings, with_listed_flag
+from finclose.operators.copies import without_copies
+from finclose.operators.joins import spread_join
+from finclose.operators.journal import with_listed_flag
 from finclose.sources.workspace import materialize
 
 _EVIDENCE = ("line_text", "cost_centre", "profit_centre", "doc_type", "amount_lc")
-# Clues are hashed to this many numbers. There is one rule for each at most, so the rules can be broadcast.
-_MAX_RULES = 2**21
 _ANY_POSTING = "*"
 
 
@@ -27,20 +27,19 @@ def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: da
     """
     postings = with_listed_flag(journal, accounts, "gl_account")
     is_example = (F.col("gl_account_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
-    rules = materialize(_learn_rules(distinct_postings(postings.where(is_example), "gl_account", *_EVIDENCE)))
+    examples = without_copies(postings.where(is_example).select("doc_no", "gl_account", *_EVIDENCE), "doc_no")
+    rules = materialize(_learn_rules(examples))
     # Grouping by document also drops the copies, so the texts to score are never shuffled.
     return (
-        _clues(postings.where(~is_example))
-        .join(F.broadcast(rules.select("clue", "priority")), "clue", "left")
+        spread_join(_clues(postings.where(~is_example)), rules, "clue", spread_by="doc_no", how="left")
         .groupBy("doc_no", "gl_account")
-        .agg(F.max("priority").alias("priority"))
-        .join(F.broadcast(rules), "priority", "left")
-        .select("doc_no", "gl_account", "suggested_account", "confidence")
+        .agg(F.max(F.struct("confidence", "suggested_account")).alias("best"))
+        .select("doc_no", "gl_account", "best.suggested_account", "best.confidence")
     )
 
 
 def _learn_rules(examples: DataFrame) -> DataFrame:
-    """Each clue's ``suggested_account`` and ``confidence``, and a unique ``priority`` that rises with that."""
+    """Each clue's ``suggested_account`` and ``confidence``."""
     # One imagined counter-example keeps a clue that was seen just once from being certain.
     confidence = F.max("count") / (F.sum("count") + 1)
     return (
@@ -52,12 +51,11 @@ def _learn_rules(examples: DataFrame) -> DataFrame:
             F.max_by("gl_account", F.struct("count", "gl_account")).alias("suggested_account"),
             confidence.alias("confidence"),
         )
-        .withColumn("priority", F.floor(F.col("confidence") * 1e9) * _MAX_RULES + F.col("clue"))
     )
 
 
 def _clues(postings: DataFrame) -> DataFrame:
-    """One row for each posting and ``clue``. One term is common to all postings, as a last resort."""
+    """One row for each posting and different ``clue``. One term is common to all postings, as a last resort."""
     words = F.split(F.lower(F.coalesce("line_text", F.lit(""))), r"[\s\p{Punct}]+")
     magnitude = F.floor(F.log1p(F.abs(F.col("amount_lc").cast("bigint"))))
     codes = F.array(
@@ -66,12 +64,10 @@ def _clues(postings: DataFrame) -> DataFrame:
         F.concat_ws("=", F.lit("profit"), "profit_centre"),
         F.lit(_ANY_POSTING),
     )
-    sign = F.when(F.col("term") != _ANY_POSTING, F.col("is_credit"))
-    alone = F.hash(sign, "term")
-    with_next = F.hash(alone, F.get("terms", F.col("place") + 1))
-    return (
-        postings.withColumns({"terms": F.concat(F.array_distinct(words), codes), "is_credit": F.col("amount_lc") > 0})
-        .select("*", F.posexplode_outer("terms").alias("place", "term"))
-        .select("doc_no", "gl_account", F.explode(F.array(alone, with_next)).alias("clue"))
-        .withColumn("clue", F.pmod("clue", _MAX_RULES))
-    )
+
+    def alone(term: Column) -> Column:
+        return F.xxhash64(F.when(term != _ANY_POSTING, F.col("amount_lc") > 0), term)
+
+    with_next = F.transform("terms", lambda term, place: F.xxhash64(term, F.get("terms", place + 1)))
+    hashed = postings.withColumn("terms", F.transform(F.concat(words, codes), alone))
+    return hashed.select("doc_no", "gl_account", F.explode_outer(F.array_union("terms", with_next)).alias("clue"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.columns import all_present
 from finclose.functions.money import total
-from finclose.functions.periods import month_end, month_index, month_index_of, period_at, period_label
+from finclose.functions.periods import month_end, month_index, month_closed_on, period_at, period_label
 from finclose.operators.invoices import distinct_invoices
 from finclose.operators.joins import spread_join
 from finclose.operators.open_items import open_at_month_ends
@@ -23,7 +23,6 @@ _FEATURE_PLACES = 2
 # Open invoices are taken to behave alike within bands of this many days past due, up to these limits.
 _AGE_BAND_DAYS = 10
 _AGE_LIMITS = (-120, 360)
-_MONTH_ENDS_TO_LEARN_FROM = 24
 
 
 def late_payment_risk(invoices: DataFrame, cutoff: date, as_of: date, grace_days: int) -> DataFrame:
@@ -94,18 +93,18 @@ def _fit_logistic(rows: DataFrame, features: list[Column], label: str) -> tuple[
 
 
 def cash_collection_forecast(invoices: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """How much of what is open at the end of the month of ``cutoff`` will come in, month by month.
+    """How much of what is open on ``cutoff``, the last day of a month, will come in, month by month.
 
     Earlier month ends show what share of the open invoices of each age was paid one, two or more months
     later. Beside the forecast stand the cash that falls due and the cash that actually came.
     """
-    now = month_index_of(cutoff)
+    now = month_closed_on(cutoff)
     billed = invoices.where("invoice_amt > 0 AND due_date IS NOT NULL")
     unique = distinct_invoices(billed, "profit_centre", "invoice_amt", "post_date", "due_date", "paid_date")
     ahead = F.col("ahead")
     months_ahead = F.explode(F.sequence(F.lit(1), F.lit(horizon)))
-    # Only month ends whose whole horizon has passed by the cutoff are learnt from.
-    history = open_at_month_ends(unique, now - horizon - _MONTH_ENDS_TO_LEARN_FROM + 1, now - horizon)
+    # Every month end whose whole horizon has passed by the cutoff is learnt from.
+    history = open_at_month_ends(unique, 0, now - horizon)
     experience = (
         history.groupBy(_age_band(), _months_until("paid_date"))
         .count()

@@ -1,5 +1,8 @@
 """Group cost centres by the mix of their expense, with k-means."""
 
+import json
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,7 +14,8 @@ from finclose.operators.totals import totals_by
 from finclose.sources.workspace import materialize
 
 _ACCOUNT_GROUP_LENGTH = 3
-_MAX_STARTS = 20
+# Means that move by less than this have settled.
+_SETTLED = 1e-12
 
 
 def cost_centre_peer_groups(gl: DataFrame, groups: int) -> DataFrame:
@@ -20,18 +24,19 @@ def cost_centre_peer_groups(gl: DataFrame, groups: int) -> DataFrame:
     A centre's profile is the share of its expense in each account group, so its size plays no part.
     """
     profiles = materialize(_expense_profiles(gl).orderBy("cost_centre"))
-    means = F.lit(_group_means(profiles, groups)).cast("array<array<double>>")
+    grouped = _with_nearest_group(profiles, _group_means(profiles, groups))
+    return grouped.select("cost_centre", "total_expense", "peer_group", "distance")
+
 
+def _with_nearest_group(profiles: DataFrame, means: list[list[float]]) -> DataFrame:
     def distance_to(mean: Column) -> Column:
         squares = F.zip_with("profile", mean, lambda own, usual: (own - usual) ** 2)
         return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
 
-    return profiles.withColumn("distances", F.transform(means, distance_to)).select(
-        "cost_centre",
-        "total_expense",
-        F.array_position("distances", F.array_min("distances")).cast("int").alias("peer_group"),
-        F.array_min("distances").alias("distance"),
-    )
+    distances = F.transform(F.from_json(F.lit(json.dumps(means)), "array<array<double>>"), distance_to)
+    nearest = F.array_min("distances")
+    group = {"peer_group": F.array_position("distances", nearest).cast("int"), "distance": nearest}
+    return profiles.withColumn("distances", distances).withColumns(group)
 
 
 def _expense_profiles(gl: DataFrame) -> DataFrame:
@@ -57,9 +62,22 @@ def _group_means(profiles: DataFrame, groups: int) -> list[list[float]]:
     if len(different) <= groups:
         return sorted(row.profile for row in different)
     points = profiles.select(array_to_vector("profile").alias("features"))
-    # K-means can end with an empty group. It is then started again, from a wider choice of points.
-    for start in range(_MAX_STARTS):
-        model = KMeans(k=groups, seed=start, initSteps=2 + start, maxIter=1000, tol=1e-9).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == groups:
-            break
-    return sorted(centre.tolist() for centre in model.clusterCenters())
+    model = KMeans(k=groups, seed=0, maxIter=1000, tol=_SETTLED).fit(points)
+    return _settled(profiles, sorted(centre.tolist() for centre in model.clusterCenters()), groups)
+
+
+def _settled(profiles: DataFrame, means: list[list[float]], groups: int) -> list[list[float]]:
+    """Go on from any means until no group is empty and every centre is nearest to the true mean of its own.
+
+    An empty group is refilled with the centre that is furthest from its mean. Every step lowers the sum of
+    squared distances, so this ends. After a k-means run that converged, it is a single check.
+    """
+    while True:
+        grouped = _with_nearest_group(profiles, means)
+        shares = F.array(*(F.avg(F.col("profile")[place]) for place in range(len(means[0]))))
+        true_means = [mean for _, mean in sorted(grouped.groupBy("peer_group").agg(shares).collect())]
+        if len(true_means) < groups:
+            true_means.append(grouped.orderBy(F.desc("distance"), "cost_centre").first().profile)
+        elif max(map(math.dist, means, true_means)) < _SETTLED:
+            return means
+        means = true_means

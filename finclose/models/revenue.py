@@ -7,30 +7,30 @@ from pyspark.sql import functions as F
 
 from finclose.functions.columns import all_present
 from finclose.functions.money import or_zero, ratio, total
-from finclose.functions.periods import month_index_of, period_at, period_index, period_label
+from finclose.functions.periods import month_closed_on, period_at, period_index, period_label
 from finclose.operators.journal import revenue_postings
 from finclose.sources.workspace import materialize
 
-_HISTORY_MONTHS = 48
 # The baseline is the mean of this many last months. A centre without revenue in them is taken as closed.
 _RECENT_MONTHS = 3
 # With this many postings behind it, a centre's own growth or season counts as much as the firm's.
 _POSTINGS_TO_TRUST_GROWTH = 300
 _POSTINGS_TO_TRUST_SEASON = 100
-_GROWTH_LIMITS = (0.5, 2.0)
 # How far a centre's mean posting is expected to really move from month to month.
 _PRICE_MOVEMENT = 0.07
-# A month with more than this many times a centre's median revenue is taken as a one-off, not as a season.
-_ONE_OFF_FACTOR = 5
+# A change in the mean posting that comes back each year is real from this many standard errors on.
+_RECURRING_ERRORS = 2
+# A month has full weight up to this many times the same month of other years, or the median month if that is more.
+_PLAUSIBLE_PEAK = 3
 
 
 def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Forecast the ``horizon`` months after that of ``cutoff``, from the months up to and including it.
+    """Forecast the ``horizon`` months after ``cutoff``, the last day of a month, from all months up to it.
 
     Beside each forecast stand a naive baseline and, to measure both against, the revenue actually posted.
     """
     coded = revenue_postings(gl).where(all_present("post_date", "profit_centre"))
-    step = (period_index() - month_index_of(cutoff)).alias("step")
+    step = (period_index() - month_closed_on(cutoff)).alias("step")
     months = materialize(
         coded.groupBy("profit_centre", step).agg(
             total("amount_lc").alias("revenue"),
@@ -38,7 +38,7 @@ def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
             F.var_samp("amount_lc").alias("variance"),
         )
     )
-    past = months.where("step <= 0")
+    past = months.where("step <= 0").withColumn("phase", F.pmod("step", 12))
     is_recent = F.col("step") > -_RECENT_MONTHS
     wanted = (
         past.groupBy("profit_centre")
@@ -46,14 +46,14 @@ def revenue_forecast(gl: DataFrame, cutoff: date, horizon: int) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
         .withColumn("phase", F.pmod("step", 12))
     )
-    model = _fit(_steadied(past.where(F.col("step") > -_HISTORY_MONTHS)))
-    expected = F.col("level") * F.col("season") * _growth_since_cutoff()
+    model = _fit(_weighted(_steadied(past)))
+    expected = F.col("level") * F.col("season") * F.exp(_drift())
     return (
         wanted.join(model, ["profit_centre", "phase"], "left")
         .join(months, ["profit_centre", "step"], "left")
         .select(
             "profit_centre",
-            period_label(**period_at(F.col("step") + month_index_of(cutoff))),
+            period_label(**period_at(F.col("step") + month_closed_on(cutoff))),
             F.coalesce(F.when(F.col("is_active"), F.round(expected, 2)), F.lit(0.0)).alias("forecast_revenue"),
             ratio("recent", F.lit(_RECENT_MONTHS)).alias("baseline_revenue"),
             or_zero("revenue").alias("actual_revenue"),
@@ -65,33 +65,48 @@ def _steadied(past: DataFrame) -> DataFrame:
     """Take the luck out of ``revenue`` by drawing each month's mean posting towards the centre's usual one.
 
     The pull is strong where the mean is uncertain: in months with few postings, or with a mistyped amount.
-    One-off months, such as those of a data migration or a repeated load, are not learnt from.
+    It is weak where the same month of other years departs in the same way.
     """
-    centre = Window.partitionBy("profit_centre")
+    centre, same_month = Window.partitionBy("profit_centre"), Window.partitionBy("profit_centre", "phase")
     mean = ratio("revenue", "postings")
     usual = F.median(mean).over(centre)
+    other_years = ratio(F.sum(mean).over(same_month) - mean, F.count("*").over(same_month) - 1)
     noise = F.greatest("variance", F.median("variance").over(centre)) / F.col("postings")
-    signal = (usual * _PRICE_MOVEMENT) ** 2
+    recurring = (mean - usual) * (other_years - usual) - _RECURRING_ERRORS**2 * noise
+    signal = F.greatest((usual * _PRICE_MOVEMENT) ** 2, recurring)
     trust = F.coalesce(ratio(signal, signal + noise), F.lit(1.0))
-    return (
-        past.withColumn("revenue", (usual + trust * (mean - usual)) * F.col("postings"))
-        .withColumn("median_size", F.median(F.abs("revenue")).over(centre))
-        .where(F.abs("revenue") <= F.col("median_size") * _ONE_OFF_FACTOR)
-    )
+    return past.withColumn("revenue", (usual + trust * (mean - usual)) * F.col("postings"))
+
+
+def _weighted(past: DataFrame) -> DataFrame:
+    """Add each month's ``weight``: 1, or less for a peak that other years don't show, such as a repeated load."""
+    size = F.abs("revenue")
+    years = Window.partitionBy("profit_centre", "phase").orderBy(size)
+    # For the largest of its years this is the runner-up, and for any other a year that is at least as large.
+    rival = F.coalesce(F.lead(size).over(years), F.lag(size).over(years))
+    plausible = _PLAUSIBLE_PEAK * F.greatest(rival, F.median(size).over(Window.partitionBy("profit_centre")))
+    is_one_off = rival.isNotNull() & (size > plausible)
+    return past.withColumn("weight", F.when(is_one_off, ratio(plausible, size) ** 4).otherwise(1.0))
 
 
 def _fit(past: DataFrame) -> DataFrame:
     """Each centre's ``level`` at the cutoff, yearly ``growth``, and ``season`` for each ``phase`` of the year.
 
-    Months in which a centre had no revenue are left out, so a late start or a pause is no season.
+    A month counts less the further the trend has moved since. Months in which a centre had no revenue are
+    left out, so a late start or a pause is no season.
     """
-    centre = Window.partitionBy("profit_centre")
+    centre, weight = Window.partitionBy("profit_centre"), F.col("weight")
+    detrended = {
+        "flat": F.col("revenue") * weight * F.exp(-_drift() - F.abs(_drift())),
+        "months": weight * F.exp(-F.abs(_drift())),
+        "postings": F.col("postings") * weight,
+    }
     phases = materialize(
         past.join(_yearly_growth(past), "profit_centre")
-        .withColumn("flat", F.col("revenue") / _growth_since_cutoff())
-        .withColumn("usual", F.avg("flat").over(centre))
-        .groupBy("profit_centre", "growth", F.pmod("step", 12).alias("phase"))
-        .agg(*(F.sum(name).alias(name) for name in ("flat", "usual", "postings")), F.count("*").alias("months"))
+        .withColumns(detrended)
+        .withColumn("usual", ratio(F.sum("flat").over(centre), F.sum("months").over(centre)) * F.col("months"))
+        .groupBy("profit_centre", "growth", "phase")
+        .agg(*(F.sum(name).alias(name) for name in ("flat", "usual", "postings", "months")))
     )
     firm = phases.where("usual > 0").groupBy("phase").agg(ratio(F.sum("flat"), F.sum("usual")).alias("firm"))
     own = F.when(F.col("usual") > 0, ratio("flat", "usual"))
@@ -101,32 +116,32 @@ def _fit(past: DataFrame) -> DataFrame:
         .withColumn("phase", F.explode(F.sequence(F.lit(0), F.lit(11))))
         .join(phases.drop("growth"), ["profit_centre", "phase"], "left")
         .join(firm, "phase", "left")
-        .withColumn("season", _blend(own, F.col("firm"), _POSTINGS_TO_TRUST_SEASON))
+        .withColumn("season", _blend(own, F.coalesce("firm", F.lit(1.0)), _POSTINGS_TO_TRUST_SEASON))
         .withColumn("level", ratio(F.sum("flat").over(centre), F.sum(F.col("season") * F.col("months")).over(centre)))
         .select("profit_centre", "phase", "level", "growth", "season")
     )
 
 
 def _yearly_growth(past: DataFrame) -> DataFrame:
-    """Each centre's ``growth``: the median ratio of a month's revenue to that of a year before."""
+    """Each centre's ``growth``: the median logarithm of a month's revenue over that of a year before."""
     year_ago = F.sum("revenue").over(Window.partitionBy("profit_centre").orderBy("step").rangeBetween(-12, -12))
+    evidence = F.when(all_present("change"), F.col("postings") * F.col("weight"))
     centres = (
-        past.withColumn("change", F.when(year_ago > 0, ratio("revenue", year_ago)))
+        past.withColumn("change", F.log("revenue") - F.log(year_ago))
         .groupBy("profit_centre")
-        .agg(F.median("change").alias("own"), F.sum(F.when(all_present("change"), F.col("postings"))).alias("postings"))
+        .agg(F.median("change").alias("own"), F.sum(evidence).alias("postings"))
     )
-    low, high = _GROWTH_LIMITS
-    own = F.when(F.col("own") < low, low).when(F.col("own") > high, high).otherwise(F.col("own"))
-    firm = centres.agg(ratio(F.sum(own * F.col("postings")), F.sum("postings"))).scalar()
-    return centres.select("profit_centre", _blend(own, firm, _POSTINGS_TO_TRUST_GROWTH).alias("growth"))
+    firm = centres.agg(ratio(F.sum(F.col("own") * F.col("postings")), F.sum("postings"))).scalar()
+    growth = _blend(F.col("own"), F.coalesce(firm, F.lit(0.0)), _POSTINGS_TO_TRUST_GROWTH)
+    return centres.select("profit_centre", growth.alias("growth"))
 
 
 def _blend(own: Column, firm: Column, postings_to_trust: int) -> Column:
-    """A centre's own factor, drawn towards the firm's the fewer ``postings`` it rests on."""
-    prior = F.coalesce(firm, F.lit(1.0))
+    """A centre's own figure, drawn towards the firm's the fewer ``postings`` it rests on."""
     trust = F.col("postings") / (F.col("postings") + postings_to_trust)
-    return F.coalesce(prior + trust * (own - prior), prior)
+    return F.coalesce(firm + trust * (own - firm), firm)
 
 
-def _growth_since_cutoff() -> Column:
-    return F.pow("growth", F.col("step") / 12)
+def _drift() -> Column:
+    """The logarithm of the trend in a month, which is 0 at the cutoff."""
+    return F.col("growth") * F.col("step") / 12

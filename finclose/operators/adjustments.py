@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.ageing import ageing_bucket
 from finclose.functions.money import TOTAL, or_zero, ratio, total
-from finclose.functions.periods import month_end, month_index, month_index_of, month_start
+from finclose.functions.periods import month_end, month_index, month_closed_on, month_start
 from finclose.operators.invoices import distinct_invoices
 from finclose.operators.journal import distinct_postings, expense_postings
 from finclose.operators.open_items import open_at_month_ends
@@ -22,7 +22,7 @@ def missing_accruals(gl: DataFrame, as_of: date, months: int) -> DataFrame:
     posted. Copies count once, so that they don't inflate it.
     """
     coding = ("company_code", "gl_account", "cost_centre")
-    closing = month_index_of(as_of)
+    closing = month_closed_on(as_of)
     in_scope = F.col("post_date").between(month_start(F.lit(closing - months)), month_end(F.lit(closing)))
     recent = expense_postings(gl).where(in_scope).withColumn("posted_in", month_index("post_date"))
     return (
@@ -37,13 +37,13 @@ def missing_accruals(gl: DataFrame, as_of: date, months: int) -> DataFrame:
 
 
 def bad_debt_provision(invoices: DataFrame, as_of: date, loss_after_months: int, history_months: int) -> DataFrame:
-    """The loss to expect on what is open at the end of the month of ``as_of``, by centre and ageing bucket.
+    """The loss to expect on what is open on ``as_of``, the last day of a month, by centre and ageing bucket.
 
     A bucket's ``loss_rate`` is the share of its amount at earlier month ends that was still unpaid
     ``loss_after_months`` later, over the last ``history_months`` month ends whose outcome is known. Rate
     and provision are null for a bucket without history.
     """
-    now = month_index_of(as_of)
+    now = month_closed_on(as_of)
     last_known = now - loss_after_months
     billed = invoices.where("invoice_amt > 0 AND due_date IS NOT NULL")
     unique = distinct_invoices(billed, "profit_centre", "invoice_amt", "post_date", "due_date", "paid_date")

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from finclose.functions.money import total
 from finclose.operators.joins import spread_join
-from finclose.operators.journal import distinct_postings
 from finclose.sources.workspace import materialize
 
 _ONE_LINK_BACK = ("doc_no", "doc_no AS via", "corrects_doc_no AS target", "1L AS depth", "false AS arrived")
@@ -22,9 +21,9 @@ def correction_chains(journal: DataFrame) -> DataFrame:
     has no root, and keeps its row with nulls. Only the documents that others correct are traced step by
     step; every correction then needs a single join.
     """
-    documents = distinct_postings(journal, "corrects_doc_no", "amount_lc")
-    corrections = materialize(documents.where("corrects_doc_no IS NOT NULL"))
-    corrected = materialize(_corrected_numbers(documents, corrections))
+    postings = journal.select("doc_no", "corrects_doc_no", "amount_lc")
+    corrections = materialize(postings.where("corrects_doc_no IS NOT NULL").distinct())
+    corrected = materialize(_corrected_numbers(postings, corrections))
     unplaced = corrections.selectExpr(*_ONE_LINK_BACK, "amount_lc")
     placed = materialize(_jump(unplaced, _trace(corrected), how="left").drop("via", "arrived"))
     originals = corrected.where("found AND corrects_doc_no IS NULL").selectExpr("doc_no AS target", "amount_lc")
@@ -38,10 +37,11 @@ def correction_chains(journal: DataFrame) -> DataFrame:
     )
 
 
-def _corrected_numbers(documents: DataFrame, corrections: DataFrame) -> DataFrame:
+def _corrected_numbers(postings: DataFrame, corrections: DataFrame) -> DataFrame:
     """Every number that some link names, with its document's own link and amount if it is ``found``."""
-    named = corrections.selectExpr("corrects_doc_no AS doc_no").distinct()
-    found = documents.join(named, "doc_no", "left_semi").withColumn("found", F.lit(True))
+    # With its input and result stored, the join is one in which Spark can split a much-copied document.
+    named = materialize(corrections.selectExpr("corrects_doc_no AS doc_no").distinct())
+    found = materialize(postings.join(named, "doc_no", "left_semi")).distinct().withColumn("found", F.lit(True))
     return named.join(found, "doc_no", "left")
 
 

@@ -18,7 +18,7 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
     A larger table, or one of unknown size, is joined by shuffle, and Spark splits the hot partitions.
     """
-    return F.broadcast(table) if _is_small(table) else table
+    return F.broadcast(table) if is_small(table) else table
 
 
 def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
@@ -26,7 +26,7 @@ def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how
 
     A small table is broadcast. Otherwise one pass over ``rows``, which should be stored, finds the hot keys.
     """
-    if _is_small(table):
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     (frequent,) = rows.freqItems([key], _HOT_SHARE).first()
     return salted_join(rows, table, key, spread_by, frequent, how)
@@ -46,6 +46,6 @@ def salted_join(
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 
-def _is_small(table: DataFrame) -> bool:
-    """Spark works the size out from that of the table's files, without running a job."""
+def is_small(table: DataFrame) -> bool:
+    """Whether a table may be broadcast. Spark works its size out from that of its files, without running a job."""
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES

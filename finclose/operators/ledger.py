@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from finclose.conventions import MONTH_NAMES
@@ -70,7 +70,8 @@ def doc_type_distribution(gl: DataFrame) -> DataFrame:
 
 def with_count_share(distribution: DataFrame) -> DataFrame:
     """Add ``share_pct``, each row's part of the summed ``count``. Shares are not forced to add up to 100."""
-    all_counts = distribution.agg(F.sum("count")).scalar()
+    # There is one row per document type, so one task can hold them all.
+    all_counts = F.sum("count").over(Window.partitionBy())
     return distribution.withColumn("share_pct", percent("count", all_counts, places=1))
 
 

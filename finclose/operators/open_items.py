@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from finclose.functions.ageing import ageing_bucket, bucket_totals
 from finclose.functions.columns import all_present, count_up
 from finclose.functions.money import percent, ratio, total
-from finclose.functions.periods import month_end, month_index, month_index_of, month_start
+from finclose.functions.periods import month_end, month_index, month_closed_on, month_start
 from finclose.operators.invoices import distinct_invoices
 
 _SPAN_COLUMNS = ("invoice_amt", "post_date", "paid_date")
@@ -98,7 +98,7 @@ def collection_cohorts(invoices: DataFrame, as_of: date) -> DataFrame:
     )
     is_collected = F.col("paid") <= F.col("posted") + F.col("months_after")
     return (
-        spans.withColumn("months_after", F.explode(F.sequence(F.lit(0), month_index_of(as_of) - F.col("posted"))))
+        spans.withColumn("months_after", F.explode(F.sequence(F.lit(0), month_closed_on(as_of) - F.col("posted"))))
         .groupBy(month_start("posted").alias("cohort_month"), "months_after")
         .agg(total("amount").alias("billed_amt"), total("amount", where=is_collected).alias("collected_amt"))
         .withColumn("collection_rate", percent("collected_amt", "billed_amt"))
@@ -106,7 +106,7 @@ def collection_cohorts(invoices: DataFrame, as_of: date) -> DataFrame:
 
 
 def _month_range(as_of: date, months: int) -> tuple[int, int]:
-    last = month_index_of(as_of)
+    last = month_closed_on(as_of)
     return last - months + 1, last
 
 

@@ -6,10 +6,14 @@ from pyspark.sql import functions as F
 from finclose.functions.columns import all_present, first_label
 from finclose.functions.money import from_cents, to_cents
 from finclose.functions.periods import PERIOD_KEYS, period_of
+from finclose.operators.joins import broadcast_if_small
+from finclose.sources.workspace import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A KLL sketch of this size misses a rank by less than 0.04% of the rows in 99 cases of 100.
-_QUANTILE_SKETCH_SIZE = 8192
+# An estimate's rank is never off by more than one row in this many.
+_QUANTILE_ACCURACY = 10_000
+# The quantile sketch holds doubles, which are exact for whole numbers below this.
+_EXACT_IN_DOUBLE = 2**53
 # A HyperLogLog sketch with 2**15 registers has a standard error below 0.6%.
 _DISTINCT_SKETCH_BITS = 15
 
@@ -19,20 +23,25 @@ def posting_size_quantiles(journal: DataFrame) -> DataFrame:
 
     The sketches hold whole cents, so every estimate is a size that really occurs.
     """
-    cents = F.abs(to_cents("amount_lc"))
-    sketched = (
-        journal.where(all_present("amount_lc"))
-        .groupBy("gl_account")
-        .agg(
+    sizes = journal.where(all_present("amount_lc")).select("gl_account", F.abs(to_cents("amount_lc")).alias("cents"))
+    sketch = F.percentile_approx("cents", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    sketched = materialize(
+        sizes.groupBy("gl_account").agg(
             F.count("*").alias("amount_count"),
-            from_cents(F.max(cents)).alias("max_size"),
-            F.kll_sketch_agg_bigint(cents, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+            F.max("cents").alias("max_size"),
+            *(sketch[place].alias(name) for place, name in enumerate(_QUANTILES)),
         )
     )
-    estimates = {
-        name: from_cents(F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))) for name, rank in _QUANTILES.items()
-    }
-    return sketched.withColumns(estimates).drop("sketch")
+    if not sketched.where(F.greatest(*_QUANTILES) >= _EXACT_IN_DOUBLE).isEmpty():
+        sketched = _with_rounding_undone(sketched, sizes)
+    return sketched.withColumns({name: from_cents(name) for name in ("max_size", *_QUANTILES)})
+
+
+def _with_rounding_undone(sketched: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Replace each estimate by a real size that rounds to the same double."""
+    own_sizes = sizes.toDF("account", "cents").join(broadcast_if_small(sketched), F.expr("account <=> gl_account"))
+    real = (F.expr(f"min(cents) FILTER (WHERE double(cents) = double({name})) AS {name}") for name in _QUANTILES)
+    return own_sizes.groupBy("gl_account", "amount_count", "max_size").agg(*real)
 
 
 def billed_customer_estimates(invoices: DataFrame) -> DataFrame:

@@ -21,10 +21,9 @@ def latest_per_key(rows: DataFrame, key: str, *version: str) -> DataFrame:
     return rows.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
 
 
-def opening_journal(journal: DataFrame) -> DataFrame:
-    """The rows that the stored journal starts with: each document once, from no delivery."""
-    unmerged = {"delivery_id": F.lit(None).cast("bigint"), "merge_action": F.lit("kept")}
-    return journal.distinct().withColumns(unmerged)
+def as_unmerged(journal: DataFrame) -> DataFrame:
+    """Postings in the shape that the stored journal starts with: kept as they are, and from no delivery."""
+    return journal.withColumns({"delivery_id": F.lit(None).cast("bigint"), "merge_action": F.lit("kept")})
 
 
 def journal_upserts(stored: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -71,6 +71,19 @@ def next_row(*names: str) -> SlicedFunction:
     return _neighbour(F.struct(*names), F.min_by, F.lead)
 
 
+def last_present(value: Column) -> SlicedFunction:
+    """The last value that is not null, from the group's first row through this one."""
+
+    def last(of: Column, window: WindowSpec, through: int) -> Column:
+        return F.last(of, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, through))
+
+    return SlicedFunction(
+        summarise=lambda place: F.max_by(value, F.when(value.isNotNull(), place)),
+        carry=lambda summary, slices: last(summary, slices, -1),
+        finish=lambda carried, rows: F.coalesce(last(value, rows, Window.currentRow), carried),
+    )
+
+
 def nulls_last(value: ColumnOrName) -> list[Column]:
     """Terms for ``order_by`` that sort by a value with its nulls at the end."""
     return [column(value).isNull(), column(value)]

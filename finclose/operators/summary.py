@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finclose.conventions import AGEING_BUCKETS, MONTH_NAMES
-from finclose.functions.money import difference, total
+from finclose.functions.columns import all_present
+from finclose.functions.money import difference, percent, total
 from finclose.operators.ledger import headline_figures
-from finclose.operators.receivables import receivables_totals
+from finclose.operators.receivables import receivable_sums, receivables_totals
 from finclose.operators.totals import totals_by
 
 KPI_COLUMNS = (
@@ -56,14 +57,30 @@ class TieOutError(RuntimeError):
 
 def executive_kpis(gl: DataFrame, ar: DataFrame) -> DataFrame:
     """The eight headline figures in one row, also for empty input."""
-    expense, centre = F.col("expense"), F.col("cost_centre")
-    report_order = F.struct(expense.isNull(), -expense, centre.isNull(), centre)
     ledger_side = totals_by(gl, "cost_centre").agg(
-        *headline_figures(), F.min_by(centre, report_order).alias("top_cost_centre")
+        *headline_figures(), F.min_by("cost_centre", _largest_expense_first()).alias("top_cost_centre")
     )
     return _side_by_side(ledger_side, receivables_totals(ar)).select(*KPI_COLUMNS)
 
 
+def yearly_kpis(gl: DataFrame, ar: DataFrame) -> DataFrame:
+    """The headline figures of every ``fiscal_year`` with a posting or an invoice. Undated rows form a null year.
+
+    A year in which no cost centre has an expense amount has no top cost centre.
+    """
+    by_year = ar.groupBy(F.year("post_date").alias("fiscal_year"))
+    billed = by_year.agg(*receivable_sums(), F.count("*").alias("invoices"))
+    years = totals_by(gl, "fiscal_year", "cost_centre").unionByName(billed, allowMissingColumns=True)
+    figures = years.groupBy("fiscal_year").agg(
+        *headline_figures(),
+        total("total_overdue").alias("overdue_ar"),
+        percent(total("total_paid"), total("total_ar")).alias("collection_rate"),
+        F.min_by("cost_centre", F.when(all_present("expense"), _largest_expense_first())).alias("top_cost_centre"),
+        F.coalesce(F.sum("invoices"), F.lit(0)).alias("ar_invoices"),
+    )
+    return figures.select("fiscal_year", *KPI_COLUMNS).orderBy(F.asc_nulls_last("fiscal_year"))
+
+
 def tie_out(reports: Mapping[str, DataFrame]) -> DataFrame:
     """Add up the reports, which are given by name, and compare their totals in one row per check."""
     totals = [
@@ -90,6 +107,11 @@ def require_tied_out(checks: DataFrame) -> DataFrame:
     return checks
 
 
+def _largest_expense_first() -> Column:
+    expense, centre = F.col("expense"), F.col("cost_centre")
+    return F.struct(expense.isNull(), -expense, centre.isNull(), centre)
+
+
 def _side_by_side(*frames: DataFrame) -> DataFrame:
     """One row made of the columns of frames that have one row each."""
     stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

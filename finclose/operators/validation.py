@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from finclose.conventions import CLEARED, DOC_TYPES, OPEN, OVERDUE, PAID, UNCLEARED
 from finclose.functions.columns import all_labels
+from finclose.operators.copies import repeated_keys, with_copy_counts
 from finclose.operators.journal import with_listed_flag
 
 
@@ -27,9 +28,9 @@ def split_postings(journal: DataFrame, accounts: DataFrame, cost_centres: DataFr
         "bad_cleared": _none_of("cleared", CLEARED, UNCLEARED),
     }
     is_faulty = reduce(operator.or_, rules.values())
-    columns = (*journal.columns, "copies", "broken_rules")
-    sound = _checked(looked_up.where(~is_faulty).select(*journal.columns), {})
-    return sound, _checked(looked_up.where(is_faulty), rules).select(*columns)
+    sound = with_copy_counts(looked_up.where(~is_faulty).select(*journal.columns), repeated_keys(journal, "doc_no"))
+    faulty = _checked(_counted(looked_up.where(is_faulty)), rules)
+    return _checked(sound, {}), faulty.select(*journal.columns, "copies", "broken_rules")
 
 
 def check_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
@@ -44,7 +45,7 @@ def check_invoices(invoices: DataFrame, as_of: date) -> DataFrame:
         "open_past_due": (status == OPEN) & (due < as_of),
         "paid_without_date": (status == PAID) & F.col("paid_date").isNull(),
     }
-    return _checked(invoices, rules)
+    return _checked(_counted(invoices), rules)
 
 
 def findings(checked: DataFrame, key: str, *details: str) -> DataFrame:
@@ -52,8 +53,11 @@ def findings(checked: DataFrame, key: str, *details: str) -> DataFrame:
     return checked.select(key, F.explode("broken_rules").alias("rule"), *details)
 
 
-def _checked(rows: DataFrame, rules: dict[str, Column]) -> DataFrame:
-    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
+def _checked(counted: DataFrame, rules: dict[str, Column]) -> DataFrame:
     return counted.withColumn("broken_rules", all_labels({"repeated": F.col("copies") > 1, **rules}))
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.operators import audit, corrections, number_gaps, profiling
-from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
+from finclose.plans.inputs import load_accounts, load_gl
+from finclose.sources.schemas import INVOICES, JOURNAL
 from finclose.sources.tables import load
 
 
@@ -25,7 +25,7 @@ def document_number_gaps(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def largest_expense_postings(spark: SparkSession, input_dir: str, *, k: int = 10) -> DataFrame:
     """The largest expense postings of each cost centre and year, with their texts."""
-    return audit.largest_expense_postings(load_gl(spark, input_dir), load(spark, input_dir, ACCOUNTS), k)
+    return audit.largest_expense_postings(load_gl(spark, input_dir), load_accounts(spark, input_dir), k)
 
 
 def posting_outliers(spark: SparkSession, input_dir: str, *, deviations: int = 20) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE
 from finclose.operators import accounting, adjustments
-from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, COST_CENTRES, INVOICES, JOURNAL
+from finclose.plans.inputs import load_accounts, load_gl
+from finclose.sources.schemas import COST_CENTRES, INVOICES, JOURNAL
 from finclose.sources.tables import load
 from finclose.sources.workspace import output_folder, save_table
 
@@ -34,7 +34,7 @@ def year_end_closing_entries(spark: SparkSession, input_dir: str, output_dir: st
 
 def uncleared_item_ageing(spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE) -> DataFrame:
     """Each account's uncleared postings in four ageing buckets."""
-    return accounting.uncleared_item_ageing(load(spark, input_dir, JOURNAL), load(spark, input_dir, ACCOUNTS), as_of)
+    return accounting.uncleared_item_ageing(load(spark, input_dir, JOURNAL), load_accounts(spark, input_dir), as_of)
 
 
 def offsetting_item_clearing(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,5 +61,5 @@ def bad_debt_provision(
 
 def unknown_code_repairs(spark: SparkSession, input_dir: str) -> DataFrame:
     """The posted account and cost centre codes that are not listed, and the codes they probably mean."""
-    accounts, centres = load(spark, input_dir, ACCOUNTS), load(spark, input_dir, COST_CENTRES)
+    accounts, centres = load_accounts(spark, input_dir), load(spark, input_dir, COST_CENTRES)
     return adjustments.unknown_code_repairs(load_gl(spark, input_dir), accounts, centres)

@@ -1,6 +1,7 @@
 """The whole period close, and the tie-out of its reports."""
 
-from collections.abc import Mapping
+import operator
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from finclose.conventions import CLOSE_DATE, MONTH_NAMES
 from finclose.functions.money import total
-from finclose.functions.periods import PERIOD_KEYS
+from finclose.functions.periods import ALL_DATES, PERIOD_KEYS, DateRange
 from finclose.operators import dashboard, invoices, journal, ledger, receivables, summary, trends
 from finclose.operators.totals import totals_by
-from finclose.plans.inputs import load_ar, load_gl
+from finclose.plans.inputs import load_accounts, load_ar, load_gl, load_posted
 from finclose.plans.products import PRODUCTS
 from finclose.sources.csv_products import publish_data_products, read_product
 from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL, ddl
@@ -119,17 +120,49 @@ def control_totals(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
 
 
 def period_close(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = CLOSE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = CLOSE_DATE,
+    posted: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Run the whole close, and return the control totals of the seven published data products."""
-    inputs = [load(spark, input_dir, table) for table in (JOURNAL, INVOICES, ACCOUNTS)]
-    out_dir = output_folder(spark, output_dir)
-    return control_totals(run_close(*inputs, as_of, out_dir), out_dir)
+    raw_gl, raw_ar = (load_posted(spark, input_dir, table, posted) for table in (JOURNAL, INVOICES))
+    accounts, out_dir = load(spark, input_dir, ACCOUNTS), output_folder(spark, output_dir)
+    return control_totals(run_close(raw_gl, raw_ar, accounts, as_of, out_dir), out_dir)
 
 
-def close_tie_out(spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE) -> DataFrame:
+def fiscal_year_close(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, years: Sequence[int] = ()
+) -> DataFrame:
+    """Close each fiscal year on its own rows, as of its last day, and return the years' headline figures.
+
+    A year's tables go to a folder such as ``FY2024``, so closing it again leaves the other years alone. Without
+    ``years``, all that have rows are closed, and undated rows are returned as a null year but not published.
+    """
+    raw_gl, raw_ar = load(spark, input_dir, JOURNAL), load(spark, input_dir, INVOICES)
+    accounts, out_dir = load_accounts(spark, input_dir), output_folder(spark, output_dir)
+    if years:
+        is_wanted = reduce(operator.or_, (DateRange.of_year(year).covers("post_date") for year in years))
+        raw_gl, raw_ar = raw_gl.where(is_wanted), raw_ar.where(is_wanted)
+    figures = materialize(summary.yearly_kpis(journal.with_reporting_columns(raw_gl), raw_ar))
+
+    def close(year: int) -> None:
+        days = DateRange.of_year(year)
+        own = days.covers("post_date")
+        run_close(raw_gl.where(own), raw_ar.where(own), accounts, days.last, table_path(out_dir, f"FY{year:04}"))
+
+    to_close = years or figures.agg(F.collect_list("fiscal_year")).first()[0]
+    concurrently(spark, {str(year): partial(close, year) for year in to_close})
+    return figures
+
+
+def close_tie_out(
+    spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Reconcile the reports' totals with each other, and fail if those that must agree differ."""
-    gl, ar = load_gl(spark, input_dir), load_ar(spark, input_dir, as_of)
+    gl, ar = load_gl(spark, input_dir, posted), load_ar(spark, input_dir, as_of, posted)
     no_descriptions = empty_frame(spark, ddl(ACCOUNTS.columns))
     reports = CloseTotals.of(gl, ar, no_descriptions).reports()
     return summary.require_tied_out(materialize(summary.tie_out(reports)))

@@ -1,5 +1,6 @@
 """Jobs that keep stored results current period by period, without redoing what is finished."""
 
+import math
 import re
 from datetime import date, timedelta
 
@@ -11,11 +12,19 @@ from finclose.functions.money import or_zero, total
 from finclose.functions.periods import PERIOD_KEYS, month_index, month_start, period_label
 from finclose.operators import journal
 from finclose.operators.totals import totals_by
-from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, JOURNAL
-from finclose.sources.stored import KeyedTable
-from finclose.sources.tables import load
-from finclose.sources.workspace import matching_paths, materialize, output_folder, save_table, table_path
+from finclose.plans.inputs import load_accounts, load_gl
+from finclose.sources.schemas import JOURNAL
+from finclose.sources.stored import AppendTable, KeyedTable
+from finclose.sources.tables import file_version, list_files, load, written_at
+from finclose.sources.workspace import (
+    Store,
+    matching_paths,
+    output_folder,
+    put_marker,
+    save_table,
+    scratch_tables,
+    table_path,
+)
 
 _PNL_SUMS = {"total_revenue": "revenue", "total_expense": "expense", "net_profit": "net"}
 _FACT_TABLE = "journal_fact_by_period"
@@ -24,51 +33,57 @@ _FACT_TABLE = "journal_fact_by_period"
 def incremental_period_close(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep monthly profit and loss in ``period_totals`` up to date, one quarter of entries at a time.
 
-    A batch upserts the periods that it has postings for, earlier ones too, and is on record as done once
-    it is written. The next run reads only the entries from the last recorded quarter on. It takes that
-    quarter again only if it has grown, as happens when a run was made before the quarter was over.
+    Each file of the journal is read once, and what it adds to each quarter's batch is kept in ``file_totals``.
+    A batch upserts the periods that it has postings for, earlier ones too, and is on record as done once it is
+    written. A batch is written again only if its totals have changed, as happens when a posting arrives after its
+    quarter was done. Files that were replaced or removed no longer count, so the totals always equal those of
+    the journal as it stands.
 
     Returns the stored totals of every period after each batch that touched it.
     """
-    gl = load_gl(spark, input_dir)
-    schema = _batch_totals(gl).drop("batch").schema
-    table = KeyedTable(spark, output_folder(spark, output_dir), "period_totals", schema, PERIOD_KEYS)
-    last_done = table.changes.batches()[-1:]
-    if last_done:
-        gl = gl.where(F.col("entered_at") >= _midnight(month_start(F.lit(last_done[0]))))
-    first_open = max(last_done, default=0)
-    restated = materialize(_restated(table.read(before=first_open), _batch_totals(gl)))
-    recorded = _postings_by_batch(table.changes.read_batches(last_done))
-    for batch, postings in sorted(_postings_by_batch(restated).items()):
-        if postings != recorded.get(batch):
-            table.upsert(batch, restated.where(F.col("batch") == batch))
+    out_dir = output_folder(spark, output_dir)
+    with scratch_tables(spark) as store:
+        wanted = store(_totals_after_batches(_file_totals(spark, input_dir, out_dir, store)))
+        # A snapshot would go stale when a batch before it is restated, and there are only four batches a year.
+        schema = wanted.drop("batch").schema
+        table = KeyedTable(spark, out_dir, "period_totals", schema, PERIOD_KEYS, compact_after=math.inf)
+        recorded = table.changes.read_batches(table.changes.batches())
+        differing = wanted.unionByName(recorded).groupBy(*wanted.columns).count().where("count = 1")
+        for batch in sorted(differing.agg(F.collect_set("batch")).first()[0]):
+            table.upsert(batch, wanted.where(F.col("batch") == batch))
     history = table.changes.read_batches(table.changes.batches())
     return history.select(month_start("batch").alias("batch_start"), period_label(), "batch_postings", *_PNL_SUMS)
 
 
-def _batch_totals(gl: DataFrame) -> DataFrame:
-    """What each batch adds to each period. A batch's number is the index of its quarter's first month."""
-    entered = month_index("entered_at")
-    return totals_by(gl, (entered - entered % 3).alias("batch"), *PERIOD_KEYS).select(
-        "batch",
-        *PERIOD_KEYS,
-        F.col("row_count").alias("batch_postings"),
-        *(F.col(measure).alias(name) for name, measure in _PNL_SUMS.items()),
-    )
-
+def _file_totals(spark: SparkSession, input_dir: str, out_dir: str, store: Store) -> DataFrame:
+    """What each present file adds to each batch and period. A batch's number is that of its first month.
 
-def _postings_by_batch(totals: DataFrame) -> dict[int, int]:
-    """The number of postings in each batch: four entries a year."""
-    return dict(totals.groupBy("batch").sum("batch_postings").collect())
+    Spark applies the condition on a file's time while it lists the files, so older ones are not opened.
+    """
+    present = store(list_files(spark, input_dir, JOURNAL))
+    entered = month_index("entered_at")
+    keys = (file_version(), (entered - entered % 3).alias("quarter"), *PERIOD_KEYS)
 
+    def totals(gl: DataFrame) -> DataFrame:
+        return totals_by(gl, *keys).select("file_version", "quarter", *PERIOD_KEYS, "row_count", *_PNL_SUMS.values())
 
-def _restated(stored: DataFrame, added: DataFrame) -> DataFrame:
-    """The totals of each period after every batch that adds to it, on top of the stored ones."""
-    so_far = Window.partitionBy(*PERIOD_KEYS).orderBy(F.asc_nulls_first("batch"))
-    return (
-        added.unionByName(stored, allowMissingColumns=True)
-        .withColumns({name: or_zero(F.sum(name).over(so_far)) for name in _PNL_SUMS})
-        .where("batch IS NOT NULL")
+    gl = load_gl(spark, input_dir)
+    table = AppendTable(spark, out_dir, "file_totals", totals(gl).schema)
+    unread = store(present.join(table.read(), "file_version", "left_anti"))
+    (oldest,) = unread.agg(F.min("written_at")).first()
+    if oldest is not None:
+        arrived = totals(gl.where(written_at() >= oldest)).join(unread, "file_version", "left_semi")
+        table.write(len(table.batches()), arrived)
+    return table.read().join(present, "file_version", "left_semi")
+
+
+def _totals_after_batches(file_totals: DataFrame) -> DataFrame:
+    so_far = Window.partitionBy(*PERIOD_KEYS).orderBy("quarter")
+    return totals_by(file_totals, "quarter", *PERIOD_KEYS).select(
+        F.col("quarter").alias("batch"),
+        *PERIOD_KEYS,
+        F.col("row_count").alias("batch_postings"),
+        *(or_zero(F.sum(measure).over(so_far)).alias(name) for name, measure in _PNL_SUMS.items()),
     )
 
 
@@ -104,13 +119,15 @@ def journal_period_reload(
     If the table does not exist yet, it is first loaded with all that was entered by the end of ``as_of``.
     It holds the time of entry beside the fact's 17 columns, to show how current each period is.
     """
-    accounts = journal.require_unique_accounts(load(spark, input_dir, ACCOUNTS))
+    accounts = load_accounts(spark, input_dir)
     fact = journal.journal_fact(load(spark, input_dir, JOURNAL), accounts, "entered_at")
     out_dir = output_folder(spark, output_dir)
     path = table_path(out_dir, _FACT_TABLE)
-    if not matching_paths(spark, f"{path}/_SUCCESS"):
+    # Spark's own marker can be switched off, so the first load leaves one that does not depend on any setting.
+    if not matching_paths(spark, f"{path}/{{_LOADED,_SUCCESS}}"):
         closed = fact.where(F.col("entered_at") < _midnight(F.lit(as_of + timedelta(days=1))))
         save_table(closed, out_dir, _FACT_TABLE, partition_by=PERIOD_KEYS)
+        put_marker(spark, f"{path}/_LOADED")
     replace_period(fact, out_dir, period)
     stored = spark.read.schema(fact.schema).parquet(path)
     return stored.groupBy("period").agg(

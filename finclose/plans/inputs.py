@@ -1,19 +1,31 @@
-"""The two inputs that most jobs start from, ready for the operators."""
+"""The inputs that most jobs start from, ready for the operators."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from finclose.functions.periods import ALL_DATES, DateRange
 from finclose.operators import invoices, journal
-from finclose.sources.schemas import INVOICES, JOURNAL
+from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL, Table
 from finclose.sources.tables import load
 
 
-def load_gl(spark: SparkSession, folder: str) -> DataFrame:
+def load_posted(spark: SparkSession, folder: str, table: Table, posted: DateRange) -> DataFrame:
+    """The raw rows of a table whose posting date lies in a range."""
+    rows = load(spark, folder, table)
+    return rows if posted == ALL_DATES else rows.where(posted.covers("post_date"))
+
+
+def load_gl(spark: SparkSession, folder: str, posted: DateRange = ALL_DATES) -> DataFrame:
     """The journal with its calendar, revenue flags, company and currency."""
-    return journal.with_reporting_columns(load(spark, folder, JOURNAL))
+    return journal.with_reporting_columns(load_posted(spark, folder, JOURNAL, posted))
 
 
-def load_ar(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+def load_ar(spark: SparkSession, folder: str, as_of: date, posted: DateRange = ALL_DATES) -> DataFrame:
     """The invoices with their paid amount and days overdue."""
-    return invoices.with_reporting_columns(load(spark, folder, INVOICES), as_of)
+    return invoices.with_reporting_columns(load_posted(spark, folder, INVOICES, posted), as_of)
+
+
+def load_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """The chart of accounts, after checking that joining it cannot multiply postings."""
+    return journal.require_unique_accounts(load(spark, folder, ACCOUNTS))

@@ -5,40 +5,64 @@ Each run replaces the tables of the one before, so running a job again duplicate
 
 from collections.abc import Mapping
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finclose.conventions import CLOSE_DATE
 from finclose.operators import journal, validation
+from finclose.plans.inputs import load_accounts
 from finclose.sources import schemas
-from finclose.sources.extracts import parse_lines
+from finclose.sources.extracts import parse_lines, read_delivered_files
 from finclose.sources.tables import load
-from finclose.sources.workspace import cached, output_folder, save_table
+from finclose.sources.workspace import output_folder, save_table, scratch_tables
 
 
-def load_extract(lines: DataFrame, fields: Mapping[str, str], out_dir: str, name: str) -> DataFrame:
-    """Parse CSV lines into the tables ``<name>_accepted`` and ``<name>_rejected``.
+class StoredExtract(NamedTuple):
+    """Delivered lines, each with its ``line_id`` and ``file_name``: typed, or with its text and ``reject_reason``."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+    def outcomes(self) -> DataFrame:
+        """Every line, with either its fields or its reason."""
+        return self.accepted.unionByName(self.rejected.drop("raw_line"), allowMissingColumns=True)
+
+
+def store_extract(lines: DataFrame, fields: Mapping[str, str], out_dir: str, name: str) -> StoredExtract:
+    """Parse CSV lines into the tables ``<name>_accepted`` and ``<name>_rejected``."""
+    is_refused = F.col("reject_reason").isNotNull()
+    with scratch_tables(lines.sparkSession) as store:
+        parsed = store(parse_lines(lines, fields).withColumn("raw_line", F.when(is_refused, F.col("raw_line"))))
+        return StoredExtract(
+            save_table(parsed.where(~is_refused).drop("raw_line", "reject_reason"), out_dir, f"{name}_accepted"),
+            save_table(parsed.where(is_refused).drop(*fields), out_dir, f"{name}_rejected"),
+        )
 
-    Rejected lines keep their file name and text. Returns the outcome for every line, from these tables.
-    """
-    with cached(parse_lines(lines, fields)) as parsed:
-        typed = parsed.where("reject_reason IS NULL").select("line_id", *fields)
-        refused = parsed.where("reject_reason IS NOT NULL").select(*lines.columns, "reject_reason")
-        accepted = save_table(typed, out_dir, f"{name}_accepted")
-        rejected = save_table(refused, out_dir, f"{name}_rejected")
-    return accepted.unionByName(rejected.select("line_id", "reject_reason"), allowMissingColumns=True)
 
+def journal_csv_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, from_files: bool = False
+) -> DataFrame:
+    """Load delivered journal CSV lines as typed postings, and quarantine those that cannot be read.
 
-def journal_csv_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered journal CSV lines as typed postings, and quarantine those that cannot be read."""
-    lines = load(spark, input_dir, schemas.JOURNAL_EXTRACT)
-    return load_extract(lines, schemas.POSTING_FIELDS, output_folder(spark, output_dir), "journal_lines")
+    The lines are those of the table ``journal_extract`` or, with ``from_files``, of the files in ``input_dir``.
+    """
+    lines = read_delivered_files(spark, input_dir) if from_files else load(spark, input_dir, schemas.JOURNAL_EXTRACT)
+    stored = store_extract(lines, schemas.POSTING_FIELDS, output_folder(spark, output_dir), "journal_lines")
+    return stored.outcomes().drop("file_name")
 
 
-def invoice_csv_load(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load delivered invoice CSV lines as typed invoices, and quarantine those that cannot be read."""
-    lines = load(spark, input_dir, schemas.INVOICE_EXTRACT)
-    return load_extract(lines, schemas.INVOICE_FIELDS, output_folder(spark, output_dir), "invoice_lines")
+def invoice_csv_load(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, from_files: bool = False
+) -> DataFrame:
+    """Load delivered invoice CSV lines as typed invoices, and quarantine those that cannot be read.
+
+    The lines are those of the table ``invoice_extract`` or, with ``from_files``, of the files in ``input_dir``.
+    """
+    lines = read_delivered_files(spark, input_dir) if from_files else load(spark, input_dir, schemas.INVOICE_EXTRACT)
+    stored = store_extract(lines, schemas.INVOICE_FIELDS, output_folder(spark, output_dir), "invoice_lines")
+    return stored.outcomes().drop("file_name")
 
 
 def journal_validation(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -46,8 +70,8 @@ def journal_validation(spark: SparkSession, input_dir: str, output_dir: str | No
 
     Every document goes once into either ``clean_postings`` or ``quarantined_postings``.
     """
-    tables = (schemas.JOURNAL, schemas.ACCOUNTS, schemas.COST_CENTRES)
-    sound, faulty = validation.split_postings(*(load(spark, input_dir, table) for table in tables))
+    postings, centres = (load(spark, input_dir, table) for table in (schemas.JOURNAL, schemas.COST_CENTRES))
+    sound, faulty = validation.split_postings(postings, load_accounts(spark, input_dir), centres)
     out_dir = output_folder(spark, output_dir)
     repeated = save_table(sound, out_dir, "clean_postings").where("copies > 1")
     quarantined = save_table(faulty, out_dir, "quarantined_postings")

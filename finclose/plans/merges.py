@@ -1,7 +1,8 @@
 """Jobs that bring stored tables up to date with what other systems deliver.
 
-The first run into an output folder stores the opening table. Later runs write only the rows for which the
-input has a newer version, so a run can be repeated or resumed at any point.
+The first run into an output folder stores the opening table, divided by ranges of document numbers. Later
+runs read only the ranges that their input touches, and write only the rows for which it has a newer version.
+So a run can be repeated or resumed at any point, and one that changes nothing adds no batch.
 """
 
 from datetime import date
@@ -9,44 +10,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.operators import invoices, replication
+from finclose.operators.copies import without_copies
 from finclose.sources.schemas import FEEDER_POSTINGS, INVOICE_CHANGES, INVOICES, JOURNAL, POSTING_FIELDS
-from finclose.sources.stored import KeyedTable
+from finclose.sources.stored import KeyedTable, number_range
 from finclose.sources.tables import load
-from finclose.sources.workspace import materialize, output_folder, save_table
+from finclose.sources.workspace import output_folder, save_table, scratch_tables
 
 # The day that the change feed brings the invoices up to, for runs that are not given another.
 FEED_DATE = date(2025, 3, 31)
+# Part of the stored tables' layout: after changing it, start with a new output folder.
+NUMBERS_PER_RANGE = 1_000_000
 
 
 def stored_journal(journal: DataFrame, out_dir: str) -> KeyedTable:
     """The table ``journal``, which starts with the given postings if it does not exist yet."""
-    opening = replication.opening_journal(journal)
-    table = KeyedTable(journal.sparkSession, out_dir, "journal", opening.schema, ["doc_no"])
-    table.initialise(opening)
+    table = _numbered_table(replication.as_unmerged(journal), out_dir, "journal", "doc_no")
+    table.initialise(lambda: replication.as_unmerged(without_copies(journal, "doc_no")))
     return table
 
 
 def stored_invoices(raw_invoices: DataFrame, out_dir: str) -> KeyedTable:
     """The table ``invoices``, which starts with the given invoices if it does not exist yet."""
     opening = replication.as_changes(raw_invoices.distinct())
-    table = KeyedTable(raw_invoices.sparkSession, out_dir, "invoices", opening.schema, ["invoice_no"])
-    table.initialise(opening)
+    table = _numbered_table(opening, out_dir, "invoices", "invoice_no")
+    table.initialise(lambda: opening)
     return table
 
 
-def merge_deliveries(table: KeyedTable, batch: int, deliveries: DataFrame) -> None:
-    """Upsert one batch of the side systems' postings into the stored journal."""
+def merge_deliveries(table: KeyedTable, batch: int, deliveries: DataFrame) -> DataFrame:
+    """Upsert one batch of the side systems' postings into the stored journal. Returns the rows written."""
     latest = replication.latest_per_key(deliveries, "doc_no", "delivery_id")
-    stored = table.lookup(deliveries.select("doc_no").distinct(), before=batch)
-    table.upsert(batch, replication.journal_upserts(stored, latest))
+    return _upsert_if_any(table, batch, replication.journal_upserts(table.lookup(deliveries, before=batch), latest))
 
 
 def merge_invoice_changes(table: KeyedTable, batch: int, changes: DataFrame) -> DataFrame:
-    """Apply one batch of inserts, updates and deletes to the stored invoices. Returns the rows replaced."""
+    """Apply one batch of inserts, updates and deletes to the stored invoices. Returns the rows written."""
     latest = replication.latest_per_key(changes, "invoice_no", *replication.CHANGE_ORDER)
-    stored = materialize(table.lookup(changes.select("invoice_no").distinct(), before=batch))
-    table.upsert(batch, replication.newer_changes(stored, latest))
-    return stored.join(table.changes.read_batch(batch), "invoice_no", "left_semi")
+    return _upsert_if_any(table, batch, replication.newer_changes(table.lookup(changes, before=batch), latest))
 
 
 def feeder_journal_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -73,3 +73,16 @@ def invoice_status_history(spark: SparkSession, input_dir: str, output_dir: str
         load(spark, input_dir, INVOICES), load(spark, input_dir, INVOICE_CHANGES)
     )
     return save_table(history, output_folder(spark, output_dir), "invoice_status_history")
+
+
+def _numbered_table(like: DataFrame, out_dir: str, name: str, key: str) -> KeyedTable:
+    return KeyedTable(like.sparkSession, out_dir, name, like.schema, [key], number_range(key, NUMBERS_PER_RANGE))
+
+
+def _upsert_if_any(table: KeyedTable, batch: int, rows: DataFrame) -> DataFrame:
+    with scratch_tables(rows.sparkSession) as store:
+        rows = store(rows)
+        if rows.isEmpty():
+            return table.changes.read_batches([]).drop("batch")
+        table.upsert(batch, rows)
+    return table.changes.read_batch(batch)

@@ -6,51 +6,52 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE, COLLECTION_TARGET_PCT, MONTH_NAMES
+from finclose.functions.periods import ALL_DATES, DateRange
 from finclose.operators import dashboard
-from finclose.plans.inputs import load_ar, load_gl
-from finclose.sources.schemas import ACCOUNTS
-from finclose.sources.tables import load
+from finclose.plans.inputs import load_accounts, load_ar, load_gl
 
 
-def monthly_pnl_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def monthly_pnl_panel(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """Monthly revenue, expense and net profit in millions, with the margin."""
-    return dashboard.monthly_pnl_panel(load_gl(spark, input_dir))
+    return dashboard.monthly_pnl_panel(load_gl(spark, input_dir, posted))
 
 
-def account_balance_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def account_balance_panel(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """Account balances in millions with their labels, lowest first."""
-    return dashboard.account_balance_panel(load_gl(spark, input_dir), load(spark, input_dir, ACCOUNTS))
+    return dashboard.account_balance_panel(load_gl(spark, input_dir, posted), load_accounts(spark, input_dir))
 
 
 def expense_heatmap_panel(
-    spark: SparkSession, input_dir: str, *, months: Sequence[str] | None = MONTH_NAMES
+    spark: SparkSession, input_dir: str, *, months: Sequence[str] | None = MONTH_NAMES, posted: DateRange = ALL_DATES
 ) -> DataFrame:
     """Expense in millions by cost centre and month name. ``months=None`` leaves out months without any."""
-    return dashboard.expense_heatmap_panel(load_gl(spark, input_dir), months)
+    return dashboard.expense_heatmap_panel(load_gl(spark, input_dir, posted), months)
 
 
-def profit_centre_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def profit_centre_panel(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The profit centres' revenue, expense and net result in millions."""
-    return dashboard.profit_centre_panel(load_gl(spark, input_dir))
+    return dashboard.profit_centre_panel(load_gl(spark, input_dir, posted))
 
 
-def ageing_panel(spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE) -> DataFrame:
+def ageing_panel(
+    spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Receivables in millions, one row for each profit centre and ageing bucket."""
-    return dashboard.ageing_panel(load_ar(spark, input_dir, as_of))
+    return dashboard.ageing_panel(load_ar(spark, input_dir, as_of, posted))
 
 
 def collection_target_panel(
-    spark: SparkSession, input_dir: str, *, target: float = COLLECTION_TARGET_PCT
+    spark: SparkSession, input_dir: str, *, target: float = COLLECTION_TARGET_PCT, posted: DateRange = ALL_DATES
 ) -> DataFrame:
     """Each profit centre's collection rate against the target."""
-    return dashboard.collection_target_panel(load_ar(spark, input_dir, CLOSE_DATE), target)
+    return dashboard.collection_target_panel(load_ar(spark, input_dir, CLOSE_DATE, posted), target)
 
 
-def doc_type_share_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def doc_type_share_panel(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """Each document type's share of all postings."""
-    return dashboard.doc_type_share_panel(load_gl(spark, input_dir))
+    return dashboard.doc_type_share_panel(load_gl(spark, input_dir, posted))
 
 
-def revenue_trend_panel(spark: SparkSession, input_dir: str) -> DataFrame:
+def revenue_trend_panel(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """Monthly revenue and its three-month rolling mean in millions."""
-    return dashboard.revenue_trend_panel(load_gl(spark, input_dir))
+    return dashboard.revenue_trend_panel(load_gl(spark, input_dir, posted))

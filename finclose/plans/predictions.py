@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE
 from finclose.models import account_coding, anomalies, payments, peer_groups, revenue
-from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
+from finclose.plans.inputs import load_accounts, load_gl
+from finclose.sources.schemas import INVOICES, JOURNAL
 from finclose.sources.tables import load
 
 YEAR_START = date(CLOSE_DATE.year, 1, 1)
@@ -36,7 +36,7 @@ def cash_collection_forecast(
 
 def account_suggestion(spark: SparkSession, input_dir: str, *, learn_before: date = YEAR_START) -> DataFrame:
     """The account that each newer or badly coded posting most likely belongs to."""
-    journal, accounts = load(spark, input_dir, JOURNAL), load(spark, input_dir, ACCOUNTS)
+    journal, accounts = load(spark, input_dir, JOURNAL), load_accounts(spark, input_dir)
     return account_coding.account_suggestion(journal, accounts, learn_before)
 
 

@@ -6,11 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE
+from finclose.functions.periods import ALL_DATES, DateRange
 from finclose.operators import invoices, journal, ledger, receivables, trends
-from finclose.plans.inputs import load_ar, load_gl
+from finclose.plans.inputs import load_accounts, load_ar, load_gl, load_posted
 from finclose.sources.csv_products import read_product, write_product
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
-from finclose.sources.tables import load
+from finclose.sources.schemas import INVOICES, JOURNAL
 from finclose.sources.workspace import output_folder
 
 
@@ -35,45 +35,66 @@ PRODUCTS = {
 }
 
 
-def journal_fact(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def journal_fact(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Publish every posting with its fiscal calendar, account description and revenue flags."""
-    accounts = journal.require_unique_accounts(load(spark, input_dir, ACCOUNTS))
-    return _publish("journal_fact", journal.journal_fact(load(spark, input_dir, JOURNAL), accounts), output_dir)
+    fact = journal.journal_fact(load_posted(spark, input_dir, JOURNAL, posted), load_accounts(spark, input_dir))
+    return _publish("journal_fact", fact, output_dir)
 
 
 def invoice_fact(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = CLOSE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = CLOSE_DATE,
+    posted: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Publish every invoice with its paid amount and days overdue."""
-    return _publish("invoice_fact", invoices.invoice_fact(load(spark, input_dir, INVOICES), as_of), output_dir)
+    rows = invoices.invoice_fact(load_posted(spark, input_dir, INVOICES, posted), as_of)
+    return _publish("invoice_fact", rows, output_dir)
 
 
-def pnl_trend(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def pnl_trend(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Publish the monthly profit and loss with margin, month-over-month change and rolling revenue."""
-    return _publish("pnl_trend", trends.pnl_trend(load_gl(spark, input_dir)), output_dir)
+    return _publish("pnl_trend", trends.pnl_trend(load_gl(spark, input_dir, posted)), output_dir)
 
 
-def trial_balance(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def trial_balance(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Publish each account's balance, number of postings and mean posting size."""
-    report = ledger.trial_balance(load_gl(spark, input_dir), load(spark, input_dir, ACCOUNTS))
+    report = ledger.trial_balance(load_gl(spark, input_dir, posted), load_accounts(spark, input_dir))
     return _publish("trial_balance", report, output_dir)
 
 
-def cost_centre_expenses(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def cost_centre_expenses(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Publish each cost centre's total expense, number of expense postings and mean expense."""
-    return _publish("cost_centre_expenses", ledger.cost_centre_expenses(load_gl(spark, input_dir)), output_dir)
+    return _publish("cost_centre_expenses", ledger.cost_centre_expenses(load_gl(spark, input_dir, posted)), output_dir)
 
 
-def profit_centre_pnl(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def profit_centre_pnl(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Publish each profit centre's revenue, expense and net result."""
-    return _publish("profit_centre_pnl", ledger.profit_centre_pnl(load_gl(spark, input_dir)), output_dir)
+    return _publish("profit_centre_pnl", ledger.profit_centre_pnl(load_gl(spark, input_dir, posted)), output_dir)
 
 
 def dso_scorecard(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, as_of: date = CLOSE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    as_of: date = CLOSE_DATE,
+    posted: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Publish each profit centre's billed and overdue amounts, mean days overdue and collection rate."""
-    return _publish("dso_scorecard", receivables.dso_scorecard(load_ar(spark, input_dir, as_of)), output_dir)
+    return _publish("dso_scorecard", receivables.dso_scorecard(load_ar(spark, input_dir, as_of, posted)), output_dir)
 
 
 def _publish(table: str, rows: DataFrame, output_dir: str | None) -> DataFrame:

@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.conventions import CLOSE_DATE, MONTH_NAMES, OVERDUE
+from finclose.functions.periods import ALL_DATES, DateRange
 from finclose.operators import invoices, journal, ledger, receivables, summary, trends
-from finclose.plans.inputs import load_ar, load_gl
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
-from finclose.sources.tables import load, register_views
+from finclose.plans.inputs import load_accounts, load_ar, load_gl, load_posted
+from finclose.sources.schemas import INVOICES, JOURNAL
+from finclose.sources.tables import register_views
 
 BOOKED_AGAINST_BILLED = """
     WITH booked AS (
@@ -30,78 +31,92 @@ BOOKED_AGAINST_BILLED = """
 """
 
 
-def pnl_by_period(spark: SparkSession, input_dir: str) -> DataFrame:
+def pnl_by_period(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """Revenue, expense and net profit for each month."""
-    return trends.pnl_by_period(load_gl(spark, input_dir))
+    return trends.pnl_by_period(load_gl(spark, input_dir, posted))
 
 
-def ar_ageing(spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE) -> DataFrame:
+def ar_ageing(
+    spark: SparkSession, input_dir: str, *, as_of: date = CLOSE_DATE, posted: DateRange = ALL_DATES
+) -> DataFrame:
     """Each profit centre's invoice amounts in four ageing buckets."""
-    return receivables.ar_ageing(load_ar(spark, input_dir, as_of))
+    return receivables.ar_ageing(load_ar(spark, input_dir, as_of, posted))
 
 
-def doc_type_distribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def doc_type_distribution(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The number and absolute amount of postings by document type."""
-    return ledger.doc_type_distribution(load_gl(spark, input_dir))
+    return ledger.doc_type_distribution(load_gl(spark, input_dir, posted))
 
 
 def cost_centre_month_pivot(
-    spark: SparkSession, input_dir: str, *, months: Sequence[str] | None = MONTH_NAMES
+    spark: SparkSession, input_dir: str, *, months: Sequence[str] | None = MONTH_NAMES, posted: DateRange = ALL_DATES
 ) -> DataFrame:
     """Expense by cost centre and month name. With ``months=None``, only months with expense get a column."""
-    return ledger.cost_centre_month_pivot(load_gl(spark, input_dir), months)
+    return ledger.cost_centre_month_pivot(load_gl(spark, input_dir, posted), months)
 
 
-def top_cost_centre(spark: SparkSession, input_dir: str, *, k: int = 1) -> DataFrame:
+def top_cost_centre(spark: SparkSession, input_dir: str, *, k: int = 1, posted: DateRange = ALL_DATES) -> DataFrame:
     """The cost centre with the largest expense, or the first ``k``."""
-    return ledger.top_cost_centre(load_gl(spark, input_dir), k)
+    return ledger.top_cost_centre(load_gl(spark, input_dir, posted), k)
 
 
-def ledger_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def ledger_totals(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The ledger's revenue, expense, net profit and number of postings in one row."""
-    return ledger.ledger_totals(load_gl(spark, input_dir))
+    return ledger.ledger_totals(load_gl(spark, input_dir, posted))
 
 
-def receivables_totals(spark: SparkSession, input_dir: str) -> DataFrame:
+def receivables_totals(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The overdue amount, collection rate and number of invoices in one row."""
-    return receivables.receivables_totals(load_ar(spark, input_dir, CLOSE_DATE))
+    return receivables.receivables_totals(load_ar(spark, input_dir, CLOSE_DATE, posted))
 
 
-def executive_kpis(spark: SparkSession, input_dir: str) -> DataFrame:
+def executive_kpis(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The eight headline figures of the close in one row."""
-    return summary.executive_kpis(load_gl(spark, input_dir), load_ar(spark, input_dir, CLOSE_DATE))
+    return summary.executive_kpis(load_gl(spark, input_dir, posted), load_ar(spark, input_dir, CLOSE_DATE, posted))
 
 
-def revenue_postings(spark: SparkSession, input_dir: str) -> DataFrame:
+def revenue_postings(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The postings behind the revenue figures, with their profit centres."""
-    return _listing(journal.revenue_postings(_journal_fact(spark, input_dir)), "profit_centre")
+    return _listing(journal.revenue_postings(_journal_fact(spark, input_dir, posted)), "profit_centre")
 
 
-def expense_postings(spark: SparkSession, input_dir: str) -> DataFrame:
+def expense_postings(spark: SparkSession, input_dir: str, *, posted: DateRange = ALL_DATES) -> DataFrame:
     """The postings behind the expense figures, with their cost centres."""
-    return _listing(journal.expense_postings(_journal_fact(spark, input_dir)), "cost_centre")
+    return _listing(journal.expense_postings(_journal_fact(spark, input_dir, posted)), "cost_centre")
 
 
 def invoices_with_status(
-    spark: SparkSession, input_dir: str, *, status: str = OVERDUE, as_of: date = CLOSE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    status: str = OVERDUE,
+    as_of: date = CLOSE_DATE,
+    posted: DateRange = ALL_DATES,
 ) -> DataFrame:
     """The rows of the invoice fact that have one status."""
-    return invoices.invoices_with_status(invoices.invoice_fact(load(spark, input_dir, INVOICES), as_of), status)
+    fact = invoices.invoice_fact(load_posted(spark, input_dir, INVOICES, posted), as_of)
+    return invoices.invoices_with_status(fact, status)
 
 
 def sql_fact_views(
-    spark: SparkSession, input_dir: str, *, sql: str = BOOKED_AGAINST_BILLED, as_of: date = CLOSE_DATE
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    sql: str = BOOKED_AGAINST_BILLED,
+    as_of: date = CLOSE_DATE,
+    posted: DateRange = ALL_DATES,
 ) -> DataFrame:
     """Answer a question in SQL over the views ``gl_fact`` and ``ar_fact``.
 
     The default sets each profit centre's booked revenue against its billed, paid and past-due amounts.
     """
-    register_views(_journal_fact(spark, input_dir), invoices.invoice_fact(load(spark, input_dir, INVOICES), as_of))
+    ar = invoices.invoice_fact(load_posted(spark, input_dir, INVOICES, posted), as_of)
+    register_views(_journal_fact(spark, input_dir, posted), ar)
     return spark.sql(sql)
 
 
-def _journal_fact(spark: SparkSession, input_dir: str) -> DataFrame:
-    return journal.journal_fact(load(spark, input_dir, JOURNAL), load(spark, input_dir, ACCOUNTS))
+def _journal_fact(spark: SparkSession, input_dir: str, posted: DateRange) -> DataFrame:
+    return journal.journal_fact(load_posted(spark, input_dir, JOURNAL, posted), load_accounts(spark, input_dir))
 
 
 def _listing(fact: DataFrame, centre: str) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from finclose.conventions import CLOSE_DATE, DEFAULT_COMPANY, DEFAULT_CURRENCY, REVENUE_PREFIX
 from finclose.functions.ageing import ageing_bucket
 from finclose.operators import invoices, journal, ledger, trends
-from finclose.plans.inputs import load_gl
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
+from finclose.plans.inputs import load_accounts, load_gl
+from finclose.sources.schemas import INVOICES, JOURNAL
 from finclose.sources.tables import load
 
 
@@ -43,7 +43,7 @@ def posting_companies(
 def posting_accounts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each posting's account with its description in the chart."""
     postings = raw_journal(spark, input_dir).select("doc_no", "gl_account")
-    return journal.with_account_description(postings, load(spark, input_dir, ACCOUNTS))
+    return journal.with_account_description(postings, load_accounts(spark, input_dir))
 
 
 def posting_doc_types(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.columns import first_label
 from finclose.functions.money import AMOUNT
+from finclose.sources.workspace import encoded_path, is_folder
 
 # A quoted or a bare field. The quantifiers are possessive, so long fields take no stack and no backtracking.
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+'
@@ -22,10 +23,18 @@ _FORMATS = {
 
 
 def read_delivered_files(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files as ``line_id``, ``file_name`` and ``raw_line``."""
-    return spark.read.text(path).select(
+    """The lines of text files as ``line_id``, ``file_name`` and ``raw_line``. Large files are read by many tasks.
+
+    LF, CR or both end a line, even inside quotes. The files below a folder are named by their path within it.
+    """
+    name = F.col("_metadata.file_name")
+    if is_folder(spark, path):
+        folder = f"{encoded_path(spark, path)}/"
+        name = F.substr(F.col("_metadata.file_path"), F.instr("_metadata.file_path", folder) + len(folder))
+    return spark.read.text(path, recursiveFileLookup=True).select(
         F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
+        # Spark gives names as parts of URIs, in which a plus sign is not a space.
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("value").alias("raw_line"),
     )
 

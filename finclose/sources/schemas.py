@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from finclose.functions.money import AMOUNT
+from finclose.functions.money import AMOUNT, RATE
 
 
 @dataclass(frozen=True)
@@ -84,3 +84,22 @@ ALLOCATION_RULES = Table(
     {"sender_centre": "string", "receiver_centre": "string", "weight": "int"},
     optional={"rule_id": "bigint"},
 )
+GROUP_POSTINGS = Table(
+    "group_postings",
+    {
+        "posting_id": "bigint",
+        "post_date": "date",
+        "company_code": "string",
+        "partner_company": "string",
+        "trade_id": "bigint",
+        "gl_account": "string",
+        "currency": "string",
+        "amount_dc": AMOUNT,
+        "cleared": "string",
+    },
+)
+EXCHANGE_RATES = Table("exchange_rates", {"rate_id": "bigint", "currency": "string", "rate_date": "date", "rate": RATE})
+PAYMENTS = Table(
+    "incoming_payments",
+    {"payment_id": "bigint", "customer_id": "bigint", "received_date": "date", "payment_amt": AMOUNT},
+)

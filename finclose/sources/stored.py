@@ -3,27 +3,47 @@
 Every batch is a folder ``batch=<number>``, and counts only once Spark has put its success marker there.
 A job works out batch n from its input and from ``read(before=n)``. Running the batch again, whether or
 not the first attempt got through, therefore writes the same rows to the same place. A table has one
-writer at a time.
+writer at a time. A large table divides its batches into folders ``key_range=<number>``.
 """
 
 import re
+from collections import Counter
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finclose.functions.columns import same_keys
 from finclose.sources.workspace import empty_frame, matching_paths, table_path
 
+MAX_RANGES = 2**16
+
+
+def number_range(key: str, numbers_per_range: int) -> Column:
+    """The range that the last number in a key lies in. Documents of about the same time share a range."""
+    number = F.regexp_extract(key, r"([0-9]{1,18})[^0-9]*$", 1).try_cast("bigint")
+    return F.coalesce(F.floor(number / numbers_per_range) % MAX_RANGES, F.lit(0))
+
+
+class Part(NamedTuple):
+    """The rows that one batch has in one key range, or all its rows if the range is None."""
+
+    batch: int
+    key_range: int | None = None
+
 
 class AppendTable:
     """A table that consists of the rows of all its batches."""
 
-    def __init__(self, spark: SparkSession, output_dir: str, name: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, output_dir: str, name: str, schema: StructType, key_range: Column | None = None
+    ):
         self._spark = spark
         self._path = table_path(output_dir, name)
         self._schema = schema
+        self._key_range = key_range
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in rising order."""
@@ -31,10 +51,23 @@ class AppendTable:
         numbers = (int(re.search(r"batch=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
         return sorted(number for number in numbers if before is None or number < before)
 
+    def parts(self, before: int | None = None) -> list[Part]:
+        """The parts of the finished batches, oldest first."""
+        ranges = {batch: [] for batch in self.batches(before)}
+        for folder in matching_paths(self._spark, f"{self._path}/batch=*/key_range=*"):
+            batch, key_range = map(int, re.search(r"batch=(\d+)/key_range=(\d+)$", folder).groups())
+            ranges.get(batch, []).append(key_range)
+        return [Part(batch, key_range) for batch, own in ranges.items() for key_range in own or [None]]
+
     def write(self, batch: int, rows: DataFrame) -> None:
         """Store one batch, in place of any earlier attempt at it."""
-        writer = rows.select(*self._schema.names).write.mode("overwrite")
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(batch))
+        rows = rows.select(*self._schema.names)
+        writer = rows.write
+        if self._key_range is not None:
+            writer = rows.withColumn("key_range", self._key_range).hint("rebalance", "key_range").write
+            writer.partitionBy("key_range")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.option("partitionOverwriteMode", "static").parquet(self._folder(Part(batch)), "overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those before the given one."""
@@ -46,20 +79,26 @@ class AppendTable:
 
     def read_batches(self, batches: Sequence[int]) -> DataFrame:
         """The rows of some batches, each with its ``batch`` number."""
-        if not batches:
+        return self.read_parts([Part(batch) for batch in batches])
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts, each with its ``batch`` number. No other folder is listed or opened."""
+        if not parts:
             return empty_frame(self._spark, f"{self._schema.toDDL()}, batch int")
-        reader = self._spark.read.schema(self._schema).option("basePath", self._path)
-        return reader.parquet(*map(self._folder, batches))
+        reader = self._spark.read.schema(StructType([*self._schema, *StructType.fromDDL("batch int")]))
+        return reader.option("basePath", self._path).parquet(*map(self._folder, parts)).drop("key_range")
 
-    def _folder(self, batch: int) -> str:
-        return f"{self._path}/batch={batch}"
+    def _folder(self, part: Part) -> str:
+        return f"{self._path}/batch={part.batch}" + ("" if part.key_range is None else f"/key_range={part.key_range}")
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the batches of rows upserted since.
+    """A table with one row per key. Each key range is kept as a snapshot and the rows upserted since.
 
-    An upsert writes only the rows that change, however large the table is. Once ``compact_after`` batches
-    have piled up they are folded into a new snapshot, so that reading does not get ever slower.
+    An upsert writes only the rows that change, and a lookup reads only the ranges of its keys. A range in which
+    ``compact_after`` batches have piled up is folded into a new snapshot, so that reading does not get ever
+    slower. ``key_range`` is an expression over the keys with at most ``MAX_RANGES`` values; without it, the
+    table is one range.
     """
 
     def __init__(
@@ -69,17 +108,19 @@ class KeyedTable:
         name: str,
         schema: StructType,
         keys: Sequence[str],
-        compact_after: int = 24,
+        key_range: Column | None = None,
+        compact_after: float = 24,
     ):
         folder = table_path(output_dir, name)
-        self._snapshots = AppendTable(spark, folder, "snapshots", schema)
-        self.changes = AppendTable(spark, folder, "changes", schema)
+        self._snapshots = AppendTable(spark, folder, "snapshots", schema, key_range)
+        self.changes = AppendTable(spark, folder, "changes", schema, key_range)
         self._keys = list(keys)
+        self._key_range = key_range
         self._compact_after = compact_after
 
     @classmethod
     def open(cls, spark: SparkSession, output_dir: str, name: str, keys: Sequence[str]) -> "KeyedTable":
-        """A table that a job has written, with the schema of its files."""
+        """A table that a job has written, for reading, with the schema of its files."""
         files = spark.read.option("recursiveFileLookup", True).parquet(table_path(output_dir, name))
         return cls(spark, output_dir, name, files.schema, keys)
 
@@ -87,22 +128,22 @@ class KeyedTable:
         """The number after that of the last finished batch; 0 for a table that was never written."""
         return max(self._snapshots.batches() + self.changes.batches(), default=-1) + 1
 
-    def initialise(self, rows: DataFrame) -> None:
-        """Store the opening rows as batch 0, unless the table exists already."""
+    def initialise(self, opening_rows: Callable[[], DataFrame]) -> None:
+        """Work out the opening rows and store them as batch 0, unless the table exists already."""
         if self.next_batch() == 0:
-            self._snapshots.write(0, rows)
+            self._snapshots.write(0, opening_rows())
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Add rows or replace those with the same key. ``rows`` must hold no key twice."""
-        _, pending = self._parts(before=batch)
-        if len(pending) >= self._compact_after:
-            self._snapshots.write(pending[-1], self.read(before=batch))
+        piled_up = Counter(part.key_range for part in self._parts(before=batch)[1])
+        if due := {key_range for key_range, count in piled_up.items() if count >= self._compact_after}:
+            self._snapshots.write(batch - 1, self._current(batch, due))
         self.changes.write(batch, rows)
 
     def add(self, batch: int, increments: DataFrame) -> None:
         """In a table of sums, add ``increments`` to the rows of their keys, which start at nothing."""
         stacked = increments.withColumn("_touched", F.lit(True)).unionByName(
-            self.read(before=batch), allowMissingColumns=True
+            self._current(batch, self._ranges_of(increments)), allowMissingColumns=True
         )
         sums = [F.sum(name).cast(kind).alias(name) for name, kind in increments.dtypes if name not in self._keys]
         updated = stacked.groupBy(*self._keys).agg(*sums, F.some("_touched").alias("_touched"))
@@ -110,25 +151,35 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they were before the given batch."""
-        return self._current(before, lambda rows: rows)
+        return self._current(before)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The stored rows whose key occurs in ``wanted``. Versions are compared for these keys only."""
-        return self._current(before, lambda rows: self._filter_by_key(rows, wanted, "left_semi"))
-
-    def _current(self, before: int | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        snapshot, pending = self._parts(before)
-        base = narrow(self._snapshots.read_batches(snapshot))
-        changes = newest = narrow(self.changes.read_batches(pending))
-        if len(pending) > 1:
+        return self._current(before, self._ranges_of(wanted), wanted.select(*self._keys).distinct())
+
+    def _current(self, before: int | None, ranges: set | None = None, keys: DataFrame | None = None) -> DataFrame:
+        def read(table: AppendTable, parts: list[Part]) -> DataFrame:
+            rows = table.read_parts([part for part in parts if ranges is None or part.key_range in ranges])
+            return rows if keys is None else self._filter_by_key(rows, keys, "left_semi")
+
+        snapshots, pending = self._parts(before)
+        changed = {part.key_range for part in pending}
+        settled = read(self._snapshots, [part for part in snapshots if part.key_range not in changed])
+        outdated = read(self._snapshots, [part for part in snapshots if part.key_range in changed])
+        changes = newest = read(self.changes, pending)
+        if len(pending) > len(changed):
             recency = F.row_number().over(Window.partitionBy(*self._keys).orderBy(F.desc("batch")))
             newest = changes.withColumn("_recency", recency).where("_recency = 1").drop("_recency")
-        return self._filter_by_key(base, changes, "left_anti").unionByName(newest).drop("batch")
+        return settled.union(self._filter_by_key(outdated, changes, "left_anti")).union(newest).drop("batch")
+
+    def _parts(self, before: int | None) -> tuple[list[Part], list[Part]]:
+        """The newest snapshot of each range, and the changes that came after it."""
+        newest = {part.key_range: part for part in self._snapshots.parts(before)}
+        since = [part for part in self.changes.parts(before) if part.batch > newest.get(part.key_range, Part(-1)).batch]
+        return list(newest.values()), since
 
-    def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if there is one, and the batches of changes after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [batch for batch in self.changes.batches(before) if batch > max(snapshot, default=-1)]
+    def _ranges_of(self, rows: DataFrame) -> set[int] | None:
+        return None if self._key_range is None else set(rows.agg(F.collect_set(self._key_range)).first()[0])
 
     def _filter_by_key(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(*self._keys).alias("other")

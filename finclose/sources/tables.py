@@ -4,7 +4,8 @@ An input folder holds one ``<table>.parquet`` for each table, either a file or a
 """
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from finclose.sources.csv_products import CSV_READ_OPTIONS
 from finclose.sources.schemas import INVOICES, JOURNAL, Table, ddl
@@ -15,32 +16,43 @@ class MissingColumnError(ValueError):
     """A source lacks a column that its table must have."""
 
 
-def read_table(spark: SparkSession, table: Table, path: str, fmt: str = "parquet") -> DataFrame:
+def read_table(
+    spark: SparkSession, table: Table, path: str, fmt: str = "parquet", multi_line: bool | None = None
+) -> DataFrame:
     """Read a table from Parquet, ORC or CSV with a header, matching columns by name in any case.
 
     Spark would fill a declared column that the files lack with nulls, and the reports would be wrong
     without notice. So a missing required column fails here, and a missing optional one is left out,
-    which fails exactly the jobs that need it.
-    """
-    options = CSV_READ_OPTIONS if fmt == "csv" else {}
-    found = [name.lower() for name in spark.read.load(path, fmt, mergeSchema=True, **options).columns]
-    missing = [name for name in table.required if name not in found]
-    if missing:
-        raise MissingColumnError(f"{table.name} at {path} lacks the columns {', '.join(missing)}")
-    present = {name: kind for name, kind in table.columns.items() if name in found}
-    # CSV fields are read by position, so there the schema has to follow the header.
-    layout = {name: present.get(name, "string") for name in found} if fmt == "csv" else present
-    return spark.read.load(path, fmt, ddl(layout), **options).select(*present)
+    which fails exactly the jobs that need it. All files are searched for a column only if the first lacks it.
 
-
-def read_journal(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    ``multi_line`` says whether CSV fields hold line breaks, in which case each file must be read by one task.
+    If it is not given, an extra pass over the text finds out.
+    """
+    if fmt == "csv":
+        options = CSV_READ_OPTIONS | {"multiLine": _has_open_quote(spark, path) if multi_line is None else multi_line}
+        found = [name.lower() for name in spark.read.csv(path, **options).columns]
+        present = _declared_among(found, table, path)
+        # CSV fields are read by position, so the schema has to follow the header.
+        layout = {name: present.get(name, "string") for name in found}
+        return spark.read.csv(path, ddl(layout), **options).select(*present)
+    files = spark.read.load(path, fmt)
+    if table.columns.items() <= dict(files.dtypes).items():
+        return files.select(*table.columns)
+    found = [name.lower() for name in files.columns]
+    if not table.columns.keys() <= set(found):
+        found = [name.lower() for name in spark.read.load(path, fmt, mergeSchema=True).columns]
+    present = _declared_among(found, table, path)
+    return spark.read.load(path, fmt, ddl(present)).select(*present)
+
+
+def read_journal(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool | None = None) -> DataFrame:
     """Read raw postings."""
-    return read_table(spark, JOURNAL, path, fmt)
+    return read_table(spark, JOURNAL, path, fmt, multi_line)
 
 
-def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_invoices(spark: SparkSession, path: str, fmt: str = "parquet", multi_line: bool | None = None) -> DataFrame:
     """Read raw invoices."""
-    return read_table(spark, INVOICES, path, fmt)
+    return read_table(spark, INVOICES, path, fmt, multi_line)
 
 
 def load(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
@@ -48,6 +60,22 @@ def load(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
     return read_table(spark, table, f"{input_dir}/{table.file_name}")
 
 
+def list_files(spark: SparkSession, input_dir: str, table: Table) -> DataFrame:
+    """The ``file_version`` and ``written_at`` of each file of a table, without reading any."""
+    files = spark.read.load(f"{input_dir}/{table.file_name}", "binaryFile")
+    return files.select(file_version(), written_at())
+
+
+def file_version() -> Column:
+    """For a row read from a file, a name for that file which changes when it is written again."""
+    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", written_at()).alias("file_version")
+
+
+def written_at() -> Column:
+    """For a row read from a file, when that file was written, in microseconds since 1970."""
+    return F.unix_micros("_metadata.file_modification_time").alias("written_at")
+
+
 def stream(spark: SparkSession, input_dir: str, table: Table, files_per_batch: int) -> DataFrame:
     """Read one table of an input folder as a stream of its files, oldest first. There may be none yet."""
     try:
@@ -67,3 +95,14 @@ def register_views(gl: DataFrame, ar: DataFrame) -> None:
     """Open the journal fact and the invoice fact to ``spark.sql`` as ``gl_fact`` and ``ar_fact``."""
     gl.createOrReplaceTempView("gl_fact")
     ar.createOrReplaceTempView("ar_fact")
+
+
+def _declared_among(found: list[str], table: Table, path: str) -> dict[str, str]:
+    if missing := [name for name in table.required if name not in found]:
+        raise MissingColumnError(f"{table.name} at {path} lacks the columns {', '.join(missing)}")
+    return {name: kind for name, kind in table.columns.items() if name in found}
+
+
+def _has_open_quote(spark: SparkSession, path: str) -> bool:
+    """A quoted field that goes on in the next line leaves an odd number of quotes in this one."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -71,15 +71,6 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
         file_system.cancelDeleteOnExit(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the actions inside the block. Lost partitions are computed again."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def concurrently(spark: SparkSession, tasks: Mapping[str, Callable[[], Result]]) -> dict[str, Result]:
     """Run independent Spark actions side by side, so that the cluster is not idle between small ones."""
     with ThreadPoolExecutor(_PARALLEL_ACTIONS) as pool:
@@ -99,10 +90,22 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def put_marker(spark: SparkSession, location: str) -> None:
+    """Make an empty file, to record that a step is complete."""
+    file_system, path = _resolve(spark, location)
+    file_system.create(path).close()
+
+
+def encoded_path(spark: SparkSession, location: str) -> str:
+    """The absolute path of a location as it stands in the URIs of files, without scheme and host."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toUri().getRawPath()
+
+
 def is_folder(spark: SparkSession, location: str) -> bool:
-    """Whether an existing path is a folder."""
+    """Whether a path names a folder, and not a file, a pattern or nothing."""
     file_system, path = _resolve(spark, location)
-    return file_system.getFileStatus(path).isDirectory()
+    return file_system.exists(path) and file_system.getFileStatus(path).isDirectory()
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -14,7 +14,7 @@ from finclose.operators.sliced_window import SlicedWindow, running_sum
 from finclose.sources.schemas import JOURNAL, PLAN_LINES
 from finclose.sources.stored import AppendTable, KeyedTable
 from finclose.sources.tables import load, stream
-from finclose.sources.workspace import materialize
+from finclose.sources.workspace import scratch_tables
 from finclose.streaming.batches import FILES_PER_BATCH, append_unseen, drain, job_folder, within_range_of
 
 _ENTRY_DAY = (*CENTRE_MONTH, "entry_day")
@@ -49,9 +49,11 @@ def stream_plan_overrun_alerts(
     def store(batch: int, rows: DataFrame) -> None:
         days.add(batch, _daily_expense(append_unseen(documents, batch, rows)))
         touched = plans.join(days.changes.read_batch(batch), list(CENTRE_MONTH), "left_semi")
-        crossing_days = materialize(_crossing_days(days.read(), touched))
-        candidates = within_range_of(documents.read(), crossing_days, "entry_day")
-        alerts.upsert(batch, _crossing_postings(candidates, crossing_days))
+        with scratch_tables(spark) as keep:
+            crossing_days = keep(_crossing_days(days.read(), touched))
+            candidates = within_range_of(documents.read(), crossing_days, "entry_day")
+            that_day = keep(candidates.join(broadcast_if_small(crossing_days), list(_ENTRY_DAY)))
+            alerts.upsert(batch, _crossing_postings(that_day))
 
     drain(charges, folder, store)
     return alerts.read()
@@ -74,8 +76,7 @@ def _crossing_days(days: DataFrame, plans: DataFrame) -> DataFrame:
     )
 
 
-def _crossing_postings(charges: DataFrame, crossing_days: DataFrame) -> DataFrame:
-    that_day = materialize(charges.join(broadcast_if_small(crossing_days), list(_ENTRY_DAY)))
+def _crossing_postings(that_day: DataFrame) -> DataFrame:
     return (
         SlicedWindow(that_day, CENTRE_MONTH, ["entered_at", "doc_no"])
         .apply(spent=running_sum("expense"))

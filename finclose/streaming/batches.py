@@ -14,7 +14,7 @@ from finclose.sources.workspace import output_folder, table_path
 FILES_PER_BATCH = 5000
 _STATE_PARTITIONS = 8
 
-Store = Callable[[int, DataFrame], None]
+StoreBatch = Callable[[int, DataFrame], None]
 
 
 def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -22,7 +22,7 @@ def job_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
     return table_path(output_folder(spark, output_dir), job)
 
 
-def drain(rows: DataFrame, folder: str, store: Store) -> None:
+def drain(rows: DataFrame, folder: str, store: StoreBatch) -> None:
     """Call ``store(batch, rows)`` for every batch that is waiting, and return when none is left.
 
     After a stop Spark delivers the unfinished batch again, with the same number and the same rows.
@@ -62,7 +62,7 @@ def append_unseen(table: AppendTable, batch: int, postings: DataFrame) -> DataFr
     return table.read_batch(batch)
 
 
-def _start(rows: DataFrame, folder: str, store: Store) -> StreamingQuery:
+def _start(rows: DataFrame, folder: str, store: StoreBatch) -> StreamingQuery:
     return (
         rows.writeStream.outputMode("update")
         .foreachBatch(lambda batch_rows, batch: store(batch, batch_rows))

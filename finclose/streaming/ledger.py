@@ -7,9 +7,10 @@ from finclose.conventions import UNCLEARED
 from finclose.functions.money import total
 from finclose.functions.periods import month_index
 from finclose.operators import journal, trends
-from finclose.sources.schemas import ACCOUNTS, JOURNAL
+from finclose.plans.inputs import load_accounts
+from finclose.sources.schemas import JOURNAL
 from finclose.sources.stored import AppendTable, KeyedTable
-from finclose.sources.tables import load, stream
+from finclose.sources.tables import stream
 from finclose.streaming.batches import (
     FILES_PER_BATCH,
     append_unseen,
@@ -27,7 +28,7 @@ def stream_journal_ingest(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append arriving postings to the stored journal fact, each document exactly once."""
-    accounts = journal.require_unique_accounts(load(spark, input_dir, ACCOUNTS))
+    accounts = load_accounts(spark, input_dir)
     postings = stream(spark, input_dir, JOURNAL, files_per_batch)
     folder = job_folder(spark, output_dir, "journal_ingest")
     table = AppendTable(spark, folder, "journal_fact", journal.journal_fact(postings, accounts).schema)
@@ -55,7 +56,7 @@ def stream_account_balances(
     folder = job_folder(spark, output_dir, "account_balances")
     table = KeyedTable(spark, folder, "balances", balances.schema, keys)
     drain_aggregate(balances, folder, table)
-    described = journal.with_account_description(table.read(), load(spark, input_dir, ACCOUNTS))
+    described = journal.with_account_description(table.read(), load_accounts(spark, input_dir))
     return described.select(*keys, "gl_desc", *measures)
 
 

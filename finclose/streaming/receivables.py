@@ -29,13 +29,13 @@ def stream_receivables_scorecard(
     invoices = stored_invoices(load(spark, input_dir, INVOICES), folder)
     opening = _centre_sums(invoices.read(before=1), sign=1)
     scorecard = KeyedTable(spark, folder, "scorecard", opening.schema, ["profit_centre"])
-    scorecard.initialise(opening)
+    scorecard.initialise(lambda: opening)
 
     def store(stream_batch: int, rows: DataFrame) -> None:
         # In both tables, batch 0 holds the opening rows.
         batch = stream_batch + 1
-        replaced = merge_invoice_changes(invoices, batch, rows)
-        applied = invoices.changes.read_batch(batch)
+        applied = merge_invoice_changes(invoices, batch, rows)
+        replaced = invoices.lookup(applied, before=batch)
         scorecard.add(batch, _centre_sums(applied, sign=1).union(_centre_sums(replaced, sign=-1)))
 
     drain(changes, folder, store)

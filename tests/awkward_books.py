@@ -19,6 +19,8 @@ HUGE_AMOUNTS = ["9999999999999999.99", "-9999999999999999.99", "-123456789012345
 DAYS = [date(2021, 9, 30), date(2023, 3, 12), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29)]
 DAYS += [date(2024, 3, 7), date(2024, 3, 8), date(2024, 3, 10), date(2024, 7, 1), date(2024, 9, 30)]
 DAYS += [date(2024, 11, 1), date(2024, 12, 1), date(2024, 12, 31), date(2025, 1, 2), None]
+COMPANIES = ["1000", "2140", "5260"] * 3 + ["9999", "2140 ", None]
+CURRENCIES = ["ABC", "ABC", "XYZ", "XYZ", "INR", "abc", "", None]
 STATUSES = ["PAID"] * 3 + ["OPEN", "OPEN", "OVERDUE", "OVERDUE", "paid", "PAID ", "", None]
 CSV_TEXTS = ["x", "", '""', " pad ", '"a,b"', '"say ""hi"""', '"two\nlines"', "ü\U0001f4ce", "#", "\\"] * 6
 CSV_TEXTS += ['"open', 'mid"quote', '"a"b', ' "a"', "a\nb", "a,b"]
@@ -42,6 +44,9 @@ def write_awkward_books(folder: Path, seed: int = 1) -> str:
         schemas.ACCOUNTS.name: _chart(),
         schemas.COST_CENTRES.name: _hierarchy(),
         schemas.ALLOCATION_RULES.name: [_rule(draw, number) for number in range(25)],
+        schemas.GROUP_POSTINGS.name: _with_copies(draw, [row for trade in range(300) for row in _trade(draw, trade)]),
+        schemas.EXCHANGE_RATES.name: [_quote(draw, number) for number in draw.sample(range(60), 60)],
+        schemas.PAYMENTS.name: _with_copies(draw, [_payment(draw, number) for number in range(400)]),
     }
     for table in TABLES:
         deliver(folder, table, tables[table.name])
@@ -142,6 +147,45 @@ def _rule(draw: random.Random, number: int) -> dict:
     }
 
 
+def _trade(draw: random.Random, number: int) -> list[dict]:
+    """Two postings, of which the second mirrors the first in all but at most one field."""
+
+    def side() -> dict:
+        return {
+            "post_date": draw.choice(DAYS),
+            "company_code": draw.choice(COMPANIES),
+            "partner_company": draw.choice(COMPANIES),
+            "trade_id": draw.choice([number, number, 0, None]),
+            "gl_account": draw.choice(ACCOUNTS),
+            "currency": draw.choice(CURRENCIES),
+            "amount_dc": _amount(draw),
+            "cleared": draw.choice(["N", "N", "N", "Y", "n", None]),
+        }
+
+    seller = side() | {"posting_id": 2 * number}
+    mirrored = {
+        "posting_id": 2 * number + 1,
+        "company_code": seller["partner_company"],
+        "partner_company": seller["company_code"],
+        "amount_dc": -Decimal(seller["amount_dc"] or 0),
+    }
+    return [seller, seller | mirrored | dict(draw.sample(list(side().items()), draw.randrange(2)))]
+
+
+def _quote(draw: random.Random, number: int) -> dict:
+    rate = draw.choice(["0.5", "1.5", "0.25", "83.123457", "0.000001", "999999.999999", "0", "-2", None])
+    return {"rate_id": number, "currency": draw.choice(CURRENCIES), "rate_date": draw.choice(DAYS[2:]), "rate": rate}
+
+
+def _payment(draw: random.Random, number: int) -> dict:
+    return {
+        "payment_id": number,
+        "customer_id": draw.choice([1, 1, None, draw.randrange(70)]),
+        "received_date": _later(draw, draw.choice(DAYS), [-3, 0, 0, 1, 4, 30, None]),
+        "payment_amt": _amount(draw),
+    }
+
+
 def _extract(draw: random.Random, fields: dict[str, str]) -> list[dict]:
     lines = [",".join(draw.choice(CSV_VALUES[kind]) for kind in fields.values()) for _ in range(400)]
     lines += [",".join(fields), ",".join(fields).upper(), "", " ", None, "a;b", "," * (len(fields) - 1)]

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from finclose.operators import joins
 from finclose.session import build_session
 from tests.awkward_books import write_awkward_books
 
@@ -30,6 +31,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_books() -> str:
     """An input folder with three years of an invented firm's books, about 40,000 postings."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample folder sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -37,3 +40,20 @@ def sample_books() -> str:
 def awkward_books(tmp_path_factory) -> str:
     """A small input folder full of nulls, copies, ties, loops and extreme values."""
     return write_awkward_books(tmp_path_factory.mktemp("awkward_books"))
+
+
+@pytest.fixture
+def without_broadcasts(spark, monkeypatch):
+    """Plan as for tables that are all too large to broadcast, and whose partitions are all skewed."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

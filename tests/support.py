@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from finclose.catalogue import Job, cross_check_sql
-from finclose.functions.money import AMOUNT
+from finclose.functions.money import AMOUNT, RATE
 from finclose.sources import schemas
 from finclose.sources.schemas import Table
 
@@ -26,8 +26,9 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
     AMOUNT: pa.decimal128(18, 2),
+    RATE: pa.decimal128(12, 6),
 }
-_FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, AMOUNT: Decimal}
+_FROM_TEXT = {"date": date.fromisoformat, "timestamp_ntz": datetime.fromisoformat, AMOUNT: Decimal, RATE: Decimal}
 
 
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
@@ -45,6 +46,11 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def records(fields: str, *rows: tuple, **shared) -> list[dict]:
+    """Rows given as tuples of the named fields, with some values that they all share."""
+    return [shared | dict(zip(fields.split(), row, strict=True)) for row in rows]
+
+
 def deliver(input_dir: Path | str, table: Table, rows: Iterable[Mapping]) -> str:
     """Add one more file of rows to a table of an input folder, and return that folder."""
     folder = Path(input_dir) / table.file_name

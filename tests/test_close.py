@@ -5,17 +5,21 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from finclose.catalogue import all_jobs
+from finclose.catalogue import all_jobs, cross_check_sql
 from finclose.cli import main
 from finclose.conventions import CLOSE_DATE
+from finclose.functions.periods import DateRange
 from finclose.operators.journal import RepeatedAccountError
 from finclose.operators.summary import TieOutError, require_tied_out, tie_out
 from finclose.plans import close, products, reports
+from finclose.plans.bookkeeping import uncleared_item_ageing
+from finclose.plans.deliveries import close_deliveries, require_agreement
 from finclose.plans.inputs import load_ar, load_gl
+from finclose.plans.panels import account_balance_panel
 from finclose.sources.csv_products import read_product
-from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
+from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL, POSTING_FIELDS
 from finclose.sources.tables import MissingColumnError, load
-from tests.support import assert_matches_sql, deliver, frame, tuples
+from tests.support import assert_matches_sql, assert_same_rows, deliver, duck, frame, records, tuples
 
 
 @pytest.fixture
@@ -40,7 +44,7 @@ def test_every_published_table_equals_its_own_job_and_replaces_what_a_stopped_ru
         assert_matches_sql(all_jobs()[name], published, awkward_books)
 
 
-@pytest.mark.parametrize("job", [close.period_close, products.journal_fact])
+@pytest.mark.parametrize("job", [close.period_close, close.fiscal_year_close, products.trial_balance])
 def test_nothing_is_written_if_the_chart_repeats_an_account(spark, tiny_books, tmp_path, job):
     deliver(tiny_books, ACCOUNTS, [{"gl_account": "4", "gl_desc": "Sales again"}])
     with pytest.raises(RepeatedAccountError, match="'4'"):
@@ -48,6 +52,67 @@ def test_nothing_is_written_if_the_chart_repeats_an_account(spark, tiny_books, t
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", [reports.revenue_postings, account_balance_panel, uncleared_item_ageing])
+def test_a_report_refuses_a_chart_that_would_double_its_money(spark, tiny_books, job):
+    with pytest.raises(RepeatedAccountError, match="'4'"):
+        job(spark, deliver(tiny_books, ACCOUNTS, [{"gl_account": "4", "gl_desc": "Sales again"}]))
+
+
+def test_each_year_is_closed_on_its_own_rows_and_can_be_closed_again_alone(spark, tiny_books, tmp_path):
+    sales = records("doc_no post_date amount_lc", ("2", "2023-12-31", 30), ("3", "2024-01-01", 40), gl_account="4")
+    deliver(tiny_books, JOURNAL, sales)
+    deliver(tiny_books, INVOICES, [{"invoice_no": "B", "post_date": "2023-11-01", "due_date": "2023-12-01"}])
+    out_dir = tmp_path / "out"
+
+    def published(year: int, product: str, column: str) -> list[str]:
+        return [row[column] for row in spark.read.csv(f"{out_dir}/FY{year}/{product}", header=True).collect()]
+
+    figures = close.fiscal_year_close(spark, tiny_books, str(out_dir)).select("fiscal_year", "net_profit")
+    assert dict(tuples(figures)) == {2023: 30, 2024: 40, None: 5}
+    assert {year.name: len(list(year.iterdir())) for year in out_dir.iterdir()} == {"FY2023": 19, "FY2024": 19}
+    assert published(2023, "DP_AR_Ageing", "overdue_days") == ["30"]
+    earlier_year = set((out_dir / "FY2023").rglob("*"))
+
+    main(["fiscal_year_close", deliver(tiny_books, JOURNAL, sales), "--output-dir", str(out_dir), "--years", "2024"])
+    assert [published(year, "DP_Trial_Balance", "balance") for year in (2023, 2024)] == [["30.00"], ["80.00"]]
+    assert set((out_dir / "FY2023").rglob("*")) == earlier_year
+
+
+def test_a_date_range_gives_the_figures_of_one_year_and_reaches_the_files(spark, sample_books, capsys):
+    figures = reports.executive_kpis(spark, sample_books, posted=DateRange.parse("2023-01-01..2023-12-31"))
+    with duck(sample_books) as connection:
+        expected = connection.sql(cross_check_sql(close.fiscal_year_close)).filter("fiscal_year = 2023").fetchall()
+    assert_same_rows(tuples(figures), [row[1:] for row in expected])
+    reports.ledger_totals(spark, sample_books, posted=DateRange.parse("2023")).explain("formatted")
+    assert "GreaterThanOrEqual(post_date,2023-01-01), LessThanOrEqual(post_date,2023-12-31)" in capsys.readouterr().out
+
+
+def test_the_close_from_delivered_files_ties_every_file_to_the_facts(spark, tmp_path):
+    # Made up for the test, with three kinds of line end and a quote that is never closed.
+    files = {
+        "journal/a.csv": f'{",".join(POSTING_FIELDS)}\r\n1,2024-03-01,4,,,10.5,,\r2,"broken\n3,2024-01-09,6,,,-4,,\n',
+        "journal/old/a.csv": "4,2024-02-30,4,,,1,,\n",
+        "journal/header.csv": ",".join(POSTING_FIELDS),
+        "invoices/b.csv": "A,,2024-12-01,EAST,7,OPEN\n" * 2,
+        "chart.csv": "gl_account,gl_desc\n4,Sales\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    *inputs, out_dir = (str(tmp_path / name) for name in ("journal", "invoices", "chart.csv", "out"))
+    main(["close_deliveries", *inputs, "--output-dir", out_dir])
+    report = close_deliveries(spark, *inputs, out_dir)
+    assert tuples(report) == [
+        ("invoice", "b.csv", 2, 0, 14, None, None),
+        ("journal", "a.csv", 2, 1, 6.5, date(2024, 1, 9), date(2024, 3, 1)),
+        ("journal", "old/a.csv", 0, 1, 0, None, None),
+    ]
+    fact = spark.read.csv(f"{out_dir}/DP_GL_Journal_Entries", header=True).select("gl_desc", "company_code", "currency")
+    assert_same_rows(tuples(fact), [("Sales", "1000", "INR"), (None, "1000", "INR")])
+    with pytest.raises(TieOutError, match="invoice: accepted 2 lines"):
+        require_agreement(report, spark.sql("VALUES ('DP_GL_Journal_Entries', 2, 6.5), ('DP_AR_Ageing', 1, 14)"))
+
+
 def test_nothing_is_written_if_a_column_is_missing(spark, tiny_books, tmp_path):
     frame(spark, INVOICES, []).drop("status").write.parquet(f"{tiny_books}/invoices.parquet", mode="overwrite")
     with pytest.raises(MissingColumnError, match="status"):

@@ -3,15 +3,23 @@
 from functools import partial
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from finclose.catalogue import all_jobs, cross_check_sql
+from finclose.catalogue import all_jobs
 from finclose.sources.workspace import concurrently
+from tests.published_columns import PUBLISHED_COLUMNS
 from tests.support import TABLES, assert_matches_sql, deliver
 
 JOBS = all_jobs()
 EXACT_JOBS = [name for name, job in JOBS.items() if cross_check_sql(job)]
 
 
+def assert_published_types(name: str, result: DataFrame) -> None:
+    if name in PUBLISHED_COLUMNS:
+        assert result.schema.simpleString() == StructType.fromDDL(PUBLISHED_COLUMNS[name]).simpleString()
+
+
 @pytest.fixture(scope="module")
 def empty_books(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("empty_books")
@@ -24,11 +32,15 @@ def empty_books(tmp_path_factory) -> str:
 def test_job_matches_its_sql(spark, sample_books, awkward_books, empty_books, name):
     def check(input_dir: str) -> None:
         # A session of its own keeps each run's views apart from those of the others.
-        assert_matches_sql(JOBS[name], JOBS[name](spark.newSession(), input_dir), input_dir)
+        result = JOBS[name](spark.newSession(), input_dir)
+        assert_published_types(name, result)
+        assert_matches_sql(JOBS[name], result, input_dir)
 
     concurrently(spark, {books: partial(check, books) for books in (sample_books, awkward_books, empty_books)})
 
 
 @pytest.mark.parametrize("name", sorted(set(JOBS) - set(EXACT_JOBS)))
-def test_estimates_and_models_give_no_rows_for_empty_books(spark, empty_books, name):
-    assert JOBS[name](spark, empty_books).collect() == []
+def test_jobs_without_sql_give_no_rows_for_empty_books(spark, empty_books, name):
+    result = JOBS[name](spark, empty_books)
+    assert_published_types(name, result)
+    assert result.collect() == []

@@ -6,17 +6,19 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 from pyspark.sql import functions as F
 
 from finclose.conventions import CLOSE_DATE
 from finclose.models import account_coding, anomalies, payments, peer_groups, revenue
+from finclose.operators import profiling
 from finclose.operators.journal import with_reporting_columns
-from finclose.plans import auditing, credit_control, predictions
+from finclose.plans import auditing, bookkeeping, credit_control, predictions
 from finclose.plans.inputs import load_gl
 from finclose.plans.predictions import MID_YEAR, THIRD_QUARTER_END, YEAR_START
 from finclose.sources.schemas import ACCOUNTS, INVOICES, JOURNAL
 from finclose.sources.tables import load
-from tests.support import assert_same_rows, duck, frame, tuples
+from tests.support import assert_same_rows, duck, frame, physical_plan, records, tuples
 
 
 @pytest.fixture(params=["sample_books", "awkward_books"])
@@ -75,11 +77,58 @@ def test_revenue_forecast_continues_growth_and_season_but_not_a_closed_centre(sp
     assert figures == pytest.approx([0] * 6 + [sales(month) for month in range(30, 36)], rel=1e-3)
 
 
-def test_a_month_that_was_loaded_many_times_does_not_move_the_forecast(spark):
-    steady = {"gl_account": "4", "profit_centre": "EAST", "amount_lc": 100}
-    postings = [steady | {"post_date": date(2022 + month // 12, month % 12 + 1, 1)} for month in range(30)]
-    gl = with_reporting_columns(frame(spark, JOURNAL, postings + [postings[8]] * 50))
-    assert [row.forecast_revenue for row in revenue.revenue_forecast(gl, MID_YEAR, 6).collect()] == [100] * 6
+def forecast_from(spark, amounts_by_month: list[list[float]]) -> list[float]:
+    """The second half of 2024 for one centre, given its postings in each month up to June."""
+    months = range(2024 * 12 + 6 - len(amounts_by_month), 2024 * 12 + 6)
+    postings = [
+        {"gl_account": "4", "profit_centre": "EAST", "post_date": date(month // 12, month % 12 + 1, 1), "amount_lc": x}
+        for month, amounts in zip(months, amounts_by_month, strict=True)
+        for x in amounts
+    ]
+    forecast = revenue.revenue_forecast(with_reporting_columns(frame(spark, JOURNAL, postings)), MID_YEAR, 6)
+    return [row.forecast_revenue for row in forecast.orderBy("period").collect()]
+
+
+def test_a_peak_that_does_not_recur_counts_but_hardly_moves_the_forecast(spark):
+    figures = forecast_from(spark, [[10_000] * (51 if month == 8 else 1) for month in range(30)])
+    assert figures == pytest.approx([10_000] * 6, rel=1e-3) and figures[2] > 10_000
+
+
+@pytest.mark.parametrize(("more_postings", "larger_postings"), [(6, 1), (20, 1), (1, 6), (1, 20)])
+def test_a_peak_that_recurs_is_forecast_however_high(spark, more_postings, larger_postings):
+    usual = list(range(50, 151))
+    december = [amount * larger_postings for amount in usual] * more_postings
+    figures = forecast_from(spark, [december if month % 12 == 11 else usual for month in range(30)])
+    assert figures == pytest.approx([sum(usual)] * 5 + [sum(december)], rel=0.01)
+
+
+def test_the_oldest_of_five_years_and_steep_growth_both_count(spark):
+    assert forecast_from(spark, [[200 if month == 5 else 100] for month in range(60)]) == [100] * 5 + [120]
+    figures = forecast_from(spark, [[round(1000 * 4 ** (month / 12))] for month in range(30)])
+    assert figures == pytest.approx([1000 * 4 ** (month / 12) for month in range(30, 36)], rel=0.01)
+
+
+@pytest.mark.parametrize(
+    ("job", "option"),
+    [
+        (predictions.revenue_forecast, "cutoff"),
+        (predictions.cash_collection_forecast, "cutoff"),
+        (bookkeeping.bad_debt_provision, "as_of"),
+        (credit_control.ageing_month_end_history, "as_of"),
+        (credit_control.collection_cohorts, "as_of"),
+    ],
+)
+def test_a_mid_month_date_is_refused_where_the_rest_of_the_month_would_be_seen(spark, awkward_books, job, option):
+    with pytest.raises(ValueError, match="2024-09-10 is not the last day"):
+        job(spark, awkward_books, **{option: date(2024, 9, 10)})
+
+
+def test_the_cash_forecast_learns_from_history_of_any_age(spark):
+    fields = "invoice_no post_date due_date paid_date"
+    old = [(str(number), "2010-09-20", "2010-10-20", "2010-11-05") for number in range(9)]
+    invoices = frame(spark, INVOICES, records(fields, *old, ("open", "2024-09-20", "2024-10-20", None), invoice_amt=40))
+    forecast = payments.cash_collection_forecast(invoices, THIRD_QUARTER_END, 3).orderBy("period")
+    assert [row.forecast_cash for row in forecast.collect()] == pytest.approx([1, 37, 1])
 
 
 def test_late_invoices_score_higher_without_hindsight(spark, sample_books):
@@ -142,6 +191,14 @@ def test_all_other_documents_get_one_suggestion_among_the_accounts_learnt(spark,
         assert row.suggested_account in {"400000", "410000", "600000", "610000"} and 0 <= row.confidence <= 1
 
 
+def test_suggestions_are_the_same_when_the_rules_are_too_many_to_broadcast(spark, awkward_books, request):
+    expected = tuples(predictions.account_suggestion(spark, awkward_books))
+    request.getfixturevalue("without_broadcasts")
+    suggested = predictions.account_suggestion(spark, awkward_books)
+    assert_same_rows(tuples(suggested), expected)
+    assert "_salt" in physical_plan(suggested) and "Broadcast" not in physical_plan(suggested)
+
+
 def test_a_suggestion_reads_the_whole_text_and_ignores_case_and_the_posting_own_account(spark):
     fields = ("doc_no", "post_date", "gl_account", "line_text")
     postings = [("1", "2023-05-01", "61", "office rent"), ("2", "2023-05-01", "62", "rail fare")]
@@ -179,7 +236,8 @@ def test_every_centre_is_nearest_to_the_mean_of_its_own_peer_group(spark, books)
 
 
 @pytest.mark.parametrize(("profiles", "groups"), [(1, 1), (3, 3), (9, 8)])
-def test_all_peer_groups_are_used_that_the_different_profiles_allow(spark, profiles, groups):
+def test_all_peer_groups_are_used_even_if_k_means_stops_early_with_too_few(spark, monkeypatch, profiles, groups):
+    monkeypatch.setattr(peer_groups, "KMeans", lambda **_: KMeans(k=2, maxIter=1))
     second_amounts = [0] * 40 + [10**power for power in range(1, profiles)]
     postings = [
         {"cost_centre": str(centre), "gl_account": account, "amount_lc": amount}
@@ -232,3 +290,15 @@ def test_customer_estimates_are_close_at_every_grain(spark, books):
         GROUP BY profit_centre, ROLLUP (y, m)"""
     estimates = {row[:5]: row[5] for row in credit_control.billed_customer_estimates(spark, books).collect()}
     assert estimates == pytest.approx({row[:5]: row[5] for row in ask(books, exact)}, rel=0.03)
+
+
+def test_the_sketches_keep_their_bounds_at_sizes_where_they_estimate(spark):
+    postings = spark.range(0, 200_000, 1, 7).selectExpr("'6' AS gl_account", "id * 7919 % 200000 + 1 AS amount_lc")
+    row = profiling.posting_size_quantiles(postings).first()
+    assert [int(row.p50), int(row.p90), int(row.p99)] == pytest.approx([100_000, 180_000, 198_000], abs=20)
+
+    invoices = spark.range(600_000).selectExpr(
+        "'EAST' AS profit_centre", "make_date(2024, int(id % 2) + 1, 1) AS post_date", "id % 300000 AS customer_id"
+    )
+    estimates = sorted(row.customer_estimate for row in profiling.billed_customer_estimates(invoices).collect())
+    assert estimates == pytest.approx([150_000, 150_000, 300_000, 300_000], rel=0.03)

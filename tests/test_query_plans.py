@@ -5,28 +5,11 @@ import re
 import pytest
 
 from finclose.operators import joins
-from finclose.plans import auditing, bookkeeping, management, panels, reports
+from finclose.plans import auditing, bookkeeping, group, intake, management, panels, reports
 from finclose.plans.credit_control import customer_concentration
 from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 
-@pytest.fixture
-def without_broadcasts(spark, monkeypatch):
-    """Plan as for tables that are all too large to broadcast, and whose partitions are all skewed."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-    }
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 @pytest.mark.parametrize(
     ("job", "columns"),
     [
@@ -78,7 +61,14 @@ def test_hot_and_null_keys_are_spread_when_the_table_is_too_large_to_broadcast(s
 
 @pytest.mark.parametrize(
     "job",
-    [auditing.correction_chains, auditing.posting_outliers, management.service_cost_allocation, customer_concentration],
+    [
+        auditing.correction_chains,
+        auditing.posting_outliers,
+        management.service_cost_allocation,
+        customer_concentration,
+        intake.journal_validation,
+        group.currency_translation,
+    ],
 )
 def test_results_are_the_same_with_shuffle_joins(spark, awkward_books, without_broadcasts, job):
     assert_matches_sql(job, job(spark, awkward_books), awkward_books)

@@ -1,13 +1,13 @@
 """Jobs that keep stored tables give the same result however often they are run, stopped or fed."""
 
-from datetime import datetime
+import os
 
 import pytest
 
 from finclose.plans import incremental, merges
-from finclose.sources.schemas import ACCOUNTS, FEEDER_POSTINGS, INVOICE_CHANGES, INVOICES, JOURNAL
+from finclose.sources.schemas import ACCOUNTS, FEEDER_POSTINGS, INVOICES, INVOICE_CHANGES, JOURNAL
 from finclose.sources.stored import KeyedTable
-from tests.support import assert_matches_sql, deliver, file_times, stored_rows, tuples
+from tests.support import assert_matches_sql, deliver, file_times, records, stored_rows, tuples
 
 
 @pytest.mark.parametrize(
@@ -20,11 +20,10 @@ def test_merging_in_shuffled_batches_and_replaying_changes_nothing(spark, awkwar
     for part in range(3):
         deliver(books, feed, rows[part::3])
         assert_matches_sql(job, job(spark, books, str(out_dir)), books)
-    written = file_times(out_dir)
+    written = file_times(out_dir), set(out_dir.rglob("*"))
 
     assert_matches_sql(job, job(spark, books, str(out_dir)), books)
-    assert written.items() <= file_times(out_dir).items()
-    assert spark.read.parquet(*map(str, file_times(out_dir).keys() - written.keys())).isEmpty()
+    assert (file_times(out_dir), set(out_dir.rglob("*"))) == written
 
 
 def test_a_late_older_change_neither_overwrites_a_newer_one_nor_revives_an_invoice(spark, tmp_path):
@@ -57,16 +56,38 @@ def test_the_incremental_close_resumes_after_a_stop(spark, awkward_books, tmp_pa
     assert done and done.items() < file_times(tmp_path).items()
 
 
-def test_the_incremental_close_completes_a_quarter_that_was_still_running(spark, awkward_books, tmp_path):
+def test_the_incremental_close_takes_the_journal_in_shuffled_parts(spark, awkward_books, tmp_path):
     postings = stored_rows(awkward_books, JOURNAL)
-    for is_early in (True, False):
-        arrived = [row for row in postings if (row["entered_at"] < datetime(2024, 3, 1)) == is_early]
-        books = deliver(tmp_path / "in", JOURNAL, arrived)
+    for part in range(3):
+        books = deliver(tmp_path / "in", JOURNAL, postings[part::3])
         result = incremental.incremental_period_close(spark, books, str(tmp_path / "out"))
         assert_matches_sql(incremental.incremental_period_close, result, books)
 
 
-def test_reloading_a_period_leaves_the_files_of_the_others_alone(spark, tmp_path):
+def test_a_late_row_restates_a_finished_quarter_and_no_file_is_read_twice(spark, tmp_path):
+    def close_after(*postings: tuple) -> list[tuple]:
+        books = deliver(tmp_path / "in", JOURNAL, records("post_date entered_at amount_lc", *postings))
+        totals = incremental.incremental_period_close(spark, books, str(tmp_path / "out"))
+        return tuples(totals.orderBy("batch_start", "period").select("period", "net_profit"))
+
+    assert close_after(("2023-12-01", "2023-12-01", 1)) == [("P12/2023", 1)]
+    december = file_times(tmp_path / "out")
+    ((first_file, written),) = file_times(tmp_path / "in").items()
+    # Deliberately corrupted, with size and time kept, so that reading it again would fail.
+    first_file.write_bytes(bytes(first_file.stat().st_size))
+    os.utime(first_file, ns=(written, written))
+
+    close_after(("2024-03-05", "2024-03-05", 100), ("2024-03-31", "2024-04-02", 7))
+    assert close_after(("2024-03-30", "2024-03-30", 50)) == [("P12/2023", 1), ("P03/2024", 150), ("P03/2024", 157)]
+    assert december.items() <= file_times(tmp_path / "out").items()
+    first_file.unlink()
+    assert close_after() == [("P03/2024", 150), ("P03/2024", 157)]
+
+
+def test_reloading_a_period_leaves_the_files_of_the_others_alone_even_without_success_markers(spark, tmp_path):
+    spark = spark.newSession()
+    spark.conf.set("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+
     def books(name: str, *postings: tuple) -> str:
         rows = [{"doc_no": "1", "post_date": day, "entered_at": entered} for day, entered in postings]
         return deliver(deliver(tmp_path / name, JOURNAL, rows), ACCOUNTS, [])

@@ -9,15 +9,16 @@ from pathlib import Path
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from finclose.plans.intake import load_extract
+from finclose.plans.intake import invoice_csv_load
 from finclose.sources.csv_products import publish_data_products, read_product, write_product
-from finclose.sources.extracts import parse_lines, read_delivered_files
+from finclose.sources.extracts import parse_lines
 from finclose.sources.schemas import INVOICE_FIELDS, JOURNAL, JOURNAL_EXTRACT
-from finclose.sources.stored import AppendTable, KeyedTable
+from finclose.sources.stored import AppendTable, KeyedTable, number_range
 from finclose.sources.tables import MissingColumnError, load, read_invoices, read_journal
 from finclose.sources.workspace import materialize, scratch_folder
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, deliver, file_times, frame, tuples
 
 # Made up to trip a CSV writer or reader.
 TRICKY_TEXTS = ["", " ", " a ", "a\rb", "a\r\nb", "\n", '"', '""', 'a"b', "a\\", '\\"', "#x", "a,b", "\\N", "null"]
@@ -65,6 +66,20 @@ def test_csv_columns_are_matched_by_name_in_any_order_and_case(spark, tmp_path):
     assert tuples(read_invoices(spark, str(file), "csv")) == [expected]
 
 
+def test_one_large_csv_file_without_line_breaks_in_fields_is_read_by_many_tasks(spark, tmp_path):
+    file, session = tmp_path / "invoices.csv", spark.newSession()
+    file.write_text("\n".join([",".join(INVOICE_FIELDS), *(f'{number},,,"E, ""W""",1.5,' for number in range(9000))]))
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    tasks = read_invoices(session, str(file), "csv").groupBy(F.spark_partition_id(), "profit_centre").count().collect()
+    assert len(tasks) > 8 and sum(task["count"] for task in tasks) == 9000 and tasks[0].profit_centre == 'E, "W"'
+
+
+def test_a_complete_parquet_table_is_planned_without_opening_every_file(spark, tmp_path):
+    deliver(tmp_path, JOURNAL, [{"doc_no": "1"}])
+    (tmp_path / JOURNAL.file_name / "zzz.parquet").write_text("deliberately corrupt, so that opening it would fail")
+    assert load(spark, str(tmp_path), JOURNAL).columns == list(JOURNAL.columns)
+
+
 def test_a_missing_required_column_is_an_error_and_not_a_column_of_nulls(spark, tmp_path):
     frame(spark, JOURNAL, [{"doc_no": "1"}]).drop("amount_lc").write.parquet(str(tmp_path / "journal"))
     with pytest.raises(MissingColumnError, match="amount_lc"):
@@ -103,14 +118,15 @@ def test_refused_lines_are_quarantined_once_with_file_text_and_first_reason(spar
         "A,0000-01-01,,EAST,1,OPEN": "bad_date",
         'A,2024-01-01,2024-01-31,EAST,"1,250.00",OPEN': "bad_amount",
     }
-    delivered = tmp_path / "march.csv"
+    delivered = tmp_path / "in box" / "2024" / "march + 100%.csv"
+    delivered.parent.mkdir(parents=True)
     delivered.write_text("\n".join([",".join(INVOICE_FIELDS), 'B,"",,"E, W",-007.5,', "", *refused]))
     out_dir = str(tmp_path / "out")
     for _ in range(2):
-        load_extract(read_delivered_files(spark, str(delivered)), INVOICE_FIELDS, out_dir, "ar")
-    quarantined = spark.read.parquet(f"{out_dir}/ar_rejected").drop("line_id")
-    assert_same_rows(tuples(quarantined), [("march.csv", *case) for case in refused.items()])
-    accepted = spark.read.parquet(f"{out_dir}/ar_accepted").drop("line_id")
+        invoice_csv_load(spark, str(tmp_path / "in box"), out_dir, from_files=True)
+    quarantined = spark.read.parquet(f"{out_dir}/invoice_lines_rejected").drop("line_id")
+    assert_same_rows(tuples(quarantined), [("2024/march + 100%.csv", *case) for case in refused.items()])
+    accepted = spark.read.parquet(f"{out_dir}/invoice_lines_accepted").drop("line_id", "file_name")
     assert tuples(accepted) == [("B", None, None, "E, W", Decimal("-7.50"), None)]
 
 
@@ -128,17 +144,34 @@ def test_an_unfinished_batch_is_invisible_and_can_be_written_again(spark, tmp_pa
     assert dict(tuples(table.read())) == {"a": 1, "whole": 2}
 
 
-def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "state", pairs(spark, {}).schema, ["key"], compact_after=2)
-    states = [{"a": 0, None: 0, "kept": 0}]
-    table.initialise(pairs(spark, states[0]))
-    for batch, keys in enumerate([["a"], [None, "b"], [], ["a", None], [""]], start=1):
+@pytest.mark.parametrize("in_ranges", [False, True])
+def test_a_keyed_table_behaves_like_a_dict_through_compactions(spark, tmp_path, in_ranges):
+    key_range = number_range("key", 10) if in_ranges else None
+    table = KeyedTable(spark, str(tmp_path), "state", pairs(spark, {}).schema, ["key"], key_range, compact_after=2)
+    states = [{"a15": 0, None: 0, "kept17": 0, "kept99": 0}]
+    table.initialise(lambda: pairs(spark, states[0]))
+    for batch, keys in enumerate([["a15", "b25"], [None, "b26"], [], ["a15", None], [""]], start=1):
         table.upsert(batch, pairs(spark, dict.fromkeys(keys, batch)))
         states.append(states[-1] | dict.fromkeys(keys, batch))
-    table.initialise(pairs(spark, {"ignored": 1}))
+    table.initialise(lambda: pairs(spark, {"ignored": 1}))
     assert len(list((tmp_path / "state" / "snapshots").iterdir())) == 3
     for batch, state in enumerate(states):
         assert_same_rows(tuples(table.read(before=batch + 1)), state.items())
+    assert_same_rows(tuples(KeyedTable.open(spark, str(tmp_path), "state", ["key"]).read()), states[-1].items())
+
+
+def test_a_small_batch_reads_and_compacts_only_the_key_ranges_that_it_touches(spark, tmp_path, without_broadcasts):
+    rows = spark.range(500).selectExpr("'AR' || id AS key", "id AS value")
+    table = KeyedTable(spark, str(tmp_path), "state", rows.schema, ["key"], number_range("key", 100), compact_after=2)
+    table.initialise(lambda: rows)
+    opening = file_times(tmp_path)
+    for batch in (1, 2, 3):
+        change = pairs(spark, {"AR350": batch})
+        assert {Path(file).parent.name for file in table.lookup(change).inputFiles()} == {"key_range=3"}
+        table.upsert(batch, change)
+    assert {file.parent.name for file, _ in file_times(tmp_path).items() - opening.items()} == {"key_range=3"}
+    assert (tmp_path / "state" / "snapshots" / "batch=2").exists()
+    assert dict(tuples(table.read())) == dict(tuples(rows)) | {"AR350": 3}
 
 
 def test_adding_a_batch_twice_counts_it_once_and_writes_only_its_keys(spark, tmp_path):

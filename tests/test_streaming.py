@@ -4,9 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from finclose.session import shuffle_partitions
-from finclose.sources.schemas import INVOICE_CHANGES, INVOICES, JOURNAL, PLAN_LINES
+from finclose.sources.schemas import INVOICES, INVOICE_CHANGES, JOURNAL, PLAN_LINES
 from finclose.sources.stored import AppendTable
 from finclose.sources.tables import load
+from finclose.sources.workspace import matching_paths, scratch_folder
 from finclose.streaming import alerts, ledger, receivables
 from tests.support import TABLES, assert_matches_sql, deliver, stored_rows, tuples
 
@@ -39,6 +40,8 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(spark, awkward
         write(*arguments)
         raise InterruptedError
 
+    scratch = f"{scratch_folder(spark)}/../*"
+    folders_before = set(matching_paths(spark, scratch))
     arrive(0)
     assert_matches_sql(job, job(spark, books, out_dir), books)
     arrive(1)
@@ -48,6 +51,7 @@ def test_shuffled_batches_and_a_stop_after_a_write_change_nothing(spark, awkward
     arrive(2)
     for _ in range(2):
         assert_matches_sql(job, job(spark, books, out_dir, files_per_batch=1), books)
+    assert set(matching_paths(spark, scratch)) == folders_before
 
 
 def test_a_journal_stored_in_folders_by_date_keeps_its_dates(spark, awkward_books, tmp_path):

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Sequence
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -19,7 +19,6 @@ DEFAULT_VOCABULARY = "word_bpe_49k.json"
 _IDS = pa.list_(pa.int32())
 _MAX_REMEMBERED_WORDS = 2_000_000
 _TEXTS_PER_CALL = 128
-_WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
 
 
 class Encoded(NamedTuple):
@@ -114,14 +113,14 @@ class _JsonEncoder:
 class _PieceEncoder:
     def __init__(self, file: bytes):
         self._processor = sentencepiece.SentencePieceProcessor(model_proto=file)
+        pieces = map(self._processor.id_to_piece, range(self._processor.vocab_size()))
+        self._joinable = {first + second for piece in pieces for first, second in pairwise(piece)}
 
     def with_offsets(self, text: str) -> Encoded:
+        """A unit opens between two characters that no piece has side by side, so also in scripts without spaces."""
         encoding = self._processor.encode(text, out_type="offset_mapping")
-        pieces = encoding["pieces"]
-        opens_unit = [
-            piece.startswith(_WORD_START) and not before.endswith(_WORD_START)
-            for before, piece in zip(["", *pieces], pieces, strict=False)
-        ]
+        joints = (before[-1:] + piece[:1] for before, piece in pairwise(["", *encoding["pieces"]]))
+        opens_unit = [joint not in self._joinable for joint in joints]
         return Encoded(encoding["ids"], encoding["offsets"], np.cumsum(opens_unit))
 
     def ids(self, texts: pa.Array) -> pa.ListArray:

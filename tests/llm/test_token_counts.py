@@ -48,3 +48,9 @@ def test_the_job_counts_the_sample(spark, sample_books, sample_documents):
     counts = {doc["doc_id"]: len(whole_text_encoder()(doc["text"])) for doc in sample_documents}
     counted = queries.token_counts(spark, sample_books).select("doc_id", "n_tokens", "over_limit")
     assert_same_rows(tuples(counted), [(doc_id, count, count > 2048) for doc_id, count in counts.items()])
+
+
+def test_a_script_without_spaces_is_spliced_without_widening(spark):
+    name, text = "piece_bpe_32k.model", "".join(random.Random(1).choices("河水很高的城市。", k=5000))
+    counted = count_tokens(documents(spark, [text]), vocabulary_path(name), chunk_chars=564, overlap_chars=64)
+    assert tuples(counted.select("n_tokens", "n_chunks")) == [(len(whole_text_encoder(name)(text)), 10)]

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.llm.arrays import run_bounds
+from finclose.llm.arrays import numbered, run_bounds
 from finclose.llm.columns import boxed, text_or_empty, unboxed, uniform
 from finclose.llm.context_tree import MAX_ORDER, Level, code_lengths, grams_of, grow_tree
 from finclose.sources.workspace import scratch_tables
@@ -21,6 +21,9 @@ MAX_LANGUAGES = 1000
 MAX_LEAVES = 8_000_000
 _LETTER = r"\p{L}"
 _BITS_PER_RAW_BYTE = 8.0
+# A language is known well enough to do without the grams of single texts if they are at most this share of it.
+_MAX_UNCONFIRMED_SHARE = 0.1
+_GRAMS = "lang string, gram long, seen long, lowest_draw double, highest_draw double"
 
 
 @dataclass(frozen=True)
@@ -38,8 +41,11 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
 
     A language with more text than ``bytes_per_language`` is learned from a sample of whole texts of about that
     size, chosen by their hashes. The model is broadcast, so more than ``MAX_LANGUAGES`` languages or
-    ``MAX_LEAVES`` different grams are an error. Rows without a language or without a letter teach nothing,
-    repeated rows count each time, and with nothing to learn from the model knows no language.
+    ``MAX_LEAVES`` different grams are an error. A language that is known well forgets the grams that only one
+    text has, so that a text with a wrong label does not vouch for itself.
+
+    Rows without a language or without a letter teach nothing, repeated rows count each time, and with nothing
+    to learn from the model knows no language.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 0 to {MAX_ORDER}")
@@ -55,15 +61,16 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
         return LanguageModel([], [], [], order)
 
     shares = F.create_map(*(F.lit(value) for row in known for value in (row.lang, row.share)))
-    sample = texts.where(draw <= shares[F.col("lang")])
-    counted = sample.mapInArrow(partial(_count_grams, order), "lang string, gram long, seen long")
-    leaves = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"))
+    sample = texts.withColumn("draw", draw).where(F.col("draw") <= shares[F.col("lang")])
+    counted = sample.mapInArrow(partial(_count_grams, order), _GRAMS)
+    confirmed = (F.min("lowest_draw") < F.max("highest_draw")).alias("confirmed")
+    leaves = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"), confirmed)
     with scratch_tables(labelled.sparkSession) as store:
         leaves = store(leaves)
         if leaves.count() > MAX_LEAVES:
             raise ValueError(f"the model has over {MAX_LEAVES} grams; lower order or bytes_per_language")
         leaves = leaves.toArrow()
-    by_language = (leaves.filter(pc.field("lang") == row.lang) for row in known)
+    by_language = (_trusted(leaves.filter(pc.field("lang") == row.lang)) for row in known)
     trees = [grow_tree(own["gram"].to_numpy(), own["seen"].to_numpy(), order) for own in by_language]
     text_count = sum(row.texts for row in known)
     prior_bits = [math.log2(text_count / row.texts) for row in known]
@@ -75,7 +82,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     The score is the probability of the predicted language among the known ones, and ties go to the first in
     code point order. A text that is null or has no letter is ``und`` with score 0 and null bits, as is any text
-    if the model knows no language. Every row is returned; columns of the three names are replaced.
+    if the model knows no language. Every row is returned, repeated ones too, and no rows give no rows. Columns
+    of the three names are replaced and all others kept.
     """
     # A broadcast is read without this package, so it holds plain tuples.
     trees = docs.sparkSession.sparkContext.broadcast([[tuple(level) for level in tree] for tree in model.trees])
@@ -116,11 +124,23 @@ def keep_known_languages(
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A text's draw stands for it, so a gram whose lowest and highest draws differ is in two different texts."""
     for batch in batches:
         for lang in batch["lang"].unique():
-            for _, grams in grams_of(batch["text"].filter(pc.equal(batch["lang"], lang)), order):
-                distinct, seen = np.unique(grams, return_counts=True)
-                yield pa.record_batch({"lang": pa.repeat(lang, len(distinct)), "gram": distinct, "seen": seen})
+            texts = batch.filter(pc.equal(batch["lang"], lang))
+            for numbers, grams in grams_of(texts["text"], order):
+                (places, firsts), draws = numbered(grams), texts["draw"].to_numpy()[numbers]
+                lowest, highest = draws[firsts], draws[firsts]
+                np.minimum.at(lowest, places, draws)
+                np.maximum.at(highest, places, draws)
+                counts = {"lang": pa.repeat(lang, len(firsts)), "gram": grams[firsts], "seen": np.bincount(places)}
+                yield pa.record_batch(counts | {"lowest_draw": lowest, "highest_draw": highest})
+
+
+def _trusted(leaves: pa.Table) -> pa.Table:
+    confirmed = leaves.filter(pc.field("confirmed"))
+    unconfirmed_share = 1 - confirmed["seen"].to_numpy().sum() / leaves["seen"].to_numpy().sum()
+    return confirmed if unconfirmed_share <= _MAX_UNCONFIRMED_SHARE else leaves
 
 
 def _text_bits(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:

@@ -93,3 +93,9 @@ def test_without_labels_every_language_is_undetermined(spark):
     model = fit_language_model(documents(spark, [], lang=[]))
     assert tuples(identify_languages(documents(spark, ["text"]), model)) == [(0, "text", "und", 0.0, None)]
     assert identify_languages(documents(spark, []), model).collect() == []
+
+
+def test_copies_of_a_text_with_a_wrong_label_do_not_vouch_for_it(spark):
+    texts = [ENGLISH * times for times in range(5, 15)] + ["河水很高" * 3] * 4
+    docs = documents(spark, texts, lang=["en"] * len(texts))
+    assert [row.doc_id for row in keep_known_languages(docs, fit_language_model(docs)).collect()] == list(range(10))

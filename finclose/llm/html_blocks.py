@@ -1,20 +1,19 @@
-"""Read a web page as blocks of text, each with the tag path that leads to it from the root."""
+"""Read a web page as blocks of text, each in its place in the tree of block elements."""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from itertools import accumulate
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-# Elements that hold running text, as opposed to those that divide a page into regions.
-PROSE = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption address".split())
-_REGIONS = frozenset(
-    "html body main article section div center details summary fieldset hgroup "
-    "table caption thead tbody tfoot tr td th".split()
-)
+# Elements that hold running text, those that subdivide it, and those that divide a page into regions.
+PROSE = HEADINGS | frozenset("p pre blockquote ul ol li dl dt dd figure figcaption address hgroup".split())
+SUBDIVISIONS = frozenset("section details summary table caption thead tbody tfoot tr td th".split())
+_REGIONS = frozenset("html body main article div center fieldset".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_BLOCKS = PROSE | _REGIONS | _FURNITURE
+_BLOCKS = PROSE | SUBDIVISIONS | _REGIONS | _FURNITURE
 _NO_TEXT = frozenset("title script style noscript template svg iframe object button select textarea".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
@@ -29,17 +28,20 @@ _ENDED_BY = {
 # Words in a class, id or role that mark what surrounds an article.
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav|navbar|navigation|menu|breadcrumbs?"
-    r"|header|masthead|footer|contentinfo|copyright|sidebar|aside|complementary|widget|related|share|social"
-    r"|cookies?|consent|notice|alert|popup|modal|newsletter|subscribe|comments?|repl(y|ies))(?![a-z])"
+    r"|pagination|toolbar|topbar|header|masthead|footer|contentinfo|copyright|sidebar|aside|complementary|widget"
+    r"|related|share|social|cookies?|consent|gdpr|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|login"
+    r"|comments?|repl(y|ies)|discussion)(?![a-z])"
 )
+# Names such as "has-sidebar" describe the layout, and not the element that bears them.
+_LAYOUT_NAME = re.compile(r"(?<![a-z])(has|with|without|no)[-_][a-z]+")
+_WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])")
 # No character has such a number, and Python refuses to convert very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
-@dataclass(frozen=True, slots=True)
-class TagPath:
-    """The last step of a tag path. ``parent`` is the number of the path before it, which is lower than its own."""
+class Node(NamedTuple):
+    """A node in a tree of block elements or of tag paths. ``parent`` is a number that is lower than its own."""
 
     parent: int
     tag: str
@@ -49,38 +51,49 @@ class TagPath:
 
 @dataclass(slots=True)
 class Block:
-    path: int
+    """The text between two edges of block elements, with the number and tag of the element that it lies in."""
+
+    element: int
+    tag: str
     text: str
     link_chars: int
     is_furniture: bool = False
 
 
+class Page(NamedTuple):
+    """A page's title, its numbered block elements with the root first, and its visible blocks in page order."""
+
+    title: str
+    elements: list[Node]
+    blocks: list[Block]
+
+
 @dataclass(slots=True)
-class _Element:
+class _OpenTag:
     tag: str
-    path: int
+    element: int
     is_hidden: bool
     is_furniture: bool
     first_block: int
     landmarks_before: int
 
 
-def read_blocks(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The numbered tag paths of a page, the root first, and its visible blocks in page order."""
+def read_page(html: str) -> Page:
+    """Read any markup, however broken, as far as it goes."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
+    # A browser takes "<![" for the start of a comment, while the parser can fail on it.
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
     reader.close()
-    return reader.paths, reader.blocks
+    return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
 class _Reader(HTMLParser):
-    """Inline elements add no step to a path, so a paragraph is one block whatever markup it holds."""
+    """Inline tags make no elements, so a paragraph is one block whatever markup it holds."""
 
     def __init__(self):
         super().__init__()
-        self.paths, self.blocks = [TagPath(0, "", "", False)], []
-        self._path_numbers, self._open_tags = {}, Counter()
-        self._open = [_Element("", 0, False, False, 0, 0)]
+        self.title, self.elements, self.blocks = "", [Node(0, "", "", False)], []
+        self._open, self._open_tags = [_OpenTag("", 0, False, False, 0, 0)], Counter()
         self._text, self._link_chars, self._after_break = [], 0, False
         self._landmarks, self._furniture = 0, []
 
@@ -92,38 +105,42 @@ class _Reader(HTMLParser):
                 self._text.append(" ")
                 self._after_break = True
             return
-        attributes = {key: (value or "").lower() for key, value in attrs}
+        attributes = {key: value or "" for key, value in attrs}
         name = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes) if attrs else ""
-        is_named_furniture = bool(name) and tag not in ("html", "body", "h1") and bool(_FURNITURE_NAME.search(name))
+        is_named_furniture = bool(name) and tag not in ("html", "body", "main", "h1") and _names_furniture(name)
         hides = tag in _NO_TEXT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
-        path, is_furniture = self._open[-1].path, False
+        element, is_furniture = self._open[-1].element, False
         if tag in _BLOCKS:
-            path = self._start_block(tag, name)
-            heads_article = tag == "header" and self.paths[path].in_article
-            is_furniture = (tag in _FURNITURE or is_named_furniture) and not heads_article
+            in_article = self.elements[element].in_article
+            element = self._start_element(tag, name)
+            # Inside an article, a header holds its headline and a further article is a comment.
+            is_furniture = tag in _FURNITURE or is_named_furniture or (in_article and tag == "article")
+            is_furniture &= not (in_article and tag == "header")
         else:
-            hides |= is_named_furniture and self.paths[path].tag not in HEADINGS
+            hides |= is_named_furniture and self.elements[element].tag not in HEADINGS
         is_hidden = hides or self._open[-1].is_hidden
-        self._open.append(_Element(tag, path, is_hidden, is_furniture, len(self.blocks), self._landmarks))
+        self._open.append(_OpenTag(tag, element, is_hidden, is_furniture, len(self.blocks), self._landmarks))
         self._open_tags[tag] += 1
         self._landmarks += tag in ("main", "h1")
 
     def handle_endtag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > still_open >= 0:
-            self._end_element()
+            self._end_innermost()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_hidden:
             self._text.append(data)
             self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
+        elif self._open[-1].tag == "title":
+            self.title = self.title or data
 
     def close(self) -> None:
         """Mark the furniture. An element that holds the headline and most of the text only wraps the page."""
         super().close()
         while len(self._open) > 1:
-            self._end_element()
+            self._end_innermost()
         self._end_block()
         chars_before = [0, *accumulate(len(block.text) for block in self.blocks)]
         marked_from = len(self.blocks)
@@ -133,27 +150,31 @@ class _Reader(HTMLParser):
                     block.is_furniture = True
                 marked_from = min(first, marked_from)
 
-    def _start_block(self, tag: str, name: str) -> int:
+    def _start_element(self, tag: str, name: str) -> int:
         self._end_block()
-        while (innermost := self.paths[self._open[-1].path].tag) in _ENDED_BY.get(tag, ("p",)):
+        while (innermost := self.elements[self._open[-1].element].tag) in _ENDED_BY.get(tag, ("p",)):
             self.handle_endtag(innermost)
-        parent = self._open[-1].path
-        number = self._path_numbers.setdefault((parent, tag, name), len(self.paths))
-        if number == len(self.paths):
-            self.paths.append(TagPath(parent, tag, name, self._open_tags["article"] > 0))
-        return number
+        parent = self._open[-1].element
+        self.elements.append(Node(parent, tag, name, tag == "article" or self.elements[parent].in_article))
+        return len(self.elements) - 1
 
-    def _end_element(self) -> None:
+    def _end_innermost(self) -> None:
         if self._open[-1].tag in _BLOCKS:
             self._end_block()
-        element = self._open.pop()
-        self._open_tags[element.tag] -= 1
-        if element.is_furniture:
-            may_wrap = element.tag not in _FURNITURE - {"form"} and self._landmarks > element.landmarks_before
-            self._furniture.append((element.first_block, len(self.blocks), may_wrap))
+        ended = self._open.pop()
+        self._open_tags[ended.tag] -= 1
+        if ended.is_furniture:
+            has_landmark = ended.tag not in _FURNITURE - {"form"} and self._landmarks > ended.landmarks_before
+            if not (has_landmark and self.elements[ended.element].in_article):
+                self._furniture.append((ended.first_block, len(self.blocks), has_landmark))
 
     def _end_block(self) -> None:
         if self._text:
             if text := " ".join("".join(self._text).split()):
-                self.blocks.append(Block(self._open[-1].path, text, min(self._link_chars, len(text))))
+                element = self._open[-1].element
+                self.blocks.append(Block(element, self.elements[element].tag, text, min(self._link_chars, len(text))))
             self._text, self._link_chars = [], 0
+
+
+def _names_furniture(name: str) -> bool:
+    return bool(_FURNITURE_NAME.search(_LAYOUT_NAME.sub("", _WORD_JOINT.sub("-", name).lower())))

@@ -1,10 +1,11 @@
 """Extract the article from web pages by the text and punctuation ratios of their tag paths.
 
-The paragraphs of an article share a tag path, and that path holds long, well punctuated text, while menus
-and captions spread little text over many nodes. So text length and punctuation are added up per path, in
-all and per node. These four figures are smoothed over the tree of paths, so that headings and lists profit
-from the paragraphs beside them, and fused into one score. The nodes of paths that reach a threshold are
-the content. Links, and regions that the markup names as menus, adverts or comments, add nothing to a path.
+The paragraphs of an article share a tag path, and that path holds long, well punctuated text in one container.
+Menus spread little text over many nodes, and comments theirs over many containers. So text length and
+punctuation are added up per path: in all, per node and per container. The path that follows the headline counts
+more. These figures are smoothed over the tree of paths, so that headings and lists profit from the paragraphs
+beside them, and fused into one score. The nodes of paths that reach a threshold are the content. Links, and
+regions that the markup names as menus, adverts or comments, add nothing to a path.
 
 Each page is judged on its own, so nothing is shuffled.
 """
@@ -17,11 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.llm.columns import text_or_empty
-from finclose.llm.html_blocks import HEADINGS, PROSE, Block, TagPath, read_blocks
+from finclose.llm.html_blocks import HEADINGS, PROSE, SUBDIVISIONS, Block, Node, read_page
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
-# The share of a path's figures that reaches beyond the region of the page that it lies in.
+# The share of a path's figures that reaches into or out of a region of the page.
 _ACROSS_REGIONS = 0.2
+_LEAD_WEIGHT = 2.5
+# A block that is shorter than this and ends without a mark is a byline or a date, and no lead paragraph.
+_MIN_LEAD_CHARS = 100
 _MAX_LINK_SHARE = 0.5
 
 
@@ -31,51 +35,100 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are joined in
     page order by an empty line. A path is content if it scores at least ``threshold`` times the page's best.
 
-    A page that is null, empty or only furniture gives an empty text, and broken markup is read as far as it
-    goes. Every row is returned, repeated ones too. Columns of the two names are replaced and all others kept.
+    A page that is null, empty or only furniture gives an empty text. A page of any length is read whole, and
+    broken markup as far as it goes. Paths that tie are both content. Every row is returned, repeated ones too,
+    and no rows give no rows. Columns of the two names are replaced and all others kept.
     """
 
     @F.arrow_udf("string")
     def main_text(html: pa.Array) -> pa.Array:
-        return pa.array((_main_text(page.as_py(), threshold) for page in html), pa.string())
+        return pa.array((article_of(page.as_py(), threshold) for page in html), pa.string())
 
     extracted = pages.withColumn("text", main_text(text_or_empty("html")))
     return extracted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def _main_text(html: str, threshold: float) -> str:
-    paths, blocks = read_blocks(html)
-    blocks = [block for block in blocks if not block.is_furniture and not _is_link(block, paths[block.path])]
+def article_of(html: str, threshold: float) -> str:
+    """The main text of one page."""
+    title, elements, blocks = read_page(html)
+    blocks = [block for block in blocks if not block.is_furniture and not _is_link(block)]
     if not blocks:
         return ""
-    scores = _fused(_smoothed(_path_figures(len(paths), blocks), paths))
-    is_content = (scores > 0) & (scores >= threshold * scores[[block.path for block in blocks]].max())
-    return "\n\n".join(block.text for block in blocks if is_content[block.path])
+    headlines = [place for place, block in enumerate(blocks) if _may_be_headline(block, title)]
+    paths, path_numbers = _tag_paths(elements, [blocks[place].element for place in headlines])
+    on_path = [path_numbers[block.element] for block in blocks]
+    figures = _path_figures(len(paths), on_path, blocks, elements)
+    if headlines:
+        _favour_opening(figures, paths, on_path, blocks, headlines)
+    scores = _fused(_smoothed(figures, paths))[on_path]
+    is_content = (scores > 0) & (scores >= threshold * scores.max())
+    return "\n\n".join(block.text for block, wanted in zip(blocks, is_content.tolist(), strict=True) if wanted)
+
+
+def _is_link(block: Block) -> bool:
+    """Whether a block only leads elsewhere. A linked heading or paragraph can still belong to the article."""
+    return block.link_chars > _MAX_LINK_SHARE * len(block.text) and block.tag != "p" and block.tag not in HEADINGS
 
 
-def _is_link(block: Block, path: TagPath) -> bool:
-    """Whether a block only leads elsewhere. A linked heading or paragraph can still belong to the article."""
-    return block.link_chars > _MAX_LINK_SHARE * len(block.text) and path.tag != "p" and path.tag not in HEADINGS
+def _may_be_headline(block: Block, title: str) -> bool:
+    return block.tag == "h1" or (block.tag in HEADINGS and block.text in title and 3 * len(block.text) >= len(title))
+
+
+def _tag_paths(elements: list[Node], headlines: list[int]) -> tuple[list[Node], list[int]]:
+    """The tree of paths, and each element's path. Of nameless boxes, those around a headline are told from the rest."""
+    around_headline = set()
+    for number in headlines:
+        while (number := elements[number].parent) not in around_headline:
+            around_headline.add(number)
+    paths, path_numbers, known = [elements[0]], [0], {}
+    for number, (parent, tag, name, in_article) in enumerate(elements[1:], start=1):
+        stands_out = not name and tag in ("div", "td") and number in around_headline
+        path_numbers.append(known.setdefault((path_numbers[parent], tag, name, stands_out), len(paths)))
+        if path_numbers[-1] == len(paths):
+            paths.append(Node(path_numbers[parent], tag, name, in_article))
+    return paths, path_numbers
+
+
+def _path_figures(path_count: int, on_path: list[int], blocks: list[Block], elements: list[Node]) -> np.ndarray:
+    """For each path: text length and punctuation in all, per node and per container. A block's end is a mark."""
+    length = np.bincount(on_path, [len(block.text) - block.link_chars for block in blocks], path_count)
+    marks = np.bincount(on_path, [len(_PUNCTUATION.findall(block.text)) + 1 for block in blocks], path_count)
+    used = {(path, elements[block.element].parent) for path, block in zip(on_path, blocks, strict=True)}
+    nodes = np.maximum(np.bincount(on_path, minlength=path_count), 1)
+    containers = np.maximum(np.bincount([path for path, _ in used], minlength=path_count), 1)
+    return np.array([total / count for count in (1, nodes, containers) for total in (length, marks)]).T
+
+
+def _favour_opening(
+    figures: np.ndarray, paths: list[Node], on_path: list[int], blocks: list[Block], headlines: list[int]
+) -> None:
+    """Raise the paths of the headline, which is the last before the page's best text, and of the lead after it.
+
+    The headline gets the best figures of the page, or more than those if it opens an ``article`` element.
+    """
+    best_text = _fused(figures)[on_path].argmax()
+    headline = max((place for place in headlines if place <= best_text), default=headlines[0])
+    lead = next((place for place in range(headline + 1, len(blocks)) if _may_be_lead(blocks[place])), headline)
+    figures[on_path[lead]] *= _LEAD_WEIGHT
+    opens_article = lead != headline and all(paths[on_path[place]].in_article for place in (headline, lead))
+    figures[on_path[headline]] = figures[_fused(figures).argmax()] * (_LEAD_WEIGHT if opens_article else 1)
 
 
-def _path_figures(path_count: int, blocks: list[Block]) -> np.ndarray:
-    """For each path: its text length and punctuation, and both per node. The end of a block counts as a mark."""
-    numbers = [block.path for block in blocks]
-    nodes = np.maximum(np.bincount(numbers, minlength=path_count), 1)
-    length = np.bincount(numbers, [len(block.text) - block.link_chars for block in blocks], path_count)
-    punctuation = np.bincount(numbers, [len(_PUNCTUATION.findall(block.text)) + 1 for block in blocks], path_count)
-    return np.column_stack([length, punctuation, length / nodes, punctuation / nodes])
+def _may_be_lead(block: Block) -> bool:
+    is_prose = len(block.text) >= _MIN_LEAD_CHARS or bool(_PUNCTUATION.match(block.text[-1]))
+    return is_prose and block.tag not in HEADINGS
 
 
-def _smoothed(figures: np.ndarray, paths: list[TagPath]) -> np.ndarray:
-    """Give each path the best figures in reach. They fade on the way out of a region, but not within an article."""
+def _smoothed(figures: np.ndarray, paths: list[Node]) -> np.ndarray:
+    """Give each path the best figures in reach. They fade at the edge of a region, but not within an article."""
     smoothed = figures.copy()
-    below_root = list(enumerate(paths))[1:]
-    for number, path in reversed(below_root):
-        reach = 1.0 if path.in_article or path.tag in PROSE else _ACROSS_REGIONS
-        smoothed[path.parent] = np.maximum(smoothed[path.parent], reach * smoothed[number])
-    for number, path in below_root:
-        smoothed[number] = np.maximum(smoothed[number], smoothed[path.parent])
+    steps = [(number, path, path.tag in PROSE or paths[path.parent].in_article) for number, path in enumerate(paths)]
+    for number, path, is_open in reversed(steps[1:]):
+        outwards = smoothed[number] if is_open else _ACROSS_REGIONS * smoothed[number]
+        np.maximum(smoothed[path.parent], outwards, out=smoothed[path.parent])
+    for number, path, is_open in steps[1:]:
+        share = 1.0 if is_open or path.tag in SUBDIVISIONS else _ACROSS_REGIONS
+        np.maximum(smoothed[number], share * smoothed[path.parent], out=smoothed[number])
     return smoothed
 
 

@@ -5,10 +5,13 @@ import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from finclose.llm import queries
-from finclose.llm.html_extraction import extract_main_text
+from finclose.llm.html_extraction import article_of, extract_main_text
 from tests.llm.corpus import documents, with_clashing_columns
+from tests.llm.layouts import unnamed_page
 from tests.support import physical_plan, tuples
 
 FIRST = "The river rose overnight, and by morning, the lower town was cut off. Boats, it is said, were scarce."
@@ -23,6 +26,10 @@ PAGES = {
     f"<div id=post>{STORY}<div class=ad-slot>{SECOND}</div></div><div id=comments>{STORY * 9}</div>": [FIRST, SECOND],
     f"<body class=has-sidebar><form><div><h1>Flood</h1>{STORY}</div><nav>Top</nav></form>": ["Flood", FIRST, SECOND],
     f"<table><tr><td>{MENU}<td class=x>{FIRST}<br> <br>{SECOND}<tr><td>Imprint</table>": [FIRST, SECOND],
+    f"<article><div class=post-header><h1>Flood</h1></div>{STORY}<article>{STORY * 3}": ["Flood", FIRST, SECOND],
+    f"<div class='story with-ads'>{STORY}</div><div class=readerComments>{STORY * 9}</div>": [FIRST, SECOND],
+    f"<div>{STORY}<table class=x><tr><td>Depth<td>4 m</table><div>Buy now</div></div>": [FIRST, SECOND, "Depth", "4 m"],
+    f"<div class=x><p>{FIRST * 3}</div><article><h1>Flood</h1><p>Over.</article>": ["Flood", "Over."],
     "<p>Fish &amp; chips,\n  &lt;b&gt; <b>un<i>closed<br>caf&eacute; &#x1F600;<p>Next <a href=x>one</a>.": [
         "Fish & chips, <b> unclosed café 😀",
         "Next one.",
@@ -36,6 +43,8 @@ PAGES = {
     "": [],
     None: [],
 }
+SCRAPS = [f"<{slash}{tag}>" for tag in "a p h1 div td li article nav form title script".split() for slash in ("", "/")]
+SCRAPS += ["<br>", "<div class=ad>", "<!--", "<![x[", "<![", "<?", "<", ">", "&#x", "&#xD800;", "\x00", " ", "Text."]
 
 
 def pages(spark, sources: list):
@@ -48,6 +57,21 @@ def test_each_layout_gives_its_article(spark):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+def test_ratios_alone_find_the_article_where_the_markup_names_nothing(spark):
+    sources, articles = zip(*map(unnamed_page, range(1000, 1500)), strict=True)
+    rows = extract_main_text(pages(spark, sources)).orderBy("doc_id").collect()
+    found = [(row.text.split("\n\n"), article) for row, article in zip(rows, articles, strict=True)]
+    assert sum(blocks == article for blocks, article in found) >= 0.95 * len(found)
+    assert all(set(article) <= set(blocks) for blocks, article in found)
+
+
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from(SCRAPS), max_size=30))
+def test_any_jumble_of_markup_gives_trimmed_blocks(scraps):
+    text = article_of("".join(scraps), threshold=0.5)
+    assert all(block == " ".join(block.split()) for block in text.split("\n\n")) and text == text.strip()
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     extracted = extract_main_text(with_clashing_columns(pages(spark, ["<p>Hi", "<p>Hi"])))
     assert tuples(extracted.select("text", "row")) == [("Hi", "mine")] * 2

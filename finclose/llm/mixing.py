@@ -51,16 +51,18 @@ def plan_mix(
 
 
 def mix_sources(docs: DataFrame, plan: DataFrame, keep_unused: bool = False) -> DataFrame:
-    """Emit each row as often as a plan says, with its ``size``, ``source_size``, ``target`` and ``copy`` from 0.
+    """Emit each row as often as a plan says, with ``size``, ``source_size``, ``target``, ``copies`` and ``copy``.
 
-    With ``keep_unused``, a row that the mix does not take is returned once, with a null ``copy``. Repeated rows
-    each count and share their draw, a row without a ``doc_id`` draws by its text, and a source that the plan
-    lacks is not taken. Columns of the four names are replaced and all others kept.
+    A row's ``copies`` are numbered from 0. With ``keep_unused``, a row that the mix does not take is returned
+    once, with a null ``copy``. A text is taken whole however long it is, and a null or empty one is drawn like
+    any other. Repeated rows each count and share their draw, a row without a ``doc_id`` draws by its text, and
+    a source that the plan lacks is not taken. Columns of the five names are replaced and all others kept.
     """
     planned = spread_join(boxed(docs, **_measures()), plan, "source_key", "identity", "left")
+    drawn = planned.withColumn("copies", F.coalesce(_copies(F.col("seed")).cast("int"), F.lit(0)))
     emit = F.posexplode_outer if keep_unused else F.posexplode
-    copies = emit(F.array_repeat(F.lit(0), _copies(F.col("seed")).cast("int"))).alias("copy", "filler")
-    return unboxed(planned.select("*", copies), "size", "source_size", "target", "copy")
+    emitted = drawn.select("*", emit(F.array_repeat(F.lit(0), F.col("copies"))).alias("copy", "filler"))
+    return unboxed(emitted, "size", "source_size", "target", "copies", "copy")
 
 
 def _measures() -> dict[str, Column]:

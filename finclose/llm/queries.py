@@ -98,6 +98,6 @@ def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """How many words the mix takes from each document, beside the size and target of its source."""
     docs = read_corpus_table(spark, input_dir)
     mixed = mix_sources(docs, plan_mix(docs, SOURCE_WEIGHTS, MIX_BUDGET), keep_unused=True)
-    taken = (F.count("copy") * F.col("size")).alias("taken")
-    by_document = mixed.groupBy("doc_id", "source", "size", "source_size", "target").agg(taken)
-    return by_document.select("doc_id", "size", "source_size", "target", "taken", "source")
+    last_copies = mixed.where("copy IS NULL OR copy = copies - 1")
+    taken = (F.coalesce(F.col("copy") + 1, F.lit(0)) * F.col("size")).alias("taken")
+    return last_copies.select("doc_id", "size", "source_size", "target", taken, "source")

@@ -64,3 +64,8 @@ def test_the_job_comes_near_every_target_without_python(spark, sample_books, sam
     assert all((row.source_size, row.target) == pytest.approx((sizes[row.source], targets[row.source])) for row in rows)
     assert taken == pytest.approx(targets, rel=0.05)
     assert "Python" not in physical_plan(mix)
+
+
+def test_the_job_reports_each_repeated_row_on_its_own(spark, tmp_path):
+    documents(spark, ["a b"] * 3, [7] * 3, source=[None] * 3).write.parquet(str(tmp_path / "documents.parquet"))
+    assert tuples(queries.source_mix(spark, str(tmp_path)).select("size", "taken")) in ([(2, 2)] * 3, [(2, 4)] * 3)

@@ -6,9 +6,10 @@
 3. In each block, an R-tree over the documents' count vectors bounds the overlaps. The pairs that survive
    are verified on the shingles themselves.
 
-A block of near copies would give a quadratic number of pairs. So at first a single scout per block searches
-its tree, which connects nearly all of them. In the last round, every document outside its block's largest
-component searches, which leaves no link between two components untried. Large blocks are cut into cells.
+A block of near copies has a quadratic number of links, and classes do not need them all. So at first a single
+scout per block searches its tree, which connects nearly all of them. In the last round, every document outside
+its block's largest component searches, which leaves no link between two components untried. Large blocks are cut
+into cells.
 """
 
 import itertools
@@ -16,12 +17,13 @@ import math
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,8 +34,10 @@ from finclose.llm.components import LINKS, connected_components
 from finclose.llm.count_tree import CountTree, Points, is_similar
 from finclose.llm.spreading import into_cells, join_groups, stored_steps
 from finclose.llm.words import Words, window_hashes, window_starts
+from finclose.operators.joins import spread_join
 from finclose.sources.workspace import Store, empty_frame, materialize
 
+TILE = 512
 _COUNT_GROUPS = 64
 # With no more pairs than this left per document and block, trying them all is cheaper than another scout.
 _FEW_PAIRS = 64
@@ -50,8 +54,25 @@ _PROFILES = pa.schema(
 )
 
 
+class SimilarPairs(NamedTuple):
+    """A complete similarity join, in which documents with equal sets are not expanded into pairs."""
+
+    members: DataFrame
+    """For each document: ``doc_id``, ``n_shingles``, its set's ``representative`` and its ``n_links``."""
+    pairs: DataFrame
+    """Every link between two representatives: ``first_id``, the larger ``second_id`` and their ``similarity``."""
+
+
+class _Index(NamedTuple):
+    threshold: Fraction
+    profiles: DataFrame
+    sets: DataFrame
+    """For each different set that can link: its ``digest``, its representative ``node`` and its ``group_size``."""
+    points: DataFrame
+
+
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = 512, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -61,25 +82,43 @@ def near_duplicate_classes(
 
     A text that is null or has no word links with nothing. Rows that repeat a ``doc_id`` are one document, with
     the first of their texts in byte order. A row without an id links with nothing and has a null component.
-    Other columns are ignored, and no rows give no rows.
+    A text of any length counts whole. Other columns are ignored, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or shingle_words < 1:
-        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
-    exact_threshold = Fraction(threshold).limit_denominator(10**6)
-    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    survey = partial(_ShingleSets, shingle_words, exact_threshold)
     with stored_steps(docs.sparkSession) as store:
-        profiles = store(take_census(texts, survey, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
-        equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest")
-        sets = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("group_size")))
-        linkable = profiles.where("counts IS NOT NULL").withColumnRenamed("doc_id", "node")
-        points = store(linkable.select("node", "n_shingles", "counts", "blocks").join(sets, "node", "left_semi"))
-        components = _link(points, linkable.select("node", "n_shingles", "shared"), exact_threshold, tile, store)
-        classes = join_groups(profiles, store(sets.join(components, "node", "left")), "digest", "doc_id", "left")
+        index = _build_index(docs, threshold, shingle_words, shard_bytes, store)
+        sets = store(index.sets.join(_components(index, tile, store), "node", "left"))
+        classes = join_groups(index.profiles, sets, "digest", "doc_id", "left")
         component = F.coalesce("parent", "node", "doc_id").alias("component_id")
         return materialize(classes.select("doc_id", "n_shingles", component))
 
 
+def similar_pairs(
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int = SHARD_BYTES
+) -> SimilarPairs:
+    """Return every link between different sets, and for each document how many others it links with.
+
+    Sets, links and odd rows are as in ``near_duplicate_classes``. Prefer that function where classes are enough:
+    here the work is at least the number of links, which is quadratic in the size of a group of near copies.
+    """
+    with stored_steps(docs.sparkSession) as store:
+        index = _build_index(docs, threshold, shingle_words, shard_bytes, store)
+        members = _block_members(index, empty_frame(docs.sparkSession, LINKS))
+        members = join_groups(members, store(_undecided_blocks(members, 0)), "block", "node")
+        candidates = store(_candidates(members, F.lit(True), F.col("group_size"), index.threshold, tile))
+        links = materialize(_verified(candidates, index, only_spanning=False))
+        ends = links.selectExpr("stack(2, node, parent, parent, node) AS (own, node)")
+        linked = spread_join(ends, index.sets, "node", "own").groupBy(F.col("own").alias("node"))
+        sets = store(index.sets.join(linked.agg(F.sum("group_size").alias("n_links")), "node", "left"))
+        counted = join_groups(index.profiles, sets, "digest", "doc_id", "left").selectExpr(
+            "doc_id",
+            "n_shingles",
+            "coalesce(node, doc_id) AS representative",
+            "coalesce(n_links, 0) + coalesce(group_size - 1, 0) AS n_links",
+        )
+        pairs = links.selectExpr("parent AS first_id", "node AS second_id", "similarity")
+        return SimilarPairs(materialize(counted), pairs)
+
+
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
@@ -91,30 +130,46 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return unboxed(kept.withColumn("repeat", repeat).where("repeat = 1")).union(docs.where("doc_id IS NULL"))
 
 
-def _link(points: DataFrame, shingles: DataFrame, threshold: Fraction, tile: int, store: Store) -> DataFrame:
+def _build_index(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes: int, store: Store) -> _Index:
+    if not 0 < threshold <= 1 or shingle_words < 1:
+        raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
+    exact_threshold = Fraction(threshold).limit_denominator(10**6)
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    survey = partial(_ShingleSets, shingle_words, exact_threshold)
+    profiles = store(take_census(texts, survey, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
+    equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest")
+    sets = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("group_size")))
+    linkable = profiles.where("counts IS NOT NULL").selectExpr("doc_id AS node", "n_shingles", "counts", "blocks")
+    return _Index(exact_threshold, profiles, sets, store(linkable.join(sets, "node", "left_semi")))
+
+
+def _components(index: _Index, tile: int, store: Store) -> DataFrame:
     """Search and verify in rounds, and return the components of all links."""
-    links = components = empty_frame(points.sparkSession, LINKS)
+    links = components = empty_frame(index.points.sparkSession, LINKS)
     pairs_before = math.inf
     for round_number in itertools.count():
-        members = points.join(components, "node", "left").select(
-            "node", F.coalesce("parent", "node").alias("component"), "n_shingles", "counts", F.inline("blocks")
-        )
+        members = _block_members(index, components)
         blocks = store(_undecided_blocks(members, round_number))
         pairs, places = blocks.agg(F.sum(F.col("outsiders") * 1.0 * F.col("group_size")), F.sum("group_size")).first()
         if pairs is None:
             return components
         is_last = round_number > 0 and (pairs <= _FEW_PAIRS * places or pairs > pairs_before / 2)
-        is_probe = F.expr("component != largest" if is_last else "node = scout")
+        is_probe, probes = map(F.expr, ("component != largest", "outsiders") if is_last else ("node = scout", "1"))
         members = join_groups(members, blocks, "block", "node")
-        members = members.withColumns({"is_probe": is_probe, "is_target": F.lit(True)})
-        cells = into_cells(members, "node", F.col("outsiders") if is_last else F.lit(1), F.col("group_size"), tile)
-        links = links.union(store(_verified(store(_candidates(cells, threshold)), shingles, threshold)))
+        candidates = store(_candidates(members, is_probe, probes, index.threshold, tile))
+        links = links.union(store(_verified(candidates, index, only_spanning=True).drop("similarity")))
         components = connected_components(links, store)
         if is_last:
             return components
         pairs_before = pairs
 
 
+def _block_members(index: _Index, components: DataFrame) -> DataFrame:
+    component = F.coalesce("parent", "node").alias("component")
+    points = index.points.join(components, "node", "left")
+    return points.select("node", component, "n_shingles", "counts", F.inline("blocks"))
+
+
 def _undecided_blocks(members: DataFrame, round_number: int) -> DataFrame:
     """The blocks with several components. The first scout is the least unusual document, later ones are random."""
     unusual = F.xxhash64("node", "block", F.lit(round_number)) if round_number else F.expr("-reach / n_shingles")
@@ -130,21 +185,25 @@ def _undecided_blocks(members: DataFrame, round_number: int) -> DataFrame:
     return blocks.where("outsiders > 0")
 
 
-def _candidates(cells: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that survive the trees, each with the cell of the rarest block that found it."""
+def _candidates(members: DataFrame, is_probe: Column, probes: Column, threshold: Fraction, tile: int) -> DataFrame:
+    """The pairs that survive when so many probes search each block, with the cell of the rarest that found each."""
+    members = members.withColumns({"is_probe": is_probe, "is_target": F.lit(True)})
+    cells = into_cells(members, "node", probes, F.col("group_size"), tile)
     found = cells.mapInArrow(partial(_search, threshold), f"{LINKS}, block long, cell long")
     return found.groupBy("node", "parent").agg(F.min_by("cell", "block").alias("cell"))
 
 
-def _verified(candidates: DataFrame, shingles: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(candidates: DataFrame, index: _Index, only_spanning: bool) -> DataFrame:
     """Verify cell by cell, so that a document's shingles travel once per cell and not once per pair."""
     needed = candidates.select(F.col("cell").alias("needed_in"), F.explode(F.array("node", "parent")).alias("node"))
-    sets = needed.distinct().join(shingles, "node")
+    shingles = index.profiles.where("counts IS NOT NULL").selectExpr("doc_id AS node", "n_shingles", "shared")
+    sets, threshold = needed.distinct().join(shingles, "node"), index.threshold
 
     def verify(pairs: pa.Table, documents: pa.Table) -> pa.Table:
-        return _spanning_links(pairs, documents, threshold)
+        return _links_among(pairs, documents, threshold, only_spanning)
 
-    return candidates.select("*").groupBy("cell").cogroup(sets.groupBy("needed_in")).applyInArrow(verify, LINKS)
+    cells = candidates.select("*").groupBy("cell").cogroup(sets.groupBy("needed_in"))
+    return cells.applyInArrow(verify, f"{LINKS}, similarity double")
 
 
 def _search(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,22 +229,23 @@ def _search(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
             )
 
 
-def _spanning_links(pairs: pa.Table, documents: pa.Table, threshold: Fraction) -> pa.Table:
-    """The similar pairs, but for those whose documents are connected already."""
+def _links_among(pairs: pa.Table, documents: pa.Table, threshold: Fraction, only_spanning: bool) -> pa.Table:
+    """The similar pairs. With ``only_spanning``, those whose documents are connected already are passed over."""
     sets = {row["node"]: (row["n_shingles"], np.frombuffer(row["shared"], np.uint64)) for row in documents.to_pylist()}
     connected = {node: {node} for node in sets}
-    is_link = np.zeros(len(pairs), bool)
+    similarity = np.zeros(len(pairs))
     for place, (one, other) in enumerate(zip(pairs["node"].to_pylist(), pairs["parent"].to_pylist(), strict=True)):
         if connected[one] is connected[other]:
             continue
         (size, shingles), (other_size, other_shingles) = sets[one], sets[other]
         overlap = np.count_nonzero(shingles.take(shingles.searchsorted(other_shingles), mode="clip") == other_shingles)
         if is_similar(overlap, size + other_size, threshold):
-            is_link[place] = True
+            similarity[place] = overlap / (size + other_size - overlap)
+        if similarity[place] and only_spanning:
             smaller, larger = sorted((connected[one], connected[other]), key=len)
             larger |= smaller
             connected.update(dict.fromkeys(smaller, larger))
-    return pairs.filter(is_link).select(["node", "parent"])
+    return pairs.select(["node", "parent"]).append_column("similarity", [similarity]).filter(similarity > 0)
 
 
 class _ShingleSets:

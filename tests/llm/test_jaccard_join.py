@@ -1,6 +1,7 @@
 """The Jaccard join finds exactly the classes that comparing all pairs finds."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 from itertools import combinations, product
 
@@ -10,21 +11,26 @@ import pytest
 from finclose.llm import queries
 from finclose.llm.components import connected_components
 from finclose.llm.count_tree import CountTree, Points
-from finclose.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes
+from finclose.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from finclose.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_linked, with_clashing_columns, words_of
 from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 
-def classes_by_all_pairs(texts: list, percent: int = 75, width: int = 5) -> list[tuple]:
-    def shingles(text: str | None) -> set:
-        words = [word.encode().lower() for word in words_of(text)]
-        return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+def shingles(text: str | None, width: int = 5) -> set:
+    words = [word.encode().lower() for word in words_of(text)]
+    return {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, bool(words)))}
+
 
-    sets = dict(enumerate(map(shingles, texts)))
-    pairs = ((one, other) for one, other in combinations(sets, 2) if sets[one])
-    links = [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
-    return [(number, len(sets[number]), first) for number, first in smallest_linked(sets, links).items()]
+def links_by_all_pairs(sets: list[set], percent: int = 75) -> list[tuple[int, int]]:
+    pairs = ((one, other) for one, other in combinations(range(len(sets)), 2) if sets[one])
+    return [(a, b) for a, b in pairs if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+
+
+def classes_by_all_pairs(texts: list, percent: int = 75, width: int = 5) -> list[tuple]:
+    sets = [shingles(text, width) for text in texts]
+    firsts = smallest_linked(range(len(sets)), links_by_all_pairs(sets, percent))
+    return [(number, len(sets[number]), first) for number, first in firsts.items()]
 
 
 def edited_copies(seed: int, count: int) -> list[str]:
@@ -48,6 +54,18 @@ def test_classes_equal_those_of_all_pairs(spark, percent, width, tile):
     assert_same_rows(tuples(classes), classes_by_all_pairs(texts, percent, width))
 
 
+def test_pairs_and_link_counts_equal_those_of_all_pairs(spark):
+    texts = ODD_TEXTS * 2 + edited_copies(3, 300)
+    sets = list(map(shingles, texts))
+    links, firsts = links_by_all_pairs(sets), [sets.index(own) if own else n for n, own in enumerate(sets)]
+    members, pairs = similar_pairs(documents(spark, texts), tile=8, shard_bytes=8000)
+    counts = Counter(number for link in links for number in link)
+    assert_same_rows(tuples(members), [(n, len(own), firsts[n], counts[n]) for n, own in enumerate(sets)])
+    between = [(a, b) for a, b in links if (firsts[a], firsts[b]) == (a, b)]
+    assert_same_rows(tuples(pairs), [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in between])
+    assert all(rows.collect() == [] for rows in similar_pairs(documents(spark, [])))
+
+
 def test_a_similarity_of_exactly_the_threshold_links_and_whole_texts_count(spark):
     short, other, long = prose(1, 8), prose(2, 104), prose(3, 60_000)
     texts = [short, short[:7], other, other[:78], long, long[:30_000] + prose(4, 30_000), ["New"] + long[1:]]

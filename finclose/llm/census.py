@@ -13,11 +13,12 @@ from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finclose.llm.arrays import from_blobs, numbered, ranges, run_bounds, to_blobs
+from finclose.session import shuffle_partitions
 
 SHARD_BYTES = 4 * 2**20
 _BYTES_PER_ROW = 64
@@ -51,8 +52,10 @@ def take_census(
     It is called once to report and once to finish, since that is cheaper than storing a hash of every window.
     """
     (size,) = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()
-    shard_count = max(math.ceil((size or 0) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    shard_number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shard_count))
+    needed = max(math.ceil((size or 0) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    task_count = min(needed, shuffle_partitions(docs.sparkSession))
+    shard_count = task_count * math.ceil(needed / task_count)
+    shard_number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shard_count)).cast("int")
 
     def surveyed(rows: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
         shard = survey(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
@@ -65,8 +68,8 @@ def take_census(
         bounds = run_bounds(buckets)
         return pa.table(
             {
-                "bucket": buckets[bounds[:-1]].astype(np.int64),
-                "shard": np.full(len(bounds) - 1, rows["shard"][0].as_py()),
+                "bucket": buckets[bounds[:-1]].astype(np.int32),
+                "shard": pa.repeat(rows["shard"][0], len(bounds) - 1),
                 "first_entry": bounds[:-1],
                 "keys": to_blobs(shard.keys[order], bounds),
                 "values": to_blobs(shard.values[order], bounds),
@@ -82,12 +85,16 @@ def take_census(
         totals[order[from_blobs(answers["entries"], np.uint32)[0]]] = from_blobs(answers["totals"], np.int64)[0]
         return shard.finish(totals)
 
-    def shards():
-        return docs.withColumn("shard", shard_number).groupBy("shard")
+    def dealt(rows: DataFrame, number: str) -> GroupedData:
+        """Every task gets as many groups as any other. Hashing so few would give some three times their share."""
+        return rows.repartitionById(task_count, number).groupBy(number)
 
-    reports = shards().applyInArrow(report, "bucket long, shard long, first_entry long, keys binary, values binary")
-    answers = reports.groupBy("bucket").applyInArrow(answer, "shard long, entries binary, totals binary")
-    return shards().cogroup(answers.groupBy("shard")).applyInArrow(finish, schema)
+    def shards() -> GroupedData:
+        return dealt(docs.withColumn("shard", shard_number), "shard")
+
+    reports = shards().applyInArrow(report, "bucket int, shard int, first_entry long, keys binary, values binary")
+    answers = dealt(reports, "bucket").applyInArrow(answer, "shard int, entries binary, totals binary")
+    return shards().cogroup(dealt(answers, "shard")).applyInArrow(finish, schema)
 
 
 def _answer(reports: pa.Table, key_type: type, combine: np.ufunc) -> pa.Table:

@@ -40,7 +40,7 @@ from finclose.sources.workspace import Store, empty_frame, materialize
 TILE = 512
 _COUNT_GROUPS = 64
 # With no more pairs than this left per document and block, trying them all is cheaper than another scout.
-_FEW_PAIRS = 64
+_FEW_PAIRS = 512
 _BLOCK = pa.struct({"block": pa.int64(), "previous_block": pa.int64(), "reach": pa.int64()})
 _PROFILES = pa.schema(
     {

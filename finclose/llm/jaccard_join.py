@@ -37,7 +37,7 @@ from finclose.llm.words import Words, window_hashes, window_starts
 from finclose.operators.joins import spread_join
 from finclose.sources.workspace import Store, empty_frame, materialize
 
-TILE = 512
+TILE = 256
 _COUNT_GROUPS = 64
 # With no more pairs than this left per document and block, trying them all is cheaper than another scout.
 _FEW_PAIRS = 512

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from finclose.llm.arrays import bounds_of, from_blobs, numbered, run_bounds, whole_groups
+from finclose.llm.arrays import bounds_of, from_blobs, numbered, run_bounds, scramble, whole_groups
 from finclose.llm.census import SHARD_BYTES, take_census
 from finclose.llm.columns import boxed, text_or_empty, unboxed
 from finclose.llm.components import LINKS, connected_components
@@ -41,6 +41,9 @@ TILE = 256
 _COUNT_GROUPS = 64
 # With no more pairs than this left per document and block, trying them all is cheaper than another scout.
 _FEW_PAIRS = 512
+# Pairs are verified in lots. Each side of a lot has about this many shingles at most, and this many documents.
+_LOT_SHINGLES = 2**20
+_LOT_DOCUMENTS = 32
 _BLOCK = pa.struct({"block": pa.int64(), "previous_block": pa.int64(), "reach": pa.int64()})
 _PROFILES = pa.schema(
     {
@@ -186,24 +189,24 @@ def _undecided_blocks(members: DataFrame, round_number: int) -> DataFrame:
 
 
 def _candidates(members: DataFrame, is_probe: Column, probes: Column, threshold: Fraction, tile: int) -> DataFrame:
-    """The pairs that survive when so many probes search each block, with the cell of the rarest that found each."""
+    """The pairs that survive when so many probes search each block, with the lot of the rarest that found each."""
     members = members.withColumns({"is_probe": is_probe, "is_target": F.lit(True)})
     cells = into_cells(members, "node", probes, F.col("group_size"), tile)
-    found = cells.mapInArrow(partial(_search, threshold), f"{LINKS}, block long, cell long")
-    return found.groupBy("node", "parent").agg(F.min_by("cell", "block").alias("cell"))
+    found = cells.mapInArrow(partial(_search, threshold), f"{LINKS}, block long, lot long")
+    return found.groupBy("node", "parent").agg(F.min_by("lot", "block").alias("lot"))
 
 
 def _verified(candidates: DataFrame, index: _Index, only_spanning: bool) -> DataFrame:
-    """Verify cell by cell, so that a document's shingles travel once per cell and not once per pair."""
-    needed = candidates.select(F.col("cell").alias("needed_in"), F.explode(F.array("node", "parent")).alias("node"))
+    """Verify lot by lot, so that a document's shingles travel once per lot and not once per pair."""
+    needed = candidates.select(F.col("lot").alias("needed_in"), F.explode(F.array("node", "parent")).alias("node"))
     shingles = index.profiles.where("counts IS NOT NULL").selectExpr("doc_id AS node", "n_shingles", "shared")
     sets, threshold = needed.distinct().join(shingles, "node"), index.threshold
 
     def verify(pairs: pa.Table, documents: pa.Table) -> pa.Table:
         return _links_among(pairs, documents, threshold, only_spanning)
 
-    cells = candidates.select("*").groupBy("cell").cogroup(sets.groupBy("needed_in"))
-    return cells.applyInArrow(verify, f"{LINKS}, similarity double")
+    lots = candidates.select("*").groupBy("lot").cogroup(sets.groupBy("needed_in"))
+    return lots.applyInArrow(verify, f"{LINKS}, similarity double")
 
 
 def _search(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,6 +217,7 @@ def _search(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
         counts = from_blobs(rows["counts"], np.int32)[0].reshape(len(rows), _COUNT_GROUPS)
         points = Points(*(rows[name].to_numpy() for name in ("cell", "component", "n_shingles", "reach")), counts)
         probes, targets = (np.flatnonzero(rows[name].to_numpy()) for name in ("probe_here", "target_here"))
+        sides = _lot_sides(node, points)
         for asking, found in CountTree(points.take(targets)).search(points.take(probes), threshold):
             one, other = probes[asking], targets[found]
             met_before = (previous[one] == previous[other]) & (previous[one] != block[one])
@@ -224,11 +228,19 @@ def _search(threshold: Fraction, batches: Iterator[pa.RecordBatch]) -> Iterator[
                     "node": np.maximum(node[one], node[other]),
                     "parent": np.minimum(node[one], node[other]),
                     "block": block[one],
-                    "cell": points.cell[one],
+                    "lot": (scramble(sides[one]) + sides[other]).view(np.int64),
                 }
             )
 
 
+def _lot_sides(node: np.ndarray, points: Points) -> np.ndarray:
+    """Cut the rows into runs of bounded size, and give each row a name for its run."""
+    weights = np.maximum(points.size, _LOT_SHINGLES // _LOT_DOCUMENTS)
+    bounds = run_bounds(bounds_of(weights)[:-1] // _LOT_SHINGLES)
+    names = scramble(node.view(np.uint64)) ^ points.cell.view(np.uint64)
+    return np.repeat(names[bounds[:-1]], np.diff(bounds))
+
+
 def _links_among(pairs: pa.Table, documents: pa.Table, threshold: Fraction, only_spanning: bool) -> pa.Table:
     """The similar pairs. With ``only_spanning``, those whose documents are connected already are passed over."""
     sets = {row["node"]: (row["n_shingles"], np.frombuffer(row["shared"], np.uint64)) for row in documents.to_pylist()}

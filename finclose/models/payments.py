@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.columns import all_present
 from finclose.functions.money import total
-from finclose.functions.periods import month_end, month_index, month_closed_on, period_at, period_label
+from finclose.functions.periods import month_closed_on, month_end, month_index, period_at, period_label
 from finclose.operators.invoices import distinct_invoices
 from finclose.operators.joins import spread_join
 from finclose.operators.open_items import open_at_month_ends

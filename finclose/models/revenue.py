@@ -93,7 +93,8 @@ def _fit(past: DataFrame) -> DataFrame:
     """Each centre's ``level`` at the cutoff, yearly ``growth``, and ``season`` for each ``phase`` of the year.
 
     A month counts less the further the trend has moved since. Months in which a centre had no revenue are
-    left out, so a late start or a pause is no season.
+    left out, so a late start or a pause is no season. Seasons are relative to the mean of a centre's phases, so
+    they compare between centres whose histories end in different months.
     """
     centre, weight = Window.partitionBy("profit_centre"), F.col("weight")
     detrended = {
@@ -104,9 +105,9 @@ def _fit(past: DataFrame) -> DataFrame:
     phases = materialize(
         past.join(_yearly_growth(past), "profit_centre")
         .withColumns(detrended)
-        .withColumn("usual", ratio(F.sum("flat").over(centre), F.sum("months").over(centre)) * F.col("months"))
         .groupBy("profit_centre", "growth", "phase")
-        .agg(*(F.sum(name).alias(name) for name in ("flat", "usual", "postings", "months")))
+        .agg(*(F.sum(name).alias(name) for name in detrended))
+        .withColumn("usual", F.avg(ratio("flat", "months")).over(centre) * F.col("months"))
     )
     firm = phases.where("usual > 0").groupBy("phase").agg(ratio(F.sum("flat"), F.sum("usual")).alias("firm"))
     own = F.when(F.col("usual") > 0, ratio("flat", "usual"))

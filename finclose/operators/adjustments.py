@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.ageing import ageing_bucket
 from finclose.functions.money import TOTAL, or_zero, ratio, total
-from finclose.functions.periods import month_end, month_index, month_closed_on, month_start
+from finclose.functions.periods import month_closed_on, month_end, month_index, month_start
 from finclose.operators.invoices import distinct_invoices
 from finclose.operators.journal import distinct_postings, expense_postings
 from finclose.operators.open_items import open_at_month_ends
@@ -40,8 +40,8 @@ def bad_debt_provision(invoices: DataFrame, as_of: date, loss_after_months: int,
     """The loss to expect on what is open on ``as_of``, the last day of a month, by centre and ageing bucket.
 
     A bucket's ``loss_rate`` is the share of its amount at earlier month ends that was still unpaid
-    ``loss_after_months`` later, over the last ``history_months`` month ends whose outcome is known. Rate
-    and provision are null for a bucket without history.
+    ``loss_after_months`` later, over the last ``history_months`` month ends whose outcome is known. A bucket
+    without history prudently takes the highest rate of the others. If none has any, all provisions are null.
     """
     now = month_closed_on(as_of)
     last_known = now - loss_after_months
@@ -59,7 +59,8 @@ def bad_debt_provision(invoices: DataFrame, as_of: date, loss_after_months: int,
         .agg(ratio(F.sum("lost_amt"), F.sum("open_amt")).alias("loss_rate"))
     )
     provision = (F.col("open_amt") * F.col("loss_rate")).alias("provision")
-    open_now = aged.where(F.col("month") == now).join(rates, "bucket", "left")
+    rate = F.coalesce("loss_rate", rates.agg(F.max("loss_rate")).scalar())
+    open_now = aged.where(F.col("month") == now).join(rates, "bucket", "left").withColumn("loss_rate", rate)
     return open_now.select("profit_centre", "bucket", "open_amt", "loss_rate", provision)
 
 

@@ -10,13 +10,14 @@ WITH month_ends AS (
     JOIN month_ends ON post_date <= month_end AND (paid_date IS NULL OR paid_date > month_end)
     WHERE due_date IS NOT NULL AND invoice_amt > 0
 ), rates AS (
-    SELECT bucket, coalesce(sum(invoice_amt) FILTER (is_lost), 0)::DOUBLE / sum(invoice_amt)::DOUBLE AS loss_rate
+    SELECT bucket, coalesce(sum(invoice_amt) FILTER (is_lost), 0)::DOUBLE / sum(invoice_amt)::DOUBLE AS rate
     FROM open_items
     WHERE month_end <= DATE '2023-12-31'
     GROUP BY bucket
 )
-SELECT profit_centre, bucket, sum(invoice_amt) AS open_amt, loss_rate, open_amt * loss_rate AS provision
-FROM open_items
+SELECT profit_centre, bucket, sum(invoice_amt) AS open_amt,
+       coalesce(rate, highest_rate) AS loss_rate, open_amt * loss_rate AS provision
+FROM (SELECT *, (SELECT max(rate) FROM rates) AS highest_rate FROM open_items)
 LEFT JOIN rates USING (bucket)
 WHERE month_end = DATE '2024-12-31'
-GROUP BY profit_centre, bucket, loss_rate
+GROUP BY profit_centre, bucket, rate, highest_rate

@@ -21,7 +21,7 @@ def test_only_unbroken_expense_that_stops_in_the_closing_month_is_accrued(spark)
     assert tuples(missing_accruals(gl, date(2024, 2, 29), 3)) == [("1000", "6_stopped", None, Decimal("-100.33"))]
 
 
-def test_the_provision_applies_each_bucket_past_loss_rate(spark):
+def test_the_provision_applies_past_loss_rates_and_leaves_out_no_bucket(spark):
     fields = ("invoice_no", "post_date", "due_date", "paid_date", "invoice_amt")
     bills = [
         ("paid in time", "2024-01-05", "2024-02-05", "2024-03-31", 300),
@@ -30,7 +30,9 @@ def test_the_provision_applies_each_bucket_past_loss_rate(spark):
     ]
     invoices = frame(spark, INVOICES, [dict(zip(fields, bill, strict=True)) for bill in bills])
     provision = bad_debt_provision(invoices, date(2024, 3, 31), loss_after_months=2, history_months=12)
-    assert_same_rows(tuples(provision), [(None, "current", 1000, 0.25, 250.0), (None, "days_31_60", 100, None, None)])
+    assert_same_rows(tuples(provision), [(None, "current", 1000, 0.25, 250.0), (None, "days_31_60", 100, 0.25, 25.0)])
+    too_young = bad_debt_provision(invoices, date(2024, 3, 31), loss_after_months=6, history_months=12)
+    assert [row.provision for row in too_young.collect()] == [None, None]
 
 
 def test_a_code_is_suggested_only_if_exactly_one_listed_code_fits(spark):

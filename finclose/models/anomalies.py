@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from finclose.functions.columns import first_label
 from finclose.functions.money import round_half_even
-from finclose.operators.joins import broadcast_if_small
+from finclose.operators.joins import spread_join
 from finclose.operators.journal import distinct_postings
 from finclose.sources.workspace import materialize
 
@@ -25,10 +25,11 @@ def posting_anomaly_scores(journal: DataFrame) -> DataFrame:
     bands = _bands()
     traits = ("gl_account", "cost_centre", "profit_centre", "doc_type", *bands)
     documents = materialize(distinct_postings(journal.withColumns(bands), "amount_lc", *traits))
-    model = broadcast_if_small(materialize(_surprises(documents, traits)))
+    model = materialize(_surprises(documents, traits))
     scored = documents
     for trait in traits:
-        looked_up = scored.withColumn("event", _event(trait)).join(model, "event")
+        scored, stored = (rows.withColumn("event", _event(trait)) for rows in (scored, documents))
+        looked_up = spread_join(scored, model, "event", spread_by="doc_no", keys_from=stored)
         scored = looked_up.withColumnRenamed("bits", f"{trait}_bits")
     bits = {trait: F.col(f"{trait}_bits") for trait in traits}
     return scored.withColumn("most", F.greatest(*bits.values())).select(

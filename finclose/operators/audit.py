@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from finclose.functions.columns import all_present, first_label
 from finclose.functions.money import difference, from_cents, or_zero, to_cents, total
 from finclose.functions.periods import PERIOD_KEYS, period_label
-from finclose.operators.joins import broadcast_if_small
+from finclose.operators.joins import spread_join
 from finclose.operators.journal import (
     dated_postings,
     distinct_postings,
@@ -105,13 +105,12 @@ def posting_outliers(gl: DataFrame, deviations: int) -> DataFrame:
     size = F.abs(to_cents("amount_lc"))
     postings = gl.where(all_present("gl_account", "amount_lc")).withColumn("size", size)
     sizes = materialize(distinct_postings(postings, "gl_account", "size").drop("doc_no"))
-    medians = lower_medians(sizes, "gl_account", F.col("size"))
-    typical = broadcast_if_small(medians.withColumnRenamed("median", "typical"))
+    typical = lower_medians(sizes, "gl_account", F.col("size")).withColumnRenamed("median", "typical")
     excess = F.col("size") - F.col("typical")
-    spread = lower_medians(sizes.join(typical, "gl_account"), "gl_account", F.abs(excess))
+    spread = lower_medians(spread_join(sizes, typical, "gl_account", "size"), "gl_account", F.abs(excess))
+    limits = materialize(typical.join(spread.where("median > 0"), "gl_account"))
     outliers = (
-        postings.join(typical, "gl_account")
-        .join(broadcast_if_small(spread.where("median > 0")), "gl_account")
+        spread_join(postings, limits, "gl_account", "doc_no")
         .where(excess > F.try_multiply("median", F.lit(deviations)))
         .withColumns({"median_size": from_cents("typical"), "median_deviation": from_cents("median")})
     )

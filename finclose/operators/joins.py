@@ -21,14 +21,17 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+def spread_join(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", keys_from: DataFrame | None = None
+) -> DataFrame:
     """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
 
-    A small table is broadcast. Otherwise one pass over ``rows``, which should be stored, finds the hot keys.
+    A small table is broadcast. Otherwise one pass over ``rows`` finds the hot keys. Unless ``rows`` is stored,
+    ``keys_from`` should name a frame with the same keys that is cheaper to read.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    (frequent,) = rows.freqItems([key], _HOT_SHARE).first()
+    (frequent,) = (rows if keys_from is None else keys_from).freqItems([key], _HOT_SHARE).first()
     return salted_join(rows, table, key, spread_by, frequent, how)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from finclose.operators.joins import broadcast_if_small
+from finclose.operators.joins import spread_join
 from finclose.sources.workspace import materialize
 
 # About 1,400 bins of the first histogram cover all bigints, each 3% wider than the one before.
@@ -23,7 +23,7 @@ def lower_medians(rows: DataFrame, key: str, value: Column, bins: int = 2**20) -
     coarse = _histogram(values, [key], F.floor(F.log1p("value") * _BINS_PER_LOG_UNIT))
     ranges = _bin_holding_position(coarse.withColumn("position", middle), key)
     while not ranges.where("low < high").isEmpty():
-        inside = values.join(broadcast_if_small(ranges), key).where("value BETWEEN low AND high")
+        inside = spread_join(values, ranges, key, "value").where("value BETWEEN low AND high")
         part = F.expr(f"(value - low) div ((high - low) div {bins} + 1)")
         ranges = _bin_holding_position(_histogram(inside, [key, "position"], part), key)
     return ranges.select(key, F.col("low").alias("median"))

@@ -102,7 +102,7 @@ def assert_matches_sql(job: Job, result: DataFrame, input_dir: Path | str) -> No
 
 def file_times(folder: Path) -> dict[Path, int]:
     """When each Parquet file below a folder was written."""
-    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet")}
+    return {file: file.stat().st_mtime_ns for file in folder.rglob("*.parquet") if file.is_file()}
 
 
 def physical_plan(rows: DataFrame) -> str:

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Recording the Python call site of every expression takes longer than a small report runs.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes. With a class loader per session, compiling generated code asks for them over the network.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

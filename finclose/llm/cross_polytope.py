@@ -3,6 +3,8 @@
 A vector is rotated pseudo-randomly, by three rounds of sign flips and fast Hadamard transforms, and hashed
 to the nearest vertex of the cross-polytope: its largest coordinate, with the sign. A bucket combines the
 vertices of several rotations. Besides its home bucket, a vector probes those that it came closest to.
+
+A rotation also evens out the coordinates, so that four bits for each make a sketch within a few degrees.
 """
 
 import math
@@ -15,6 +17,7 @@ from finclose.llm.arrays import scramble
 _MIN_DIMENSIONS = 64
 _HADAMARD_ROUNDS = 3
 _TRIAL_PAIRS = 2000
+_MIDDLE_LEVEL = 7.5
 
 
 @dataclass(frozen=True)
@@ -28,8 +31,7 @@ class CrossPolytope:
     def buckets(self, vectors: np.ndarray, table: int) -> np.ndarray:
         """One row for each vector: its home bucket in a table, and then the other buckets that it probes."""
         count, dimensions = vectors.shape
-        padded = np.zeros((_padded(dimensions), count), np.float32)
-        padded[:dimensions] = vectors.T
+        padded = _padded_columns(vectors)
         codes = scramble(np.full((count, 1), dimensions << 32 | table, np.uint64))
         costs = np.zeros((count, 1), np.float32)
         for rotation in range(self.rotations):
@@ -66,6 +68,29 @@ def normalised(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def to_sketches(units: np.ndarray) -> np.ndarray:
+    """A row of bytes for each unit vector: two rotated coordinates in each, and last the degrees that they are off."""
+    rotated = _rotated(_padded_columns(units), (0,)).T.astype(np.float64)
+    levels = np.rint((rotated / np.abs(rotated).max(axis=1, keepdims=True) + 1) * _MIDDLE_LEVEL)
+    cosines = (normalised(rotated) * normalised(levels - _MIDDLE_LEVEL)).sum(axis=1)
+    # The hundredth of a degree covers the rounding in single precision.
+    degrees = np.ceil(np.degrees(np.arccos(cosines.clip(-1, 1))) + 0.01)
+    return np.column_stack([levels[:, ::2] * 16 + levels[:, 1::2], degrees]).astype(np.uint8)
+
+
+def from_sketches(sketches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unit vectors, and their errors in radians. Two originals' angle is that of these, give or take both errors."""
+    levels = np.hstack(np.divmod(sketches[:, :-1], 16))
+    return normalised(levels - _MIDDLE_LEVEL), np.radians(sketches[:, -1], dtype=np.float64)
+
+
+def _padded_columns(vectors: np.ndarray) -> np.ndarray:
+    count, dimensions = vectors.shape
+    columns = np.zeros((_padded(dimensions), count), np.float32)
+    columns[:dimensions] = vectors.T
+    return columns
+
+
 def _padded(dimensions: int) -> int:
     return max(1 << (dimensions - 1).bit_length(), _MIN_DIMENSIONS)
 

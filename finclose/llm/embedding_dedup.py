@@ -1,10 +1,14 @@
 """Find near-duplicate embeddings with cross-polytope hashing, and verify every candidate by its cosine.
 
-Equal vectors are hashed and compared once. A pair of others may meet in several buckets, but counts only in
-the first, which both can tell from their lists of buckets. So a task returns one row per vector, with its
-number of links and a representative, and pairs are never shuffled. Crowded buckets are cut into cells.
+Equal vectors are hashed and compared once. Each goes to its buckets only as a sketch, an eighth of its size,
+whose error is known. The whole vector follows to those buckets in which the sketches cannot rule out a link.
+
+A pair may meet in several buckets, but counts only in the first, which both can tell from their lists of
+buckets. So a task returns one row per vector, with its number of links and a representative, and pairs are
+never shuffled. Crowded buckets are cut into cells.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -14,16 +18,18 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from finclose.llm.arrays import run_bounds, whole_groups
+from finclose.llm.arrays import from_blobs, run_bounds, to_blobs, whole_groups
 from finclose.llm.components import LINKS, connected_components, smallest_reachable
-from finclose.llm.cross_polytope import CrossPolytope, normalised, rotations_for
+from finclose.llm.cross_polytope import CrossPolytope, from_sketches, normalised, rotations_for, to_sketches
 from finclose.llm.spreading import into_cells, join_groups, stored_steps
 from finclose.sources.workspace import Store, materialize
 
 _MEAN_BUCKET_SIZE = 512
 _COMPONENTS_PER_STEP = 2**19
 _PAIRS_PER_STEP = 2**15
+_PLACE_IN_CELL = ("cell", "node", "slot", "probe_here", "target_here")
 
 
 def near_duplicate_vectors(
@@ -48,7 +54,7 @@ def near_duplicate_vectors(
         rows = store(rows.select("vec_id", "vector.*").withColumn("digest", _digest()))
         equal_vectors = rows.where("digest IS NOT NULL").groupBy("digest", "label", "embedding")
         vectors = store(equal_vectors.agg(F.min("vec_id").alias("node"), F.count("*").alias("group_size")))
-        found = store(_find_links(vectors, threshold, recall, probes, tile, store))
+        found = store(_find_links(store(_hashed(vectors, threshold, recall, probes)), threshold, probes, tile, store))
         components = connected_components(found.where("node != parent").select("node", "parent"), store)
         counts = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
         groups = vectors.select("digest", "node", "group_size").join(counts, "node", "left")
@@ -70,22 +76,26 @@ def _digest() -> Column:
     return F.when(F.col("label").isNotNull() & is_usable, F.concat_ws("-", *halves))
 
 
-def _find_links(vectors: DataFrame, threshold: float, recall: float, probes: int, tile: int, store: Store) -> DataFrame:
-    """For each cell and vector with links there: their number, and one vector that stands for those they reach."""
+def _hashed(vectors: DataFrame, threshold: float, recall: float, probes: int) -> DataFrame:
+    """Each different vector with its number of ``copies``, its ``sketch`` and its ``buckets``, table by table."""
     labels = vectors.groupBy("label").agg(F.count("*").alias("size"), F.max(F.size("embedding")).alias("dimensions"))
     largest_label, dimensions = (value or 1 for value in labels.agg(F.max("size"), F.max("dimensions")).first())
     family = CrossPolytope(rotations_for(largest_label, dimensions, _MEAN_BUCKET_SIZE), probes)
-    table_count = family.tables_for(recall, threshold, dimensions)
-
     plain = vectors.select("node", F.col("group_size").alias("copies"), F.xxhash64("label").alias("label"), "embedding")
-    schema = plain.withColumn("buckets", F.lit(None).cast("array<bigint>")).drop("label").schema
-    hashed = store(plain.mapInArrow(partial(_hash, family, table_count), schema))
-    members = hashed.select("*", F.posexplode("buckets").alias("slot", "block"))
+    schema = StructType([*plain.drop("label").schema, *StructType.fromDDL("buckets array<bigint>, sketch binary")])
+    return plain.mapInArrow(partial(_hash, family, family.tables_for(recall, threshold, dimensions)), schema)
+
+
+def _find_links(hashed: DataFrame, threshold: float, probes: int, tile: int, store: Store) -> DataFrame:
+    """For each cell and vector with links there: their number, and one vector that stands for those they reach."""
+    members = hashed.select("node", "sketch", F.posexplode("buckets").alias("slot", "block"))
     members = members.withColumns({"is_probe": F.lit(True), "is_target": F.col("slot") % probes == 0})
     sizes = members.groupBy("block").agg(F.count("*").alias("group_size"), F.count_if("is_target").alias("at_home"))
     members = join_groups(members, store(sizes.where(F.col("group_size") > tile)), "block", "node", "left")
-    cells = into_cells(members, "node", F.col("group_size"), F.col("at_home"), tile)
-    return cells.mapInArrow(partial(_verify, threshold, probes), f"{LINKS}, n_links long")
+    cells = into_cells(members, "node", F.col("group_size"), F.col("at_home"), tile).select(*_PLACE_IN_CELL, "sketch")
+    shortlist = store(cells.mapInArrow(partial(_shortlist, threshold), cells.drop("sketch").schema))
+    candidates = shortlist.join(hashed.drop("sketch"), "node").repartition("cell").sortWithinPartitions("cell")
+    return candidates.mapInArrow(partial(_verify, threshold, probes), f"{LINKS}, n_links long")
 
 
 def _hash(family: CrossPolytope, table_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,32 +103,51 @@ def _hash(family: CrossPolytope, table_count: int, batches: Iterator[pa.RecordBa
         for rows, units in _unit_vectors(pa.Table.from_batches([batch])):
             step = max(_COMPONENTS_PER_STEP // units.shape[1], 1)
             for start in range(0, len(rows), step):
-                some = rows.slice(start, step)
-                codes = np.hstack([family.buckets(units[start : start + step], table) for table in range(table_count)])
-                buckets = codes.view(np.int64) ^ some["label"].to_numpy()[:, None]
+                some, vectors = rows.slice(start, step), units[start : start + step]
+                codes = np.hstack([family.buckets(vectors, table) for table in range(table_count)])
+                buckets, sketches = codes.view(np.int64) ^ some["label"].to_numpy()[:, None], to_sketches(vectors)
                 lists = pa.FixedSizeListArray.from_arrays(buckets.ravel(), buckets.shape[1]).cast(pa.list_(pa.int64()))
-                yield from some.drop_columns("label").append_column("buckets", lists).to_batches()
+                blobs = to_blobs(sketches, np.arange(len(some) + 1) * sketches.shape[1])
+                hashed = some.drop_columns("label").append_column("buckets", lists).append_column("sketch", blobs)
+                yield from hashed.to_batches()
+
+
+def _shortlist(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The members of each cell whose sketch is so near another's that the vectors can link."""
+    for cells in whole_groups(batches, "cell"):
+        for rows in _by_length(cells, pc.binary_length(cells["sketch"])):
+            units, errors = from_sketches(from_blobs(rows["sketch"], np.uint8)[0].reshape(len(rows), -1))
+            widest_angle = min(math.acos(threshold) + 2 * errors.max(), math.pi)
+            can_link = np.zeros(len(rows), bool)
+            for _, one, other in _close_pairs(rows, units, math.cos(widest_angle)):
+                can_link[one] = can_link[other] = True
+            yield from rows.filter(can_link).drop_columns("sketch").to_batches()
 
 
 def _verify(threshold: float, probes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for cells in whole_groups(batches, "cell"):
         for rows, units in _unit_vectors(cells):
-            node, copies, slot, is_probe, is_target = (
-                rows[name].to_numpy() for name in ("node", "copies", "slot", "probe_here", "target_here")
-            )
+            node, copies, slot = (rows[name].to_numpy() for name in ("node", "copies", "slot"))
             buckets = pc.list_flatten(rows["buckets"]).to_numpy().reshape(len(rows), -1, probes)
             n_links, parent = np.zeros(len(rows), np.int64), node.copy()
-            for start, end in pairwise(run_bounds(rows["cell"].to_numpy())):
-                asking, at_home = (start + np.flatnonzero(flags[start:end]) for flags in (is_probe, is_target))
-                is_close = (units[asking] @ units[at_home].T >= threshold) & (asking[:, None] != at_home)
-                if is_close.any():
-                    one, other = np.nonzero(is_close)
-                    one, other = _first_meetings(asking[one], at_home[other], buckets, slot, node)
-                    np.add.at(n_links, np.append(one, other), copies[np.append(other, one)])
-                    parent[start:end] = node[start + smallest_reachable(end - start, one - start, other - start)]
+            for (start, end), probing, at_home in _close_pairs(rows, units, threshold):
+                one, other = _first_meetings(probing, at_home, buckets, slot, node)
+                np.add.at(n_links, np.append(one, other), copies[np.append(other, one)])
+                parent[start:end] = node[start + smallest_reachable(end - start, one - start, other - start)]
             yield pa.record_batch({"node": node, "parent": parent, "n_links": n_links}).filter(n_links > 0)
 
 
+def _close_pairs(rows: pa.Table, units: np.ndarray, cosine: float) -> Iterator[tuple[tuple, np.ndarray, np.ndarray]]:
+    """For each cell with probes and targets that reach a cosine: its range of rows, and the rows of these pairs."""
+    is_probe, is_target = rows["probe_here"].to_numpy(), rows["target_here"].to_numpy()
+    for start, end in pairwise(run_bounds(rows["cell"].to_numpy())):
+        asking, at_home = (start + np.flatnonzero(flags[start:end]) for flags in (is_probe, is_target))
+        is_close = (units[asking] @ units[at_home].T >= cosine) & (asking[:, None] != at_home)
+        if is_close.any():
+            one, other = np.nonzero(is_close)
+            yield (start, end), asking[one], at_home[other]
+
+
 def _first_meetings(
     probing: np.ndarray, at_home: np.ndarray, buckets: np.ndarray, slot: np.ndarray, node: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -139,7 +168,10 @@ def _first_meetings(
 
 def _unit_vectors(rows: pa.Table) -> Iterator[tuple[pa.Table, np.ndarray]]:
     """The rows of each vector length, in their order, with their vectors as a matrix of unit rows."""
-    lengths = pc.list_value_length(rows["embedding"]).to_numpy()
-    for length in np.unique(lengths):
-        alike = rows.filter(lengths == length)
-        yield alike, normalised(pc.list_flatten(alike["embedding"]).to_numpy().astype(np.float64).reshape(-1, length))
+    for alike in _by_length(rows, pc.list_value_length(rows["embedding"])):
+        components = pc.list_flatten(alike["embedding"]).to_numpy().astype(np.float64)
+        yield alike, normalised(components.reshape(len(alike), -1))
+
+
+def _by_length(rows: pa.Table, lengths: pa.ChunkedArray) -> Iterator[pa.Table]:
+    return (rows.filter(pc.equal(lengths, length)) for length in lengths.unique())

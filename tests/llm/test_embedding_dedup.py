@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from finclose.llm import queries
-from finclose.llm.cross_polytope import CrossPolytope, normalised
+from finclose.llm.cross_polytope import CrossPolytope, from_sketches, normalised, to_sketches
 from finclose.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import smallest_linked, with_clashing_columns
 from tests.support import assert_same_rows, tuples
@@ -51,6 +51,14 @@ def test_the_tables_reach_their_recall_on_sparse_pairs_at_the_threshold(rotation
     assert (unrelated[1:] == unrelated[:-1]).mean() < 0.02
 
 
+@pytest.mark.parametrize("dimensions", [1, 3, 64, 300])
+def test_no_angle_between_sketches_is_further_off_than_their_errors(dimensions):
+    units = normalised(np.random.default_rng(dimensions).standard_cauchy((300, dimensions)))
+    sketched, errors = from_sketches(to_sketches(units))
+    true, seen = (np.arccos((rows @ rows.T).clip(-1, 1)) for rows in (units, sketched))
+    assert (np.abs(true - seen) <= errors[:, None] + errors).all() and errors.max() <= math.radians(12)
+
+
 def test_unusable_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]] * 2
     rows = [(number, vector, 1) for number, vector in enumerate(unusable)]

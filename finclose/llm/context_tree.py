@@ -49,17 +49,23 @@ def grams_of(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield numbers[in_text], grams[in_text]
 
 
-def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
+def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int, sole_texts: np.ndarray | None = None) -> list[Level]:
     """Build the levels from the root down, given how often each gram of the full order was seen.
 
     What a context rules out further down depends on that context alone. So the gain from exclusion is
     booked on its escape, and a code length is a plain sum of table entries.
+
+    ``sole_texts`` has for each gram a number for the only text that has it, or NaN if several do. If it is
+    given, each level leaves out what only one text has.
     """
     levels = []
     counts_above = totals_above = None
     for depth in range(order + 1):
-        own_grams, places = np.unique(_newest(grams, depth + 1), return_inverse=True)
+        own_grams, firsts, places = np.unique(_newest(grams, depth + 1), return_index=True, return_inverse=True)
         own_counts = np.bincount(places, counts)
+        if sole_texts is not None:
+            in_several = np.bincount(places, sole_texts != sole_texts[firsts][places]) > 0
+            own_grams, own_counts = own_grams[in_several], own_counts[in_several]
         contexts, nodes = np.unique(own_grams >> 8, return_inverse=True)
         escapes = np.bincount(nodes)
         totals = np.bincount(nodes, own_counts) + escapes

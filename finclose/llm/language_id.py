@@ -63,15 +63,14 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
     shares = F.create_map(*(F.lit(value) for row in known for value in (row.lang, row.share)))
     sample = texts.withColumn("draw", draw).where(F.col("draw") <= shares[F.col("lang")])
     counted = sample.mapInArrow(partial(_count_grams, order), _GRAMS)
-    confirmed = (F.min("lowest_draw") < F.max("highest_draw")).alias("confirmed")
-    leaves = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"), confirmed)
+    sole_text = F.when(F.min("lowest_draw") == F.max("highest_draw"), F.min("lowest_draw")).alias("sole_text")
+    leaves = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"), sole_text)
     with scratch_tables(labelled.sparkSession) as store:
         leaves = store(leaves)
         if leaves.count() > MAX_LEAVES:
             raise ValueError(f"the model has over {MAX_LEAVES} grams; lower order or bytes_per_language")
         leaves = leaves.toArrow()
-    by_language = (_trusted(leaves.filter(pc.field("lang") == row.lang)) for row in known)
-    trees = [grow_tree(own["gram"].to_numpy(), own["seen"].to_numpy(), order) for own in by_language]
+    trees = [_tree_of(leaves.filter(pc.field("lang") == row.lang), order) for row in known]
     text_count = sum(row.texts for row in known)
     prior_bits = [math.log2(text_count / row.texts) for row in known]
     return LanguageModel([row.lang for row in known], trees, prior_bits, order)
@@ -137,10 +136,10 @@ def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
                 yield pa.record_batch(counts | {"lowest_draw": lowest, "highest_draw": highest})
 
 
-def _trusted(leaves: pa.Table) -> pa.Table:
-    confirmed = leaves.filter(pc.field("confirmed"))
-    unconfirmed_share = 1 - confirmed["seen"].to_numpy().sum() / leaves["seen"].to_numpy().sum()
-    return confirmed if unconfirmed_share <= _MAX_UNCONFIRMED_SHARE else leaves
+def _tree_of(leaves: pa.Table, order: int) -> list[Level]:
+    grams, seen, sole_texts = (leaves[name].to_numpy() for name in ("gram", "seen", "sole_text"))
+    is_well_known = seen[~np.isnan(sole_texts)].sum() <= _MAX_UNCONFIRMED_SHARE * seen.sum()
+    return grow_tree(grams, seen, order, sole_texts if is_well_known else None)
 
 
 def _text_bits(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:

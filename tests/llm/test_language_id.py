@@ -1,6 +1,7 @@
 """Code lengths are those of textbook PPM, and languages are told apart on held-out documents."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 
@@ -99,3 +100,10 @@ def test_copies_of_a_text_with_a_wrong_label_do_not_vouch_for_it(spark):
     texts = [ENGLISH * times for times in range(5, 15)] + ["河水很高" * 3] * 4
     docs = documents(spark, texts, lang=["en"] * len(texts))
     assert [row.doc_id for row in keep_known_languages(docs, fit_language_model(docs)).collect()] == list(range(10))
+
+
+def test_numbers_that_no_two_texts_share_do_not_make_a_text_foreign(spark):
+    draw = random.Random(1)
+    texts = [f"{ENGLISH * 9}{draw.randrange(10**16)}" for _ in range(20)]
+    model = fit_language_model(documents(spark, texts, lang=["en"] * len(texts)))
+    assert keep_known_languages(documents(spark, [f"the river {draw.randrange(10**40)}"]), model).count() == 1

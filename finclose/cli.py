@@ -2,21 +2,21 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
-from finclose.catalogue import all_jobs
+from finclose.catalogue import Job, all_jobs
 from finclose.functions.periods import DateRange
 from finclose.plans.deliveries import close_deliveries
 from finclose.session import build_session
 from finclose.sources.workspace import save_table
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     """One command for each job, with an option for each of the job's own."""
-    parser = argparse.ArgumentParser(prog="finclose", description="Financial period-close jobs on Spark.")
+    parser = argparse.ArgumentParser(prog="finclose", description="Run one job on Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in sorted((all_jobs() | {close_deliveries.__name__: close_deliveries}).items()):
+    for name, job in sorted(jobs.items()):
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -30,9 +30,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run the job that the arguments name, by default one of those on the books."""
+    parser = build_parser(jobs or all_jobs() | {close_deliveries.__name__: close_deliveries})
+    options = vars(parser.parse_args(argv))
     job, result_dir, rows_to_show = (options.pop(name) for name in ("job", "save_result", "show"))
     result = job(build_session(f"finclose {job.__name__}"), **options)
     if result_dir:

@@ -28,9 +28,9 @@ URL_LIST = (
 _OTHER_THAN_ONE_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
-def read_corpus_table(spark: SparkSession, input_dir: str, name: str = "documents") -> DataFrame:
+def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
     """Read ``documents``, ``pages`` or ``embeddings`` from an input folder."""
-    return spark.read.parquet(f"{input_dir}/{name}.parquet")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:

@@ -1,5 +1,6 @@
 """The quality counts equal a plain count, and the thresholds keep good documents and drop junk."""
 
+import runpy
 from collections import Counter
 from pathlib import Path
 
@@ -69,3 +70,10 @@ def test_the_job_agrees_with_the_quality_labels_without_a_shuffle_or_python(spar
     assert np.mean([kept[row["doc_id"]] for row in labels if not row["quality"]]) <= 0.05
     plan = physical_plan(verdicts)
     assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_the_job_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    documents(spark, ["too short"]).write.parquet(str(tmp_path / "documents.parquet"))
+    monkeypatch.setattr("sys.argv", ["", "quality_verdicts", str(tmp_path), "--save-result", str(tmp_path)])
+    runpy.run_module("finclose.llm", run_name="__main__")
+    assert pq.read_table(tmp_path / "quality_verdicts_result")["failed_rules"].to_pylist() == ["n_words"]

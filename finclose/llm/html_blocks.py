@@ -1,9 +1,13 @@
-"""Read a web page as blocks of text, each in its place in the tree of block elements."""
+"""Read a web page as blocks of text, each in its place in the tree of block elements.
+
+As in a browser, a tag or comment that is never closed runs to the end of the page. So any page is read in
+linear time, whereas the standard library's parser can take minutes over a small hostile one.
+"""
 
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -35,6 +39,16 @@ _FURNITURE_NAME = re.compile(
 # Names such as "has-sidebar" describe the layout, and not the element that bears them.
 _LAYOUT_NAME = re.compile(r"(?<![a-z])(has|with|without|no)[-_][a-z]+")
 _WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])")
+_MARKUP = re.compile(
+    r"""<!(?=--) .*? (?:-->|\Z)
+      | <(?P<slash>/?) (?P<tag>[a-zA-Z][^\s/>]*) (?P<rest>(?:[^>=]+ | =\s*(?:"[^"]*"?|'[^']*'?)?)*+) >?
+      | <[!?/] [^>]* >?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
+# What ends the elements whose content is no markup.
+_END_OF_CODE = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style")}
 # No character has such a number, and Python refuses to convert very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -80,24 +94,31 @@ class _OpenTag:
 
 def read_page(html: str) -> Page:
     """Read any markup, however broken, as far as it goes."""
-    reader = _Reader()
-    # A browser takes "<![" for the start of a comment, while the parser can fail on it.
-    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html).replace("<![", "<! ["))
+    reader, place = _Reader(), 0
+    while markup := _MARKUP.search(html, place):
+        reader.add_text(html[place : markup.start()])
+        tag, place = (markup["tag"] or "").lower(), markup.end()
+        if tag and not markup["slash"]:
+            reader.start_tag(tag, {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(markup["rest"])})
+        if tag and (markup["slash"] or _SELF_CLOSING.search(markup["rest"])):
+            reader.end_tag(tag)
+        elif tag in _END_OF_CODE:
+            place = _END_OF_CODE[tag].search(html, place).start()
+    reader.add_text(html[place:])
     reader.close()
     return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
 
 
-class _Reader(HTMLParser):
+class _Reader:
     """Inline tags make no elements, so a paragraph is one block whatever markup it holds."""
 
     def __init__(self):
-        super().__init__()
         self.title, self.elements, self.blocks = "", [Node(0, "", "", False)], []
         self._open, self._open_tags = [_OpenTag("", 0, False, False, 0, 0)], Counter()
         self._text, self._link_chars, self._after_break = [], 0, False
         self._landmarks, self._furniture = 0, []
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag == "hr" or (tag == "br" and self._after_break):
                 self._end_block()
@@ -105,8 +126,7 @@ class _Reader(HTMLParser):
                 self._text.append(" ")
                 self._after_break = True
             return
-        attributes = {key: value or "" for key, value in attrs}
-        name = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes) if attrs else ""
+        name = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
         is_named_furniture = bool(name) and tag not in ("html", "body", "main", "h1") and _names_furniture(name)
         hides = tag in _NO_TEXT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         element, is_furniture = self._open[-1].element, False
@@ -123,13 +143,14 @@ class _Reader(HTMLParser):
         self._open_tags[tag] += 1
         self._landmarks += tag in ("main", "h1")
 
-    def handle_endtag(self, tag: str) -> None:
+    def end_tag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
         while self._open_tags[tag] > still_open >= 0:
             self._end_innermost()
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_hidden:
+    def add_text(self, raw: str) -> None:
+        data = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
+        if data and not self._open[-1].is_hidden:
             self._text.append(data)
             self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
@@ -138,7 +159,6 @@ class _Reader(HTMLParser):
 
     def close(self) -> None:
         """Mark the furniture. An element that holds the headline and most of the text only wraps the page."""
-        super().close()
         while len(self._open) > 1:
             self._end_innermost()
         self._end_block()
@@ -153,7 +173,7 @@ class _Reader(HTMLParser):
     def _start_element(self, tag: str, name: str) -> int:
         self._end_block()
         while (innermost := self.elements[self._open[-1].element].tag) in _ENDED_BY.get(tag, ("p",)):
-            self.handle_endtag(innermost)
+            self.end_tag(innermost)
         parent = self._open[-1].element
         self.elements.append(Node(parent, tag, name, tag == "article" or self.elements[parent].in_article))
         return len(self.elements) - 1

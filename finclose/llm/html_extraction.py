@@ -71,7 +71,7 @@ def _is_link(block: Block) -> bool:
 
 
 def _may_be_headline(block: Block, title: str) -> bool:
-    return block.tag == "h1" or (block.tag in HEADINGS and block.text in title and 3 * len(block.text) >= len(title))
+    return block.tag == "h1" or (block.tag in HEADINGS and 3 * len(block.text) >= len(title) and block.text in title)
 
 
 def _tag_paths(elements: list[Node], headlines: list[int]) -> tuple[list[Node], list[int]]:

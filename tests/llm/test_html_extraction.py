@@ -2,9 +2,11 @@
 
 import html
 import re
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -36,6 +38,7 @@ PAGES = {
     ],
     '<title>T</title><script>var t="</p><p>no";</script><style>p{}</style><!-- <p>no</p> --><p hidden>no</p>'
     '<p style="display: none">no</p><p>Yes<button>no</button></p><form><p>Write to us.</p></form>': ["Yes"],
+    "<P title='a > b' CLASS = x>1 < 2<!--><svg/> <IMG alt=\"<p>\"><SCRIPT>'<p>'</Script >holds": ["1 < 2 holds"],
     f"<nav>{MENU}</nav><footer>{FIRST}</footer>": [],
     "</p></div>plain text &#" + "9" * 5000 + ";": ["plain text \ufffd"],
     "<div>" * 20_000 + "deep": ["deep"],
@@ -72,6 +75,13 @@ def test_any_jumble_of_markup_gives_trimmed_blocks(scraps):
     assert all(block == " ".join(block.split()) for block in text.split("\n\n")) and text == text.strip()
 
 
+@pytest.mark.parametrize("scrap", ["<a ", "<a b='", "<!--", "</", "<", "&", "<b>", "<script>", "<p>x</", "<h1>x"])
+def test_hostile_markup_cannot_stall_a_task(scrap):
+    start = time.process_time()
+    article_of(scrap * 30_000, threshold=0.5)
+    assert time.process_time() - start < 5
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     extracted = extract_main_text(with_clashing_columns(pages(spark, ["<p>Hi", "<p>Hi"])))
     assert tuples(extracted.select("text", "row")) == [("Hi", "mine")] * 2

@@ -70,8 +70,9 @@ def apply_quality_rules(
     equal an earlier line, and ``n_repeat_words`` lie in a window of five words that the text has more than once.
     ``failed_rules`` names the measures that are out of range, those of ``BASE_THRESHOLDS`` included.
 
-    A null text is empty: its counts are 0, its ratios null, and it fails for its length. Every row is returned,
-    repeated ones too. Columns named like the results are replaced and all others kept.
+    A null text is empty: its counts are 0, its ratios null, and it fails for its length. A text of any length is
+    counted whole, and a ratio just at its threshold passes. Every row is returned, repeated ones too, and no rows
+    give no rows. Columns named like the results are replaced and all others kept.
     """
     if unknown := {rule.measure for rule in thresholds} - {*COUNTS, *RATIOS}:
         raise ValueError(f"unknown measures: {', '.join(sorted(unknown))}")
@@ -124,8 +125,12 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
 
 
 def _windows(words: Column) -> Column:
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0)))
-    return F.transform(firsts, lambda _, start: F.concat_ws(" ", F.slice(words, start + 1, _REPEAT_WINDOW)))
+    """Getting each word by its place is several times faster than a slice for each window."""
+
+    def window(first: Column, start: Column) -> Column:
+        return F.concat_ws(" ", first, *(F.get(words, start + step) for step in range(1, _REPEAT_WINDOW)))
+
+    return F.transform(F.slice(words, 1, F.greatest(F.size(words) - _REPEAT_WINDOW + 1, F.lit(0))), window)
 
 
 def _words_in_repeated_windows(windows: Column) -> Column:

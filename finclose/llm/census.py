@@ -3,8 +3,8 @@
 The documents are dealt into shards of a few megabytes. Each shard reports every different window once, with
 a value for it, to the bucket that the window's hash picks. A bucket combines the values of equal windows
 and answers the shards that reported one in common. So a window that is in every document costs one entry
-per shard, and shards and buckets stay the same size as the corpus grows: there are only more of them.
-Entries travel as packed arrays, one row for each shard and bucket.
+per shard, and shards and buckets are of bounded size however large the corpus is. Entries travel as packed
+arrays, one row for each shard and bucket.
 """
 
 import math
@@ -20,7 +20,9 @@ from pyspark.sql.types import StructType
 from finclose.llm.arrays import from_blobs, numbered, ranges, run_bounds, to_blobs
 from finclose.session import shuffle_partitions
 
-SHARD_BYTES = 4 * 2**20
+MIN_SHARD_BYTES, MAX_SHARD_BYTES = 4 * 2**20, 32 * 2**20
+# A shuffled row should hold the entries of at least this much text, or the row itself costs more than they do.
+_TEXT_BYTES_PER_REPORT = 100
 _BYTES_PER_ROW = 64
 
 
@@ -44,15 +46,16 @@ def take_census(
     key_type: type,
     combine: np.ufunc,
     schema: StructType | str,
-    shard_bytes: int = SHARD_BYTES,
+    shard_bytes: int | None = None,
 ) -> DataFrame:
     """Survey all shards, combine their values, and return what they finish with.
 
     ``docs`` has ``doc_id`` and a ``text`` without nulls. ``survey`` gets the rows of one ``shard``, sorted by these.
     It is called once to report and once to finish, since that is cheaper than storing a hash of every window.
     """
-    (size,) = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()
-    needed = max(math.ceil((size or 0) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    size = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
+    shard_bytes = shard_bytes or shard_bytes_for(size)
+    needed = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     task_count = min(needed, shuffle_partitions(docs.sparkSession))
     shard_count = task_count * math.ceil(needed / task_count)
     shard_number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shard_count)).cast("int")
@@ -97,6 +100,11 @@ def take_census(
     return shards().cogroup(dealt(answers, "shard")).applyInArrow(finish, schema)
 
 
+def shard_bytes_for(corpus_bytes: int) -> int:
+    """Shards grow with the root of a large corpus, so that each still has several entries for each bucket."""
+    return min(max(math.isqrt(_TEXT_BYTES_PER_REPORT * corpus_bytes), MIN_SHARD_BYTES), MAX_SHARD_BYTES)
+
+
 def _answer(reports: pa.Table, key_type: type, combine: np.ufunc) -> pa.Table:
     """For each shard, those of its entries whose total differs from what it reported."""
     keys, lengths = from_blobs(reports["keys"], key_type)

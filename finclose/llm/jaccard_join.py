@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from finclose.llm.arrays import bounds_of, from_blobs, numbered, run_bounds, scramble, whole_groups
-from finclose.llm.census import SHARD_BYTES, take_census
+from finclose.llm.census import take_census
 from finclose.llm.columns import boxed, text_or_empty, unboxed
 from finclose.llm.components import LINKS, connected_components
 from finclose.llm.count_tree import CountTree, Points, is_similar
@@ -75,7 +75,7 @@ class _Index(NamedTuple):
 
 
 def near_duplicate_classes(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int | None = None
 ) -> DataFrame:
     """Return ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
@@ -96,7 +96,7 @@ def near_duplicate_classes(
 
 
 def similar_pairs(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int = SHARD_BYTES
+    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, tile: int = TILE, shard_bytes: int | None = None
 ) -> SimilarPairs:
     """Return every link between different sets, and for each document how many others it links with.
 
@@ -133,12 +133,12 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words
     return unboxed(kept.withColumn("repeat", repeat).where("repeat = 1")).union(docs.where("doc_id IS NULL"))
 
 
-def _build_index(docs: DataFrame, threshold: float, shingle_words: int, shard_bytes: int, store: Store) -> _Index:
-    if not 0 < threshold <= 1 or shingle_words < 1:
+def _build_index(docs: DataFrame, threshold: float, width: int, shard_bytes: int | None, store: Store) -> _Index:
+    if not 0 < threshold <= 1 or width < 1:
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    survey = partial(_ShingleSets, shingle_words, exact_threshold)
+    survey = partial(_ShingleSets, width, exact_threshold)
     profiles = store(take_census(texts, survey, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
     equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest")
     sets = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("group_size")))

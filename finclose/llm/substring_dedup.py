@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finclose.llm.arrays import numbered, run_bounds, scramble
-from finclose.llm.census import SHARD_BYTES, take_census
+from finclose.llm.census import take_census
 from finclose.llm.columns import boxed, text_or_empty, unboxed
 from finclose.llm.words import Words, window_hashes, window_starts
 
@@ -33,7 +33,7 @@ _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 _RESULTS = "text string, n_words long, n_removed long, removed_spans array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shard_bytes: int = SHARD_BYTES) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shard_bytes: int | None = None) -> DataFrame:
     """Cut from each ``text`` the words covered by a window that also occurs under a smaller ``doc_id``.
 
     Words are runs of characters other than ASCII white space, compared unchanged, and windows are judged on
@@ -41,8 +41,9 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shard_byte
     before the cut, ``n_removed`` and ``removed_spans``, the ranges of word numbers cut. Columns of these names
     are replaced and all others carried along. ``shard_bytes`` sizes the tasks and does not affect the result.
 
-    A text that is null or shorter than a window stays as it is. Repeats within one document, or between rows
-    with the same id, stay. A row without an id counts as later than all others. No rows give no rows.
+    A text that is null, empty or shorter than a window stays as it is, and one of any length is searched whole.
+    Repeats within one document, or between rows with the same id, stay. A row without an id counts as later
+    than all others. No rows give no rows.
     """
     if window_words < 1:
         raise ValueError("a window needs a word")

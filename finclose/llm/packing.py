@@ -53,7 +53,8 @@ def cut_into_pieces(
 
     Returns ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids_crc32`` (of
     the ids as little-endian 32-bit numbers) and, unless only a plan is wanted, ``ids``. A null or empty text is
-    one piece of ``end_id`` alone. Repeated rows and rows without an id give pieces like any other.
+    one piece of ``end_id`` alone. Repeated rows and rows without an id give pieces like any other. Other columns
+    are ignored, and no rows give no rows.
     """
     cut = partial(_cut, Vocabulary(docs.sparkSession, vocabulary_path), capacity, end_id, with_ids)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))

@@ -94,7 +94,8 @@ def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[M
     """Add ``host``, ``path``, the listed ``rule``, the ``verdict``, and the tokens of the ``mined_rule`` behind it.
 
     A listed rule decides first, then the first mined rule whose tokens the URL has. Any other URL is allowed,
-    null and malformed ones too. Every row is returned; columns of these five names are replaced.
+    null, empty and malformed ones too. A URL of any length is matched on all its tokens. Every row is returned,
+    repeated ones too, and no rows give no rows. Columns of these five names are replaced and all others kept.
     """
     index = pages.sparkSession.sparkContext.broadcast(_inverted_index(mined))
 

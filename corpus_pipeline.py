@@ -1,7 +1,8 @@
 """From raw documents to a plan of training sequences: filter, deduplicate twice, mix and pack.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the
-last return the columns of ``documents`` and drop any others. No documents give no rows in every stage.
+last return the columns of ``documents`` and drop any others, whatever their names. Every stage works on whole
+texts of any length, and gives no rows for no documents.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,30 +23,44 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the labelled languages, and drop the documents that are not clearly in one, or have no letter.
 
-    A document is judged by its text alone, so one without a label stays if its language is known.
+    A document is judged by its text alone, so one without a label or an id stays if its language is known, and
+    repeated rows share their fate. Null and empty texts go, as do those on which two languages tie. If no
+    document has a label, no language is known and none stays.
     """
     return keep_known_languages(docs.select(*DOCUMENT_COLUMNS), fit_language_model(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies, and one of rows that repeat an id."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Of rows that repeat an id, one stays. Null and empty texts and rows without an id are in no group, and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has, and drop the documents that lose all their words."""
+    """Cut the passages that an earlier document has, and drop the documents that lose all their words.
+
+    Null and empty texts stay. Rows with the same id do not cut each other, and one without an id comes last.
+    """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS)).where("n_removed = 0 OR n_removed < n_words")
     n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return cut.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Emit each document up to twice, so that its source meets its target. A copy keeps the document's id."""
+    """Emit each document up to twice, so that its source meets its target. A copy keeps the document's id.
+
+    Null is a source of its own. Null and empty texts have size 0, and repeated rows count each time.
+    """
     return mix_sources(docs, plan_mix(docs, SOURCE_WEIGHTS, MIX_BUDGET)).select(*DOCUMENT_COLUMNS)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, copies included, in a training sequence."""
+    """Place every piece of every row, copies and rows without an id included, in a training sequence.
+
+    A null or empty text is one piece that holds only the end token.
+    """
     return pack_pieces(cut_into_pieces(docs, with_ids=False)).placements
 
 

@@ -42,15 +42,15 @@ class Shard(Protocol):
 
 def take_census(
     docs: DataFrame,
-    survey: Callable[[pa.Table], Shard],
+    read_shard: Callable[[pa.Table], Shard],
     key_type: type,
     combine: np.ufunc,
     schema: StructType | str,
     shard_bytes: int | None = None,
 ) -> DataFrame:
-    """Survey all shards, combine their values, and return what they finish with.
+    """Read all shards, combine their values, and return what they finish with.
 
-    ``docs`` has ``doc_id`` and a ``text`` without nulls. ``survey`` gets the rows of one ``shard``, sorted by these.
+    ``docs`` has ``doc_id`` and a ``text`` without nulls. ``read_shard`` gets one ``shard``, sorted by these.
     It is called once to report and once to finish, since that is cheaper than storing a hash of every window.
     """
     size = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
@@ -60,14 +60,14 @@ def take_census(
     shard_count = task_count * math.ceil(needed / task_count)
     shard_number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shard_count)).cast("int")
 
-    def surveyed(rows: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
-        shard = survey(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
+    def in_bucket_order(rows: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
+        shard = read_shard(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
         buckets = (shard.routes % np.uint64(shard_count)).astype(np.min_scalar_type(shard_count))
         order = np.argsort(buckets, kind="stable")
         return shard, order, buckets[order]
 
     def report(rows: pa.Table) -> pa.Table:
-        shard, order, buckets = surveyed(rows)
+        shard, order, buckets = in_bucket_order(rows)
         bounds = run_bounds(buckets)
         return pa.table(
             {
@@ -83,7 +83,7 @@ def take_census(
         return _answer(reports, key_type, combine)
 
     def finish(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        shard, order, _ = surveyed(rows)
+        shard, order, _ = in_bucket_order(rows)
         totals = shard.values.copy()
         totals[order[from_blobs(answers["entries"], np.uint32)[0]]] = from_blobs(answers["totals"], np.int64)[0]
         return shard.finish(totals)

@@ -1,4 +1,4 @@
-"""Connected components of a graph of any size, without bringing it to the driver program."""
+"""Connected components of a graph of any size, without gathering it on one machine."""
 
 import math
 

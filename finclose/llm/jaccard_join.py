@@ -138,8 +138,8 @@ def _build_index(docs: DataFrame, threshold: float, width: int, shard_bytes: int
         raise ValueError("the threshold must be above 0 and at most 1, and a shingle needs a word")
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
-    survey = partial(_ShingleSets, width, exact_threshold)
-    profiles = store(take_census(texts, survey, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
+    read_shard = partial(_ShingleSets, width, exact_threshold)
+    profiles = store(take_census(texts, read_shard, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
     equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest")
     sets = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("group_size")))
     linkable = profiles.where("counts IS NOT NULL").selectExpr("doc_id AS node", "n_shingles", "counts", "blocks")

@@ -34,7 +34,7 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
 
 
 def is_held_out() -> Column:
-    """Whether a document is in the fifth that the language model does not learn from."""
+    """Whether a document is in the fifth that is kept for testing. Without an id it is null, and teaches nothing."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
 
 

@@ -2,12 +2,13 @@
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from finclose.plans import incremental, merges
 from finclose.sources.schemas import ACCOUNTS, FEEDER_POSTINGS, INVOICES, INVOICE_CHANGES, JOURNAL
 from finclose.sources.stored import KeyedTable
-from tests.support import assert_matches_sql, deliver, file_times, records, stored_rows, tuples
+from tests.support import arrow_table, assert_matches_sql, deliver, file_times, records, stored_rows, tuples
 
 
 @pytest.mark.parametrize(
@@ -76,6 +77,8 @@ def test_a_late_row_restates_a_finished_quarter_and_no_file_is_read_twice(spark,
     # Deliberately corrupted, with size and time kept, so that reading it again would fail.
     first_file.write_bytes(bytes(first_file.stat().st_size))
     os.utime(first_file, ns=(written, written))
+    # Spark takes the table's columns from the file whose name comes first, which must not be left to chance.
+    pq.write_table(arrow_table(JOURNAL, []), first_file.with_name("0.parquet"))
 
     close_after(("2024-03-05", "2024-03-05", 100), ("2024-03-31", "2024-04-02", 7))
     assert close_after(("2024-03-30", "2024-03-30", 50)) == [("P12/2023", 1), ("P03/2024", 150), ("P03/2024", 157)]

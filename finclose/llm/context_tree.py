@@ -18,7 +18,7 @@ from finclose.llm.arrays import bounds_of, owners
 
 MAX_ORDER = 6
 _ALPHABET = 256
-_BYTES_PER_STEP = 2**21
+_BYTES_PER_STEP = 2**20
 # Code lengths are multiples of this, so that their sums do not depend on how texts fall into batches.
 _RESOLUTION = 2.0**-20
 
@@ -34,10 +34,9 @@ class Level(NamedTuple):
 
 def grams_of(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The text number and gram of every byte, a bounded number at a time. A text starts as if after spaces."""
-    padding = b" " * order
-    encoded = texts.cast(pa.large_binary())
-    data = np.frombuffer(padding.join([b"", *encoded.to_numpy(zero_copy_only=False)]), np.uint8)
-    bounds = bounds_of(pc.binary_length(encoded).to_numpy() + order)
+    padded = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " " * order)
+    bounds = bounds_of(pc.binary_length(padded).to_numpy())
+    data = np.frombuffer(padded.buffers()[2], np.uint8, bounds[-1])
     for start in range(order, len(data), _BYTES_PER_STEP):
         end = min(start + _BYTES_PER_STEP, len(data))
         grams = np.zeros(end - start, np.int64)

@@ -18,7 +18,11 @@ SUBDIVISIONS = frozenset("section details summary table caption thead tbody tfoo
 _REGIONS = frozenset("html body main article div center fieldset".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
 _BLOCKS = PROSE | SUBDIVISIONS | _REGIONS | _FURNITURE
-_NO_TEXT = frozenset("title script style noscript template svg iframe object button select textarea".split())
+_NO_TEXT = frozenset(
+    """title script style template svg iframe object video audio canvas noscript noframes
+    button select datalist textarea""".split()
+)
+_FORMATTING = frozenset("b i u s em strong small big tt font span".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # The open elements that a start tag ends, where HTML lets their end tags be left out.
 _ENDED_BY = {
@@ -36,8 +40,11 @@ _FURNITURE_NAME = re.compile(
     r"|related|share|social|cookies?|consent|gdpr|notice|alert|popup|modal|dialog|newsletter|subscribe|signup|login"
     r"|comments?|repl(y|ies)|discussion)(?![a-z])"
 )
-# Names such as "has-sidebar" describe the layout, and not the element that bears them.
-_LAYOUT_NAME = re.compile(r"(?<![a-z])(has|with|without|no)[-_][a-z]+")
+# Names that hold such a word, but tell of the layout, a topic, a state or the top of the article.
+_HARMLESS_NAME = re.compile(
+    r"(?<![a-z])((has|with|without|no)[-_][a-z]+|[a-z]+[-_](open|closed|enabled|disabled|free)(?![a-z])"
+    r"|(article|entry|post|story)[-_]+header)|(?<!\S)(category|tag|topic)-\S+"
+)
 _WORD_JOINT = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _MARKUP = re.compile(
     r"""<!(?=--) .*? (?:-->|\Z)
@@ -48,7 +55,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)\s*(?:=\s*("[^"]*"?|'[^']*'?|\S*))?""")
 _SELF_CLOSING = re.compile(r"""(?<![^\s"'])/\Z""")
 # What ends the elements whose content is no markup.
-_END_OF_CODE = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style")}
+_END_OF_CODE = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in ("script", "style", "textarea")}
 # No character has such a number, and Python refuses to convert very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -71,13 +78,13 @@ class Block:
     tag: str
     text: str
     link_chars: int
-    is_furniture: bool = False
+    link_count: int
+    may_be_headline: bool
 
 
 class Page(NamedTuple):
-    """A page's title, its numbered block elements with the root first, and its visible blocks in page order."""
+    """A page's numbered block elements with the root first, and in page order its visible blocks but the furniture."""
 
-    title: str
     elements: list[Node]
     blocks: list[Block]
 
@@ -92,13 +99,22 @@ class _OpenTag:
     landmarks_before: int
 
 
+class _Region(NamedTuple):
+    """The blocks of an element that looks like furniture. ``may_wrap`` says that the look can deceive."""
+
+    first: int
+    end: int
+    may_wrap: bool
+    has_landmark: bool
+
+
 def read_page(html: str) -> Page:
     """Read any markup, however broken, as far as it goes."""
     reader, place = _Reader(), 0
     while markup := _MARKUP.search(html, place):
         reader.add_text(html[place : markup.start()])
         tag, place = (markup["tag"] or "").lower(), markup.end()
-        if tag and not markup["slash"]:
+        if tag and (not markup["slash"] or tag == "br"):
             reader.start_tag(tag, {key.lower(): text.strip("\"'") for key, text in _ATTRIBUTE.findall(markup["rest"])})
         if tag and (markup["slash"] or _SELF_CLOSING.search(markup["rest"])):
             reader.end_tag(tag)
@@ -106,7 +122,7 @@ def read_page(html: str) -> Page:
             place = _END_OF_CODE[tag].search(html, place).start()
     reader.add_text(html[place:])
     reader.close()
-    return Page(" ".join(reader.title.split()), reader.elements, reader.blocks)
+    return Page(reader.elements, _without_furniture(reader.blocks, reader.furniture))
 
 
 class _Reader:
@@ -115,8 +131,8 @@ class _Reader:
     def __init__(self):
         self.title, self.elements, self.blocks = "", [Node(0, "", "", False)], []
         self._open, self._open_tags = [_OpenTag("", 0, False, False, 0, 0)], Counter()
-        self._text, self._link_chars, self._after_break = [], 0, False
-        self._landmarks, self._furniture = 0, []
+        self._text, self._link_chars, self._link_count, self._after_break = [], 0, 0, False
+        self._landmarks, self.furniture = 0, []
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
@@ -127,26 +143,31 @@ class _Reader:
                 self._after_break = True
             return
         name = " ".join(attributes[key] for key in ("class", "id", "role") if key in attributes)
-        is_named_furniture = bool(name) and tag not in ("html", "body", "main", "h1") and _names_furniture(name)
-        hides = tag in _NO_TEXT or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+        hides = tag in _NO_TEXT or _is_hidden(attributes)
         element, is_furniture = self._open[-1].element, False
         if tag in _BLOCKS:
             in_article = self.elements[element].in_article
             element = self._start_element(tag, name)
             # Inside an article, a header holds its headline and a further article is a comment.
-            is_furniture = tag in _FURNITURE or is_named_furniture or (in_article and tag == "article")
+            is_furniture = tag in _FURNITURE or _is_named_furniture(tag, attributes) or (in_article and tag == "article")
             is_furniture &= not (in_article and tag == "header")
         else:
-            hides |= is_named_furniture and self.elements[element].tag not in HEADINGS
+            hides |= self._is_inline_furniture(tag, attributes)
+            # Formatting may overlap blocks, as in <b><p>one</b> two, so its end must not end them.
+            if tag in _FORMATTING and not hides and not self._open_tags[tag]:
+                return
         is_hidden = hides or self._open[-1].is_hidden
         self._open.append(_OpenTag(tag, element, is_hidden, is_furniture, len(self.blocks), self._landmarks))
         self._open_tags[tag] += 1
         self._landmarks += tag in ("main", "h1")
+        self._link_count += tag == "a" and not is_hidden
 
     def end_tag(self, tag: str) -> None:
         still_open = self._open_tags[tag] - 1
+        if tag == "p":
+            self._end_block()
         while self._open_tags[tag] > still_open >= 0:
-            self._end_innermost()
+            self._end_innermost(has_end_tag=self._open[-1].tag == tag)
 
     def add_text(self, raw: str) -> None:
         data = unescape(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw
@@ -155,20 +176,24 @@ class _Reader:
             self._after_break &= data.isspace()
             self._link_chars += len(data.strip()) if self._open_tags["a"] else 0
         elif self._open[-1].tag == "title":
-            self.title = self.title or data
+            self.title = self.title or " ".join(data.split())
 
     def close(self) -> None:
-        """Mark the furniture. An element that holds the headline and most of the text only wraps the page."""
         while len(self._open) > 1:
-            self._end_innermost()
+            self._end_innermost(has_end_tag=False)
         self._end_block()
-        chars_before = [0, *accumulate(len(block.text) for block in self.blocks)]
-        marked_from = len(self.blocks)
-        for first, end, has_landmark in reversed(self._furniture):
-            if not (has_landmark and chars_before[end] - chars_before[first] > chars_before[-1] / 2):
-                for block in self.blocks[first : min(end, marked_from)]:
-                    block.is_furniture = True
-                marked_from = min(first, marked_from)
+
+    def _is_inline_furniture(self, tag: str, attributes: dict[str, str]) -> bool:
+        """Names cut nothing out of code or headings, nor links out of sentences. A heading's link home is a logo."""
+        around = self.elements[self._open[-1].element].tag
+        if around in HEADINGS:
+            return tag == "a" and attributes.get("href") == "/" and not self._is_in_content()
+        in_sentence = tag == "a" and around == "p" and bool(self._text) and not self._text[-1].isspace()
+        in_code = self._open_tags["pre"] or self._open_tags["code"]
+        return not (in_sentence or in_code) and _is_named_furniture(tag, attributes)
+
+    def _is_in_content(self) -> bool:
+        return bool(self._open_tags["main"] or self._open_tags["article"])
 
     def _start_element(self, tag: str, name: str) -> int:
         self._end_block()
@@ -178,23 +203,60 @@ class _Reader:
         self.elements.append(Node(parent, tag, name, tag == "article" or self.elements[parent].in_article))
         return len(self.elements) - 1
 
-    def _end_innermost(self) -> None:
+    def _end_innermost(self, has_end_tag: bool) -> None:
         if self._open[-1].tag in _BLOCKS:
             self._end_block()
         ended = self._open.pop()
         self._open_tags[ended.tag] -= 1
         if ended.is_furniture:
-            has_landmark = ended.tag not in _FURNITURE - {"form"} and self._landmarks > ended.landmarks_before
-            if not (has_landmark and self.elements[ended.element].in_article):
-                self._furniture.append((ended.first_block, len(self.blocks), has_landmark))
+            may_wrap = ended.tag == "form" or ended.tag not in _FURNITURE or not has_end_tag
+            has_landmark = self._landmarks > ended.landmarks_before
+            in_article = may_wrap and self.elements[ended.element].in_article
+            if not (has_landmark and (in_article or (ended.tag == "header" and self._is_in_content()))):
+                self.furniture.append(_Region(ended.first_block, len(self.blocks), may_wrap, has_landmark))
 
     def _end_block(self) -> None:
-        if self._text:
-            if text := " ".join("".join(self._text).split()):
-                element = self._open[-1].element
-                self.blocks.append(Block(element, self.elements[element].tag, text, min(self._link_chars, len(text))))
-            self._text, self._link_chars = [], 0
+        if self._text and (text := " ".join("".join(self._text).split())):
+            element = self._open[-1].element
+            tag, link_chars = self.elements[element].tag, min(self._link_chars, len(text))
+            is_title = tag in HEADINGS and 3 * len(text) >= len(self.title) and text in self.title
+            self.blocks.append(Block(element, tag, text, link_chars, self._link_count, tag == "h1" or is_title))
+        self._text, self._link_chars, self._link_count = [], 0, 0
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    is_marked = "hidden" in attributes or attributes.get("aria-hidden") == "true"
+    return is_marked or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _is_named_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """A heading's id only repeats its text, and a label is free text, so it counts only if it says nothing else."""
+    if not attributes or tag in ("html", "body", "main", "h1"):
+        return False
+    keys = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
+    name = _HARMLESS_NAME.sub("", _WORD_JOINT.sub("-", " ".join(attributes.get(key, "") for key in keys)).lower())
+    return bool(_FURNITURE_NAME.search(name) or _FURNITURE_NAME.fullmatch(attributes.get("aria-label", "").lower()))
+
+
+def _without_furniture(blocks: list[Block], regions: list[_Region]) -> list[Block]:
+    """A doubtful region with most of the text only wraps the page if it has a landmark, or else the only headline."""
+    chars_before = [0, *accumulate(len(block.text) for block in blocks)]
+    headlines_before = [0, *accumulate(block.may_be_headline for block in blocks)]
+
+    def is_doubtful(region: _Region) -> bool:
+        return region.may_wrap and chars_before[region.end] - chars_before[region.first] > chars_before[-1] / 2
+
+    def has_headline(region: _Region) -> bool:
+        return headlines_before[region.end] > headlines_before[region.first]
+
+    regions = [region for region in regions if not (is_doubtful(region) and region.has_landmark)]
+    kept = _outside(blocks, regions)
+    if any(block.may_be_headline for block in kept):
+        return kept
+    return _outside(blocks, [region for region in regions if not (is_doubtful(region) and has_headline(region))])
 
 
-def _names_furniture(name: str) -> bool:
-    return bool(_FURNITURE_NAME.search(_LAYOUT_NAME.sub("", _WORD_JOINT.sub("-", name).lower())))
+def _outside(blocks: list[Block], regions: list[_Region]) -> list[Block]:
+    opened, closed = Counter(region.first for region in regions), Counter(region.end for region in regions)
+    depths = accumulate(opened[place] - closed[place] for place in range(len(blocks)))
+    return [block for block, depth in zip(blocks, depths, strict=True) if not depth]

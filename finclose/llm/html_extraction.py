@@ -5,12 +5,13 @@ Menus spread little text over many nodes, and comments theirs over many containe
 punctuation are added up per path: in all, per node and per container. The path that follows the headline counts
 more. These figures are smoothed over the tree of paths, so that headings and lists profit from the paragraphs
 beside them, and fused into one score. The nodes of paths that reach a threshold are the content. Links, and
-regions that the markup names as menus, adverts or comments, add nothing to a path.
+regions that the markup or a heading names as menus, adverts or comments, add nothing to a path.
 
 Each page is judged on its own, so nothing is shuffled.
 """
 
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,15 @@ _LEAD_WEIGHT = 2.5
 # A block that is shorter than this and ends without a mark is a byline or a date, and no lead paragraph.
 _MIN_LEAD_CHARS = 100
 _MAX_LINK_SHARE = 0.5
+_SEPARATOR_CHARS = len(" | ")
+# Headings that open comments or teasers, and the labels of adverts, in English, German, French and Spanish.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ )?((readers?'? )?comments?|(leser)?kommentare?|commentaires?|comentarios?)( \(\d+\))?:?"
+    r"|\d+ (repl(y|ies)|responses?)|leave a (comment|reply)"
+    r"|related (articles|posts|stories)|ähnliche artikel|articles similaires|artículos relacionados",
+    re.IGNORECASE,
+)
+_ADVERT_LABEL = re.compile("advertisement|anzeige|publicité|publicidad", re.IGNORECASE)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -50,11 +60,11 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def article_of(html: str, threshold: float) -> str:
     """The main text of one page."""
-    title, elements, blocks = read_page(html)
-    blocks = [block for block in blocks if not block.is_furniture and not _is_link(block)]
+    elements, blocks = read_page(html)
+    blocks = _without_menus(_without_labelled_furniture(blocks, elements), elements)
     if not blocks:
         return ""
-    headlines = [place for place, block in enumerate(blocks) if _may_be_headline(block, title)]
+    headlines = [place for place, block in enumerate(blocks) if block.may_be_headline]
     paths, path_numbers = _tag_paths(elements, [blocks[place].element for place in headlines])
     on_path = [path_numbers[block.element] for block in blocks]
     figures = _path_figures(len(paths), on_path, blocks, elements)
@@ -65,13 +75,51 @@ def article_of(html: str, threshold: float) -> str:
     return "\n\n".join(block.text for block, wanted in zip(blocks, is_content.tolist(), strict=True) if wanted)
 
 
-def _is_link(block: Block) -> bool:
-    """Whether a block only leads elsewhere. A linked heading or paragraph can still belong to the article."""
-    return block.link_chars > _MAX_LINK_SHARE * len(block.text) and block.tag != "p" and block.tag not in HEADINGS
+def _without_labelled_furniture(blocks: list[Block], elements: list[Node]) -> list[Block]:
+    """Drop the labels of adverts, and what a heading such as "3 Comments" opens, up to its next peer or box's end."""
+    last_inside = list(range(len(elements)))
+    for number, element in reversed(list(enumerate(elements))):
+        last_inside[element.parent] = max(last_inside[element.parent], last_inside[number])
 
+    def is_under(heading: Node, block: Block) -> bool:
+        is_sibling = elements[block.element].parent == heading.parent
+        is_peer = is_sibling and block.tag in HEADINGS and block.tag <= heading.tag
+        return heading.parent <= block.element <= last_inside[heading.parent] and not is_peer
 
-def _may_be_headline(block: Block, title: str) -> bool:
-    return block.tag == "h1" or (block.tag in HEADINGS and 3 * len(block.text) >= len(title) and block.text in title)
+    kept, opener = [], None
+    for block in blocks:
+        if block.may_be_headline or not (opener and is_under(opener, block)):
+            opens = block.tag in HEADINGS and not block.may_be_headline and _FURNITURE_HEADING.fullmatch(block.text)
+            opener = elements[block.element] if opens else None
+        if block.may_be_headline or not (opener or _ADVERT_LABEL.fullmatch(block.text)):
+            kept.append(block)
+    return kept
+
+
+def _without_menus(blocks: list[Block], elements: list[Node]) -> list[Block]:
+    """Drop the blocks that only lead elsewhere.
+
+    A linked heading can still belong to the article. So can a paragraph, unless it is a mere row of links, and
+    a linked item in a list or in an article's table row that is mostly plain text.
+    """
+
+    def link_excess(block: Block) -> float:
+        return block.link_chars - _MAX_LINK_SHARE * len(block.text)
+
+    by_container = Counter()
+    for block in blocks:
+        by_container[elements[block.element].parent] += link_excess(block)
+
+    def is_menu(block: Block) -> bool:
+        element = elements[block.element]
+        if link_excess(block) <= 0 or block.tag in HEADINGS:
+            return False
+        if block.tag == "p":
+            return block.link_count > 1 and len(block.text) - block.link_chars < _SEPARATOR_CHARS * block.link_count
+        is_item = block.tag in ("li", "dt", "dd") or (block.tag in ("td", "th") and element.in_article)
+        return not is_item or by_container[element.parent] > 0
+
+    return [block for block in blocks if not is_menu(block)]
 
 
 def _tag_paths(elements: list[Node], headlines: list[int]) -> tuple[list[Node], list[int]]:

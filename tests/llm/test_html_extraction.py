@@ -46,6 +46,38 @@ PAGES = {
     "": [],
     None: [],
 }
+TITLE = "<title>Flood | Daily</title>"
+# Pages whose article is the headline and the story, though it lies in or beside something that misleads.
+MISLEADING_FRAMES = {
+    "wrapper named after a sidebar": f"{TITLE}<div class=content-sidebar-wrap><div><h2>Flood</h2>{STORY}</div>"
+    "<div class=sidebar><p>Buy now.</p></div></div>",
+    "form around the page": f"{TITLE}<form><h2>Flood</h2>{STORY}</form>",
+    "topics as classes": f"<article class='post category-social-life tag-ads comments-open'><h2>Flood</h2>{STORY}",
+    "menu never closed": f"<body><nav>{MENU}<main><h1>Flood</h1>{STORY}</main></body>",
+    "header never closed": f"<header>{MENU}<div><h1>Flood</h1>{STORY}</div>",
+    "header of the main part": f"<main><header><h1>Flood</h1></header>{STORY}</main>",
+    "header of a post": f"<div><div class=entry-header><h1>Flood</h1></div>{STORY}</div>",
+    "logo as a heading": f"<div id=top><h1><a href='/'>Daily</a></h1></div><div><h2>Flood</h2>{STORY}</div>",
+    "site name in a long footer": f"{TITLE}<h1>Flood</h1>{STORY}<div class=footer><h3>Daily</h3>{STORY * 3}</div>",
+    "comments after the text": f"<div><h1>Flood</h1>{STORY}<h3>3 Comments</h3>{STORY * 3}</div>",
+}
+# What stands between two paragraphs of an article, and the blocks that it adds.
+INSERTS = {
+    "<p>See the <a class=related-link href=x>earlier report</a> too.</p>": ["See the earlier report too."],
+    "<p>Rain <span class=ad><span>Buy</span> now</span> fell.</p>": ["Rain fell."],
+    "<h2 id=social-effects>Social effects</h2>": ["Social effects"],
+    "<pre><code>depth = 4 <span class=comment># metres</span></code></pre>": ["depth = 4 # metres"],
+    "<ul><li><a href=x>Boats</a><li>Sand for the dykes</ul>": ["Boats", "Sand for the dykes"],
+    "<table><tr><td><a href=x>Weir</a><td>4 metres</table>": ["Weir", "4 metres"],
+    "<p><a href=x>Boats</a> and <a href=y>sandbags</a>.</p>": ["Boats and sandbags."],
+    "<b><p>Bold</b> start.</p>": ["Bold start."],
+    "One.</p>Two</br>three.": ["One.", "Two three."],
+    "<h2>Kommentare (2)</h2><h3>Ann</h3><p>Wrong.</p><h2>Outlook</h2>": ["Outlook"],
+    "<section><h3>Related articles</h3><div><h3>Drought</h3><p>No rain.</p></div></section>": [],
+    "<p><a href=x>Share</a> | <a href=y>Print</a></p>": [],
+    "<p>Advertisement</p><div aria-label=Advertisement><p>Buy now.</p></div><p aria-hidden=true>No.</p>": [],
+    "<video>Your browser plays no video.</video><textarea><!-- </textarea>": [],
+}
 SCRAPS = [f"<{slash}{tag}>" for tag in "a p h1 div td li article nav form title script".split() for slash in ("", "/")]
 SCRAPS += ["<br>", "<div class=ad>", "<!--", "<![x[", "<![", "<?", "<", ">", "&#x", "&#xD800;", "\x00", " ", "Text."]
 
@@ -60,6 +92,17 @@ def test_each_layout_gives_its_article(spark):
     assert all(row.n_chars == len(row.text) for row in rows)
 
 
+@pytest.mark.parametrize("frame", MISLEADING_FRAMES)
+def test_a_misleading_frame_neither_hides_the_article_nor_adds_to_it(frame):
+    assert article_of(MISLEADING_FRAMES[frame], threshold=0.5).split("\n\n") == ["Flood", FIRST, SECOND]
+
+
+@pytest.mark.parametrize("insert", INSERTS)
+def test_within_an_article_text_stays_and_furniture_goes(insert):
+    page = f"<article><h1>Flood</h1><p>{FIRST}</p>{insert}<p>{SECOND}</p></article>"
+    assert article_of(page, threshold=0.5).split("\n\n") == ["Flood", FIRST, *INSERTS[insert], SECOND]
+
+
 def test_ratios_alone_find_the_article_where_the_markup_names_nothing(spark):
     sources, articles = zip(*map(unnamed_page, range(1000, 1500)), strict=True)
     rows = extract_main_text(pages(spark, sources)).orderBy("doc_id").collect()
@@ -82,6 +125,13 @@ def test_hostile_markup_cannot_stall_a_task(scrap):
     assert time.process_time() - start < 5
 
 
+def test_an_endless_name_cannot_stall_a_task():
+    start = time.process_time()
+    for scrap in ("a", "a-", "post-", "post" + "-" * 99, "aB"):
+        assert article_of(f"<div class={scrap * 100_000}>Text.", threshold=0.5) == "Text."
+    assert time.process_time() - start < 10
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     extracted = extract_main_text(with_clashing_columns(pages(spark, ["<p>Hi", "<p>Hi"])))
     assert tuples(extracted.select("text", "row")) == [("Hi", "mine")] * 2

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from finclose.llm.arrays import from_blobs, numbered, ranges, run_bounds, to_blobs
+from finclose.llm.spreading import KeyLoads
 from finclose.session import shuffle_partitions
 
 MIN_SHARD_BYTES, MAX_SHARD_BYTES = 4 * 2**20, 32 * 2**20
@@ -47,18 +48,24 @@ def take_census(
     combine: np.ufunc,
     schema: StructType | str,
     shard_bytes: int | None = None,
+    merge_repeats: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Read all shards, combine their values, and return what they finish with.
 
     ``docs`` has ``doc_id`` and a ``text`` without nulls. ``read_shard`` gets one ``shard``, sorted by these.
     It is called once to report and once to finish, since that is cheaper than storing a hash of every window.
+
+    Rows with the same id are in one shard, unless they would fill more than half of it. Then they are passed
+    through ``merge_repeats``, if given, and what is left of them is spread over all shards.
     """
-    size = docs.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
-    shard_bytes = shard_bytes or shard_bytes_for(size)
-    needed = max(math.ceil(size / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    keyed = docs.withColumn("key", F.coalesce("doc_id", F.xxhash64("text")))
+    loads = KeyLoads(keyed, F.octet_length("text") + _BYTES_PER_ROW)
+    shard_bytes = shard_bytes or shard_bytes_for(loads.total)
+    keyed = loads.levelled(shard_bytes / 2, merge_repeats)
+    needed = max(math.ceil(loads.total / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
     task_count = min(needed, shuffle_partitions(docs.sparkSession))
     shard_count = task_count * math.ceil(needed / task_count)
-    shard_number = F.pmod(F.xxhash64(F.coalesce("doc_id", F.xxhash64("text"))), F.lit(shard_count)).cast("int")
+    shard_number = F.pmod(F.xxhash64("key"), F.lit(shard_count)).cast("int")
 
     def in_bucket_order(rows: pa.Table) -> tuple[Shard, np.ndarray, np.ndarray]:
         shard = read_shard(rows.sort_by([("doc_id", "ascending"), ("text", "ascending")]))
@@ -93,7 +100,7 @@ def take_census(
         return rows.repartitionById(task_count, number).groupBy(number)
 
     def shards() -> GroupedData:
-        return dealt(docs.withColumn("shard", shard_number), "shard")
+        return dealt(keyed.withColumn("shard", shard_number).drop("key"), "shard")
 
     reports = shards().applyInArrow(report, "bucket int, shard int, first_entry long, keys binary, values binary")
     answers = dealt(reports, "bucket").applyInArrow(answer, "shard int, entries binary, totals binary")

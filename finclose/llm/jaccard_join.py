@@ -34,7 +34,8 @@ from finclose.llm.components import LINKS, connected_components
 from finclose.llm.count_tree import CountTree, Points, is_similar
 from finclose.llm.spreading import into_cells, join_groups, stored_steps
 from finclose.llm.words import Words, window_hashes, window_starts
-from finclose.operators.joins import spread_join
+from finclose.operators.copies import repeated_keys
+from finclose.operators.joins import broadcast_if_small, spread_join
 from finclose.sources.workspace import Store, empty_frame, materialize
 
 TILE = 256
@@ -125,12 +126,23 @@ def similar_pairs(
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
     """Keep the document with the smallest id of each class, with all its columns.
 
-    Of rows that repeat a ``doc_id``, one stays. Texts without words and rows without an id all stay.
+    Of rows that repeat a ``doc_id``, one with the text that was judged stays. Texts without words and rows without
+    an id all stay.
     """
     firsts = near_duplicate_classes(docs, threshold, shingle_words).where("doc_id = component_id")
-    kept = boxed(docs, doc_id=F.col("doc_id")).join(firsts, "doc_id", "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return unboxed(kept.withColumn("repeat", repeat).where("repeat = 1")).union(docs.where("doc_id IS NULL"))
+    rows = boxed(docs.where("doc_id IS NOT NULL"), doc_id=F.col("doc_id"), text=text_or_empty())
+    repeated = repeated_keys(rows, "doc_id")
+    if not repeated.isEmpty():
+        single, several = (rows.join(broadcast_if_small(repeated), "doc_id", how) for how in ("left_anti", "left_semi"))
+        rows = single.unionByName(_first_of_each_id(several))
+    return unboxed(rows.join(firsts, "doc_id", "left_semi")).union(docs.where("doc_id IS NULL"))
+
+
+def _first_of_each_id(rows: DataFrame) -> DataFrame:
+    """The row with each id's first text, and all rows without an id. A task sends on only its own first of an id."""
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    firsts = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1")
+    return firsts.drop("place").union(rows.where("doc_id IS NULL"))
 
 
 def _build_index(docs: DataFrame, threshold: float, width: int, shard_bytes: int | None, store: Store) -> _Index:
@@ -139,7 +151,8 @@ def _build_index(docs: DataFrame, threshold: float, width: int, shard_bytes: int
     exact_threshold = Fraction(threshold).limit_denominator(10**6)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
     read_shard = partial(_ShingleSets, width, exact_threshold)
-    profiles = store(take_census(texts, read_shard, np.uint32, np.add, from_arrow_schema(_PROFILES), shard_bytes))
+    schema = from_arrow_schema(_PROFILES)
+    profiles = store(take_census(texts, read_shard, np.uint32, np.add, schema, shard_bytes, _first_of_each_id))
     equal_sets = profiles.where("digest IS NOT NULL").groupBy("digest")
     sets = store(equal_sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("group_size")))
     linkable = profiles.where("counts IS NOT NULL").selectExpr("doc_id AS node", "n_shingles", "counts", "blocks")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from finclose.llm.arrays import bounds_of, owners, ranges, text_slices
 from finclose.llm.bin_packing import best_fit_decreasing, lower_bound
 from finclose.llm.columns import boxed, text_or_empty, unboxed
-from finclose.llm.spreading import stored_steps
+from finclose.llm.spreading import KeyLoads, stored_steps
 from finclose.llm.vocabulary import Vocabulary
 from finclose.sources.workspace import materialize
 
@@ -64,16 +64,18 @@ def cut_into_pieces(
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, partition_size: int = 16_384) -> Packing:
     """Give every piece, whose ``length`` must be from 1 to ``capacity``, a place in a sequence.
 
-    Offsets in a sequence are gapless from 0. Repeated rows each get a place, and the same rows always give the
-    same packing. Columns named ``sequence_id`` and ``offset`` are replaced and all others carried along.
-    No rows give no rows. ``partition_size`` is about how many pieces a task packs at once.
+    Offsets in a sequence are gapless from 0. ``partition_size`` is about how many pieces a task packs at once.
+    Repeated rows each get a place. The order of the rows matters only where so many share their id, number and
+    length that they would fill half a partition; these are spread by their places. Columns named ``sequence_id``
+    and ``offset`` are replaced and all others carried along. No rows give no rows.
     """
     rows = boxed(pieces, length=F.col("length").cast("bigint"), key=F.xxhash64("doc_id", "piece", "length"))
     schema = StructType([rows.schema["row"], rows.schema["key"], *StructType.fromDDL(_PLACES)]).toNullable()
     settled, certificates = [], []
     with stored_steps(pieces.sparkSession) as store:
-        waiting = store(rows).withColumn("sequence_id", F.lit(None).cast("bigint"))
-        piece_count, sequence_count, next_id = waiting.count(), math.inf, 0
+        loads = KeyLoads(store(rows), F.lit(1))
+        waiting = loads.levelled(partition_size / 2).withColumn("sequence_id", F.lit(None).cast("bigint"))
+        piece_count, sequence_count, next_id = loads.total, math.inf, 0
         for round_number in itertools.count():
             partition_count = max(math.ceil(piece_count / partition_size), 1)
             dealt_by = F.xxhash64(F.coalesce("sequence_id", "key"), F.lit(round_number))

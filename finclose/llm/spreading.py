@@ -1,13 +1,13 @@
 """Keep hot groups out of single tasks, and the intermediate results of long jobs off the executors."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finclose.operators.joins import salted_join
-from finclose.sources.workspace import Store, scratch_tables
+from finclose.operators.joins import broadcast_if_small, salted_join
+from finclose.sources.workspace import Store, materialize, scratch_tables
 
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HOT_GROUP_SIZE = 1000
@@ -29,6 +29,30 @@ def stored_steps(spark: SparkSession) -> Iterator[Store]:
         spark.conf.set(_DROP_SHUFFLE_FILES, usual)
 
 
+class KeyLoads:
+    """What rows weigh, in ``total`` and by their integer ``key``, measured before they are dealt out by that key."""
+
+    def __init__(self, rows: DataFrame, weight: Column):
+        loads = rows.groupBy("key").agg(F.sum(weight).alias("load"), (F.count("*") > 1).alias("is_repeated"))
+        total, heaviest = loads.agg(F.sum("load"), F.max(F.when(F.col("is_repeated"), F.col("load")))).first()
+        self._rows, self._repeated = rows, loads.where("is_repeated")
+        self.total, self._heaviest = total or 0, heaviest or 0
+
+    def levelled(self, limit: float, thin_out: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows, with a new key each where those that share one weigh more than ``limit`` together.
+
+        ``thin_out`` may first merge these rows. Equal rows differ only in their places, which a task that is run
+        again need not find the same, so the new keys are stored. Without such a crowd, nothing is added to the plan.
+        """
+        if self._heaviest <= limit:
+            return self._rows
+        hot_keys = broadcast_if_small(materialize(self._repeated.where(F.col("load") > limit).select("key")))
+        crowds, others = (self._rows.join(hot_keys, "key", how) for how in ("left_semi", "left_anti"))
+        crowds = thin_out(crowds) if thin_out else crowds
+        apart = materialize(crowds.withColumn("key", F.xxhash64("key", F.monotonically_increasing_id())))
+        return others.unionByName(apart).select(*self._rows.columns)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored table that has one row for each ``key``, with its ``group_size``.
 

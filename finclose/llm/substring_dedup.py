@@ -50,6 +50,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, shard_byte
     texts = boxed(docs, doc_id=F.col("doc_id").cast("bigint"), text=text_or_empty())
     # The box keeps the text's place among the columns, but only whether there was a text.
     texts = texts.withColumn("row", F.col("row").withField("text", F.col("row.text").isNotNull()))
+    # Rows that the census stores on the way come back with every field nullable.
+    texts = texts.withColumn("row", F.col("row").cast(texts.schema["row"].dataType.toNullable()))
     schema = StructType([texts.schema["row"], *StructType.fromDDL(_RESULTS)])
     cut = take_census(texts, partial(_Windows, window_words), np.uint64, np.minimum, schema, shard_bytes)
     cut = cut.withColumn("text", F.when(F.col("row.text"), F.col("text")))

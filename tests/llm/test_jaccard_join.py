@@ -14,7 +14,7 @@ from finclose.llm.count_tree import CountTree, Points
 from finclose.llm.jaccard_join import drop_near_duplicates, near_duplicate_classes, similar_pairs
 from finclose.sources.workspace import materialize
 from tests.llm.corpus import ODD_TEXTS, documents, prose, smallest_linked, with_clashing_columns, words_of
-from tests.support import assert_matches_sql, assert_same_rows, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, tuples
 
 
 def shingles(text: str | None, width: int = 5) -> set:
@@ -90,6 +90,17 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
 
 
+def test_a_crowd_under_one_id_is_one_document_and_its_judged_text_is_the_one_that_stays(spark):
+    rows = [(1, f"text {number}") for number in range(300)] + [(2, "TEXT 0"), (3, "text 7")] + [(None, "text 0")] * 300
+    ids, texts = zip(*rows, strict=True)
+    docs = documents(spark, texts, ids)
+    classes = near_duplicate_classes(docs, shard_bytes=4000)
+    assert_same_rows(tuples(classes), [(1, 1, 1), (2, 1, 1), (3, 1, 3)] + [(None, 1, None)] * 300)
+    kept = drop_near_duplicates(docs)
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert_same_rows(tuples(kept), [(1, "text 0"), (3, "text 7")] + [(None, "text 0")] * 300)
+
+
 def test_the_job_matches_its_sql(spark, sample_books):
     job = queries.near_duplicate_documents
     assert_matches_sql(job, job(spark, sample_books), sample_books)

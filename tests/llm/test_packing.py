@@ -68,6 +68,14 @@ def test_exchanging_saves_sequences_and_does_not_depend_on_the_order_of_rows(spa
     assert_same_rows(tuples(again.placements), tuples(packing.placements))
 
 
+def test_a_crowd_of_equal_pieces_is_spread_over_the_partitions(spark):
+    crowded = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "50 AS length")
+    placements, certificates = pack_pieces(crowded, capacity=100, partition_size=100)
+    assert max(row.sequences for row in certificates.collect()) < 100
+    assert sequence_count(placements.collect(), 100) == 1500
+    assert_same_rows(tuples(placements.select(*crowded.columns)), tuples(crowded))
+
+
 def test_sequences_unpack_to_the_documents_also_odd_and_repeated_ones(spark):
     texts = [*ODD_TEXTS, "<|endoftext|> a", "a " * 63, "a " * 64, " ".join(prose(1, 3000)), "twice", "twice", "no id"]
     ids = [*range(len(texts) - 3), 99, 99, None]

@@ -3,10 +3,12 @@
 from collections import Counter, defaultdict
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from finclose.llm.census import MAX_SHARD_BYTES, MIN_SHARD_BYTES, shard_bytes_for
+from finclose.llm.census import MAX_SHARD_BYTES, MIN_SHARD_BYTES, shard_bytes_for, take_census
 from finclose.llm.spreading import into_cells, stored_steps
 from finclose.sources.workspace import matching_paths
 
@@ -26,6 +28,21 @@ def test_shards_grow_with_the_root_of_the_corpus_between_their_limits():
     assert [shard_bytes_for(size) for size in (0, 10**12, 10**14)] == [MIN_SHARD_BYTES, 10**7, MAX_SHARD_BYTES]
 
 
+def test_a_third_of_the_rows_under_one_id_and_a_third_without_overfill_no_shard(spark):
+    class RowCount:
+        routes = keys = np.zeros(1, np.uint64)
+
+        def __init__(self, rows):
+            self.values = np.array([len(rows)])
+
+        def finish(self, totals):
+            return pa.table({"own": self.values, "total": totals})
+
+    docs = spark.range(3000).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS doc_id", "'same' AS text")
+    shards = take_census(docs, RowCount, np.uint64, np.add, "own long, total long", shard_bytes=7000).collect()
+    assert {row.total for row in shards} == {3000} and max(row.own for row in shards) < 200
+
+
 def test_a_failed_job_frees_its_steps_and_leaves_the_session_as_it_was(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with pytest.raises(InterruptedError), stored_steps(spark) as store:

@@ -64,5 +64,13 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
+def test_crowds_of_rows_under_one_id_or_none_are_cut_like_single_ones(spark):
+    rows = [(1, "a b")] + [(2, "a b c d")] * 300 + [(None, "c d e f")] * 300 + [(3, "b c g")]
+    ids, texts = zip(*rows, strict=True)
+    cut = remove_repeated_passages(documents(spark, texts, ids, key=texts), 2, shard_bytes=4000)
+    kept = {1: "a b", 2: "c d", None: "e f", 3: "g"}
+    assert_same_rows(tuples(cut.select("doc_id", "key", "text")), [(*row, kept[row[0]]) for row in rows])
+
+
 def test_the_job_matches_its_sql(spark, sample_books):
     assert_matches_sql(queries.repeated_passages, queries.repeated_passages(spark, sample_books), sample_books)

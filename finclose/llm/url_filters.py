@@ -12,18 +12,16 @@ from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finclose.llm.columns import boxed, text_or_empty, unboxed, uniform
+from finclose.llm.rule_growth import grow_rules
 from finclose.sources.workspace import scratch_tables
 
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"\p{L}[\p{L}\p{N}]*"
-# FP-growth lists every subset of a frequent basket, so a URL with more tokens fills several baskets.
-_BASKET_TOKENS = 10
 _RULE_TOKENS = 3
 
 
@@ -70,23 +68,16 @@ def mine_url_rules(
 ) -> list[MinedRule]:
     """Learn rules from rows of ``url`` and ``verdict``, and return them, the surest first.
 
-    Beyond ``max_labelled`` rows, a sample of about that many is mined, chosen by the URLs' hashes. A basket has
-    175 subsets that can be rules, so there are at most 175 / ``min_support`` rules whatever the input's size.
+    Beyond ``max_labelled`` rows, a sample of about that many is mined, chosen by the URLs' hashes. Each URL is
+    one basket with all its tokens, however many, so support and confidence are shares of URLs.
     Rows with another verdict than allow or block, or with no token, teach nothing. Repeated rows count each time.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", F.col("verdict").alias("label"))
     sample = known.where(uniform(F.col("url")) * known.count() < max_labelled)
     tokenized = match_listed_rules(sample, []).select("label", _tokens().alias("tokens")).where("size(tokens) > 0")
-    firsts = F.explode(F.sequence(F.lit(1), F.size("tokens"), F.lit(_BASKET_TOKENS)))
-    basket = F.array_append(F.slice("tokens", F.col("first"), _BASKET_TOKENS), F.col("label"))
     with scratch_tables(labelled.sparkSession) as store:
-        baskets = store(tokenized.withColumn("first", firsts).select(basket.alias("items")))
-        if baskets.isEmpty():
-            return []
-        found = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
-        verdict = F.col("consequent")[0]
-        found = found.where(verdict.isin(ALLOW, BLOCK) & (F.size("antecedent") <= _RULE_TOKENS))
-        rows = found.select(F.sort_array("antecedent"), verdict, "confidence", "support").collect()
+        found = grow_rules(store(tokenized), (ALLOW, BLOCK), min_support, min_confidence)
+        rows = found.where(F.size("tokens") <= _RULE_TOKENS).collect()
     return _without_redundant([MinedRule(tuple(tokens), *rest) for tokens, *rest in rows])
 
 

@@ -76,6 +76,22 @@ def test_a_very_common_long_url_is_mined_and_matched_to_its_last_token(spark):
     assert tuples(judged.select("verdict", "mined_rule")) == [("block", ["path:part44"])]
 
 
+def test_a_rule_joins_words_that_lie_far_apart(spark):
+    filler = "/".join(f"part{number}" for number in range(45))
+    addresses = [f"http://{name}.net/{filler}/{page}" for name in ("free", "news") for page in ("download", "story")]
+    verdicts = ["block", "allow", "allow", "allow"]
+    rules = mine_url_rules(urls(spark, addresses * 5, verdict=verdicts * 5))
+    assert [rule for rule in rules if rule.verdict == "block"] == [(("host:free", "path:download"), "block", 1, 0.25)]
+    assert [row.verdict for row in judge_urls(urls(spark, addresses), [], rules).collect()] == verdicts
+
+
+def test_support_is_a_share_of_urls_however_long_they_are(spark):
+    filler = "/".join(f"part{number}" for number in range(15))
+    addresses = [f"http://casino.net/{filler}"] * 2 + [f"http://news.net/{filler}"] * 248
+    rules = mine_url_rules(urls(spark, addresses, verdict=["block"] * 2 + ["allow"] * 248))
+    assert [rule for rule in rules if rule.verdict == "block"] == [(("host:casino",), "block", 1, 0.008)]
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     pages = with_clashing_columns(urls(spark, ["http://bet.org/", "http://bet.net/"] * 2, host=["mine"] * 4))
     judged = judge_urls(pages, URL_LIST, [MinedRule(("host:bet",), "block", 1.0, 0.1)])

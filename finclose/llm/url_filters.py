@@ -7,7 +7,6 @@ rarest token, so a URL is held only against the few rules that its own tokens po
 
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import combinations
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
@@ -22,7 +21,6 @@ from finclose.sources.workspace import scratch_tables
 ALLOW, BLOCK = "allow", "block"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _TOKEN = r"\p{L}[\p{L}\p{N}]*"
-_RULE_TOKENS = 3
 
 
 class ListedRule(NamedTuple):
@@ -69,16 +67,17 @@ def mine_url_rules(
     """Learn rules from rows of ``url`` and ``verdict``, and return them, the surest first.
 
     Beyond ``max_labelled`` rows, a sample of about that many is mined, chosen by the URLs' hashes. Each URL is
-    one basket with all its tokens, however many, so support and confidence are shares of URLs.
+    one basket with all its tokens, however many, so support and confidence are shares of URLs. A rule of any
+    length is kept if it is surer than all its parts.
     Rows with another verdict than allow or block, or with no token, teach nothing. Repeated rows count each time.
     """
     known = labelled.where(F.col("verdict").isin(ALLOW, BLOCK)).select("url", F.col("verdict").alias("label"))
     sample = known.where(uniform(F.col("url")) * known.count() < max_labelled)
     tokenized = match_listed_rules(sample, []).select("label", _tokens().alias("tokens")).where("size(tokens) > 0")
     with scratch_tables(labelled.sparkSession) as store:
-        found = grow_rules(store(tokenized), (ALLOW, BLOCK), min_support, min_confidence)
-        rows = found.where(F.size("tokens") <= _RULE_TOKENS).collect()
-    return _without_redundant([MinedRule(tuple(tokens), *rest) for tokens, *rest in rows])
+        found = store(grow_rules(store(tokenized), (ALLOW, BLOCK), min_support, min_confidence))
+        rules = [MinedRule(tuple(tokens), *rest) for tokens, *rest in _without_redundant(found).collect()]
+    return sorted(rules, key=lambda rule: (-rule.confidence, -rule.support, rule))
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: Sequence[MinedRule]) -> DataFrame:
@@ -111,14 +110,14 @@ def _tokens() -> Column:
     return F.array_union(of("host"), of("path"))
 
 
-def _without_redundant(rules: list[MinedRule]) -> list[MinedRule]:
-    confidence = {(rule.tokens, rule.verdict): rule.confidence for rule in rules}
-
-    def improves_on_its_parts(rule: MinedRule) -> bool:
-        parts = (part for size in range(1, len(rule.tokens)) for part in combinations(rule.tokens, size))
-        return all(confidence.get((part, rule.verdict), 0) < rule.confidence for part in parts)
-
-    return sorted(filter(improves_on_its_parts, rules), key=lambda rule: (-rule.confidence, -rule.support, rule))
+def _without_redundant(rules: DataFrame) -> DataFrame:
+    """The rules that are surer than all their parts. The bits of a mask choose the tokens of one part."""
+    masks = F.explode(F.expr("sequence(1L, shiftleft(1L, size(tokens)) - 2)"))
+    part = F.filter("tokens", lambda _, place: F.getbit("mask", place) == 1)
+    parts = rules.where("size(tokens) > 1").withColumn("mask", masks).withColumn("part", part)
+    rivals = rules.select(F.col("tokens").alias("part"), "label", F.col("confidence").alias("part_confidence"))
+    redundant = parts.join(rivals, ["part", "label"]).where("part_confidence >= confidence")
+    return rules.join(redundant.select("tokens", "label").distinct(), ["tokens", "label"], "left_anti")
 
 
 def _inverted_index(rules: Sequence[MinedRule]) -> dict[str, list[tuple]]:

@@ -92,6 +92,36 @@ def test_support_is_a_share_of_urls_however_long_they_are(spark):
     assert [rule for rule in rules if rule.verdict == "block"] == [(("host:casino",), "block", 1, 0.008)]
 
 
+def test_a_rule_needs_as_many_tokens_as_it_takes(spark):
+    words = ("a", "b", "c", "d", "e")
+    addresses = ["http://x.net/" + "/".join(some) for some in (words, *combinations(words, 4))]
+    verdicts = ["block"] + ["allow"] * 5
+    rules = mine_url_rules(urls(spark, addresses, verdict=verdicts))
+    assert [rule.tokens for rule in rules] == [tuple(f"path:{word}" for word in words)]
+    assert [row.verdict for row in judge_urls(urls(spark, addresses), [], rules).collect()] == verdicts
+
+
+def test_noisy_labels_give_exactly_the_rules_that_beat_all_their_parts(spark):
+    def subsets(words):
+        return [part for size in range(1, len(words) + 1) for part in combinations(words, size)]
+
+    draw = random.Random(3)
+    word_lists = [sorted(draw.sample("abcdefghijkl", draw.randint(1, 12))) for _ in range(200)]
+    verdicts = ["block" if draw.random() < len(words) / 14 else "allow" for words in word_lists]
+    seen = Counter(part for words in word_lists for part in subsets(words))
+    rows = zip(word_lists, verdicts, strict=True)
+    agreed = Counter((part, label) for words, label in rows for part in subsets(words))
+    sure = {key: count / seen[key[0]] for key, count in agreed.items() if count >= 14 and count / seen[key[0]] >= 0.4}
+    expected = [
+        (tuple(f"path:{word}" for word in words), label, confidence, agreed[words, label] / 200)
+        for (words, label), confidence in sure.items()
+        if all(sure.get((part, label), 0) < confidence for part in subsets(words)[:-1])
+    ]
+    labelled = urls(spark, ["http://10.0.0.1/" + "/".join(words) for words in word_lists], verdict=verdicts)
+    assert sorted(mine_url_rules(labelled, min_support=0.07, min_confidence=0.4)) == sorted(expected)
+    assert max(len(tokens) for tokens, *_ in expected) > 3
+
+
 def test_repeated_rows_clashing_columns_and_no_rows(spark):
     pages = with_clashing_columns(urls(spark, ["http://bet.org/", "http://bet.net/"] * 2, host=["mine"] * 4))
     judged = judge_urls(pages, URL_LIST, [MinedRule(("host:bet",), "block", 1.0, 0.1)])

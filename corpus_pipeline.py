@@ -25,7 +25,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
     A document is judged by its text alone, so one without a label or an id stays if its language is known, and
     repeated rows share their fate. Null and empty texts go, as do those on which two languages tie. If no
-    document has a label, no language is known and none stays.
+    document has a label, no language is known and none stays. No text vouches for itself: it is held against
+    what the other texts teach, so a label that only it and its copies have does not keep it.
     """
     return keep_known_languages(docs.select(*DOCUMENT_COLUMNS), fit_language_model(docs))
 

@@ -7,14 +7,14 @@ A byte that was never seen costs a uniform choice among the bytes left.
 A gram is a byte with the bytes before it, packed into one integer with the newest byte lowest.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from finclose.llm.arrays import bounds_of, owners
+from finclose.llm.arrays import bounds_of, owners, ranges, run_bounds
 
 MAX_ORDER = 6
 _ALPHABET = 256
@@ -30,6 +30,7 @@ class Level(NamedTuple):
     escape_bits: np.ndarray
     grams: np.ndarray
     gram_bits: np.ndarray
+    counts: np.ndarray
 
 
 def grams_of(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -48,42 +49,35 @@ def grams_of(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarr
         yield numbers[in_text], grams[in_text]
 
 
-def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int, sole_texts: np.ndarray | None = None) -> list[Level]:
-    """Build the levels from the root down, given how often each gram of the full order was seen.
+def grow_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Level]:
+    """Build the levels from the root down, given how often each gram of the full order was seen."""
+    return _levels(_counted_at(depth, grams, counts) for depth in range(order + 1))
 
-    What a context rules out further down depends on that context alone. So the gain from exclusion is
-    booked on its escape, and a code length is a plain sum of table entries.
 
-    ``sole_texts`` has for each gram a number for the only text that has it, or NaN if several do. If it is
-    given, each level leaves out what only one text has.
+def tree_without(levels: list[Level], grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+    """The tree as if it had been grown without these counts, which it must have been given. Empty if none is left.
+
+    Only the contexts of these grams are rebuilt, so the result can code no other grams.
     """
-    levels = []
-    counts_above = totals_above = None
-    for depth in range(order + 1):
-        own_grams, firsts, places = np.unique(_newest(grams, depth + 1), return_index=True, return_inverse=True)
-        own_counts = np.bincount(places, counts)
-        if sole_texts is not None:
-            in_several = np.bincount(places, sole_texts != sole_texts[firsts][places]) > 0
-            own_grams, own_counts = own_grams[in_several], own_counts[in_several]
-        contexts, nodes = np.unique(own_grams >> 8, return_inverse=True)
-        escapes = np.bincount(nodes)
-        totals = np.bincount(nodes, own_counts) + escapes
-        if levels:
-            parent_totals = totals_above[levels[-1].contexts.searchsorted(_newest(contexts, depth - 1))]
-            ruled_out = np.bincount(nodes, counts_above[levels[-1].grams.searchsorted(_newest(own_grams, depth))])
-        else:
-            parent_totals, ruled_out = _ALPHABET, escapes
-        escape = escapes / totals * parent_totals / (parent_totals - ruled_out)
-        levels.append(Level(contexts, _bits(escape), own_grams, _bits(own_counts / totals[nodes])))
-        counts_above, totals_above = own_counts, totals
-    return levels
+    left = []
+    for depth, (_, _, known_grams, _, known_counts) in enumerate(levels):
+        own_grams, own_counts = _counted_at(depth, grams, counts)
+        contexts = (own_grams >> 8)[run_bounds(own_grams >> 8)[:-1]]
+        starts, ends = known_grams.searchsorted(contexts << 8), known_grams.searchsorted((contexts + 1) << 8)
+        places = ranges(starts, ends - starts)
+        near_grams, near_counts = known_grams[places], known_counts[places]
+        near_counts[near_grams.searchsorted(own_grams)] -= own_counts
+        if not (seen := near_counts > 0).any():
+            break
+        left.append((near_grams[seen], near_counts[seen]))
+    return _levels(left)
 
 
 def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     """The bits that a tree needs for the newest byte of each gram."""
     bits = np.zeros(len(grams))
     uncoded = np.arange(len(grams))
-    for depth, (contexts, escape_bits, known_grams, gram_bits) in reversed(list(enumerate(levels))):
+    for depth, (contexts, escape_bits, known_grams, gram_bits, _) in reversed(list(enumerate(levels))):
         wanted = _newest(grams[uncoded], depth + 1)
         seen, places = _find(known_grams, wanted)
         bits[uncoded[seen]] += gram_bits[places]
@@ -94,6 +88,35 @@ def code_lengths(levels: list[Level], grams: np.ndarray) -> np.ndarray:
     return bits
 
 
+def _counted_at(depth: int, grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    own_grams, places = np.unique(_newest(grams, depth + 1), return_inverse=True)
+    return own_grams, np.bincount(places, counts)
+
+
+def _levels(counted: Iterable[tuple[np.ndarray, np.ndarray]]) -> list[Level]:
+    """The levels for the sorted grams of each depth and their counts.
+
+    What a context rules out further down depends on that context alone. So the gain from exclusion is
+    booked on its escape, and a code length is a plain sum of table entries.
+    """
+    levels = []
+    counts_above = totals_above = None
+    for depth, (own_grams, own_counts) in enumerate(counted):
+        bounds = run_bounds(own_grams >> 8)
+        contexts, escapes = own_grams[bounds[:-1]] >> 8, np.diff(bounds)
+        nodes = owners(escapes)
+        totals = np.bincount(nodes, own_counts) + escapes
+        if levels:
+            parent_totals = totals_above[levels[-1].contexts.searchsorted(_newest(contexts, depth - 1))]
+            ruled_out = np.bincount(nodes, counts_above[levels[-1].grams.searchsorted(_newest(own_grams, depth))])
+        else:
+            parent_totals, ruled_out = _ALPHABET, escapes
+        escape = escapes / totals * parent_totals / (parent_totals - ruled_out)
+        levels.append(Level(contexts, _bits(escape), own_grams, _bits(own_counts / totals[nodes]), own_counts))
+        counts_above, totals_above = own_counts, totals
+    return levels
+
+
 def _newest(grams: np.ndarray, byte_count: int) -> np.ndarray:
     return grams & (_ALPHABET**byte_count - 1)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from finclose.llm.arrays import numbered, run_bounds
 from finclose.llm.columns import boxed, text_or_empty, unboxed, uniform
-from finclose.llm.context_tree import MAX_ORDER, Level, code_lengths, grams_of, grow_tree
+from finclose.llm.context_tree import MAX_ORDER, Level, code_lengths, grams_of, grow_tree, tree_without
 from finclose.sources.workspace import scratch_tables
 
 UNDETERMINED = "und"
@@ -21,17 +21,19 @@ MAX_LANGUAGES = 1000
 MAX_LEAVES = 8_000_000
 _LETTER = r"\p{L}"
 _BITS_PER_RAW_BYTE = 8.0
-# A language is known well enough to do without the grams of single texts if they are at most this share of it.
-_MAX_UNCONFIRMED_SHARE = 0.1
-_GRAMS = "lang string, gram long, seen long, lowest_draw double, highest_draw double"
+_GRAMS = "lang string, gram long, seen long"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages in code point order, with their context trees and the bits that choosing each costs."""
+    """The languages in code point order, with their context trees and the bits that choosing each costs.
+
+    ``learned`` has for each language the sorted hashes of the texts behind its tree, and the copies of each.
+    """
 
     languages: list[str]
     trees: list[list[Level]]
+    learned: list[tuple[np.ndarray, np.ndarray]]
     prior_bits: list[float]
     order: int
 
@@ -41,8 +43,8 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
 
     A language with more text than ``bytes_per_language`` is learned from a sample of whole texts of about that
     size, chosen by their hashes. The model is broadcast, so more than ``MAX_LANGUAGES`` languages or
-    ``MAX_LEAVES`` different grams are an error. A language that is known well forgets the grams that only one
-    text has, so that a text with a wrong label does not vouch for itself.
+    ``MAX_LEAVES`` different grams are an error. The model also holds a hash of each text of the sample, so
+    that none of them is later judged by its own counts.
 
     Rows without a language or without a letter teach nothing, repeated rows count each time, and with nothing
     to learn from the model knows no language.
@@ -58,22 +60,22 @@ def fit_language_model(labelled: DataFrame, order: int = 4, bytes_per_language:
     if len(known) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     if not known:
-        return LanguageModel([], [], [], order)
+        return LanguageModel([], [], [], [], order)
 
     shares = F.create_map(*(F.lit(value) for row in known for value in (row.lang, row.share)))
-    sample = texts.withColumn("draw", draw).where(F.col("draw") <= shares[F.col("lang")])
-    counted = sample.mapInArrow(partial(_count_grams, order), _GRAMS)
-    sole_text = F.when(F.min("lowest_draw") == F.max("highest_draw"), F.min("lowest_draw")).alias("sole_text")
-    leaves = counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen"), sole_text)
     with scratch_tables(labelled.sparkSession) as store:
-        leaves = store(leaves)
+        sample = store(texts.where(draw <= shares[F.col("lang")]))
+        counted = sample.mapInArrow(partial(_count_grams, order), _GRAMS)
+        leaves = store(counted.groupBy("lang", "gram").agg(F.sum("seen").alias("seen")))
         if leaves.count() > MAX_LEAVES:
             raise ValueError(f"the model has over {MAX_LEAVES} grams; lower order or bytes_per_language")
         leaves = leaves.toArrow()
+        copies = sample.groupBy("lang", F.xxhash64("text").alias("hash")).count().toArrow()
     trees = [_tree_of(leaves.filter(pc.field("lang") == row.lang), order) for row in known]
+    learned = [_hashes_of(copies.filter(pc.field("lang") == row.lang)) for row in known]
     text_count = sum(row.texts for row in known)
     prior_bits = [math.log2(text_count / row.texts) for row in known]
-    return LanguageModel([row.lang for row in known], trees, prior_bits, order)
+    return LanguageModel([row.lang for row in known], trees, learned, prior_bits, order)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -83,22 +85,36 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     code point order. A text that is null or has no letter is ``und`` with score 0 and null bits, as is any text
     if the model knows no language. Every row is returned, repeated ones too, and no rows give no rows. Columns
     of the three names are replaced and all others kept.
+
+    A text never vouches for itself: a tree that learned it codes it as if it had seen neither it nor its copies.
+    So a language is unknown to the only text that it was learned from.
     """
     # A broadcast is read without this package, so it holds plain tuples.
     trees = docs.sparkSession.sparkContext.broadcast([[tuple(level) for level in tree] for tree in model.trees])
+    learned = docs.sparkSession.sparkContext.broadcast(model.learned)
     languages, prior_bits, order = model.languages, model.prior_bits, model.order
 
     @F.arrow_udf("lang string, score double, bits double")
-    def predict(texts: pa.Array) -> pa.Array:
+    def predict(texts: pa.Array, hashes: pa.Array) -> pa.Array:
         bits = _text_bits(texts, trees.value, order)
+        hashes = hashes.to_numpy()
+        for language, (known_hashes, copies) in enumerate(learned.value):
+            places = known_hashes.searchsorted(hashes)
+            for place in np.unique(places[known_hashes.take(places, mode="clip") == hashes]):
+                rows = np.flatnonzero(hashes == known_hashes[place])
+                text = texts.take(rows[:1])
+                bits[rows, language] = _bits_if_unseen(text, copies[place], trees.value[language], order)
+        unknown = np.isinf(bits).all(axis=1)
+        bits[unknown] = 0
         with_prior = bits + prior_bits
         best = with_prior.argmin(axis=1)
         score = 1 / np.exp2(with_prior.min(axis=1, keepdims=True) - with_prior).sum(axis=1)
         fields = [pa.array(languages).take(best), score, bits[np.arange(len(texts)), best]]
-        return pa.StructArray.from_arrays(fields, ["lang", "score", "bits"])
+        return pa.StructArray.from_arrays(fields, ["lang", "score", "bits"], mask=pa.array(unknown))
 
     # Declared non-deterministic only so that a filter on the result does not make Spark score every text twice.
-    best = predict.asNondeterministic()(text_or_empty()) if languages else F.lit(None).cast(predict.returnType)
+    predicted = predict.asNondeterministic()(text_or_empty(), F.xxhash64(text_or_empty()))
+    best = predicted if languages else F.lit(None).cast(predict.returnType)
     scored = boxed(docs, best=best, has_letter=text_or_empty().rlike(_LETTER), size=F.octet_length(text_or_empty()))
     found = F.when(F.col("has_letter"), F.col("best"))
     results = {
@@ -123,23 +139,29 @@ def keep_known_languages(
 
 
 def _count_grams(order: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A text's draw stands for it, so a gram whose lowest and highest draws differ is in two different texts."""
     for batch in batches:
         for lang in batch["lang"].unique():
             texts = batch.filter(pc.equal(batch["lang"], lang))
-            for numbers, grams in grams_of(texts["text"], order):
-                (places, firsts), draws = numbered(grams), texts["draw"].to_numpy()[numbers]
-                lowest, highest = draws[firsts], draws[firsts]
-                np.minimum.at(lowest, places, draws)
-                np.maximum.at(highest, places, draws)
+            for _, grams in grams_of(texts["text"], order):
+                places, firsts = numbered(grams)
                 counts = {"lang": pa.repeat(lang, len(firsts)), "gram": grams[firsts], "seen": np.bincount(places)}
-                yield pa.record_batch(counts | {"lowest_draw": lowest, "highest_draw": highest})
+                yield pa.record_batch(counts)
 
 
 def _tree_of(leaves: pa.Table, order: int) -> list[Level]:
-    grams, seen, sole_texts = (leaves[name].to_numpy() for name in ("gram", "seen", "sole_text"))
-    is_well_known = seen[~np.isnan(sole_texts)].sum() <= _MAX_UNCONFIRMED_SHARE * seen.sum()
-    return grow_tree(grams, seen, order, sole_texts if is_well_known else None)
+    return grow_tree(leaves["gram"].to_numpy(), leaves["seen"].to_numpy(), order)
+
+
+def _hashes_of(copies: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    copies = copies.sort_by("hash")
+    return copies["hash"].to_numpy(), copies["count"].to_numpy()
+
+
+def _bits_if_unseen(text: pa.Array, copies: int, tree: list[Level], order: int) -> float:
+    """The code length of one text under the tree of all other texts, which is infinite if there are none."""
+    grams, counts = np.hstack([np.unique(grams, return_counts=True) for _, grams in grams_of(text, order)])
+    others = tree_without(tree, grams, counts * copies)
+    return (code_lengths(others, grams) * counts).sum() if others else math.inf
 
 
 def _text_bits(texts: pa.Array, trees: list[list[Level]], order: int) -> np.ndarray:

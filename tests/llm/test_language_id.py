@@ -107,3 +107,20 @@ def test_numbers_that_no_two_texts_share_do_not_make_a_text_foreign(spark):
     texts = [f"{ENGLISH * 9}{draw.randrange(10**16)}" for _ in range(20)]
     model = fit_language_model(documents(spark, texts, lang=["en"] * len(texts)))
     assert keep_known_languages(documents(spark, [f"the river {draw.randrange(10**40)}"]), model).count() == 1
+
+
+@pytest.mark.parametrize("repeats", [1, 100])
+def test_a_wrong_label_is_rejected_however_little_text_its_language_has(spark, repeats):
+    # The last text is made up for the test and mislabelled on purpose.
+    docs = documents(spark, [ENGLISH * repeats, ENGLISH * (repeats + 1), "河水很高" * 9], lang=["en"] * 3)
+    assert [row.doc_id for row in keep_known_languages(docs, fit_language_model(docs)).collect()] == [0, 1]
+
+
+def test_a_learned_text_is_coded_as_if_it_and_its_copies_had_not_been_seen(spark):
+    docs = documents(spark, [ENGLISH, GERMAN, GERMAN], lang=["en"] * 3)
+    rows = identify_languages(docs, fit_language_model(docs)).collect()
+    german_twice = grow_tree(*np.unique(np.tile(all_grams(GERMAN, 4), 2), return_counts=True), 4)
+    expected = [code_lengths(german_twice, all_grams(ENGLISH, 4)).sum()] + [textbook_bits(ENGLISH, GERMAN, 4)] * 2
+    assert [row.bits_per_byte * len(row.text.encode()) for row in rows] == pytest.approx(expected, abs=1e-3)
+    alone = documents(spark, [ENGLISH] * 2, lang=["en"] * 2)
+    assert {row.lang_pred for row in identify_languages(alone, fit_language_model(alone)).collect()} == {"und"}

@@ -3,6 +3,7 @@
 A plain window sorts each group in one task, and one account can hold a third of a journal. Here such hot
 groups are cut into slices along their order. Every slice is a window partition of its own, and what it
 needs to know of the other slices, such as the sum before it, comes from one summary row per slice.
+The numbers of slices and of tasks grow with the rows, so that a task's share of them does not.
 
 A sample of the input decides which groups to cut and where. It affects only how evenly the work is spread:
 all rows are processed, and the results are exact for any choice of cuts. The cuts are constants in the
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finclose.functions.columns import ColumnOrName, column
-from finclose.session import shuffle_partitions
+from finclose.operators.partitioning import count_copies, partitioned, task_count
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
@@ -107,8 +108,8 @@ class SlicedWindow:
         self._place = F.struct(*(term.alias(f"_{number}") for number, term in enumerate(terms)))
         self._group_hash = F.xxhash64(*self._keys) if self._keys else F.lit(0)
 
-        row_count = max(rows.count(), 1)
-        slices = _slice_count(shuffle_partitions(rows.sparkSession), row_count, slices)
+        self._row_count = row_count = max(rows.count(), 1)
+        slices = _slice_count(task_count(rows.sparkSession, row_count), row_count, slices)
         sample = self._ordered_sample(max(slices * _SAMPLES_PER_SLICE, _MIN_SAMPLE_SIZE), row_count)
         slice_size = max(len(sample) / slices, 1)
         self._hot_groups = _more_often_than(slice_size, [group for group, _ in sample])
@@ -128,8 +129,9 @@ class SlicedWindow:
         of one row would overfill a slice are they thinned out beforehand.
         """
         if self._has_hot_copies:
-            return self._with_slice(self._rows.distinct()).repartition(*self._partition)
-        return self._with_slice(self._rows).repartition(*self._partition).distinct()
+            different = count_copies(self._rows, self._rows.columns).drop("copies")
+            return partitioned(self._with_slice(different), self._partition, self._row_count)
+        return partitioned(self._with_slice(self._rows), self._partition, self._row_count).distinct()
 
     def extend(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column for each function to the sliced rows, or to some of them, without moving them."""

@@ -13,10 +13,14 @@ from pyspark.sql import functions as F
 from finclose.operators.copies import without_copies
 from finclose.operators.joins import spread_join
 from finclose.operators.journal import with_listed_flag
+from finclose.operators.partitioning import count_copies, partitioned, sample_share, task_count
+from finclose.session import more_shuffle_partitions
 from finclose.sources.workspace import materialize
 
 _EVIDENCE = ("line_text", "cost_centre", "profit_centre", "doc_type", "amount_lc")
 _ANY_POSTING = "*"
+# A clue is narrow and is sorted only once, so this many take the memory of one posting.
+_CLUES_PER_ROW = 4
 
 
 def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: date) -> DataFrame:
@@ -28,10 +32,24 @@ def account_suggestion(journal: DataFrame, accounts: DataFrame, learn_before: da
     postings = with_listed_flag(journal, accounts, "gl_account")
     is_example = (F.col("gl_account_listed") & (F.col("post_date") < learn_before)).eqNullSafe(True)
     examples = without_copies(postings.where(is_example).select("doc_no", "gl_account", *_EVIDENCE), "doc_no")
-    rules = materialize(_learn_rules(examples))
-    # Grouping by document also drops the copies, so the texts to score are never shuffled.
+    # There are enough partitions for clues that all differ. Spark merges them where most clues repeat.
+    tasks = task_count(journal.sparkSession, _clue_rows(postings.where(is_example)))
+    with more_shuffle_partitions(journal.sparkSession, tasks):
+        rules = materialize(_learn_rules(examples))
+    return _follow_rules(postings.where(~is_example).select(*examples.columns), rules)
+
+
+def _follow_rules(postings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each document once, with the ``suggested_account`` and ``confidence`` of its most reliable clue.
+
+    Documents are dealt to tasks before they turn into many clues. If the rules can be broadcast, the clues
+    stay where they are, and Spark leaves out the second shuffle by document.
+    """
+    row_count = _clue_rows(postings)
+    documents = count_copies(postings, ["doc_no"], row_count=row_count)
+    judged = spread_join(_clues(documents), rules, "clue", "doc_no", "left", _clues(postings), row_count)
     return (
-        spread_join(_clues(postings.where(~is_example)), rules, "clue", spread_by="doc_no", how="left")
+        partitioned(judged, ["doc_no"], row_count)
         .groupBy("doc_no", "gl_account")
         .agg(F.max(F.struct("confidence", "suggested_account")).alias("best"))
         .select("doc_no", "gl_account", "best.suggested_account", "best.confidence")
@@ -54,6 +72,12 @@ def _learn_rules(examples: DataFrame) -> DataFrame:
     )
 
 
+def _clue_rows(postings: DataFrame) -> int:
+    """About how many rows' worth of memory the postings' clues take. Long texts count for more."""
+    sampled = _clues(postings.sample(fraction=sample_share(), seed=0)).count()
+    return round(sampled / sample_share() / _CLUES_PER_ROW)
+
+
 def _clues(postings: DataFrame) -> DataFrame:
     """One row for each posting and different ``clue``. One term is common to all postings, as a last resort."""
     words = F.split(F.lower(F.coalesce("line_text", F.lit(""))), r"[\s\p{Punct}]+")

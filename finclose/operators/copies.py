@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.operators.joins import is_small
+from finclose.operators.partitioning import count_copies
 from finclose.sources.workspace import materialize
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The values of a never-null key that occur more than once, stored. Only the key is read and shuffled."""
-    return materialize(rows.groupBy(key).count().where("count > 1").select(key))
+    return materialize(count_copies(rows.select(key), [key]).where("copies > 1").select(key))
 
 
 def with_copy_counts(rows: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -17,14 +18,11 @@ def with_copy_counts(rows: DataFrame, repeated: DataFrame) -> DataFrame:
 
     If these are few enough to broadcast, only their rows are shuffled. That pays for rows with long texts.
     """
-
-    def counted(some: DataFrame) -> DataFrame:
-        return some.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
-
     if not is_small(repeated):
-        return counted(rows)
+        return count_copies(rows, repeated.columns)
     single, copied = (rows.join(F.broadcast(repeated), repeated.columns, how) for how in ("left_anti", "left_semi"))
-    return counted(copied).unionByName(single.withColumn("copies", F.lit(1)))
+    counted = copied.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return counted.unionByName(single.withColumn("copies", F.lit(1)))
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -5,12 +5,14 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.session import shuffle_partitions
+from finclose.operators.partitioning import fits_one_task, partitioned, task_count
 
 # In terms of compressed files, which can take twenty times as much in memory.
 MAX_BROADCAST_BYTES = 8 * 2**20
 # A key counts as hot from this share of the rows, so there are at most a hundred hot keys.
 _HOT_SHARE = 0.01
+# In a join that is sized by its rows, half a task's share is enough, down to the least that Spark can look for.
+_MIN_HOT_SHARE = 0.0001
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -22,30 +24,48 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 
 
 def spread_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner", keys_from: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    how: str = "inner",
+    keys_from: DataFrame | None = None,
+    row_count: int = 0,
 ) -> DataFrame:
     """An inner or left join on ``key`` in which no hot key, null included, ends up in one task.
 
     A small table is broadcast. Otherwise one pass over ``rows`` finds the hot keys. Unless ``rows`` is stored,
-    ``keys_from`` should name a frame with the same keys that is cheaper to read.
+    ``keys_from`` should name a frame with the same keys that is cheaper to read. Given a ``row_count``,
+    the shuffle gets enough tasks for that many rows.
     """
     if is_small(table):
         return rows.join(F.broadcast(table), key, how)
-    (frequent,) = (rows if keys_from is None else keys_from).freqItems([key], _HOT_SHARE).first()
-    return salted_join(rows, table, key, spread_by, frequent, how)
+    hot_share = _HOT_SHARE
+    if not fits_one_task(row_count):
+        hot_share = max(min(_HOT_SHARE, 0.5 / task_count(rows.sparkSession, row_count)), _MIN_HOT_SHARE)
+    (frequent,) = (rows if keys_from is None else keys_from).freqItems([key], hot_share).first()
+    return salted_join(rows, table, key, spread_by, frequent, how, row_count)
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, key: str, spread_by: str, hot_keys: Iterable, how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    spread_by: str,
+    hot_keys: Iterable,
+    how: str = "inner",
+    row_count: int = 0,
 ) -> DataFrame:
     """An inner or left join that salts the rows of null and of the hot keys with the hash of ``spread_by``.
 
     The matching rows of ``table`` are copied for every salt.
     """
     is_hot = F.col(key).isNull() | F.col(key).isin([value for value in hot_keys if value is not None])
-    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, task_count(rows.sparkSession, row_count)).otherwise(1)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    if not fits_one_task(row_count):
+        salted, copied = (partitioned(side, [key, "_salt"], row_count) for side in (salted, copied))
     return salted.join(copied, [key, "_salt"], how).drop("_salt")
 
 

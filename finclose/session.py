@@ -1,8 +1,8 @@
 """A Spark session with the settings that suit these jobs. Results do not depend on any of them."""
 
 import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,12 +33,21 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
-@contextmanager
-def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
     """Lower the number of shuffle partitions inside the block, and put it back afterwards."""
+    return _changed_shuffle_partitions(spark, lambda usual: min(usual, at_most))
+
+
+def more_shuffle_partitions(spark: SparkSession, at_least: int) -> AbstractContextManager[None]:
+    """Raise the number of shuffle partitions inside the block, and put it back afterwards."""
+    return _changed_shuffle_partitions(spark, lambda usual: max(usual, at_least))
+
+
+@contextmanager
+def _changed_shuffle_partitions(spark: SparkSession, change: Callable[[int], int]) -> Iterator[None]:
     with _CHANGING_PARTITIONS:
         usual = shuffle_partitions(spark)
-        spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, at_most))
+        spark.conf.set(_SHUFFLE_PARTITIONS, change(usual))
         try:
             yield
         finally:

@@ -1,14 +1,17 @@
 """However many postings there are, no task of a shuffle gets more than its fixed share of them."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.operators import accounting, partitioning, sliced_window
+from finclose.models import account_coding
+from finclose.operators import accounting, copies, joins, partitioning, sliced_window
+from finclose.session import shuffle_partitions
 from finclose.sources.workspace import materialize
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, tuples
 
 POSTINGS = 12_000
 ROWS_PER_TASK = 300
@@ -71,3 +74,28 @@ def test_copies_of_hot_and_null_keys_are_counted_before_they_are_shuffled(spark,
     expected = [(0, 3000), (None, 3000), *((key, 1) for key in range(1, 9000, 3))]
     assert_same_rows(in_small_tasks(partitioning.count_copies(rows, ["key"])), expected)
     assert in_small_tasks(*shuffled)
+
+
+def test_more_postings_get_their_suggestions_from_more_tasks(spark, journal, small_tasks):
+    usual = shuffle_partitions(spark)
+    accounts = spark.range(2).selectExpr("concat('6', id) AS gl_account")
+    suggested = account_coding.account_suggestion(with_hot_copies(journal, 3000), accounts, date(2024, 1, 1))
+    expected = [(f"{number:05}", f"6{number % 2}", f"6{number % 2}", 3000 / 3001) for number in range(6000, POSTINGS)]
+    assert_same_rows(in_small_tasks(suggested), expected)
+    assert physical_plan(suggested).count("REPARTITION_BY_NUM") == 1
+    assert shuffle_partitions(spark) == usual
+
+
+def test_many_repeated_documents_are_found_and_counted_by_more_tasks(
+    journal, small_tasks, without_broadcasts, monkeypatch
+):
+    monkeypatch.setattr(copies, "materialize", lambda rows: in_small_tasks(rows) and materialize(rows))
+    once = copies.without_copies(journal.union(journal), "doc_no")
+    assert_same_rows(in_small_tasks(once), tuples(journal))
+
+
+def test_a_shuffle_join_of_more_rows_takes_more_tasks(spark, small_tasks, without_broadcasts):
+    rows = spark.range(POSTINGS).selectExpr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END AS key", "id")
+    table = spark.range(5000).selectExpr("id AS key", "-id AS value")
+    joined = joins.spread_join(rows, table, "key", spread_by="id", how="left", row_count=POSTINGS)
+    assert_same_rows(in_small_tasks(joined), tuples(rows.join(table, "key", "left")))

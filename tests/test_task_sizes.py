@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finclose.models import account_coding
-from finclose.operators import accounting, copies, joins, partitioning, sliced_window
+from finclose.operators import accounting, audit, copies, joins, partitioning, sliced_window
 from finclose.session import shuffle_partitions
 from finclose.sources.workspace import materialize
 from tests.support import assert_same_rows, physical_plan, tuples
@@ -99,3 +99,10 @@ def test_a_shuffle_join_of_more_rows_takes_more_tasks(spark, small_tasks, withou
     table = spark.range(5000).selectExpr("id AS key", "-id AS value")
     joined = joins.spread_join(rows, table, "key", spread_by="id", how="left", row_count=POSTINGS)
     assert_same_rows(in_small_tasks(joined), tuples(rows.join(table, "key", "left")))
+
+
+def test_a_longer_journal_is_searched_for_duplicates_by_more_tasks(journal, small_tasks):
+    in_sixes = journal.withColumns({"gl_account": F.lit("60"), "amount_lc": F.expr("int(doc_no) div 6 + 1")})
+    found = in_small_tasks(audit.duplicate_postings(materialize(in_sixes), within_days=7))
+    repeats = [number for number in range(POSTINGS) if number % 6]
+    assert_same_rows(found, [(f"{number:05}", f"{number - 1:05}", 0, "60", number // 6 + 1) for number in repeats])

@@ -26,10 +26,10 @@ def posting_anomaly_scores(journal: DataFrame) -> DataFrame:
     traits = ("gl_account", "cost_centre", "profit_centre", "doc_type", *bands)
     documents = materialize(distinct_postings(journal.withColumns(bands), "amount_lc", *traits))
     model = materialize(_surprises(documents, traits))
-    scored = documents
+    scored, row_count = documents, documents.count()
     for trait in traits:
         scored, stored = (rows.withColumn("event", _event(trait)) for rows in (scored, documents))
-        looked_up = spread_join(scored, model, "event", spread_by="doc_no", keys_from=stored)
+        looked_up = spread_join(scored, model, "event", spread_by="doc_no", keys_from=stored, row_count=row_count)
         scored = looked_up.withColumnRenamed("bits", f"{trait}_bits")
     bits = {trait: F.col(f"{trait}_bits") for trait in traits}
     return scored.withColumn("most", F.greatest(*bits.values())).select(

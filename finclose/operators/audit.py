@@ -88,7 +88,7 @@ def largest_expense_postings(gl: DataFrame, accounts: DataFrame, k: int) -> Data
         .where(F.col("rank") <= k)
     )
     largest = (
-        distinct_postings(candidates, *group, *details)
+        distinct_postings(candidates, *group, *details, keys_from=gl)
         .withColumn("size_rank", F.row_number().over(Window.partitionBy(*group).orderBy(*largest_first)))
         .where(F.col("size_rank") <= k)
     )
@@ -114,7 +114,7 @@ def posting_outliers(gl: DataFrame, deviations: int) -> DataFrame:
         .where(excess > F.try_multiply("median", F.lit(deviations)))
         .withColumns({"median_size": from_cents("typical"), "median_deviation": from_cents("median")})
     )
-    return distinct_postings(outliers, "gl_account", "amount_lc", "median_size", "median_deviation")
+    return distinct_postings(outliers, "gl_account", "amount_lc", "median_size", "median_deviation", keys_from=gl)
 
 
 def first_digit_test(gl: DataFrame) -> DataFrame:

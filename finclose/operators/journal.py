@@ -8,6 +8,7 @@ from finclose.functions.accounts import is_expense, is_revenue, on_revenue_accou
 from finclose.functions.columns import first_label
 from finclose.functions.periods import period_label, period_of, year_label
 from finclose.operators.joins import broadcast_if_small
+from finclose.operators.partitioning import count_copies
 
 FACT_COLUMNS = (
     "doc_no",
@@ -115,10 +116,11 @@ def dated_postings(gl: DataFrame) -> DataFrame:
     return gl.where(F.col("post_date").isNotNull())
 
 
-def distinct_postings(gl: DataFrame, *columns: str) -> DataFrame:
+def distinct_postings(gl: DataFrame, *columns: str, keys_from: DataFrame | None = None) -> DataFrame:
     """``doc_no`` and the given columns, once per document.
 
-    Rows that share a number are exact copies. Only the named columns are shuffled, and each task drops
-    its own copies first, so that a document that was delivered very often does not overload one task.
+    Rows that share a number are exact copies. Only the named columns are shuffled, to as many tasks as
+    they need, and a document that was delivered very often does not overload one of them. The numbers are
+    sampled at once, so if ``gl`` is dear to compute, ``keys_from`` should name the postings that it comes from.
     """
-    return gl.select("doc_no", *columns).distinct()
+    return count_copies(gl.select("doc_no", *columns), ["doc_no"], keys_from).drop("copies")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finclose.models import account_coding
+from finclose.models import account_coding, anomalies
 from finclose.operators import accounting, audit, copies, joins, partitioning, sliced_window
 from finclose.session import shuffle_partitions
 from finclose.sources.workspace import materialize
@@ -106,3 +106,10 @@ def test_a_longer_journal_is_searched_for_duplicates_by_more_tasks(journal, smal
     found = in_small_tasks(audit.duplicate_postings(materialize(in_sixes), within_days=7))
     repeats = [number for number in range(POSTINGS) if number % 6]
     assert_same_rows(found, [(f"{number:05}", f"{number - 1:05}", 0, "60", number // 6 + 1) for number in repeats])
+
+
+def test_a_longer_journal_is_prepared_for_anomaly_scores_by_more_tasks(journal, monkeypatch, request):
+    expected = tuples(anomalies.posting_anomaly_scores(journal))
+    request.getfixturevalue("small_tasks")
+    monkeypatch.setattr(anomalies, "materialize", lambda rows: in_small_tasks(rows) and materialize(rows))
+    assert_same_rows(tuples(anomalies.posting_anomaly_scores(with_hot_copies(journal, 3000))), expected)

@@ -8,13 +8,16 @@ Samples only decide how the work is spread. All rows are processed, and no resul
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from finclose.session import shuffle_partitions
+from finclose.session import buffers_shuffle, shuffle_partitions
 
 ROWS_PER_TASK = 500_000
+# A row that waits to be shuffled takes a quarter of the memory that it takes after the shuffle.
+_TASKS_PER_PASS = 4
 _SAMPLES_PER_TASK = 200
 # A key is hot if its copies would fill a tenth of a task.
 _HOT_SAMPLES = _SAMPLES_PER_TASK // 10
@@ -37,6 +40,27 @@ def sample_share() -> float:
     return min(_SAMPLES_PER_TASK / ROWS_PER_TASK, 1.0)
 
 
+def count_with_largest_split(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the most of them that one task reads."""
+    splits = rows.groupBy(F.spark_partition_id()).count()
+    row_count, largest_split = splits.agg(F.sum("count"), F.max("count")).first()
+    return row_count or 0, largest_split or 0
+
+
+def in_passes(rows: DataFrame, row_count: int, largest_split: int) -> DataFrame:
+    """The same rows, read so that no task holds many of them while they are being ``partitioned``.
+
+    Before a wide shuffle a task holds all rows of its split. Splits are cut by compressed size, and never inside
+    a row group, so they can have many millions. Such splits are read by several tasks, each of which keeps
+    its own hash share of the rows. ``rows`` should be cheap to compute, and must be the same every time.
+    """
+    passes = math.ceil(largest_split / (_TASKS_PER_PASS * ROWS_PER_TASK))
+    if passes <= 1 or not buffers_shuffle(rows.sparkSession, task_count(rows.sparkSession, row_count)):
+        return rows
+    share = F.pmod(F.xxhash64(*rows.columns), F.lit(passes))
+    return reduce(DataFrame.union, (rows.where(share == number) for number in range(passes)))
+
+
 def partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """The rows, hashed by ``keys`` into enough partitions for ``row_count`` of them."""
     if fits_one_task(row_count):

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from finclose.functions.columns import ColumnOrName, column
-from finclose.operators.partitioning import count_copies, partitioned, task_count
+from finclose.operators.partitioning import count_copies, count_with_largest_split, in_passes, partitioned, task_count
 
 SLICE = "_slice"
 MAX_SLICES = 2**15
@@ -94,8 +94,8 @@ class SlicedWindow:
     """A window whose hot groups are spread over many tasks. Rows that are exact copies count once.
 
     ``order_by`` is ascending with nulls first; negate a number to reverse it. It must tell the different
-    rows of a group apart. ``rows`` is counted and sampled at once, so it should be a plain scan.
-    ``slices`` asks for at least that many slices, as far as there are rows to fill them.
+    rows of a group apart. ``rows`` is counted and sampled at once, and may be read in several passes, so it
+    should be a plain scan. ``slices`` asks for at least that many slices, as far as there are rows to fill them.
     """
 
     def __init__(
@@ -108,7 +108,8 @@ class SlicedWindow:
         self._place = F.struct(*(term.alias(f"_{number}") for number, term in enumerate(terms)))
         self._group_hash = F.xxhash64(*self._keys) if self._keys else F.lit(0)
 
-        self._row_count = row_count = max(rows.count(), 1)
+        row_count, self._largest_split = count_with_largest_split(rows)
+        self._row_count = row_count = max(row_count, 1)
         slices = _slice_count(task_count(rows.sparkSession, row_count), row_count, slices)
         sample = self._ordered_sample(max(slices * _SAMPLES_PER_SLICE, _MIN_SAMPLE_SIZE), row_count)
         slice_size = max(len(sample) / slices, 1)
@@ -128,10 +129,11 @@ class SlicedWindow:
         Copies fall into the same slice, so dropping them takes no shuffle of its own. Only if the copies
         of one row would overfill a slice are they thinned out beforehand.
         """
+        rows = in_passes(self._rows, self._row_count, self._largest_split)
         if self._has_hot_copies:
-            different = count_copies(self._rows, self._rows.columns).drop("copies")
+            different = count_copies(rows, rows.columns, keys_from=self._rows).drop("copies")
             return partitioned(self._with_slice(different), self._partition, self._row_count)
-        return partitioned(self._with_slice(self._rows), self._partition, self._row_count).distinct()
+        return partitioned(self._with_slice(rows), self._partition, self._row_count).distinct()
 
     def extend(self, sliced: DataFrame, **functions: SlicedFunction) -> DataFrame:
         """Add one column for each function to the sliced rows, or to some of them, without moving them."""

@@ -33,6 +33,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
+def buffers_shuffle(spark: SparkSession, partitions: int) -> bool:
+    """Whether a task that shuffles to so many partitions gathers its rows in memory before it writes them."""
+    return partitions > int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def fewer_shuffle_partitions(spark: SparkSession, at_most: int) -> AbstractContextManager[None]:
     """Lower the number of shuffle partitions inside the block, and put it back afterwards."""
     return _changed_shuffle_partitions(spark, lambda usual: min(usual, at_most))

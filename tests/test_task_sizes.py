@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from finclose.models import account_coding, anomalies
 from finclose.operators import accounting, audit, copies, joins, partitioning, sliced_window
-from finclose.session import shuffle_partitions
+from finclose.session import more_shuffle_partitions, shuffle_partitions
 from finclose.sources.workspace import materialize
 from tests.support import assert_same_rows, physical_plan, tuples
 
@@ -108,6 +108,34 @@ def test_a_longer_journal_is_searched_for_duplicates_by_more_tasks(journal, smal
     assert_same_rows(found, [(f"{number:05}", f"{number - 1:05}", 0, "60", number // 6 + 1) for number in repeats])
 
 
+@pytest.mark.parametrize(("group_size", "times"), [(6, 1), (POSTINGS, 1), (POSTINGS, 3000)])
+def test_no_task_holds_a_whole_split_before_a_wide_shuffle(spark, journal, small_tasks, monkeypatch, group_size, times):
+    sent, partitioned = [], partitioning.partitioned
+
+    def watched(rows: DataFrame, *arguments) -> DataFrame:
+        sent.append(rows)
+        return partitioned(rows, *arguments)
+
+    for module in (partitioning, sliced_window):
+        monkeypatch.setattr(module, "partitioned", watched)
+    amount = F.expr(f"int(doc_no) div {group_size} + 1")
+    alike = {"gl_account": F.lit("60"), "cost_centre": F.lit(None).cast("string"), "amount_lc": amount}
+    postings = materialize(with_hot_copies(journal, times).withColumns(alike))
+    with more_shuffle_partitions(spark, 201):
+        found = tuples(audit.duplicate_postings(postings, within_days=7))
+    assert max(Counter(tuples(sent[0].select(F.spark_partition_id()))).values()) < 5 * ROWS_PER_TASK
+    expected = [
+        (f"{number:05}", f"{number - 1:05}", int(number == 6000), "60", number // group_size + 1)
+        for number in range(POSTINGS)
+        if number % group_size
+    ]
+    assert_same_rows(found, expected)
+
+
+def test_large_splits_are_read_once_before_a_narrow_shuffle(journal, small_tasks):
+    assert physical_plan(partitioning.in_passes(journal, POSTINGS, POSTINGS // 2)).count("FileScan") == 1
+
+
 def test_a_longer_journal_is_prepared_for_anomaly_scores_by_more_tasks(journal, monkeypatch, request):
     expected = tuples(anomalies.posting_anomaly_scores(journal))
     request.getfixturevalue("small_tasks")
